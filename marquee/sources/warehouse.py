@@ -66,20 +66,14 @@ class Warehouse:
             files.rename(self.spark, self.path(table), f"{self.root}/_retired/{table}-{uuid.uuid4().hex}")
         files.rename(self.spark, staged, self.path(table))
 
-    def append_together(self, frames: dict[str, DataFrame]) -> dict[str, int]:
-        """Append to several tables as one unit; returns rows added per table.
-
-        Every table's rows are first written to staging in parallel jobs.
-        Only when all succeeded are the staged files moved into the tables,
-        a metadata-only step; a failure before it leaves every table as it
-        was.
-        """
-        staged = {}
-        for table, df in frames.items():
-            path = self._staging(table)
-            self._by_name(table, df).write.parquet(path)
-            staged[table] = path
-        added = {t: self.spark.read.parquet(p).count() for t, p in staged.items()}
+    def stage(self, table: str, df: DataFrame) -> str:
+        """Write rows for ``table`` to a staging folder; the table is untouched."""
+        path = self._staging(table)
+        self._by_name(table, df).write.parquet(path)
+        return path
+
+    def publish_appends(self, staged: dict[str, str]) -> None:
+        """Move staged rows into their tables; a metadata-only step."""
         for table, path in staged.items():
             if not self.exists(table):
                 files.rename(self.spark, path, self.path(table))
@@ -87,4 +81,15 @@ class Warehouse:
             batch = uuid.uuid4().hex[:8]
             for name in files.data_files(self.spark, path):
                 files.rename(self.spark, f"{path}/{name}", f"{self.path(table)}/{batch}-{name}")
+
+    def append_together(self, frames: dict[str, DataFrame]) -> dict[str, int]:
+        """Append to several tables as one unit; returns rows added per table.
+
+        Every table's rows are first written to staging.  Only when all
+        staged writes succeeded are the staged files moved into the tables;
+        a failure before that leaves every table as it was.
+        """
+        staged = {table: self.stage(table, df) for table, df in frames.items()}
+        added = {t: self.spark.read.parquet(p).count() for t, p in staged.items()}
+        self.publish_appends(staged)
         return added
