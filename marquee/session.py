@@ -30,21 +30,20 @@ def build_session(master: str | None = None, app_name: str = "marquee", conf: di
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder for checkpoints and the intermediate tables of jobs.
 
-    Jobs that cut lineage or stage intermediate tables write below it.  It
-    must be set on the session (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``); a machine-local default would break
-    on a cluster, so none is invented here.
+    It is the folder the cluster names in ``spark.checkpoint.dir``.  Only
+    when the session names none does this fall back to a ``_checkpoints``
+    folder inside the session's SQL warehouse, which is shared storage on
+    a cluster, and register it as the checkpoint folder.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir() or root
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
