@@ -33,3 +33,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, n) for n in names]
+
+
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A lake table read as a stream of its files, in file order.
+
+    A table stored as one file is streamed from its folder through a file
+    name filter; a table stored as a folder of parts is streamed directly.
+    """
+    from marquee.sources import files
+
+    schema = T.StructType.fromDDL(TAGGED_ITEMS_DDL) if name == "tagged_items" else lake_schema(name)
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(schema)
+    if files.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
