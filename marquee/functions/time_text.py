@@ -29,28 +29,33 @@ EPOCH_PATTERN = r"^\d+$"
 
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, ISO_TIME_PATTERN, idx)
-
-
 def parse_time_text(text: Column | str) -> Column:
-    """Timestamp (``timestamp_ntz``) of a time text, or null when it is not accepted."""
+    """Timestamp (``timestamp_ntz``) of a time text, or null when it is not accepted.
+
+    One regular expression checks the layout; the fields then sit at fixed
+    positions (``yyyy-MM-dd HH:mm:ss.f``), so they are cut out by position.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    iso = text.rlike(ISO_TIME_PATTERN)
-    hour = F.when(_group(text, 4) != "", _group(text, 4).cast("int")).otherwise(F.lit(0))
-    minute = F.when(_group(text, 5) != "", _group(text, 5).cast("int")).otherwise(F.lit(0))
-    whole = F.when(_group(text, 6) != "", _group(text, 6)).otherwise(F.lit("0"))
-    frac = F.when(_group(text, 7) != "", _group(text, 7)).otherwise(F.lit("0"))
-    seconds = F.concat(whole, F.lit("."), frac).cast("decimal(8,6)")
+
+    def part(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
+
+    has_time = F.length(text) > 10
+    has_seconds = F.substring(text, 17, 1) == ":"
+    has_fraction = has_seconds & (F.substring(text, 20, 1) == ".")
+    fraction = F.when(has_fraction, F.regexp_extract(text, r"^.{20}(\d{1,6})", 1)).otherwise(F.lit("0"))
+    whole = F.when(has_seconds, F.substring(text, 18, 2)).otherwise(F.lit("00"))
+    seconds = F.concat(whole, F.lit("."), fraction).cast("decimal(8,6)")
+    zero = F.lit(0)
     # Seconds of 60 would roll into the next minute; they are rejected instead.
     iso_value = F.when(
-        iso & (whole.cast("int") < 60),
+        text.rlike(ISO_TIME_PATTERN) & (whole.cast("int") < 60),
         F.try_make_timestamp_ntz(
-            _group(text, 1).cast("int"),
-            _group(text, 2).cast("int"),
-            _group(text, 3).cast("int"),
-            hour,
-            minute,
+            part(1, 4),
+            part(6, 2),
+            part(9, 2),
+            F.when(has_time, part(12, 2)).otherwise(zero),
+            F.when(has_time, part(15, 2)).otherwise(zero),
             seconds,
         ),
     )
@@ -61,4 +66,3 @@ def parse_time_text(text: Column | str) -> Column:
         F.timestamp_add("SECOND", epoch_seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")),
     )
     return F.coalesce(iso_value, epoch_value)
-

@@ -1,0 +1,22 @@
+"""Spreading small inputs before CPU-heavy per-row work.
+
+A table stored as a few large row groups is read by as many tasks as it
+has splits; per-row work after the scan (time parsing, JSON parsing,
+decoding) then runs on those few tasks only.  ``spread`` round-robins such
+an input across the cluster's default parallelism.  Inputs that already
+have at least that many partitions, which is every large table, are left
+alone, so no shuffle is added where it would not pay.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators.nested import parse_json_objects, to_json_text
+from marquee.operators.parallel import spread
 from marquee.operators.split import split_children
 from marquee.schemas import PRODUCT_ELEMENT
 from marquee.sources.tables import read_table
@@ -61,7 +62,7 @@ def nested_to_json(orders: DataFrame) -> DataFrame:
 
 def parse_json_column(text_orders: DataFrame) -> DataFrame:
     """Each order's id with its products JSON text parsed back into an array."""
-    return text_orders.select("order_id", parse_json_objects("products", PRODUCT_ELEMENT).alias("products"))
+    return spread(text_orders).select("order_id", parse_json_objects("products", PRODUCT_ELEMENT).alias("products"))
 
 
 # Jobs over a folder of lake tables.

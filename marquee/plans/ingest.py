@@ -20,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.parallel import spread
 from marquee.operators.tagged import plain_json
 from marquee.schemas import ENTITIES
 from marquee.sources import files
@@ -68,7 +69,7 @@ def ingest(
             report[source] = (source, "ok", done["items_scanned"], done["rows_written"])
     todo = [s for s in sources if s not in report]
     if todo:
-        selected = scan_items(items, stage, [sources[s] for s in todo])
+        selected = spread(scan_items(items, stage, [sources[s] for s in todo]))
         decoded = selected.select("table_name", plain_json("item").alias("value"))
         metrics = []
         for i, source in enumerate(todo):

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.parallel import spread
 from marquee.operators.tagged import decode_typed
 from marquee.plans import reports as R
 from marquee.plans.entities import validation_summary
@@ -118,7 +119,7 @@ def ingest_and_load(spark: SparkSession, items: DataFrame, root: str, wh: Wareho
     """Decode each entity's items, publish the lake snapshot, load it leniently."""
     lake = {}
     for entity in ENTITIES:
-        decoded = decode_typed(scan_items(items, stage, [entity]), lake_schema(entity))
+        decoded = decode_typed(spread(scan_items(items, stage, [entity])), lake_schema(entity))
         path = publish_table(spark, decoded, root, stage, entity)
         lake[entity] = read_snapshot(spark, path, lake_schema(entity))
     report = load_lenient(spark, lake, wh)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.parallel import spread
 from marquee.operators.tagged import decode_typed, plain_json
 from marquee.plans.reports import best_selling_products, product_sales
 from marquee.schemas import ENTITIES, lake_schema
@@ -14,12 +15,12 @@ from marquee.sources.tagged import scan_items
 
 def decode_entity(items: DataFrame, entity: str, stage: str = "prod") -> DataFrame:
     """One entity's items of a stage decoded into its lake columns."""
-    return decode_typed(scan_items(items, stage, [entity]), lake_schema(entity))
+    return decode_typed(spread(scan_items(items, stage, [entity])), lake_schema(entity))
 
 
 def decode_all(items: DataFrame) -> DataFrame:
     """Every item as plain JSON text, with its source table and segment."""
-    return items.select("table_name", "segment", plain_json("item").alias("value"))
+    return spread(items).select("table_name", "segment", plain_json("item").alias("value"))
 
 
 def tagged_best_sellers(items: DataFrame, stage: str = "prod") -> DataFrame:
