@@ -328,3 +328,113 @@ def run_tenant_reservation_revenue(spark, folder: str) -> DataFrame:
 
 def run_tenant_reservation_revenue_unfanned(spark, folder: str) -> DataFrame:
     return tenant_reservation_revenue(*read_tables(spark, folder, "reservas", "ordenes"), fan_out=False)
+
+
+# Further reports of the same business.
+
+
+def daily_tenant_sales(orders: DataFrame) -> DataFrame:
+    """Orders, units and exact revenue per tenant and order day.
+
+    The day comes from the parsed order time; orders whose time is missing
+    or unparseable fall under a null day, so every order is counted.
+    """
+    from marquee.functions.time_text import parse_time_text
+
+    units = F.when(F.col("products").isNotNull(), F.size("products")).otherwise(F.lit(0))
+    return (
+        orders.select("tenant_id", F.to_date(parse_time_text("created_at")).alias("order_day"), "total_price", units.alias("_units"))
+        .groupBy("tenant_id", "order_day")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("_units").alias("units"),
+            as_double(exact_sum(F.col("total_price"))).alias("revenue"),
+        )
+    )
+
+
+def showing_occupancy(showings: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Seats reserved on each showing against the seats it lists, within its tenant.
+
+    Reservations are reduced to one row per (showing, tenant) before the
+    join, so a popular showing never fans out; showings without
+    reservations report zero.
+    """
+    booked = reservations.groupBy("schedule_id", "tenant_id").agg(
+        F.count(F.lit(1)).alias("reservations"), F.sum("seats").alias("reserved_seats")
+    )
+    return showings.join(booked, ["schedule_id", "tenant_id"], "left").select(
+        "schedule_id",
+        "tenant_id",
+        "movie_id",
+        "available_seats",
+        F.coalesce("reservations", F.lit(0)).alias("reservations"),
+        F.coalesce("reserved_seats", F.lit(0)).alias("reserved_seats"),
+    )
+
+
+def guest_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Orders and exact revenue per tenant of emails that match no user of that tenant."""
+    known = users.select("email", "tenant_id")
+    guests = orders.join(known, ["email", "tenant_id"], "left_anti")
+    return guests.groupBy("tenant_id").agg(
+        F.count(F.lit(1)).alias("guest_orders"), as_double(exact_sum(F.col("total_price"))).alias("guest_revenue")
+    )
+
+
+SHOWING_OCCUPANCY_SQL = """
+WITH booked AS (
+  SELECT schedule_id, tenant_id, count(*) AS reservations, sum(seats) AS reserved_seats
+  FROM reservas GROUP BY schedule_id, tenant_id
+)
+SELECT h.schedule_id, h.tenant_id, h.movie_id, h.available_seats,
+       CAST(coalesce(b.reservations, 0) AS BIGINT) AS reservations,
+       CAST(coalesce(b.reserved_seats, 0) AS BIGINT) AS reserved_seats
+FROM horarios h LEFT JOIN booked b ON h.schedule_id = b.schedule_id AND h.tenant_id = b.tenant_id
+"""
+
+GUEST_ORDERS_SQL = """
+SELECT o.tenant_id, CAST(count(*) AS BIGINT) AS guest_orders,
+       CAST(sum(CAST(o.total_price AS DECIMAL(38,6))) AS DOUBLE) AS guest_revenue
+FROM ordenes o
+WHERE NOT EXISTS (SELECT 1 FROM usuarios u WHERE u.email = o.email AND u.tenant_id = o.tenant_id)
+GROUP BY o.tenant_id
+"""
+
+
+def run_daily_tenant_sales(spark, folder: str) -> DataFrame:
+    return daily_tenant_sales(read_table(spark, folder, "ordenes"))
+
+
+def run_showing_occupancy(spark, folder: str) -> DataFrame:
+    return showing_occupancy(*read_tables(spark, folder, "horarios", "reservas"))
+
+
+def run_guest_orders(spark, folder: str) -> DataFrame:
+    return guest_orders(*read_tables(spark, folder, "ordenes", "usuarios"))
+
+
+DAILY_TENANT_SALES_SQL = r"""
+WITH o AS (
+  SELECT tenant_id, total_price, coalesce(len(products), 0) AS units, created_at AS raw,
+    regexp_extract(created_at, '^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(?:Z|[+-]\d{2}:\d{2})?)?$',
+                   ['y', 'mo', 'd', 'h', 'mi', 's', 'f']) AS g,
+    regexp_matches(created_at, '^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(?:Z|[+-]\d{2}:\d{2})?)?$') AS iso,
+    regexp_matches(created_at, '^\d+$') AS epoch
+  FROM ordenes
+), p AS (
+  SELECT tenant_id, total_price, units,
+    CAST(CASE
+      WHEN iso THEN try_strptime(
+        g.y || '-' || g.mo || '-' || g.d || ' ' || coalesce(nullif(g.h, ''), '00') || ':' ||
+        coalesce(nullif(g.mi, ''), '00') || ':' || coalesce(nullif(g.s, ''), '00') || '.' ||
+        rpad(coalesce(nullif(g.f, ''), '0'), 6, '0'),
+        '%Y-%m-%d %H:%M:%S.%f')
+      WHEN epoch AND length(raw) <= 12 THEN TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(raw AS BIGINT))
+    END AS DATE) AS order_day
+  FROM o
+)
+SELECT tenant_id, order_day, CAST(count(*) AS BIGINT) AS orders, CAST(sum(units) AS BIGINT) AS units,
+       CAST(sum(CAST(total_price AS DECIMAL(38,6))) AS DOUBLE) AS revenue
+FROM p GROUP BY tenant_id, order_day
+"""

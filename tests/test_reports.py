@@ -19,6 +19,9 @@ CASES = [
     (R.run_showing_availability_scoped, R.SHOWING_AVAILABILITY_SCOPED_SQL),
     (R.run_tenant_reservation_revenue, R.TENANT_RESERVATION_REVENUE_SQL),
     (R.run_tenant_reservation_revenue_unfanned, R.TENANT_RESERVATION_REVENUE_UNFANNED_SQL),
+    (R.run_daily_tenant_sales, R.DAILY_TENANT_SALES_SQL),
+    (R.run_showing_occupancy, R.SHOWING_OCCUPANCY_SQL),
+    (R.run_guest_orders, R.GUEST_ORDERS_SQL),
 ]
 
 
