@@ -167,7 +167,13 @@ JOIN peliculas m ON h.movie_id = m.movie_id AND h.tenant_id = m.tenant_id
 
 
 def user_purchase_history(users: DataFrame, orders: DataFrame) -> DataFrame:
-    """Orders of known users, matched on email and tenant together."""
+    """Orders of known users, matched on email and tenant together.
+
+    One account (a box office) may hold a large share of all orders.  The
+    join is left to adaptive execution: a side measured small enough is
+    broadcast; otherwise the sort-merge join's skewed partitions are split
+    and the matching user rows replicated to each split.
+    """
     known = users.select("email", "tenant_id")
     bought = orders.select("email", "tenant_id", "order_id", "total_price", "created_at")
     return known.join(bought, ["email", "tenant_id"]).select(

@@ -7,7 +7,8 @@ once:
 * row-wise jobs (order details, reservation enrichment) append to a file
   sink, whose commit log records which files belong to finished batches;
 * aggregates keep their state in the checkpoint and merge each batch's
-  changed groups into a result table by key;
+  changed groups into a result table by key, or fold each batch's change
+  into a small totals table versioned by batch id;
 * jobs that write several tables commit each micro-batch under a marker
   named by its batch id, and skip a batch whose marker exists when it is
   replayed after a restart.
@@ -19,12 +20,16 @@ rows count like any other.
 from __future__ import annotations
 
 import uuid
+from decimal import ROUND_HALF_UP, Decimal
+
+import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from marquee.functions.money import SUBTOTAL, as_double, money
+from marquee.functions.money import as_double, money
 from marquee.operators.tagged import plain_json
 from marquee.operators.validate import Checked, check, quarantine_rows
 from marquee.plans.reports import order_details, reservations_with_movies
@@ -152,14 +157,68 @@ def _merge_by_key(spark: SparkSession, batch: DataFrame, out: str, keys: list[st
     _replace(spark, merged, out)
 
 
+USER_STATE = "r_rows long, r_ids long, o_rows long, o_priced long, o_sum string"
+TENANT_DELTA = "tenant_id string, d_users long, d_reservations long, d_priced long, d_revenue string"
+_CENT_MILLS = Decimal("0.000001")
+
+
+def _price(value: float) -> Decimal:
+    """A stored double as the decimal it prints as, to six places."""
+    return Decimal(repr(float(value))).quantize(_CENT_MILLS, rounding=ROUND_HALF_UP)
+
+
+def _tenant_deltas(key, batches, state):
+    """Fold one user's new events into its counters; emit the change of its tenant's totals.
+
+    A user counts for its tenant once it has both a reservation and an
+    order.  Its pairs are ``r_ids * o_rows`` reservations and
+    ``r_rows * o_sum`` revenue, so the change of the tenant's totals is the
+    new product minus the old one; nothing else is kept.
+    """
+    _, tenant = key
+    if state.exists:
+        r_rows, r_ids, o_rows, o_priced, o_sum = state.get
+        o_sum = Decimal(o_sum)
+    else:
+        r_rows = r_ids = o_rows = o_priced = 0
+        o_sum = Decimal(0)
+    before = (r_rows, r_ids, o_rows, o_priced, o_sum)
+    for pdf in batches:
+        r_rows += int(pdf["r_row"].sum())
+        r_ids += int(pdf["r_id"].sum())
+        o_rows += int(pdf["o_row"].sum())
+        prices = pdf["total_price"].dropna()
+        o_priced += len(prices)
+        o_sum += sum((_price(p) for p in prices), Decimal(0))
+    state.update((r_rows, r_ids, o_rows, o_priced, str(o_sum)))
+    b_rows, b_ids, b_orows, b_priced, b_sum = before
+    paired = int(r_rows > 0 and o_rows > 0) - int(b_rows > 0 and b_orows > 0)
+    yield pd.DataFrame(
+        {
+            "tenant_id": [tenant],
+            "d_users": [paired],
+            "d_reservations": [r_ids * o_rows - b_ids * b_orows],
+            "d_priced": [r_rows * o_priced - b_rows * b_priced],
+            "d_revenue": [str(r_rows * o_sum - b_rows * b_sum)],
+        }
+    )
+
+
+def _latest_version(spark: SparkSession, versions: str, before: int) -> str | None:
+    names = [n for n in files.list_names(spark, versions) if n.isdigit() and int(n) < before]
+    return f"{versions}/{max(names)}" if names else None
+
+
 def stream_tenant_revenue(reservations: DataFrame, orders: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Keep reservation counts and order revenue per tenant up to date.
 
-    Both tables arrive as one stream of events.  State holds one row per
-    (email, tenant): reservation rows and ids, order rows and the exact
-    order total.  Each batch merges its changed users into a per-user
-    table, and the per-tenant result follows from it by multiplication,
-    as in the batch report: pairs are never formed.
+    Both tables arrive as one stream of events keyed by (email, tenant).
+    Per-user counters live only in the checkpointed state store; each
+    micro-batch emits the change its users make to their tenant's totals,
+    and the totals (one row per tenant) are written as a new version named
+    by the batch id.  A replayed batch finds its version and is skipped.
+    Per-batch work grows with the batch, not with the number of users, and
+    reservation-order pairs are never formed.
     """
     spark = reservations.sparkSession
     keys = ["email", "tenant_id"]
@@ -170,34 +229,58 @@ def stream_tenant_revenue(reservations: DataFrame, orders: DataFrame, out: str,
         F.lit(0).alias("o_row"),
         F.lit(None).cast("double").alias("total_price"),
     ).unionByName(
-        orders.select(
-            *keys,
-            F.lit(0).alias("r_row"),
-            F.lit(0).alias("r_id"),
-            F.lit(1).alias("o_row"),
-            F.col("total_price"),
-        )
+        orders.select(*keys, F.lit(0).alias("r_row"), F.lit(0).alias("r_id"), F.lit(1).alias("o_row"), "total_price")
     )
-    per_user = events.where(F.col("email").isNotNull() & F.col("tenant_id").isNotNull()).groupBy(*keys).agg(
-        F.sum("r_row").cast("bigint").alias("r_rows"),
-        F.sum("r_id").cast("bigint").alias("r_ids"),
-        F.sum("o_row").cast("bigint").alias("o_rows"),
-        F.sum(money(F.col("total_price"))).cast(SUBTOTAL).alias("o_sum"),
+    deltas = (
+        events.where(F.col("email").isNotNull() & F.col("tenant_id").isNotNull())
+        .groupBy(*keys)
+        .applyInPandasWithState(_tenant_deltas, TENANT_DELTA, USER_STATE, "append", GroupStateTimeout.NoTimeout)
     )
-    users = f"{out}-users"
+    versions = f"{out}/versions"
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        _merge_by_key(spark, batch, users, keys)
-        both = spark.read.parquet(users).where((F.col("r_rows") > 0) & (F.col("o_rows") > 0))
-        result = both.groupBy(F.col("tenant_id").alias("reservation_tenant")).agg(
-            F.sum(F.col("r_ids") * F.col("o_rows")).alias("total_reservations"),
-            as_double(F.sum(F.col("r_rows").cast("decimal(20,0)") * F.col("o_sum"))).alias("total_revenue"),
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        target = f"{versions}/{batch_id:012d}"
+        if files.exists(spark, target):
+            return
+        change = batch.select(
+            "tenant_id",
+            F.col("d_users").alias("users"),
+            F.col("d_reservations").alias("reservations"),
+            F.col("d_priced").alias("priced"),
+            F.col("d_revenue").cast("decimal(38,6)").alias("revenue"),
+        )
+        previous = _latest_version(spark, versions, batch_id)
+        if previous:
+            change = spark.read.parquet(previous).unionByName(change)
+        totals = change.groupBy("tenant_id").agg(
+            F.sum("users").alias("users"),
+            F.sum("reservations").alias("reservations"),
+            F.sum("priced").alias("priced"),
+            F.sum("revenue").cast("decimal(38,6)").alias("revenue"),
         )
-        _replace(spark, result, out)
+        staged = f"{versions}/_staged-{batch_id}-{uuid.uuid4().hex}"
+        totals.write.parquet(staged)
+        files.rename(spark, staged, target)
 
-    return per_user.writeStream.outputMode("update").foreachBatch(merge).option(
-        "checkpointLocation", checkpoint
-    ).trigger(availableNow=True).start()
+    return deltas.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint).trigger(
+        availableNow=True
+    ).start()
+
+
+def tenant_revenue_result(spark: SparkSession, out: str) -> DataFrame:
+    """The current per-tenant result of :func:`stream_tenant_revenue`."""
+    latest = _latest_version(spark, f"{out}/versions", 1 << 62)
+    if latest is None:
+        return spark.createDataFrame([], "reservation_tenant string, total_reservations bigint, total_revenue double")
+    return (
+        spark.read.parquet(latest)
+        .where(F.col("users") > 0)
+        .select(
+            F.col("tenant_id").alias("reservation_tenant"),
+            F.col("reservations").alias("total_reservations"),
+            F.when(F.col("priced") > 0, as_double(F.col("revenue"))).alias("total_revenue"),
+        )
+    )
 
 
 # Validation -------------------------------------------------------------------
@@ -282,7 +365,7 @@ def run_stream_tenant_reservation_revenue(spark, folder: str) -> DataFrame:
     stream_tenant_revenue(
         stream_table(spark, folder, "reservas"), stream_table(spark, folder, "ordenes"), f"{base}/out", f"{base}/checkpoint"
     ).awaitTermination()
-    return spark.read.parquet(f"{base}/out")
+    return tenant_revenue_result(spark, f"{base}/out")
 
 
 def run_stream_validate_orders(spark, folder: str) -> DataFrame:

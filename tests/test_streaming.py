@@ -51,3 +51,33 @@ def test_validation_stream_restart(spark):
     assert rows_of(wh.read("Ordenes")) == rows_of(E.run_etl_orders_lenient(spark, folder))
     assert rows_of(wh.read("OrdenesProductos")) == rows_of(E.run_etl_order_products_lenient(spark, folder))
     assert wh.read("Quarantine").count() == E.quarantine({"ordenes": E.lake_tables(spark, folder, ["ordenes"])["ordenes"]}).count()
+
+
+def test_revenue_stream_across_arrivals(spark):
+    """Rows arriving in two waves, and a batch that is replayed, give the batch result."""
+    from pyspark.sql import functions as F
+
+    from marquee.schemas import lake_schema
+
+    folder = data_folder("odd")
+    base = work_dir(spark, "test")
+    res = spark.read.parquet(f"{folder}/reservas.parquet")
+    ords = spark.read.parquet(f"{folder}/ordenes.parquet")
+    wave = F.abs(F.xxhash64("email")) % 3 == 0
+    res.where(wave).write.parquet(f"{base}/in/reservas/w1")
+    ords.where(~wave).write.parquet(f"{base}/in/ordenes/w1")
+
+    def run():
+        S.stream_tenant_revenue(
+            spark.readStream.schema(lake_schema("reservas")).option("recursiveFileLookup", "true").parquet(f"{base}/in/reservas"),
+            spark.readStream.schema(lake_schema("ordenes")).option("recursiveFileLookup", "true").parquet(f"{base}/in/ordenes"),
+            f"{base}/out",
+            f"{base}/ck",
+        ).awaitTermination()
+
+    run()
+    res.where(~wave).write.parquet(f"{base}/in/reservas/w2")
+    ords.where(wave).write.parquet(f"{base}/in/ordenes/w2")
+    run()
+    run()
+    assert rows_of(S.tenant_revenue_result(spark, f"{base}/out")) == rows_of(R.tenant_reservation_revenue(res, ords))
