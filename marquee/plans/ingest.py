@@ -25,7 +25,7 @@ from marquee.operators.tagged import plain_json
 from marquee.schemas import ENTITIES
 from marquee.sources import files
 from marquee.sources.lake import line_count, snapshot_folder, snapshot_path, stage_root, staging_path, swap_in
-from marquee.sources.tagged import scan_items
+from marquee.sources.tagged import scan_items, source_names
 
 class RunStopped(Exception):
     """Raised to stop a run part-way; a rerun with the same id resumes it."""
@@ -61,7 +61,7 @@ def ingest(
     a table marks that table failed and the run goes on.
     """
     run_id = run_id or uuid.uuid4().hex
-    sources = {f"{e}-{stage}".strip(): e for e in entities}
+    sources = dict(zip(source_names(stage, entities), entities))
     report: dict[str, tuple] = {}
     for source in sources:
         done = _read_marker(spark, _marker(root, stage, run_id, source))

@@ -15,8 +15,8 @@ from marquee.schemas import ENTITIES
 
 
 def source_names(stage: str = "prod", entities=ENTITIES) -> list[str]:
-    """Source table names of the entities for a stage, trimmed of spaces."""
-    return [f"{e}-{stage}".strip().replace(" ", "") for e in entities]
+    """Source table names of the entities for a stage, each entity trimmed of spaces."""
+    return [f"{e.strip()}-{stage.strip()}" for e in entities]
 
 
 def scan_items(items: DataFrame, stage: str = "prod", entities=ENTITIES) -> DataFrame:

@@ -81,3 +81,11 @@ def test_scan_selects_stage_and_entities(spark):
     rows = TJ.run_scan_typed_items(spark, data_folder("sf0.01"), stage="dev", entities=["ordenes"]).collect()
     assert rows and {r.table_name for r in rows} == {"ordenes-dev"}
     assert TJ.run_scan_typed_items(spark, data_folder("sf0.01"), stage="none").count() == 0
+
+
+def test_listed_entities_are_trimmed(spark):
+    from marquee.sources.tagged import source_names
+
+    assert source_names("prod", [" ordenes ", "usuarios"]) == ["ordenes-prod", "usuarios-prod"]
+    rows = TJ.run_scan_typed_items(spark, data_folder("sf0.01"), entities=[" ordenes "]).count()
+    assert rows == TJ.run_scan_typed_items(spark, data_folder("sf0.01"), entities=["ordenes"]).count() > 0
