@@ -23,8 +23,10 @@ Two decoders:
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,3 +122,8 @@ def _plain_items(items: pd.Series) -> pd.Series:
 def plain_json(item: Column | str) -> Column:
     """Column of plain JSON text for each tagged item (null if undecodable)."""
     return _plain_items(F.col(item) if isinstance(item, str) else item)
+
+
+# The per-value helpers run on executors; ship them with the task so that
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,14 +1,16 @@
 """Loading the lake into the relational warehouse.
 
 Strict load (:func:`load_strict`): the six entities in order, each all or
-nothing.  An entity's typed rows are staged while an observation counts
-rows, invalid rows and product elements in the same pass; only when
-nothing is invalid are the staged rows moved into the table.  Order
+nothing.  An entity is checked in one pass: its checked rows are staged
+while an observation counts rows, invalid rows and product elements; only
+when nothing is invalid are headers (and bridge rows) cut from the staged
+rows and moved into the tables.  Order
 headers and their bridge rows are published together, bridge rows only
 when there are any.  A failed entity is reported and the run goes on.
 
 Lenient load (:func:`load_lenient`): every valid row is loaded, and every
-invalid row goes to the ``Quarantine`` table with its reasons.
+invalid row goes to the ``Quarantine`` table with its reasons; all three
+outputs are cut from one checked pass.
 
 Runs have ids.  Each finished entity leaves a marker under
 ``_loads/<id>/``; rerunning with the same id skips finished entities and
@@ -96,22 +98,37 @@ def _resume_publish(wh: Warehouse, log: LoadLog, entity: str) -> list | None:
     return pending["rows"]
 
 
+def _check_once(wh: Warehouse, df: DataFrame, contract: Contract, keep_raw: bool) -> tuple[Checked, dict]:
+    """Check an entity in one pass and stage the checked rows; (checked rows, counts).
+
+    Parsing and validation run once.  Headers, bridge rows and quarantine
+    rows are then cut from the staged, columnar result, which also cuts the
+    lineage back to the lake.  The stored row is kept only for rejected
+    rows.
+    """
+    rows = check(df, contract, keep_raw=keep_raw)
+    if keep_raw:
+        rows = rows.withColumn("_raw", F.when(~is_valid(), F.col("_raw")))
+    counted, obs = _counts(rows, contract, f"check-{contract.entity}-{uuid.uuid4().hex[:6]}")
+    path = f"{wh.root}/_staging/checked-{contract.entity}-{uuid.uuid4().hex}"
+    counted.write.parquet(path)
+    return Checked(wh.spark.read.parquet(path), contract), obs.get
+
+
 def load_entity_strict(wh: Warehouse, df: DataFrame, contract: Contract, log: LoadLog | None = None) -> list:
     """Validate then append one entity (and its bridge rows); report rows."""
-    checked, obs = _counts(check(df, contract), contract, f"load-{contract.table}-{uuid.uuid4().hex[:6]}")
-    staged = {contract.table: _stage(wh, log, contract.table, checked.where(is_valid()).select(*contract.columns))}
-    m = obs.get
+    checked, m = _check_once(wh, df, contract, keep_raw=False)
     report = [[contract.table, "loaded", m["rows"], m["rows"]]]
     if contract.children:
         report.append([contract.child_table, "loaded", m["elements"], m["elements"]])
     if m["invalid"]:
         return [[t, "failed", n, 0] for t, _, n, _ in report]
+    staged = {contract.table: _stage(wh, log, contract.table, checked.valid())}
     if contract.children:
         if m["elements"] == 0:
             report[1][1] = "empty"
         else:
-            kids = Checked(check(df, contract), contract).valid_children()
-            staged[contract.child_table] = _stage(wh, log, contract.child_table, kids)
+            staged[contract.child_table] = _stage(wh, log, contract.child_table, checked.valid_children())
     if log is not None:
         log.finish(f"{contract.entity}.publishing", {"tables": list(staged), "rows": report})
     wh.publish_appends(staged)
@@ -153,18 +170,14 @@ def load_lenient(spark: SparkSession, lake: dict[str, DataFrame], wh: Warehouse,
     rows = []
     for entity in entities:
         contract = CONTRACTS[entity]
-        checked_rows, obs = _counts(check(lake[entity], contract, keep_raw=True), contract, f"lenient-{entity}")
-        checked = Checked(checked_rows, contract)
-        staged = {contract.table: wh.stage(contract.table, checked.valid())}
-        m = obs.get
+        checked, m = _check_once(wh, lake[entity], contract, keep_raw=True)
         rows.append((contract.table, m["rows"], m["rows"] - m["invalid"], m["invalid"]))
+        staged = {contract.table: wh.stage(contract.table, checked.valid())}
         if contract.children:
-            kids = Checked(check(lake[entity], contract), contract).valid_children()
-            staged[contract.child_table] = wh.stage(contract.child_table, kids)
+            staged[contract.child_table] = wh.stage(contract.child_table, checked.valid_children())
             loaded = spark.read.parquet(staged[contract.child_table]).count()
             rows.append((contract.child_table, m["elements"], loaded, m["elements"] - loaded))
-        rejected = quarantine_rows(Checked(check(lake[entity], contract, keep_raw=True), contract), entity)
-        staged[QUARANTINE] = wh.stage(QUARANTINE, rejected)
+        staged[QUARANTINE] = wh.stage(QUARANTINE, quarantine_rows(checked, entity))
         wh.publish_appends(staged)
     order = {t: i for i, t in enumerate(TARGET_TABLES)}
     rows.sort(key=lambda r: order.get(r[0], len(order)))

@@ -19,11 +19,13 @@ rows count like any other.
 
 from __future__ import annotations
 
+import sys
 import uuid
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -204,6 +206,11 @@ def _tenant_deltas(key, batches, state):
     )
 
 
+# The state function runs on executors; ship it with the task so that
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _latest_version(spark: SparkSession, versions: str, before: int) -> str | None:
     names = [n for n in files.list_names(spark, versions) if n.isdigit() and int(n) < before]
     return f"{versions}/{max(names)}" if names else None
