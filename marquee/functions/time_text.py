@@ -21,11 +21,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Date, optional time of day with optional fraction and zone designator.
+# "\z" is the very end of the text: Java's "$" would also accept a text
+# that ends in a line break.
 ISO_TIME_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(?:Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(?:Z|[+-]\d{2}:\d{2})?)?\z"
 )
-EPOCH_PATTERN = r"^\d+$"
+EPOCH_PATTERN = r"^\d+\z"
 
 
 
@@ -38,18 +40,18 @@ def parse_time_text(text: Column | str) -> Column:
     text = F.col(text) if isinstance(text, str) else text
 
     def part(pos: int, length: int) -> Column:
-        return F.substring(text, pos, length).cast("int")
+        return F.substring(text, pos, length).try_cast("int")
 
     has_time = F.length(text) > 10
     has_seconds = F.substring(text, 17, 1) == ":"
     has_fraction = has_seconds & (F.substring(text, 20, 1) == ".")
     fraction = F.when(has_fraction, F.regexp_extract(text, r"^.{20}(\d{1,6})", 1)).otherwise(F.lit("0"))
     whole = F.when(has_seconds, F.substring(text, 18, 2)).otherwise(F.lit("00"))
-    seconds = F.concat(whole, F.lit("."), fraction).cast("decimal(8,6)")
+    seconds = F.concat(whole, F.lit("."), fraction).try_cast("decimal(8,6)")
     zero = F.lit(0)
     # Seconds of 60 would roll into the next minute; they are rejected instead.
     iso_value = F.when(
-        text.rlike(ISO_TIME_PATTERN) & (whole.cast("int") < 60),
+        text.rlike(ISO_TIME_PATTERN) & (whole.try_cast("int") < 60),
         F.try_make_timestamp_ntz(
             part(1, 4),
             part(6, 2),

@@ -173,3 +173,76 @@ SELECT raw,
   END AS parsed
 FROM p)
 """
+
+
+# DuckDB statements of the entity rules, as independent statements of them.
+# Each is written from the contract: typed value and failure test per field.
+
+_ISO = r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(?:Z|[+-]\d{2}:\d{2})?)?$"
+
+
+def _duck_time(col: str) -> str:
+    """DuckDB expression of the time-text rule for one text column."""
+    g = f"regexp_extract({col}, '{_ISO}', ['y', 'mo', 'd', 'h', 'mi', 's', 'f'])"
+    return rf"""(CASE
+      WHEN regexp_matches({col}, '{_ISO}') THEN try_strptime(
+        {g}.y || '-' || {g}.mo || '-' || {g}.d || ' ' || coalesce(nullif({g}.h, ''), '00') || ':' ||
+        coalesce(nullif({g}.mi, ''), '00') || ':' || coalesce(nullif({g}.s, ''), '00') || '.' ||
+        rpad(coalesce(nullif({g}.f, ''), '0'), 6, '0'), '%Y-%m-%d %H:%M:%S.%f')
+      WHEN regexp_matches({col}, '^\d+$') AND TRY_CAST({col} AS BIGINT) <= 253402300799
+        THEN TIMESTAMP '1970-01-01 00:00:00' + to_seconds(TRY_CAST({col} AS BIGINT))
+    END)"""
+
+
+def _duck_checks(contract: Contract) -> tuple[list[str], dict[str, str]]:
+    """(typed select items, failure test per field) of a contract, in DuckDB."""
+    items, fails = [], {}
+    for f in contract.fields:
+        typed = _duck_time(f.name) if f.kind == "time" else f.name
+        items.append(f"{typed} AS {f.name}")
+        fails[f.name] = f"({typed}) IS NULL" if f.required else f"({f.name} IS NOT NULL AND ({typed}) IS NULL)"
+    if contract.children:
+        c, k = contract.children, contract.child_key
+        fails[c] = f"({c} IS NULL OR len(list_filter({c}, lambda e: e IS NULL OR e.{k} IS NULL)) > 0)"
+    return items, fails
+
+
+def _duck_checked(contract: Contract) -> str:
+    """Typed rows of a lake table with a ``bad`` flag."""
+    items, fails = _duck_checks(contract)
+    kids = f", {contract.children}" if contract.children else ""
+    return f"SELECT {', '.join(items)}{kids}, ({' OR '.join(fails.values())}) AS bad FROM {contract.entity}"
+
+
+def _duck_strict(contract: Contract) -> str:
+    return (
+        f"WITH t AS ({_duck_checked(contract)})\n"
+        f"SELECT {', '.join(contract.columns)} FROM t WHERE NOT EXISTS (SELECT 1 FROM t WHERE bad)"
+    )
+
+
+ETL_USERS_SQL = _duck_strict(CONTRACTS["usuarios"])
+ETL_PRODUCTS_SQL = _duck_strict(CONTRACTS["productos"])
+ETL_MOVIES_SQL = _duck_strict(CONTRACTS["peliculas"])
+ETL_SHOWINGS_SQL = _duck_strict(CONTRACTS["horarios"])
+ETL_RESERVATIONS_SQL = _duck_strict(CONTRACTS["reservas"])
+ETL_ORDERS_SQL = _duck_strict(ORDENES)
+ETL_ORDERS_LENIENT_SQL = f"WITH t AS ({_duck_checked(ORDENES)})\nSELECT {', '.join(ORDENES.columns)} FROM t WHERE NOT bad"
+ETL_ORDER_PRODUCTS_SQL = (
+    f"WITH t AS ({_duck_checked(ORDENES)})\n"
+    "SELECT t.order_id, e.product_id FROM t, UNNEST(t.products) AS u(e) WHERE NOT EXISTS (SELECT 1 FROM t WHERE bad)"
+)
+ETL_ORDER_PRODUCTS_LENIENT_SQL = (
+    f"WITH t AS ({_duck_checked(ORDENES)})\n"
+    "SELECT t.order_id, e.product_id FROM t, UNNEST(t.products) AS u(e) WHERE NOT bad"
+)
+VALIDATE_STRICT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_checked, count(*) FILTER (WHERE bad) AS rows_invalid, "
+    f"count(*) FILTER (WHERE bad) = 0 AS passed FROM ({_duck_checked(c)})"
+    for name, c in CONTRACTS.items()
+)
+VALIDATION_ERROR_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, '{field}' AS field, count(*) AS error_rows FROM {name} WHERE {test} HAVING count(*) > 0"
+    for name, c in CONTRACTS.items()
+    for field, test in _duck_checks(c)[1].items()
+)

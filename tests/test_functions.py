@@ -24,6 +24,9 @@ TIMES = [
     ("", None),
     (" 2024-03-01", None),
     ("2024-03-01 ", None),
+    ("2024-03-01\n", None),
+    ("2024-03-01 10:00\n", None),
+    ("1709287200\n", None),
     ("2024-02-30", None),
     ("2024-03-01T25:00:00", None),
     ("2024-03-01T10:00:60", None),

@@ -16,9 +16,9 @@ from pyspark.sql import Row
 from marquee.operators.validate import check, lenient, strict
 from marquee.plans import entities as E
 from marquee.schemas import CONTRACTS, LAKE_DDL, ORDENES, TIME, USUARIOS
-from tests.conftest import data_folder
+from tests.conftest import assert_same_rows, data_folder
 
-ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(?:Z|[+-]\d{2}:\d{2})?)?$")
+ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(?:Z|[+-]\d{2}:\d{2})?)?\Z")
 
 
 def parse_time(text):
@@ -128,3 +128,24 @@ def test_text_input_coerces_like_typed_input(spark):
     )
     rows = {r.schedule_id: (r.available_seats, r._errors) for r in check(text, CONTRACTS["horarios"]).collect()}
     assert rows == {"S1": (3, []), "S2": (3, []), "S3": (None, ["available_seats"])}
+
+
+STATEMENTS = [
+    (E.run_etl_users, E.ETL_USERS_SQL),
+    (E.run_etl_products, E.ETL_PRODUCTS_SQL),
+    (E.run_etl_movies, E.ETL_MOVIES_SQL),
+    (E.run_etl_showings, E.ETL_SHOWINGS_SQL),
+    (E.run_etl_reservations, E.ETL_RESERVATIONS_SQL),
+    (E.run_etl_orders, E.ETL_ORDERS_SQL),
+    (E.run_etl_order_products, E.ETL_ORDER_PRODUCTS_SQL),
+    (E.run_etl_orders_lenient, E.ETL_ORDERS_LENIENT_SQL),
+    (E.run_etl_order_products_lenient, E.ETL_ORDER_PRODUCTS_LENIENT_SQL),
+    (E.run_validate_strict, E.VALIDATE_STRICT_SQL),
+    (E.run_validation_error_report, E.VALIDATION_ERROR_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STATEMENTS, ids=[j.__name__ for j, _ in STATEMENTS])
+def test_entity_job_matches_sql(spark, lake, job, sql):
+    folder, con = lake
+    assert_same_rows(job(spark, folder), con.execute(sql).fetchall())
