@@ -4,6 +4,11 @@ Prices and totals are stored as doubles, so a floating-point sum would
 depend on the order rows reach the aggregate.  Sums run over decimals
 instead and are turned back into a double at the end, which makes every
 total reproducible whatever the partitioning.
+
+A value that no decimal of the money type holds (NaN, an infinity, or more
+than 22 integer digits) cannot be summed exactly; a total that meets one
+is the plain floating-point sum instead, as a SQL engine summing doubles
+gives it (NaN stays NaN), rather than failing the job or dropping the row.
 """
 
 from __future__ import annotations
@@ -18,13 +23,24 @@ SUBTOTAL = "decimal(24,6)"
 
 
 def money(col: Column) -> Column:
-    return col.cast(MONEY)
+    """The value as a money decimal; null when it is null or no such decimal holds it."""
+    return col.try_cast(MONEY)
+
+
+def unfit(col: Column) -> Column:
+    """Whether a present value is one that no money decimal holds."""
+    return col.isNotNull() & money(col).isNull()
 
 
 def exact_sum(col: Column) -> Column:
-    """Decimal sum of a money column; null when every value is null."""
+    """Decimal sum of the values a money decimal holds; null when there are none."""
     return F.sum(money(col))
 
 
+def money_total(col: Column) -> Column:
+    """Total of a money column as a double: exact, or the floating sum when a value is unfit."""
+    return F.when(F.count_if(unfit(col)) == 0, as_double(exact_sum(col))).otherwise(F.sum(col.cast("double")))
+
+
 def as_double(col: Column) -> Column:
     return col.cast("double")

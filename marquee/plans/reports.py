@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.money import SUBTOTAL, as_double, exact_sum
+from marquee.functions.money import SUBTOTAL, as_double, exact_sum, money_total, unfit
 from marquee.sources.tables import read_table, read_tables
 
 
@@ -65,7 +65,7 @@ def product_sales(orders: DataFrame) -> DataFrame:
         .groupBy(F.col("_p.product_id").alias("product_id"), "tenant_id")
         .agg(
             F.count(F.lit(1)).alias("cantidad_vendida"),
-            as_double(exact_sum(F.col("_p.price"))).alias("ingresos_totales"),
+            money_total(F.col("_p.price")).alias("ingresos_totales"),
         )
     )
 
@@ -241,20 +241,36 @@ def tenant_reservation_revenue(reservations: DataFrame, orders: DataFrame, fan_o
     res = reservations.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("r_rows"), F.count("reservation_id").alias("r_ids")
     )
-    ords = orders.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("o_rows"),
-        exact_sum(F.col("total_price")).cast(SUBTOTAL).alias("o_sum"),
+    price = F.col("total_price")
+    ords = (
+        orders.groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("o_rows"),
+            exact_sum(price).alias("_exact"),
+            F.sum(price).alias("o_float"),
+            F.count_if(unfit(price)).alias("_unfit"),
+        )
+        .select(
+            *keys,
+            "o_rows",
+            "o_float",
+            F.col("_exact").try_cast(SUBTOTAL).alias("o_sum"),
+            # A user whose total the exact path cannot hold sends its tenant to the floating sum.
+            ((F.col("_unfit") > 0) | (F.col("_exact").isNotNull() & F.col("_exact").try_cast(SUBTOTAL).isNull())).alias("o_unfit"),
+        )
     )
     pairs = res.join(ords, keys)
     if fan_out:
         reserved = F.col("r_ids") * F.col("o_rows")
         revenue = F.col("r_rows").cast("decimal(20,0)") * F.col("o_sum")
+        floating = F.col("r_rows") * F.col("o_float")
     else:
         reserved = F.col("r_ids")
         revenue = F.col("o_sum")
+        floating = F.col("o_float")
     return pairs.groupBy(F.col("tenant_id").alias("reservation_tenant")).agg(
         F.sum(reserved).alias("total_reservations"),
-        as_double(F.sum(revenue)).alias("total_revenue"),
+        F.when(F.count_if("o_unfit") == 0, as_double(F.sum(revenue))).otherwise(F.sum(floating)).alias("total_revenue"),
     )
 
 
@@ -354,7 +370,7 @@ def daily_tenant_sales(orders: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("orders"),
             F.sum("_units").alias("units"),
-            as_double(exact_sum(F.col("total_price"))).alias("revenue"),
+            money_total(F.col("total_price")).alias("revenue"),
         )
     )
 
@@ -384,7 +400,7 @@ def guest_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
     known = users.select("email", "tenant_id")
     guests = orders.join(known, ["email", "tenant_id"], "left_anti")
     return guests.groupBy("tenant_id").agg(
-        F.count(F.lit(1)).alias("guest_orders"), as_double(exact_sum(F.col("total_price"))).alias("guest_revenue")
+        F.count(F.lit(1)).alias("guest_orders"), money_total(F.col("total_price")).alias("guest_revenue")
     )
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from marquee.functions.money import as_double, money
+from marquee.functions.money import as_double, money_total
 from marquee.operators.tagged import plain_json
 from marquee.operators.validate import Checked, check, quarantine_rows
 from marquee.plans.reports import order_details, reservations_with_movies
@@ -131,10 +131,9 @@ def stream_product_sales(orders: DataFrame, out: str, checkpoint: str) -> Stream
     elements = orders.select("tenant_id", F.explode("products").alias("p")).select(
         F.col("p.product_id").alias("product_id"), "tenant_id", F.col("p.price").alias("price")
     )
-    running = elements.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("cantidad_vendida"), F.sum(money(F.col("price"))).alias("_revenue")
+    changed = elements.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("cantidad_vendida"), money_total(F.col("price")).alias("ingresos_totales")
     )
-    changed = running.select(*keys, "cantidad_vendida", as_double(F.col("_revenue")).alias("ingresos_totales"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         _merge_by_key(spark, batch, out, keys)

@@ -85,3 +85,47 @@ def test_number_text(spark, text, integer, number):
 def test_nan_text(spark):
     row = spark.createDataFrame([("nan",)], "t string").select(number_from_text(F.col("t")).alias("d")).first()
     assert row.d != row.d
+
+
+def test_money_total_is_exact_for_prices(spark):
+    from marquee.functions import money_total
+
+    prices = [0.1, 0.2, 0.3, None, 19.99]
+    df = spark.createDataFrame([(p,) for p in prices], "p double").repartition(3)
+    assert df.agg(money_total(F.col("p"))).first()[0] == 20.59
+    assert spark.createDataFrame([(None,)], "p double").agg(money_total(F.col("p"))).first()[0] is None
+
+
+@pytest.mark.parametrize(
+    "prices,want",
+    [
+        ([1.0, float("nan")], "nan"),
+        ([1.0, float("inf")], float("inf")),
+        ([float("-inf"), 2.5], float("-inf")),
+        ([float("inf"), float("-inf")], "nan"),
+        ([1e30, 1.0], 1e30 + 1.0),
+    ],
+)
+def test_money_total_falls_back_for_unfit_values(spark, prices, want):
+    """Values no money decimal holds give the floating sum instead of an error."""
+    import math
+
+    from marquee.functions import money_total
+
+    got = spark.createDataFrame([(p,) for p in prices], "p double").agg(money_total(F.col("p"))).first()[0]
+    assert math.isnan(got) if want == "nan" else got == want
+
+
+def test_revenue_report_with_unfit_total(spark):
+    from marquee.plans import reports as R
+    from marquee.schemas import LAKE_DDL
+
+    res = spark.createDataFrame(
+        [("R1", "a@x", "T1", None, None, "S1", 1), ("R2", "b@x", "T2", None, None, "S1", 1)], LAKE_DDL["reservas"]
+    )
+    ords = spark.createDataFrame(
+        [("O1", "a@x", "T1", None, float("inf"), []), ("O2", "a@x", "T1", None, 2.0, []), ("O3", "b@x", "T2", None, 2.25, [])],
+        LAKE_DDL["ordenes"],
+    )
+    got = {r[0]: (r[1], r[2]) for r in R.tenant_reservation_revenue(res, ords).collect()}
+    assert got == {"T1": (2, float("inf")), "T2": (1, 2.25)}
