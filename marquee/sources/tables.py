@@ -35,7 +35,13 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, n) for n in names]
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+# Files taken per micro-batch: a backlog (a first run, or a restart after a
+# long stop) is worked off in bounded batches rather than one huge one, so
+# state updates and result merges stay sized to the batch.
+FILES_PER_BATCH = 1000
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A lake table read as a stream of its files, in file order.
 
     A table stored as one file is streamed from its folder through a file
@@ -45,7 +51,7 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     schema = T.StructType.fromDDL(TAGGED_ITEMS_DDL) if name == "tagged_items" else lake_schema(name)
     path = table_path(folder, name)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if files.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))

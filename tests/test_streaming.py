@@ -81,3 +81,28 @@ def test_revenue_stream_across_arrivals(spark):
     run()
     run()
     assert rows_of(S.tenant_revenue_result(spark, f"{base}/out")) == rows_of(R.tenant_reservation_revenue(res, ords))
+
+
+def test_backlog_in_bounded_batches(spark):
+    """A backlog of many files, taken a few files per batch, ends as the batch reports."""
+    from pyspark.sql import functions as F
+
+    folder = data_folder("odd")
+    base = work_dir(spark, "test")
+    for name in ("ordenes", "reservas"):
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        table.repartition(6, F.xxhash64(*table.columns)).write.parquet(f"{base}/in/{name}.parquet")
+    orders = stream_table(spark, f"{base}/in", "ordenes", files_per_batch=2)
+    S.stream_product_sales(orders, f"{base}/sales", f"{base}/ck1").awaitTermination()
+    assert rows_of(spark.read.parquet(f"{base}/sales")) == rows_of(R.run_product_sales(spark, folder))
+    S.stream_tenant_revenue(
+        stream_table(spark, f"{base}/in", "reservas", files_per_batch=2),
+        stream_table(spark, f"{base}/in", "ordenes", files_per_batch=2),
+        f"{base}/revenue",
+        f"{base}/ck2",
+    ).awaitTermination()
+    assert rows_of(S.tenant_revenue_result(spark, f"{base}/revenue")) == rows_of(
+        R.run_tenant_reservation_revenue(spark, folder)
+    )
+    batches = [n for n in spark.read.text(f"{base}/ck1/commits").inputFiles()]
+    assert len(batches) >= 3
