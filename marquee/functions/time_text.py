@@ -68,3 +68,22 @@ def parse_time_text(text: Column | str) -> Column:
         F.timestamp_add("SECOND", epoch_seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")),
     )
     return F.coalesce(iso_value, epoch_value)
+
+
+# The same rule as a DuckDB expression, an independent statement of it that
+# the jobs' SQL checks are written with.  RE2's "$" is the very end of the
+# text.
+_DUCKDB_ISO = r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(?:Z|[+-]\d{2}:\d{2})?)?$"
+
+
+def duckdb_time_text(col: str) -> str:
+    """DuckDB expression giving the timestamp of the time text in column ``col``, or null."""
+    g = f"regexp_extract({col}, '{_DUCKDB_ISO}', ['y', 'mo', 'd', 'h', 'mi', 's', 'f'])"
+    return rf"""(CASE
+      WHEN regexp_matches({col}, '{_DUCKDB_ISO}') THEN try_strptime(
+        {g}.y || '-' || {g}.mo || '-' || {g}.d || ' ' || coalesce(nullif({g}.h, ''), '00') || ':' ||
+        coalesce(nullif({g}.mi, ''), '00') || ':' || coalesce(nullif({g}.s, ''), '00') || '.' ||
+        rpad(coalesce(nullif({g}.f, ''), '0'), 6, '0'), '%Y-%m-%d %H:%M:%S.%f')
+      WHEN regexp_matches({col}, '^\d+$') AND TRY_CAST({col} AS BIGINT) <= 253402300799
+        THEN TIMESTAMP '1970-01-01 00:00:00' + to_seconds(TRY_CAST({col} AS BIGINT))
+    END)"""

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.time_text import parse_time_text
+from marquee.functions.time_text import duckdb_time_text, parse_time_text
 from marquee.operators.validate import ERRORS, lenient, quarantine_rows, strict
 from marquee.schemas import CONTRACTS, ENTITIES, ORDENES, Contract
 from marquee.sources.tables import read_table
@@ -144,7 +144,7 @@ def run_coerce_time_text(spark, folder: str) -> DataFrame:
 
 
 # DuckDB statement of the time-text rule, as an independent statement of it.
-COERCE_TIME_TEXT_SQL = r"""
+COERCE_TIME_TEXT_SQL = f"""
 WITH texts AS (
   SELECT created_at AS raw FROM usuarios UNION ALL
   SELECT created_at FROM peliculas UNION ALL
@@ -152,53 +152,19 @@ WITH texts AS (
   SELECT function_date FROM horarios UNION ALL
   SELECT function_date FROM reservas UNION ALL
   SELECT created_at FROM ordenes
-), d AS (SELECT DISTINCT raw FROM texts WHERE raw IS NOT NULL),
-p AS (
-  SELECT raw,
-    regexp_extract(raw, '^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(?:Z|[+-]\d{2}:\d{2})?)?$',
-                   ['y', 'mo', 'd', 'h', 'mi', 's', 'f']) AS g,
-    regexp_matches(raw, '^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(?:Z|[+-]\d{2}:\d{2})?)?$') AS iso,
-    regexp_matches(raw, '^\d+$') AS epoch
-  FROM d
-)
-SELECT raw, parsed, parsed IS NOT NULL AS valid FROM (
-SELECT raw,
-  CASE
-    WHEN iso THEN try_strptime(
-      g.y || '-' || g.mo || '-' || g.d || ' ' || coalesce(nullif(g.h, ''), '00') || ':' ||
-      coalesce(nullif(g.mi, ''), '00') || ':' || coalesce(nullif(g.s, ''), '00') || '.' ||
-      rpad(coalesce(nullif(g.f, ''), '0'), 6, '0'),
-      '%Y-%m-%d %H:%M:%S.%f')
-    WHEN epoch AND length(raw) <= 12 THEN TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(raw AS BIGINT))
-  END AS parsed
-FROM p)
+), d AS (SELECT DISTINCT raw FROM texts WHERE raw IS NOT NULL)
+SELECT raw, parsed, parsed IS NOT NULL AS valid FROM (SELECT raw, {duckdb_time_text("raw")} AS parsed FROM d)
 """
 
 
 # DuckDB statements of the entity rules, as independent statements of them.
 # Each is written from the contract: typed value and failure test per field.
 
-_ISO = r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(?:Z|[+-]\d{2}:\d{2})?)?$"
-
-
-def _duck_time(col: str) -> str:
-    """DuckDB expression of the time-text rule for one text column."""
-    g = f"regexp_extract({col}, '{_ISO}', ['y', 'mo', 'd', 'h', 'mi', 's', 'f'])"
-    return rf"""(CASE
-      WHEN regexp_matches({col}, '{_ISO}') THEN try_strptime(
-        {g}.y || '-' || {g}.mo || '-' || {g}.d || ' ' || coalesce(nullif({g}.h, ''), '00') || ':' ||
-        coalesce(nullif({g}.mi, ''), '00') || ':' || coalesce(nullif({g}.s, ''), '00') || '.' ||
-        rpad(coalesce(nullif({g}.f, ''), '0'), 6, '0'), '%Y-%m-%d %H:%M:%S.%f')
-      WHEN regexp_matches({col}, '^\d+$') AND TRY_CAST({col} AS BIGINT) <= 253402300799
-        THEN TIMESTAMP '1970-01-01 00:00:00' + to_seconds(TRY_CAST({col} AS BIGINT))
-    END)"""
-
-
 def _duck_checks(contract: Contract) -> tuple[list[str], dict[str, str]]:
     """(typed select items, failure test per field) of a contract, in DuckDB."""
     items, fails = [], {}
     for f in contract.fields:
-        typed = _duck_time(f.name) if f.kind == "time" else f.name
+        typed = duckdb_time_text(f.name) if f.kind == "time" else f.name
         items.append(f"{typed} AS {f.name}")
         fails[f.name] = f"({typed}) IS NULL" if f.required else f"({f.name} IS NOT NULL AND ({typed}) IS NULL)"
     if contract.children:

@@ -12,10 +12,11 @@ over tables registered under their lake names; tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.money import SUBTOTAL, as_double, exact_sum, money_total, unfit
+from marquee.functions.money import SUBTOTAL, as_double, exact_sum, money, money_total, unfit
+from marquee.functions.time_text import duckdb_time_text, parse_time_text
 from marquee.sources.tables import read_table, read_tables
 
 
@@ -361,8 +362,6 @@ def daily_tenant_sales(orders: DataFrame) -> DataFrame:
     The day comes from the parsed order time; orders whose time is missing
     or unparseable fall under a null day, so every order is counted.
     """
-    from marquee.functions.time_text import parse_time_text
-
     units = F.when(F.col("products").isNotNull(), F.size("products")).otherwise(F.lit(0))
     return (
         orders.select("tenant_id", F.to_date(parse_time_text("created_at")).alias("order_day"), "total_price", units.alias("_units"))
@@ -436,27 +435,133 @@ def run_guest_orders(spark, folder: str) -> DataFrame:
     return guest_orders(*read_tables(spark, folder, "ordenes", "usuarios"))
 
 
-DAILY_TENANT_SALES_SQL = r"""
-WITH o AS (
-  SELECT tenant_id, total_price, coalesce(len(products), 0) AS units, created_at AS raw,
-    regexp_extract(created_at, '^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(?:Z|[+-]\d{2}:\d{2})?)?$',
-                   ['y', 'mo', 'd', 'h', 'mi', 's', 'f']) AS g,
-    regexp_matches(created_at, '^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(?:Z|[+-]\d{2}:\d{2})?)?$') AS iso,
-    regexp_matches(created_at, '^\d+$') AS epoch
+DAILY_TENANT_SALES_SQL = f"""
+WITH p AS (
+  SELECT tenant_id, total_price, coalesce(len(products), 0) AS units,
+         CAST({duckdb_time_text("created_at")} AS DATE) AS order_day
   FROM ordenes
-), p AS (
-  SELECT tenant_id, total_price, units,
-    CAST(CASE
-      WHEN iso THEN try_strptime(
-        g.y || '-' || g.mo || '-' || g.d || ' ' || coalesce(nullif(g.h, ''), '00') || ':' ||
-        coalesce(nullif(g.mi, ''), '00') || ':' || coalesce(nullif(g.s, ''), '00') || '.' ||
-        rpad(coalesce(nullif(g.f, ''), '0'), 6, '0'),
-        '%Y-%m-%d %H:%M:%S.%f')
-      WHEN epoch AND length(raw) <= 12 THEN TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(raw AS BIGINT))
-    END AS DATE) AS order_day
-  FROM o
 )
 SELECT tenant_id, order_day, CAST(count(*) AS BIGINT) AS orders, CAST(sum(units) AS BIGINT) AS units,
        CAST(sum(CAST(total_price AS DECIMAL(38,6))) AS DOUBLE) AS revenue
 FROM p GROUP BY tenant_id, order_day
 """
+
+
+def tenant_price_drift(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Prices paid inside orders against the price the tenant's catalog lists.
+
+    One row per (order tenant, product id) that the tenant's own catalog
+    lists: ``units`` sold, ``priced_units`` (elements with a price),
+    ``paid_revenue`` (exact sum of prices paid), ``list_price`` (the lowest
+    price the catalog lists for it; a product may be listed more than once),
+    ``list_revenue`` (priced units at that price), ``drift`` (paid minus list
+    revenue: negative for discounts, positive for surcharges), and the units
+    paid below the lowest and above the highest listing.
+
+    Elements are first reduced to one row per (tenant, product, price paid),
+    which collapses a hot product on the map side; the catalog is reduced to
+    one row per (product, tenant), so the join never fans out.
+    """
+    paid = (
+        _elements(orders, "product_id", "price")
+        .select("tenant_id", F.col("_p.product_id").alias("product_id"), F.col("_p.price").alias("price"))
+        .where(F.col("product_id").isNotNull())
+        .groupBy("tenant_id", "product_id", "price")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    listed = (
+        catalog.where(F.col("price").isNotNull())
+        .groupBy("product_id", "tenant_id")
+        .agg(F.min("price").alias("list_price"), F.max("price").alias("_high"))
+    )
+    priced = F.col("price").isNotNull()
+    fits = ~unfit(F.col("price")) & ~unfit(F.col("list_price"))
+    joined = paid.join(listed, ["product_id", "tenant_id"])
+    out = joined.groupBy("tenant_id", "product_id", "list_price").agg(
+        F.sum("n").alias("units"),
+        F.sum(F.when(priced, F.col("n")).otherwise(0)).alias("priced_units"),
+        F.coalesce(F.sum(money(F.col("price")) * F.col("n")), F.lit(0)).alias("_paid"),
+        F.coalesce(F.sum(F.col("price") * F.col("n")), F.lit(0.0)).alias("_paid_float"),
+        F.count_if(priced & ~fits).alias("_unfit"),
+        F.sum(F.when(F.col("price") < F.col("list_price"), F.col("n")).otherwise(0)).alias("units_below_list"),
+        F.sum(F.when(F.col("price") > F.col("_high"), F.col("n")).otherwise(0)).alias("units_above_list"),
+    )
+    exact = F.col("_unfit") == 0
+    list_exact = money(F.col("list_price")) * F.col("priced_units")
+    paid_revenue = F.when(exact, as_double(F.col("_paid"))).otherwise(F.col("_paid_float"))
+    list_revenue = F.when(exact, as_double(list_exact)).otherwise(F.col("list_price") * F.col("priced_units"))
+    drift = F.when(exact, as_double(F.col("_paid") - list_exact)).otherwise(paid_revenue - list_revenue)
+    return out.select(
+        "tenant_id",
+        "product_id",
+        "units",
+        "priced_units",
+        paid_revenue.alias("paid_revenue"),
+        "list_price",
+        list_revenue.alias("list_revenue"),
+        drift.alias("drift"),
+        "units_below_list",
+        "units_above_list",
+    )
+
+
+TENANT_PRICE_DRIFT_SQL = """
+WITH paid AS (
+  SELECT o.tenant_id, e.product_id, e.price FROM ordenes o, UNNEST(o.products) AS t(e)
+  WHERE e.product_id IS NOT NULL
+), listed AS (
+  SELECT product_id, tenant_id, min(price) AS list_price, max(price) AS high
+  FROM productos WHERE price IS NOT NULL GROUP BY product_id, tenant_id
+)
+SELECT p.tenant_id, p.product_id, CAST(count(*) AS BIGINT) AS units, CAST(count(p.price) AS BIGINT) AS priced_units,
+       CAST(coalesce(sum(CAST(p.price AS DECIMAL(38,6))), 0) AS DOUBLE) AS paid_revenue, l.list_price,
+       CAST(CAST(l.list_price AS DECIMAL(38,6)) * count(p.price) AS DOUBLE) AS list_revenue,
+       CAST(coalesce(sum(CAST(p.price AS DECIMAL(38,6))), 0) - CAST(l.list_price AS DECIMAL(38,6)) * count(p.price) AS DOUBLE) AS drift,
+       CAST(count(*) FILTER (WHERE p.price < l.list_price) AS BIGINT) AS units_below_list,
+       CAST(count(*) FILTER (WHERE p.price > l.high) AS BIGINT) AS units_above_list
+FROM paid p JOIN listed l ON p.product_id = l.product_id AND p.tenant_id = l.tenant_id
+GROUP BY p.tenant_id, p.product_id, l.list_price
+"""
+
+
+def monthly_best_sellers(orders: DataFrame) -> DataFrame:
+    """Units and revenue per product, tenant and order month, ranked within the month.
+
+    The month comes from the parsed order time (first day of the month);
+    orders without a parseable time fall under a null month.  ``sales_rank``
+    is 1 for the product with the most units in its tenant and month; equal
+    units share a rank.  Every sold product is kept, so a top-k report is a
+    filter on the rank.  The ranking window runs over the aggregated rows,
+    one per product in a tenant's month, never over raw elements.
+    """
+    month = F.trunc(F.to_date(parse_time_text("created_at")), "month")
+    sales = (
+        _elements(orders, "product_id", "price")
+        .select("tenant_id", month.alias("order_month"), "_p")
+        .groupBy("tenant_id", "order_month", F.col("_p.product_id").alias("product_id"))
+        .agg(F.count(F.lit(1)).alias("units"), money_total(F.col("_p.price")).alias("revenue"))
+    )
+    ranking = Window.partitionBy("tenant_id", "order_month").orderBy(F.desc("units"))
+    return sales.withColumn("sales_rank", F.rank().over(ranking))
+
+
+MONTHLY_BEST_SELLERS_SQL = f"""
+WITH e AS (
+  SELECT o.tenant_id, CAST(date_trunc('month', CAST({duckdb_time_text("o.created_at")} AS DATE)) AS DATE) AS order_month,
+         t.p.product_id AS product_id, t.p.price AS price
+  FROM ordenes o, UNNEST(o.products) AS t(p)
+), s AS (
+  SELECT tenant_id, order_month, product_id, CAST(count(*) AS BIGINT) AS units,
+         CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) AS revenue
+  FROM e GROUP BY tenant_id, order_month, product_id
+)
+SELECT *, CAST(rank() OVER (PARTITION BY tenant_id, order_month ORDER BY units DESC) AS INTEGER) AS sales_rank FROM s
+"""
+
+
+def run_tenant_price_drift(spark, folder: str) -> DataFrame:
+    return tenant_price_drift(*read_tables(spark, folder, "ordenes", "productos"))
+
+
+def run_monthly_best_sellers(spark, folder: str) -> DataFrame:
+    return monthly_best_sellers(read_table(spark, folder, "ordenes"))
