@@ -19,6 +19,7 @@ rows count like any other.
 
 from __future__ import annotations
 
+import math
 import sys
 import uuid
 from decimal import ROUND_HALF_UP, Decimal
@@ -158,8 +159,10 @@ def _merge_by_key(spark: SparkSession, batch: DataFrame, out: str, keys: list[st
     _replace(spark, merged, out)
 
 
-USER_STATE = "r_rows long, r_ids long, o_rows long, o_priced long, o_sum string"
-TENANT_DELTA = "tenant_id string, d_users long, d_reservations long, d_priced long, d_revenue string"
+USER_STATE = "r_rows long, r_ids long, o_rows long, o_priced long, o_sum string, o_odd array<long>"
+TENANT_DELTA = (
+    "tenant_id string, d_users long, d_reservations long, d_priced long, d_revenue string, d_odd array<long>"
+)
 _CENT_MILLS = Decimal("0.000001")
 
 
@@ -174,25 +177,30 @@ def _tenant_deltas(key, batches, state):
     A user counts for its tenant once it has both a reservation and an
     order.  Its pairs are ``r_ids * o_rows`` reservations and
     ``r_rows * o_sum`` revenue, so the change of the tenant's totals is the
-    new product minus the old one; nothing else is kept.
+    new product minus the old one; nothing else is kept.  Totals that are
+    NaN or infinite cannot be summed exactly; they are counted apart
+    (``o_odd``: NaN, +inf, -inf), weighted by reservation rows the same way.
     """
     _, tenant = key
     if state.exists:
-        r_rows, r_ids, o_rows, o_priced, o_sum = state.get
-        o_sum = Decimal(o_sum)
+        r_rows, r_ids, o_rows, o_priced, o_sum, o_odd = state.get
+        o_sum, o_odd = Decimal(o_sum), list(o_odd)
     else:
         r_rows = r_ids = o_rows = o_priced = 0
-        o_sum = Decimal(0)
-    before = (r_rows, r_ids, o_rows, o_priced, o_sum)
+        o_sum, o_odd = Decimal(0), [0, 0, 0]
+    before = (r_rows, r_ids, o_rows, o_priced, o_sum, list(o_odd))
     for pdf in batches:
         r_rows += int(pdf["r_row"].sum())
         r_ids += int(pdf["r_id"].sum())
         o_rows += int(pdf["o_row"].sum())
+        # NaN totals arrive flagged in o_nan with a null price; pandas shows nulls as NaN.
         prices = pdf["total_price"].dropna()
-        o_priced += len(prices)
-        o_sum += sum((_price(p) for p in prices), Decimal(0))
-    state.update((r_rows, r_ids, o_rows, o_priced, str(o_sum)))
-    b_rows, b_ids, b_orows, b_priced, b_sum = before
+        nan = int(pdf["o_nan"].sum())
+        o_priced += len(prices) + nan
+        o_sum += sum((_price(p) for p in prices if math.isfinite(p)), Decimal(0))
+        o_odd = [o_odd[0] + nan, o_odd[1] + int((prices == math.inf).sum()), o_odd[2] + int((prices == -math.inf).sum())]
+    state.update((r_rows, r_ids, o_rows, o_priced, str(o_sum), o_odd))
+    b_rows, b_ids, b_orows, b_priced, b_sum, b_odd = before
     paired = int(r_rows > 0 and o_rows > 0) - int(b_rows > 0 and b_orows > 0)
     yield pd.DataFrame(
         {
@@ -201,6 +209,7 @@ def _tenant_deltas(key, batches, state):
             "d_reservations": [r_ids * o_rows - b_ids * b_orows],
             "d_priced": [r_rows * o_priced - b_rows * b_priced],
             "d_revenue": [str(r_rows * o_sum - b_rows * b_sum)],
+            "d_odd": [[r_rows * n - b_rows * m for n, m in zip(o_odd, b_odd)]],
         }
     )
 
@@ -234,8 +243,16 @@ def stream_tenant_revenue(reservations: DataFrame, orders: DataFrame, out: str,
         F.when(F.col("reservation_id").isNotNull(), 1).otherwise(0).alias("r_id"),
         F.lit(0).alias("o_row"),
         F.lit(None).cast("double").alias("total_price"),
+        F.lit(0).alias("o_nan"),
     ).unionByName(
-        orders.select(*keys, F.lit(0).alias("r_row"), F.lit(0).alias("r_id"), F.lit(1).alias("o_row"), "total_price")
+        orders.select(
+            *keys,
+            F.lit(0).alias("r_row"),
+            F.lit(0).alias("r_id"),
+            F.lit(1).alias("o_row"),
+            F.when(~F.isnan("total_price"), F.col("total_price")).alias("total_price"),
+            F.isnan("total_price").cast("int").alias("o_nan"),
+        )
     )
     deltas = (
         events.where(F.col("email").isNotNull() & F.col("tenant_id").isNotNull())
@@ -254,6 +271,9 @@ def stream_tenant_revenue(reservations: DataFrame, orders: DataFrame, out: str,
             F.col("d_reservations").alias("reservations"),
             F.col("d_priced").alias("priced"),
             F.col("d_revenue").cast("decimal(38,6)").alias("revenue"),
+            F.col("d_odd")[0].alias("nan_pairs"),
+            F.col("d_odd")[1].alias("pos_inf_pairs"),
+            F.col("d_odd")[2].alias("neg_inf_pairs"),
         )
         previous = _latest_version(spark, versions, batch_id)
         if previous:
@@ -263,6 +283,9 @@ def stream_tenant_revenue(reservations: DataFrame, orders: DataFrame, out: str,
             F.sum("reservations").alias("reservations"),
             F.sum("priced").alias("priced"),
             F.sum("revenue").cast("decimal(38,6)").alias("revenue"),
+            F.sum("nan_pairs").alias("nan_pairs"),
+            F.sum("pos_inf_pairs").alias("pos_inf_pairs"),
+            F.sum("neg_inf_pairs").alias("neg_inf_pairs"),
         )
         staged = f"{versions}/_staged-{batch_id}-{uuid.uuid4().hex}"
         totals.write.parquet(staged)
@@ -284,7 +307,12 @@ def tenant_revenue_result(spark: SparkSession, out: str) -> DataFrame:
         .select(
             F.col("tenant_id").alias("reservation_tenant"),
             F.col("reservations").alias("total_reservations"),
-            F.when(F.col("priced") > 0, as_double(F.col("revenue"))).alias("total_revenue"),
+            F.when(F.col("priced") == 0, F.lit(None).cast("double"))
+            .when((F.col("nan_pairs") > 0) | ((F.col("pos_inf_pairs") > 0) & (F.col("neg_inf_pairs") > 0)), F.lit(math.nan))
+            .when(F.col("pos_inf_pairs") > 0, F.lit(math.inf))
+            .when(F.col("neg_inf_pairs") > 0, F.lit(-math.inf))
+            .otherwise(as_double(F.col("revenue")))
+            .alias("total_revenue"),
         )
     )
 

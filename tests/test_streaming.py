@@ -106,3 +106,32 @@ def test_backlog_in_bounded_batches(spark):
     )
     batches = [n for n in spark.read.text(f"{base}/ck1/commits").inputFiles()]
     assert len(batches) >= 3
+
+
+def test_revenue_stream_with_unfit_totals(spark):
+    """Made-up orders with NaN and infinite totals end as the batch report does."""
+    import math
+
+    from marquee.schemas import LAKE_DDL
+
+    base = work_dir(spark, "test")
+    spark.createDataFrame(
+        [("R1", "a@x", "T1", None, None, "S1", 1), ("R2", "b@x", "T2", None, None, "S1", 1),
+         ("R3", "c@x", "T3", None, None, "S1", 1), ("R4", "d@x", "T4", None, None, "S1", 1)],
+        LAKE_DDL["reservas"],
+    ).write.parquet(f"{base}/in/reservas.parquet")
+    spark.createDataFrame(
+        [("O1", "a@x", "T1", None, float("inf"), []), ("O2", "a@x", "T1", None, 2.0, []),
+         ("O3", "b@x", "T2", None, float("nan"), []), ("O4", "c@x", "T3", None, None, []),
+         ("O5", "d@x", "T4", None, 2.25, [])],
+        LAKE_DDL["ordenes"],
+    ).write.parquet(f"{base}/in/ordenes.parquet")
+    S.stream_tenant_revenue(
+        stream_table(spark, f"{base}/in", "reservas"), stream_table(spark, f"{base}/in", "ordenes"),
+        f"{base}/out", f"{base}/ck",
+    ).awaitTermination()
+    got = {r[0]: (r[1], "nan" if r[2] is not None and math.isnan(r[2]) else r[2]) for r in S.tenant_revenue_result(spark, f"{base}/out").collect()}
+    assert got == {"T1": (2, float("inf")), "T2": (1, "nan"), "T3": (1, None), "T4": (1, 2.25)}
+    batch = R.run_tenant_reservation_revenue(spark, f"{base}/in")
+    want = {r[0]: (r[1], "nan" if r[2] is not None and math.isnan(r[2]) else r[2]) for r in batch.collect()}
+    assert got == want
