@@ -98,13 +98,14 @@ def _resume_publish(wh: Warehouse, log: LoadLog, entity: str) -> list | None:
     return pending["rows"]
 
 
-def _check_once(wh: Warehouse, df: DataFrame, contract: Contract, keep_raw: bool) -> tuple[Checked, dict]:
-    """Check an entity in one pass and stage the checked rows; (checked rows, counts).
+def _check_once(wh: Warehouse, df: DataFrame, contract: Contract, keep_raw: bool) -> tuple[Checked, dict, str]:
+    """Check an entity in one pass and stage the checked rows; (checked rows, counts, staged folder).
 
     Parsing and validation run once.  Headers, bridge rows and quarantine
     rows are then cut from the staged, columnar result, which also cuts the
     lineage back to the lake.  The stored row is kept only for rejected
-    rows.
+    rows.  The caller removes the staged folder once its outputs are
+    published.
     """
     rows = check(df, contract, keep_raw=keep_raw)
     if keep_raw:
@@ -112,16 +113,17 @@ def _check_once(wh: Warehouse, df: DataFrame, contract: Contract, keep_raw: bool
     counted, obs = _counts(rows, contract, f"check-{contract.entity}-{uuid.uuid4().hex[:6]}")
     path = f"{wh.root}/_staging/checked-{contract.entity}-{uuid.uuid4().hex}"
     counted.write.parquet(path)
-    return Checked(wh.spark.read.parquet(path), contract), obs.get
+    return Checked(wh.spark.read.parquet(path), contract), obs.get, path
 
 
 def load_entity_strict(wh: Warehouse, df: DataFrame, contract: Contract, log: LoadLog | None = None) -> list:
     """Validate then append one entity (and its bridge rows); report rows."""
-    checked, m = _check_once(wh, df, contract, keep_raw=False)
+    checked, m, checked_path = _check_once(wh, df, contract, keep_raw=False)
     report = [[contract.table, "loaded", m["rows"], m["rows"]]]
     if contract.children:
         report.append([contract.child_table, "loaded", m["elements"], m["elements"]])
     if m["invalid"]:
+        files.remove_own_staging(wh.spark, checked_path)
         return [[t, "failed", n, 0] for t, _, n, _ in report]
     staged = {contract.table: _stage(wh, log, contract.table, checked.valid())}
     if contract.children:
@@ -129,6 +131,7 @@ def load_entity_strict(wh: Warehouse, df: DataFrame, contract: Contract, log: Lo
             report[1][1] = "empty"
         else:
             staged[contract.child_table] = _stage(wh, log, contract.child_table, checked.valid_children())
+    files.remove_own_staging(wh.spark, checked_path)
     if log is not None:
         log.finish(f"{contract.entity}.publishing", {"tables": list(staged), "rows": report})
     wh.publish_appends(staged)
@@ -170,7 +173,7 @@ def load_lenient(spark: SparkSession, lake: dict[str, DataFrame], wh: Warehouse,
     rows = []
     for entity in entities:
         contract = CONTRACTS[entity]
-        checked, m = _check_once(wh, lake[entity], contract, keep_raw=True)
+        checked, m, checked_path = _check_once(wh, lake[entity], contract, keep_raw=True)
         rows.append((contract.table, m["rows"], m["rows"] - m["invalid"], m["invalid"]))
         staged = {contract.table: wh.stage(contract.table, checked.valid())}
         if contract.children:
@@ -178,6 +181,7 @@ def load_lenient(spark: SparkSession, lake: dict[str, DataFrame], wh: Warehouse,
             loaded = spark.read.parquet(staged[contract.child_table]).count()
             rows.append((contract.child_table, m["elements"], loaded, m["elements"] - loaded))
         staged[QUARANTINE] = wh.stage(QUARANTINE, quarantine_rows(checked, entity))
+        files.remove_own_staging(spark, checked_path)
         wh.publish_appends(staged)
     order = {t: i for i, t in enumerate(TARGET_TABLES)}
     rows.sort(key=lambda r: order.get(r[0], len(order)))

@@ -1,8 +1,10 @@
 """File-system operations on shared storage, through the session's Hadoop client.
 
 Only metadata operations live here (exists, rename, listing, making
-folders).  Data is always written by Spark jobs.  Nothing here deletes:
-jobs stage new data beside the old and swap it in by renaming.
+folders).  Data is always written by Spark jobs, which stage new data
+beside the old and swap it in by renaming.  The one removal is of a
+``_staging`` folder that the calling job wrote itself in the same run,
+once what it held has been published.
 """
 
 from __future__ import annotations
@@ -75,3 +77,11 @@ def read_text_file(spark: SparkSession, path: str) -> str:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def remove_own_staging(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder the caller created in this run and no longer reads."""
+    if "/_staging/" not in path:
+        raise ValueError(f"not a staging folder: {path}")
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

@@ -11,6 +11,7 @@ from marquee.plans import reports as R
 from marquee.plans.extracts import run_extract_users
 from marquee.schemas import LAKE_DDL
 from marquee.session import work_dir
+from marquee.sources import files
 from marquee.sources.results import read_result, write_result
 from marquee.sources.warehouse import Warehouse
 from tests.conftest import data_folder, rows_of
@@ -50,6 +51,7 @@ def test_strict_load_isolates_a_failed_entity(spark):
     assert not wh.exists("Peliculas")
     assert sorted(tuple(r) for r in wh.read("OrdenesProductos").collect()) == [("O1", "P1"), ("O1", "P1")]
     assert wh.read("Usuarios").first().created_at == dt.datetime(2024, 1, 1, 9)
+    assert not [n for n in files.list_names(spark, f"{wh.root}/_staging") if n.startswith("checked-")]
 
 
 def test_bridge_table_skipped_when_empty(spark):
@@ -84,6 +86,13 @@ def test_orders_and_bridge_added_together(spark):
     }
 
 
+def test_lenient_load_leaves_no_checked_copy(spark):
+    wh = _wh(spark)
+    LD.load_lenient(spark, _lake(spark, True), wh)
+    assert wh.row_count("Quarantine") == 1
+    assert not [n for n in files.list_names(spark, f"{wh.root}/_staging") if n.startswith("checked-")]
+
+
 def test_lenient_load_counts(spark):
     folder = data_folder("odd")
     report = {r.table_name: (r.rows_extracted, r.rows_loaded, r.rows_rejected) for r in LD.run_etl_lenient_load(spark, folder).collect()}
