@@ -113,4 +113,12 @@ SELECT o.order_id, p.product_id, p.name, p.price
 FROM ordenes o, UNNEST(o.products) AS t(p)
 WHERE p IS NOT NULL
 """
-PARSE_JSON_COLUMN_SQL = "SELECT order_id, products FROM ordenes"
+# The parse gives back the stored array; an array holding a null element
+# has no all-object JSON form and parses to null.  Elements are unnamed rows
+# (product_id, name, price).
+PARSE_JSON_COLUMN_SQL = """
+SELECT order_id,
+       CASE WHEN NOT coalesce(list_bool_or(list_transform(products, lambda e: e IS NULL)), false)
+            THEN list_transform(products, lambda e: row(e.product_id, e.name, e.price)) END AS products
+FROM ordenes
+"""

@@ -71,3 +71,12 @@ def run_infer_snapshot_schema(spark, folder: str) -> DataFrame:
 def run_register_lake_catalog(spark, folder: str, stage: str = "prod") -> DataFrame:
     root = f"{work_dir(spark, 'lake')}/lake"
     return register_lake(spark, publish_lake(spark, folder, root, stage), stage)
+
+
+# The registered snapshot holds the stored orders, value for value; elements
+# are unnamed rows (product_id, name, price).
+SCAN_LAKE_TABLE_SQL = """
+SELECT order_id, email, tenant_id, created_at, total_price,
+       list_transform(products, lambda e: CASE WHEN e IS NOT NULL THEN row(e.product_id, e.name, e.price) END) AS products
+FROM ordenes
+"""

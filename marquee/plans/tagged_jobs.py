@@ -73,3 +73,19 @@ SELECT json_extract_string(item, '$.reservation_id.S') AS reservation_id,
        END AS seats
 FROM tagged_items WHERE table_name = 'reservas-prod'
 """
+
+# Typed decoding of order items, stated with DuckDB's JSON functions;
+# elements are unnamed rows (product_id, name, price).
+DECODE_TYPED_ITEMS_SQL = """
+SELECT json_extract_string(item, '$.order_id.S') AS order_id,
+       json_extract_string(item, '$.email.S') AS email,
+       json_extract_string(item, '$.tenant_id.S') AS tenant_id,
+       json_extract_string(item, '$.created_at.S') AS created_at,
+       TRY_CAST(json_extract_string(item, '$.total_price.N') AS DOUBLE) AS total_price,
+       list_transform(CAST(json_extract(item, '$.products.L') AS JSON[]), lambda e:
+         CASE WHEN json_type(e, '$.M') = 'OBJECT' THEN row(
+           json_extract_string(e, '$.M.product_id.S'),
+           json_extract_string(e, '$.M.name.S'),
+           TRY_CAST(json_extract_string(e, '$.M.price.N') AS DOUBLE)) END) AS products
+FROM tagged_items WHERE table_name = 'ordenes-prod'
+"""
