@@ -160,7 +160,7 @@ SELECT raw, parsed, parsed IS NOT NULL AS valid FROM (SELECT raw, {duckdb_time_t
 # DuckDB statements of the entity rules, as independent statements of them.
 # Each is written from the contract: typed value and failure test per field.
 
-def _duck_checks(contract: Contract) -> tuple[list[str], dict[str, str]]:
+def duckdb_field_checks(contract: Contract) -> tuple[list[str], dict[str, str]]:
     """(typed select items, failure test per field) of a contract, in DuckDB."""
     items, fails = [], {}
     for f in contract.fields:
@@ -173,42 +173,42 @@ def _duck_checks(contract: Contract) -> tuple[list[str], dict[str, str]]:
     return items, fails
 
 
-def _duck_checked(contract: Contract) -> str:
+def duckdb_checked(contract: Contract) -> str:
     """Typed rows of a lake table with a ``bad`` flag."""
-    items, fails = _duck_checks(contract)
+    items, fails = duckdb_field_checks(contract)
     kids = f", {contract.children}" if contract.children else ""
     return f"SELECT {', '.join(items)}{kids}, ({' OR '.join(fails.values())}) AS bad FROM {contract.entity}"
 
 
-def _duck_strict(contract: Contract) -> str:
+def duckdb_strict(contract: Contract) -> str:
     return (
-        f"WITH t AS ({_duck_checked(contract)})\n"
+        f"WITH t AS ({duckdb_checked(contract)})\n"
         f"SELECT {', '.join(contract.columns)} FROM t WHERE NOT EXISTS (SELECT 1 FROM t WHERE bad)"
     )
 
 
-ETL_USERS_SQL = _duck_strict(CONTRACTS["usuarios"])
-ETL_PRODUCTS_SQL = _duck_strict(CONTRACTS["productos"])
-ETL_MOVIES_SQL = _duck_strict(CONTRACTS["peliculas"])
-ETL_SHOWINGS_SQL = _duck_strict(CONTRACTS["horarios"])
-ETL_RESERVATIONS_SQL = _duck_strict(CONTRACTS["reservas"])
-ETL_ORDERS_SQL = _duck_strict(ORDENES)
-ETL_ORDERS_LENIENT_SQL = f"WITH t AS ({_duck_checked(ORDENES)})\nSELECT {', '.join(ORDENES.columns)} FROM t WHERE NOT bad"
+ETL_USERS_SQL = duckdb_strict(CONTRACTS["usuarios"])
+ETL_PRODUCTS_SQL = duckdb_strict(CONTRACTS["productos"])
+ETL_MOVIES_SQL = duckdb_strict(CONTRACTS["peliculas"])
+ETL_SHOWINGS_SQL = duckdb_strict(CONTRACTS["horarios"])
+ETL_RESERVATIONS_SQL = duckdb_strict(CONTRACTS["reservas"])
+ETL_ORDERS_SQL = duckdb_strict(ORDENES)
+ETL_ORDERS_LENIENT_SQL = f"WITH t AS ({duckdb_checked(ORDENES)})\nSELECT {', '.join(ORDENES.columns)} FROM t WHERE NOT bad"
 ETL_ORDER_PRODUCTS_SQL = (
-    f"WITH t AS ({_duck_checked(ORDENES)})\n"
+    f"WITH t AS ({duckdb_checked(ORDENES)})\n"
     "SELECT t.order_id, e.product_id FROM t, UNNEST(t.products) AS u(e) WHERE NOT EXISTS (SELECT 1 FROM t WHERE bad)"
 )
 ETL_ORDER_PRODUCTS_LENIENT_SQL = (
-    f"WITH t AS ({_duck_checked(ORDENES)})\n"
+    f"WITH t AS ({duckdb_checked(ORDENES)})\n"
     "SELECT t.order_id, e.product_id FROM t, UNNEST(t.products) AS u(e) WHERE NOT bad"
 )
 VALIDATE_STRICT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS rows_checked, count(*) FILTER (WHERE bad) AS rows_invalid, "
-    f"count(*) FILTER (WHERE bad) = 0 AS passed FROM ({_duck_checked(c)})"
+    f"count(*) FILTER (WHERE bad) = 0 AS passed FROM ({duckdb_checked(c)})"
     for name, c in CONTRACTS.items()
 )
 VALIDATION_ERROR_REPORT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, '{field}' AS field, count(*) AS error_rows FROM {name} WHERE {test} HAVING count(*) > 0"
     for name, c in CONTRACTS.items()
-    for field, test in _duck_checks(c)[1].items()
+    for field, test in duckdb_field_checks(c)[1].items()
 )

@@ -28,6 +28,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.validate import ERRORS, Checked, check, is_valid, quarantine_rows
+from marquee.plans.entities import (
+    ETL_ORDER_PRODUCTS_LENIENT_SQL,
+    ETL_ORDERS_LENIENT_SQL,
+    ETL_PRODUCTS_SQL,
+    duckdb_checked,
+)
 from marquee.schemas import CONTRACTS, ENTITIES, TARGET_TABLES, Contract
 from marquee.sources import files
 from marquee.sources.warehouse import Warehouse
@@ -271,3 +277,58 @@ def run_load_orders_atomic(spark, folder: str) -> DataFrame:
         {"Ordenes": checked.valid(), "OrdenesProductos": checked.valid_children()}
     )
     return spark.createDataFrame(list(added.items()), "table_name string, rows_added bigint")
+
+
+# DuckDB statements of the load reports, from the same entity rules as the
+# entity jobs' statements.
+
+
+def _load_report_sql() -> str:
+    parts = []
+    for entity in ENTITIES:
+        c = CONTRACTS[entity]
+        parts.append(
+            f"SELECT '{c.table}' AS table_name, "
+            "CASE WHEN count(*) FILTER (WHERE bad) = 0 THEN 'loaded' ELSE 'failed' END AS status, "
+            "count(*) AS rows_extracted, "
+            "CASE WHEN count(*) FILTER (WHERE bad) = 0 THEN count(*) ELSE 0 END AS rows_loaded "
+            f"FROM ({duckdb_checked(c)})"
+        )
+    o = CONTRACTS["ordenes"]
+    parts.append(
+        f"SELECT '{o.child_table}', "
+        "CASE WHEN count(*) FILTER (WHERE bad) > 0 THEN 'failed' "
+        "WHEN coalesce(sum(len(products)), 0) = 0 THEN 'empty' ELSE 'loaded' END, "
+        "coalesce(sum(len(products)), 0), "
+        "CASE WHEN count(*) FILTER (WHERE bad) = 0 THEN coalesce(sum(len(products)), 0) ELSE 0 END "
+        f"FROM ({duckdb_checked(o)})"
+    )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _lenient_report_sql() -> str:
+    parts = [
+        f"SELECT '{CONTRACTS[e].table}' AS table_name, count(*) AS rows_extracted, "
+        "count(*) FILTER (WHERE NOT bad) AS rows_loaded, count(*) FILTER (WHERE bad) AS rows_rejected "
+        f"FROM ({duckdb_checked(CONTRACTS[e])})"
+        for e in ENTITIES
+    ]
+    o = CONTRACTS["ordenes"]
+    parts.append(
+        f"SELECT '{o.child_table}', coalesce(sum(len(products)), 0), "
+        "coalesce(sum(len(products)) FILTER (WHERE NOT bad), 0), "
+        "coalesce(sum(len(products)), 0) - coalesce(sum(len(products)) FILTER (WHERE NOT bad), 0) "
+        f"FROM ({duckdb_checked(o)})"
+    )
+    return "\nUNION ALL\n".join(parts)
+
+
+ETL_LOAD_SQL = _load_report_sql()
+ETL_LENIENT_LOAD_SQL = _lenient_report_sql()
+ETL_RESTART_SQL = f"SELECT table_name, rows_loaded AS rows_in_table FROM ({ETL_LOAD_SQL})"
+APPEND_TO_TABLE_SQL = f"SELECT * FROM ({ETL_PRODUCTS_SQL}) UNION ALL SELECT * FROM ({ETL_PRODUCTS_SQL})"
+LOAD_OVERWRITE_SQL = ETL_PRODUCTS_SQL
+LOAD_ORDERS_ATOMIC_SQL = (
+    f"SELECT 'Ordenes' AS table_name, count(*) AS rows_added FROM ({ETL_ORDERS_LENIENT_SQL}) "
+    f"UNION ALL SELECT 'OrdenesProductos', count(*) FROM ({ETL_ORDER_PRODUCTS_LENIENT_SQL})"
+)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from marquee.plans import entities as E
 from marquee.plans import loads as LD
 from marquee.plans import pipelines as P
@@ -14,7 +16,7 @@ from marquee.session import work_dir
 from marquee.sources import files
 from marquee.sources.results import read_result, write_result
 from marquee.sources.warehouse import Warehouse
-from tests.conftest import data_folder, rows_of
+from tests.conftest import assert_same_rows, data_folder, rows_of
 
 D0 = "2024-01-01T09:00:00"
 
@@ -138,3 +140,19 @@ def test_exports_count_rows(spark):
     counts = dict(P.run_report_exports(spark, folder).collect())
     assert counts["order_details"] == R.run_order_details(spark, folder).count()
     assert counts["tenant_reservation_revenue"] == R.run_tenant_reservation_revenue(spark, folder).count()
+
+
+STATEMENTS = [
+    (LD.run_etl_load, LD.ETL_LOAD_SQL),
+    (LD.run_etl_lenient_load, LD.ETL_LENIENT_LOAD_SQL),
+    (LD.run_etl_restart, LD.ETL_RESTART_SQL),
+    (LD.run_append_to_table, LD.APPEND_TO_TABLE_SQL),
+    (LD.run_load_overwrite, LD.LOAD_OVERWRITE_SQL),
+    (LD.run_load_orders_atomic, LD.LOAD_ORDERS_ATOMIC_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STATEMENTS, ids=[j.__name__ for j, _ in STATEMENTS])
+def test_load_matches_sql(spark, lake, job, sql):
+    folder, con = lake
+    assert_same_rows(job(spark, folder), con.execute(sql).fetchall())
