@@ -192,3 +192,18 @@ def run_publish_snapshot(spark, folder: str, stage: str = "prod", entities=ENTIT
     root = _fresh_root(spark)
     ingest(spark, read_table(spark, folder, "tagged_items"), root, stage, entities)
     return snapshot_report(spark, root, stage, entities)
+
+
+# DuckDB statements of the ingest reports: every listed table of the stage is
+# published whole, so each snapshot holds one line per item.
+_STAGE_ITEMS = """
+WITH listed(entity, pos) AS (VALUES ('usuarios', 1), ('productos', 2), ('peliculas', 3),
+                                    ('horarios', 4), ('reservas', 5), ('ordenes', 6)),
+counts AS (
+  SELECT l.entity, l.entity || '-prod' AS source_table, count(t.item) AS items
+  FROM listed l LEFT JOIN tagged_items t ON t.table_name = l.entity || '-prod'
+  GROUP BY l.entity
+)
+"""
+INGEST_SNAPSHOT_SQL = _STAGE_ITEMS + "SELECT source_table, 'ok' AS status, items AS items_scanned, items AS rows_written FROM counts"
+PUBLISH_SNAPSHOT_SQL = _STAGE_ITEMS + "SELECT source_table, replace(source_table, '-', '_') AS folder, items AS rows FROM counts"

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from marquee.operators.parallel import spread
 from marquee.operators.tagged import decode_typed
 from marquee.plans import reports as R
-from marquee.plans.entities import validation_summary
+from marquee.plans.entities import duckdb_checked, validation_summary
 from marquee.plans.extracts import EXTRACT_COLUMNS, EXTRACT_NAMES, extract
 from marquee.plans.ingest import ingest
 from marquee.plans.loads import load_lenient, load_strict
-from marquee.schemas import ENTITIES, lake_schema
+from marquee.schemas import CONTRACTS, ENTITIES, lake_schema
 from marquee.session import work_dir
 from marquee.sources.lake import publish_table, read_snapshot
 from marquee.sources.results import read_result, write_result
@@ -166,3 +166,15 @@ def run_ingest_and_load(spark, folder: str, stage: str = "prod") -> DataFrame:
     base = work_dir(spark, "ingest-load")
     items = read_table(spark, folder, "tagged_items")
     return ingest_and_load(spark, items, f"{base}/lake", Warehouse(spark, f"{base}/warehouse"), stage)
+
+
+# DuckDB statement of the audit: items per source table, lines written for
+# them, lake rows and the rows passing each entity contract.
+AUDIT_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{e}' AS entity, "
+    f"(SELECT count(*) FROM tagged_items WHERE table_name = '{e}-prod') AS items_scanned, "
+    f"(SELECT count(*) FROM tagged_items WHERE table_name = '{e}-prod') AS rows_written, "
+    "count(*) AS rows_extracted, count(*) FILTER (WHERE NOT bad) AS rows_valid "
+    f"FROM ({duckdb_checked(CONTRACTS[e])})"
+    for e in ENTITIES
+)

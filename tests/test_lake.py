@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from marquee.plans import ingest as I
 from marquee.plans import lake_jobs as L
+from marquee.plans import loads as LD
+from marquee.plans import pipelines as P
 from marquee.plans import tagged_jobs as TJ
 from marquee.schemas import lake_schema
 from marquee.session import work_dir
 from marquee.sources.lake import read_snapshot, snapshot_path
-from tests.conftest import data_folder, rows_of
+from tests.conftest import assert_same_rows, data_folder, rows_of
 
 
 def _items(spark):
@@ -91,3 +95,19 @@ def test_inferred_kinds(spark):
     assert kinds[("reservas", "seats")] == "bigint"
     assert kinds[("productos", "price")] == "double"
     assert kinds[("usuarios", "created_at")] == "string"
+
+
+
+STATEMENTS = [
+    (I.run_ingest_snapshot, I.INGEST_SNAPSHOT_SQL),
+    (I.run_ingest_restart, I.INGEST_SNAPSHOT_SQL),
+    (I.run_publish_snapshot, I.PUBLISH_SNAPSHOT_SQL),
+    (P.run_audit_row_counts, P.AUDIT_ROW_COUNTS_SQL),
+    (P.run_etl_load_via_results, LD.ETL_LOAD_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STATEMENTS, ids=[j.__name__ for j, _ in STATEMENTS])
+def test_pipeline_matches_sql(spark, lake, job, sql):
+    folder, con = lake
+    assert_same_rows(job(spark, folder), con.execute(sql).fetchall())
