@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from marquee.plans.extracts import EXTRACT_COLUMNS
 from marquee.schemas import ENTITIES, lake_schema
 from marquee.session import work_dir
 from marquee.sources.lake import catalog_name, publish_table, read_snapshot, register_snapshot
@@ -80,3 +81,22 @@ SELECT order_id, email, tenant_id, created_at, total_price,
        list_transform(products, lambda e: CASE WHEN e IS NOT NULL THEN row(e.product_id, e.name, e.price) END) AS products
 FROM ordenes
 """
+
+# Registered snapshots return the lake tables' rows.
+REGISTER_LAKE_CATALOG_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{e}_prod_data' AS table_name, count(*) AS row_count FROM {e}" for e in ENTITIES
+)
+
+
+# Snapshot column kinds: the kind of the stored values' type, or string when
+# every value is null.  The extracts name every lake column.
+INFER_SNAPSHOT_SCHEMA_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{e}' AS table_name, '{c}' AS column_name, CASE "
+    f"WHEN count({c}) = 0 THEN 'string' "
+    f"WHEN typeof(any_value({c})) LIKE '%[]' THEN 'array' "
+    f"WHEN typeof(any_value({c})) LIKE 'STRUCT%' THEN 'struct' "
+    f"WHEN typeof(any_value({c})) IN ('BIGINT', 'DOUBLE', 'BOOLEAN') THEN lower(typeof(any_value({c}))) "
+    f"ELSE 'string' END AS kind FROM {e}"
+    for e in ENTITIES
+    for c in EXTRACT_COLUMNS[e]
+)

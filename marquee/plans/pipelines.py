@@ -178,3 +178,29 @@ AUDIT_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"FROM ({duckdb_checked(CONTRACTS[e])})"
     for e in ENTITIES
 )
+
+# Stored extracts: one row per extract with its data rows and header.
+WRITE_QUERY_RESULT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{EXTRACT_NAMES[e]}' AS extract_name, count(*) AS row_count, "
+    f"'{','.join(EXTRACT_COLUMNS[e])}' AS header FROM {e}"
+    for e in ENTITIES
+)
+# A stored user extract reads back as the extract itself.
+READ_QUERY_RESULT_SQL = "SELECT email, tenant_id, nombre, created_at FROM usuarios"
+
+# View (or stored report) name and the statement of the report it returns.
+_REPORT_STATEMENTS = {
+    "vista_detalle_ordenes": ("order_details", R.ORDER_DETAILS_SQL),
+    "vista_reservas_por_tenant": ("reservations_with_movies", R.RESERVATIONS_WITH_MOVIES_SQL),
+    "vista_ventas_productos": ("product_sales", R.PRODUCT_SALES_SQL),
+    "vista_ingresos_productos": ("best_selling_products", R.BEST_SELLING_PRODUCTS_SQL),
+    "vista_historial_usuarios": ("user_purchase_history", R.USER_PURCHASE_HISTORY_SQL),
+    "vista_disponibilidad_funciones": ("showing_availability", R.SHOWING_AVAILABILITY_SQL),
+    "vista_reservas_ingresos": ("tenant_reservation_revenue", R.TENANT_RESERVATION_REVENUE_SQL),
+}
+REPORT_VIEWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{view}' AS view_name, count(*) AS row_count FROM ({sql})" for view, (_, sql) in _REPORT_STATEMENTS.items()
+)
+REPORT_EXPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report_name, count(*) AS row_count FROM ({sql})" for name, sql in _REPORT_STATEMENTS.values()
+)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.parallel import spread
 from marquee.operators.tagged import decode_typed, plain_json
-from marquee.plans.reports import best_selling_products, product_sales
+from marquee.plans.reports import BEST_SELLING_PRODUCTS_SQL, best_selling_products, product_sales
 from marquee.schemas import ENTITIES, lake_schema
 from marquee.sources.tables import read_table
 from marquee.sources.tagged import scan_items
@@ -89,3 +89,24 @@ SELECT json_extract_string(item, '$.order_id.S') AS order_id,
            TRY_CAST(json_extract_string(e, '$.M.price.N') AS DOUBLE)) END) AS products
 FROM tagged_items WHERE table_name = 'ordenes-prod'
 """
+
+# Best sellers over orders and catalog decoded from the stage's items, with
+# the best-sellers statement over them.
+_DECODED_ORDERS = """
+SELECT json_extract_string(item, '$.tenant_id.S') AS tenant_id,
+       list_transform(CAST(json_extract(item, '$.products.L') AS JSON[]), lambda e:
+         CASE WHEN json_type(e, '$.M') = 'OBJECT' THEN {
+           'product_id': json_extract_string(e, '$.M.product_id.S'),
+           'name': json_extract_string(e, '$.M.name.S'),
+           'price': TRY_CAST(json_extract_string(e, '$.M.price.N') AS DOUBLE)} END) AS products
+FROM tagged_items WHERE table_name = 'ordenes-prod'
+"""
+_DECODED_CATALOG = """
+SELECT json_extract_string(item, '$.product_id.S') AS product_id,
+       json_extract_string(item, '$.tenant_id.S') AS tenant_id,
+       json_extract_string(item, '$.name.S') AS name
+FROM tagged_items WHERE table_name = 'productos-prod'
+"""
+TAGGED_TO_BEST_SELLERS_SQL = BEST_SELLING_PRODUCTS_SQL.replace(
+    "WITH ventas AS", f"WITH ordenes AS ({_DECODED_ORDERS}), productos AS ({_DECODED_CATALOG}), ventas AS", 1
+)
