@@ -21,8 +21,8 @@ from marquee.plans import reports as R
 from marquee.plans.entities import duckdb_checked, validation_summary
 from marquee.plans.extracts import EXTRACT_COLUMNS, EXTRACT_NAMES, extract
 from marquee.plans.ingest import ingest
-from marquee.plans.loads import load_lenient, load_strict
-from marquee.schemas import CONTRACTS, ENTITIES, lake_schema
+from marquee.plans.loads import ETL_LENIENT_LOAD_SQL, load_lenient, load_strict
+from marquee.schemas import CONTRACTS, ENTITIES, NUMBER, TEXT, TIME, lake_schema
 from marquee.session import work_dir
 from marquee.sources.lake import publish_table, read_snapshot
 from marquee.sources.results import read_result, write_result
@@ -204,3 +204,34 @@ REPORT_VIEWS_SQL = "\nUNION ALL\n".join(
 REPORT_EXPORTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS report_name, count(*) AS row_count FROM ({sql})" for name, sql in _REPORT_STATEMENTS.values()
 )
+
+
+def _decoded_sql(entity: str) -> str:
+    """DuckDB statement decoding one entity's tagged items of the prod stage into its lake columns."""
+    contract = CONTRACTS[entity]
+    cols = []
+    for f in contract.fields:
+        if f.kind in (TEXT, TIME):
+            cols.append(f"json_extract_string(item, '$.{f.name}.S') AS {f.name}")
+        elif f.kind == NUMBER:
+            cols.append(f"TRY_CAST(json_extract_string(item, '$.{f.name}.N') AS DOUBLE) AS {f.name}")
+        else:
+            n = f"TRY_CAST(json_extract_string(item, '$.{f.name}.N') AS DECIMAL(38,10))"
+            cols.append(f"CASE WHEN {n} = floor({n}) THEN TRY_CAST({n} AS BIGINT) END AS {f.name}")
+    if contract.children:
+        cols.append(
+            "list_transform(CAST(json_extract(item, '$.products.L') AS JSON[]), lambda e: "
+            "CASE WHEN json_type(e, '$.M') = 'OBJECT' THEN {"
+            "'product_id': json_extract_string(e, '$.M.product_id.S'), "
+            "'name': json_extract_string(e, '$.M.name.S'), "
+            "'price': TRY_CAST(json_extract_string(e, '$.M.price.N') AS DOUBLE)} END) AS products"
+        )
+    return f"SELECT {', '.join(cols)} FROM tagged_items WHERE table_name = '{entity}-prod'"
+
+
+# Items decoded under the lake tables' names, then the lenient load report.
+INGEST_AND_LOAD_SQL = (
+    "WITH "
+    + ", ".join(f"{e} AS ({_decoded_sql(e)})" for e in ENTITIES)
+    + f" SELECT table_name, rows_loaded, rows_rejected FROM ({ETL_LENIENT_LOAD_SQL})"
+)

@@ -111,6 +111,7 @@ STATEMENTS = [
     (L.run_register_lake_catalog, L.REGISTER_LAKE_CATALOG_SQL),
     (L.run_infer_snapshot_schema, L.INFER_SNAPSHOT_SCHEMA_SQL),
     (TJ.run_tagged_to_best_sellers, TJ.TAGGED_TO_BEST_SELLERS_SQL),
+    (P.run_ingest_and_load, P.INGEST_AND_LOAD_SQL),
 ]
 
 
