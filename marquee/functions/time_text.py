@@ -11,7 +11,7 @@ forms:
   wall clock.
 
 Anything else (empty text, surrounding spaces, one-digit months, bare
-times, other date orders, impossible dates) gives null.  The result is a
+times, other date orders, impossible dates, year 0000) gives null.  The result is a
 ``timestamp_ntz`` and never depends on the session time zone.
 """
 
@@ -50,8 +50,9 @@ def parse_time_text(text: Column | str) -> Column:
     seconds = F.concat(whole, F.lit("."), fraction).try_cast("decimal(8,6)")
     zero = F.lit(0)
     # Seconds of 60 would roll into the next minute; they are rejected instead.
+    # Years run from 0001 to 9999, the range of the epoch form too.
     iso_value = F.when(
-        text.rlike(ISO_TIME_PATTERN) & (whole.try_cast("int") < 60),
+        text.rlike(ISO_TIME_PATTERN) & (whole.try_cast("int") < 60) & (part(1, 4) >= 1),
         F.try_make_timestamp_ntz(
             part(1, 4),
             part(6, 2),
@@ -80,7 +81,7 @@ def duckdb_time_text(col: str) -> str:
     """DuckDB expression giving the timestamp of the time text in column ``col``, or null."""
     g = f"regexp_extract({col}, '{_DUCKDB_ISO}', ['y', 'mo', 'd', 'h', 'mi', 's', 'f'])"
     return rf"""(CASE
-      WHEN regexp_matches({col}, '{_DUCKDB_ISO}') THEN try_strptime(
+      WHEN regexp_matches({col}, '{_DUCKDB_ISO}') AND NOT starts_with({col}, '0000') THEN try_strptime(
         {g}.y || '-' || {g}.mo || '-' || {g}.d || ' ' || coalesce(nullif({g}.h, ''), '00') || ':' ||
         coalesce(nullif({g}.mi, ''), '00') || ':' || coalesce(nullif({g}.s, ''), '00') || '.' ||
         rpad(coalesce(nullif({g}.f, ''), '0'), 6, '0'), '%Y-%m-%d %H:%M:%S.%f')

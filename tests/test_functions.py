@@ -27,6 +27,12 @@ TIMES = [
     ("2024-03-01\n", None),
     ("2024-03-01 10:00\n", None),
     ("1709287200\n", None),
+    ("0000-01-01", None),
+    ("0001-01-01", dt.datetime(1, 1, 1)),
+    ("9999-12-31T23:59:59.999999", dt.datetime(9999, 12, 31, 23, 59, 59, 999999)),
+    ("253402300799", dt.datetime(9999, 12, 31, 23, 59, 59)),
+    ("253402300800", None),
+    ("\uff11\uff12\uff13", None),
     ("2024-02-30", None),
     ("2024-03-01T25:00:00", None),
     ("2024-03-01T10:00:60", None),

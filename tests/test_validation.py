@@ -18,7 +18,7 @@ from marquee.plans import entities as E
 from marquee.schemas import CONTRACTS, LAKE_DDL, ORDENES, TIME, USUARIOS
 from tests.conftest import assert_same_rows, data_folder
 
-ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(?:Z|[+-]\d{2}:\d{2})?)?\Z")
+ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(?:Z|[+-]\d{2}:\d{2})?)?\Z", re.ASCII)
 
 
 def parse_time(text):
@@ -31,7 +31,7 @@ def parse_time(text):
             return dt.datetime(int(y), int(mo), int(d), int(h or 0), int(mi or 0), int(s or 0), int((f or "0").ljust(6, "0")))
         except ValueError:
             return None
-    if re.fullmatch(r"\d+", text):
+    if re.fullmatch(r"\d+", text, re.ASCII):
         try:
             return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(text))
         except OverflowError:
