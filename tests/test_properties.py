@@ -98,3 +98,43 @@ def test_report_plans_stay_in_the_jvm(spark, job):
     assert not any(node in plan for node in PYTHON_NODES)
     # Stages compiled by whole-stage code generation print as "*(n)".
     assert "*(" in plan or "AdaptiveSparkPlan" in plan
+
+
+PIECES = st.sampled_from(
+    ["2024", "0000", "1970", "9999", "-", "02", "13", "29", "31", "00", "T", " ", ":", "59", "60", "24", ".", "5",
+     "123456", "1234567", "Z", "+05:00", "-5:00", "\n", "1709287200", "7"]
+)
+
+
+def plain_time(text):
+    """The time-text rule restated with Python's datetime, digits ASCII only."""
+    import datetime as dt
+    import re
+
+    m = re.fullmatch(
+        r"(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(?:Z|[+-]\d{2}:\d{2})?)?", text, re.ASCII
+    )
+    if m:
+        y, mo, d, h, mi, s, f = m.groups()
+        try:
+            return dt.datetime(int(y), int(mo), int(d), int(h or 0), int(mi or 0), int(s or 0), int((f or "0").ljust(6, "0")))
+        except ValueError:
+            return None
+    if re.fullmatch(r"\d+", text, re.ASCII) and int(text) <= 253402300799:
+        return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(text))
+    return None
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(PIECES, min_size=1, max_size=9).map("".join), min_size=50, max_size=200))
+def test_time_rule_on_generated_text(spark, texts):
+    import duckdb
+
+    from marquee.functions.time_text import duckdb_time_text, parse_time_text
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.p for r in df.select(parse_time_text("t").alias("p")).collect()]
+    con = duckdb.connect()
+    duck = [r[0] for r in con.execute(f"SELECT {duckdb_time_text('t')} FROM (SELECT unnest(?) AS t)", [texts]).fetchall()]
+    assert got == [plain_time(t) for t in texts]
+    assert sorted(map(str, duck)) == sorted(map(str, got))
