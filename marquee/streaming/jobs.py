@@ -69,23 +69,29 @@ def stream_ingest(items: DataFrame, root: str, stage: str, checkpoint: str, enti
 
     Each micro-batch writes one subfolder per table, staged under a hidden
     name and renamed into place; a replayed batch finds its subfolders and
-    skips them.
+    skips them.  An item that cannot be decoded is kept as it arrived, in
+    the table's folder under ``_rejected``, from the same pass.
     """
     spark = items.sparkSession
+    value = plain_json("item")
     decoded = scan_items(items, stage, entities).select(
-        F.regexp_replace("table_name", "-", "_").alias("folder"), plain_json("item").alias("value")
+        F.when(value.isNull(), F.lit("rejected")).otherwise(F.lit("lines")).alias("kind"),
+        F.regexp_replace("table_name", "-", "_").alias("folder"),
+        F.coalesce(value, F.col("item")).alias("value"),
     )
+    places = {"lines": f"{root}-{stage}", "rejected": f"{root}-{stage}/_rejected"}
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         staged = f"{root}-{stage}/_staging/stream-{batch_id}-{uuid.uuid4().hex}"
-        batch.where(F.col("value").isNotNull()).write.partitionBy("folder").text(staged)
-        for name in files.list_names(spark, staged):
-            if not name.startswith("folder="):
-                continue
-            table = name.split("=", 1)[1]
-            target = f"{root}-{stage}/{table}/batch-{batch_id:012d}"
-            if not files.exists(spark, target):
-                files.rename(spark, f"{staged}/{name}", target)
+        batch.write.partitionBy("kind", "folder").text(staged)
+        for kind, place in places.items():
+            for name in files.list_names(spark, f"{staged}/kind={kind}"):
+                if not name.startswith("folder="):
+                    continue
+                target = f"{place}/{name.split('=', 1)[1]}/batch-{batch_id:012d}"
+                if not files.exists(spark, target):
+                    files.rename(spark, f"{staged}/kind={kind}/{name}", target)
+        files.remove_own_staging(spark, staged)
 
     return decoded.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint).trigger(
         availableNow=True

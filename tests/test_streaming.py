@@ -135,3 +135,32 @@ def test_revenue_stream_with_unfit_totals(spark):
     batch = R.run_tenant_reservation_revenue(spark, f"{base}/in")
     want = {r[0]: (r[1], "nan" if r[2] is not None and math.isnan(r[2]) else r[2]) for r in batch.collect()}
     assert got == want
+
+
+def test_ingest_stream_equals_batch_lines(spark):
+    """Streamed lines parse to the batch decoder's values; a rerun adds nothing; bad items are kept apart."""
+    import json
+
+    from pyspark.sql import functions as F
+
+    from marquee.plans import tagged_jobs as TJ
+    from marquee.sources import files
+
+    folder = data_folder("odd")
+    base = work_dir(spark, "test")
+    items = spark.read.parquet(f"{folder}/tagged_items.parquet")
+    # A made-up item that is not JSON, to check it is kept rather than lost.
+    broken = spark.createDataFrame([("ordenes-prod", 0, "{not json")], items.schema)
+    items.unionByName(broken).write.parquet(f"{base}/in/tagged_items.parquet")
+    for _ in range(2):
+        S.stream_ingest(stream_table(spark, f"{base}/in", "tagged_items"), f"{base}/lake", "prod", f"{base}/ck").awaitTermination()
+    got = sorted((r.table_name, json.dumps(json.loads(r.value), sort_keys=True)) for r in S.streamed_lines(spark, f"{base}/lake").collect())
+    want = sorted(
+        (r.table_name, json.dumps(json.loads(r.value), sort_keys=True))
+        for r in TJ.decode_all(items).where(F.col("table_name").endswith("-prod")).collect()
+        if r.value is not None
+    )
+    assert got == want
+    rejected = spark.read.option("recursiveFileLookup", "true").text(f"{base}/lake-prod/_rejected/ordenes_prod")
+    assert [r.value for r in rejected.collect()] == ["{not json"]
+    assert not files.list_names(spark, f"{base}/lake-prod/_staging")
