@@ -108,6 +108,8 @@ def ingest(
                 raise
             except Exception:
                 report[source] = (source, "failed", scanned, line_count(spark, target))
+        # Published parts were moved out; what is left are parts of failed tables.
+        files.remove_own_staging(spark, staged)
     return spark.createDataFrame([report[s] for s in sources], INGEST_REPORT)
 
 

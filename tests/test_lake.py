@@ -13,6 +13,7 @@ from marquee.plans import pipelines as P
 from marquee.plans import tagged_jobs as TJ
 from marquee.schemas import lake_schema
 from marquee.session import work_dir
+from marquee.sources import files
 from marquee.sources.lake import read_snapshot, snapshot_path
 from tests.conftest import assert_same_rows, data_folder, rows_of
 
@@ -52,6 +53,7 @@ def test_failed_table_keeps_old_snapshot(spark):
     assert report == {"usuarios-prod": ("ok", 2, 2), "productos-prod": ("failed", 1, 1)}
     lines = [json.loads(r.line) for r in I.lake_lines(spark, root, entities=["productos"]).collect()]
     assert lines == [{"price": 1}]
+    assert not files.list_names(spark, f"{root}-prod/_staging")
 
 
 def test_restarted_ingest_equals_clean_run(spark):
