@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.time_text import duckdb_time_text, parse_time_text
 from marquee.operators.validate import ERRORS, lenient, quarantine_rows, strict
-from marquee.schemas import CONTRACTS, ENTITIES, ORDENES, Contract
+from marquee.schemas import CONTRACTS, ENTITIES, LAKE_DDL, ORDENES, Contract
 from marquee.sources.tables import read_table
 
 
@@ -212,3 +212,19 @@ VALIDATION_ERROR_REPORT_SQL = "\nUNION ALL\n".join(
     for name, c in CONTRACTS.items()
     for field, test in duckdb_field_checks(c)[1].items()
 )
+
+
+def _duckdb_rejected(entity: str) -> str:
+    c = CONTRACTS[entity]
+    _, fails = duckdb_field_checks(c)
+    names = ", ".join(f"CASE WHEN {test} THEN '{name}' END" for name, test in sorted(fails.items()))
+    return (
+        f"SELECT '{entity}' AS table_name, CAST({LAKE_DDL[entity].split()[0]} AS VARCHAR) AS row_key, "
+        f"list_sort(list_filter([{names}], lambda x: x IS NOT NULL)) AS errors, to_json(r) AS row_json "
+        f"FROM {entity} r WHERE {' OR '.join(fails.values())}"
+    )
+
+
+# Quarantine rows; row_json is JSON text whose format is free, so it is
+# compared after parsing.
+VALIDATE_LENIENT_SQL = "\nUNION ALL\n".join(_duckdb_rejected(e) for e in CONTRACTS)

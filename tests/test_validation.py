@@ -149,3 +149,14 @@ STATEMENTS = [
 def test_entity_job_matches_sql(spark, lake, job, sql):
     folder, con = lake
     assert_same_rows(job(spark, folder), con.execute(sql).fetchall())
+
+
+def test_quarantine_matches_sql(spark, lake):
+    """validate_lenient against its DuckDB statement; row JSON compared parsed."""
+    import json
+
+    def norm(rows):
+        return Counter((t, k, tuple(e), json.dumps(json.loads(j), sort_keys=True)) for t, k, e, j in rows)
+
+    folder, con = lake
+    assert norm(E.run_validate_lenient(spark, folder).collect()) == norm(con.execute(E.VALIDATE_LENIENT_SQL).fetchall())
