@@ -22,11 +22,12 @@ from marquee.plans.entities import duckdb_checked, validation_summary
 from marquee.plans.extracts import EXTRACT_COLUMNS, EXTRACT_NAMES, extract
 from marquee.plans.ingest import ingest
 from marquee.plans.loads import ETL_LENIENT_LOAD_SQL, load_lenient, load_strict
+from marquee.plans.views import create_views
 from marquee.schemas import CONTRACTS, ENTITIES, NUMBER, TEXT, TIME, lake_schema
 from marquee.session import work_dir
 from marquee.sources.lake import publish_table, read_snapshot
 from marquee.sources.results import read_result, write_result
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, table_path
 from marquee.sources.tagged import scan_items
 from marquee.sources.warehouse import Warehouse
 
@@ -49,18 +50,6 @@ def load_via_results(spark: SparkSession, lake: dict[str, DataFrame], out: str,
     return load_strict(spark, texts, wh, entities=list(lake))
 
 
-# View name of each report, in creation order (sales before the best sellers over them).
-REPORT_VIEWS = (
-    ("vista_detalle_ordenes", "order_details"),
-    ("vista_reservas_por_tenant", "reservations_with_movies"),
-    ("vista_ventas_productos", "product_sales"),
-    ("vista_ingresos_productos", "best_selling_products"),
-    ("vista_historial_usuarios", "user_purchase_history"),
-    ("vista_disponibilidad_funciones", "showing_availability"),
-    ("vista_reservas_ingresos", "tenant_reservation_revenue"),
-)
-
-
 def report_frames(spark: SparkSession, lake: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The seven reports over the lake tables, keyed by report name."""
     sales = R.product_sales(lake["ordenes"])
@@ -75,21 +64,15 @@ def report_frames(spark: SparkSession, lake: dict[str, DataFrame]) -> dict[str,
     }
 
 
-def create_report_views(spark: SparkSession, lake: dict[str, DataFrame]) -> DataFrame:
-    """Create or replace the seven report views; rows each returns now.
+def create_report_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Create or replace the seven report views over the lake tables in ``folder``; rows each returns now.
 
-    Views hold plans, not rows: the tables are read when a view is
-    queried.  The best-seller view is defined over the sales view.
+    The views are SQL text over the tables' locations, so each query of a
+    view lists and reads the tables' current files.  The best-seller view
+    is defined over the sales view.
     """
-    frames = report_frames(spark, lake)
-    for view, report in REPORT_VIEWS:
-        if report == "best_selling_products":
-            frame = R.best_selling_products(spark.table("vista_ventas_productos"), lake["productos"])
-        else:
-            frame = frames[report]
-        frame.createOrReplaceTempView(view)
-    counts = [(view, spark.table(view).count()) for view, _ in REPORT_VIEWS]
-    return spark.createDataFrame(counts, "view_name string, row_count bigint")
+    tables = {e: f"parquet.`{table_path(folder, e)}`" for e in ENTITIES}
+    return create_views(spark, tables)
 
 
 def export_reports(spark: SparkSession, lake: dict[str, DataFrame], out: str) -> DataFrame:
@@ -150,7 +133,7 @@ def run_etl_load_via_results(spark, folder: str) -> DataFrame:
 
 
 def run_report_views(spark, folder: str) -> DataFrame:
-    return create_report_views(spark, _lake(spark, folder))
+    return create_report_views(spark, folder)
 
 
 def run_report_exports(spark, folder: str) -> DataFrame:

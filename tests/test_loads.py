@@ -126,13 +126,45 @@ def test_load_via_results_equals_load(spark):
     assert via == direct
 
 
-def test_views_return_the_reports(spark):
-    folder = data_folder("sf0.01")
+VIEW_REPORTS = {
+    "vista_detalle_ordenes": R.run_order_details,
+    "vista_reservas_por_tenant": R.run_reservations_with_movies,
+    "vista_ventas_productos": R.run_product_sales,
+    "vista_ingresos_productos": R.run_best_selling_products,
+    "vista_historial_usuarios": R.run_user_purchase_history,
+    "vista_disponibilidad_funciones": R.run_showing_availability,
+    "vista_reservas_ingresos": R.run_tenant_reservation_revenue,
+}
+
+
+def test_views_return_the_reports(spark, lake):
+    folder, _ = lake
     first = {r.view_name: r.row_count for r in P.run_report_views(spark, folder).collect()}
     second = {r.view_name: r.row_count for r in P.run_report_views(spark, folder).collect()}
     assert first == second
-    assert first["vista_ventas_productos"] == R.run_product_sales(spark, folder).count()
-    assert rows_of(spark.table("vista_ingresos_productos")) == rows_of(R.run_best_selling_products(spark, folder))
+    for view, report in VIEW_REPORTS.items():
+        want = report(spark, folder)
+        got = spark.table(view)
+        assert got.columns == want.columns, view
+        assert rows_of(got) == rows_of(want), view
+    best = spark.table("vista_ingresos_productos").collect()
+    keys = [(r.tenant_id is None, r.tenant_id or "", -r.cantidad_vendida) for r in best]
+    assert keys == sorted(keys)
+
+
+def test_views_read_the_current_snapshot(spark):
+    """A table replaced after the views were made is what the views read."""
+    folder = data_folder("sf0.01")
+    base = work_dir(spark, "test")
+    for name in ("ordenes", "reservas", "horarios", "peliculas", "productos", "usuarios"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{base}/{name}.parquet")
+    P.create_report_views(spark, base)
+    before = spark.table("vista_detalle_ordenes").count()
+    orders = spark.read.parquet(f"{folder}/ordenes.parquet")
+    orders.unionByName(orders).write.parquet(f"{base}/next-ordenes")
+    files.rename(spark, f"{base}/ordenes.parquet", f"{base}/old-ordenes")
+    files.rename(spark, f"{base}/next-ordenes", f"{base}/ordenes.parquet")
+    assert spark.table("vista_detalle_ordenes").count() == 2 * before
 
 
 def test_exports_count_rows(spark):
