@@ -24,7 +24,15 @@ from marquee.operators.parallel import spread
 from marquee.operators.tagged import plain_json
 from marquee.schemas import ENTITIES
 from marquee.sources import files
-from marquee.sources.lake import line_count, snapshot_folder, snapshot_path, stage_root, staging_path, swap_in
+from marquee.sources.lake import (
+    catalog_name,
+    line_count,
+    snapshot_folder,
+    snapshot_path,
+    stage_root,
+    staging_path,
+    swap_in,
+)
 from marquee.sources.tagged import scan_items, source_names
 
 class RunStopped(Exception):
@@ -97,7 +105,7 @@ def ingest(
                     spark.createDataFrame([], "value string").write.text(part)
                 if before_publish:
                     before_publish(source)
-                swap_in(spark, part, target)
+                swap_in(spark, part, target, catalog_name(sources[source], stage))
                 files.write_text_file(
                     spark,
                     _marker(root, stage, run_id, source),

@@ -38,13 +38,20 @@ def staging_path(root: str, stage: str, label: str) -> str:
     return f"{stage_root(root, stage)}/_staging/{label}-{uuid.uuid4().hex}"
 
 
-def swap_in(spark: SparkSession, staged: str, target: str) -> None:
-    """Make a finished staged folder the live one, retiring the old."""
+def swap_in(spark: SparkSession, staged: str, target: str, table: str | None = None) -> None:
+    """Make a finished staged folder the live one, retiring the old.
+
+    ``table`` names the catalog table registered over ``target``, if any:
+    its cached file listing is dropped, so the next query through the name
+    reads the new snapshot rather than the retired files.
+    """
     if files.exists(spark, target):
         parent = target.rsplit("/", 1)[0]
         name = target.rsplit("/", 1)[1]
         files.rename(spark, target, f"{parent}/_retired/{name}-{uuid.uuid4().hex}")
     files.rename(spark, staged, target)
+    if table and spark.catalog.tableExists(table):
+        spark.catalog.refreshTable(table)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -63,7 +70,7 @@ def publish_table(spark: SparkSession, df: DataFrame, root: str, stage: str, ent
     staged = staging_path(root, stage, snapshot_folder(source))
     write_json_table(df, staged)
     target = snapshot_path(root, stage, source)
-    swap_in(spark, staged, target)
+    swap_in(spark, staged, target, catalog_name(entity, stage))
     return target
 
 

@@ -121,3 +121,22 @@ STATEMENTS = [
 def test_pipeline_matches_sql(spark, lake, job, sql):
     folder, con = lake
     assert_same_rows(job(spark, folder), con.execute(sql).fetchall())
+
+
+def test_catalog_name_sees_a_replaced_snapshot(spark):
+    """A snapshot published after registration is what the catalog name returns."""
+    from marquee.sources.lake import catalog_name, register_snapshot
+
+    root = f"{work_dir(spark, 'test')}/lake"
+    # Made-up user items for the test.
+    first = spark.createDataFrame([("usuarios-prod", 0, '{"email": {"S": "a@x"}}')], "table_name string, segment int, item string")
+    I.ingest(spark, first, root, entities=["usuarios"])
+    name = catalog_name("usuarios", "prod")
+    register_snapshot(spark, name, snapshot_path(root, "prod", "usuarios-prod"), lake_schema("usuarios"))
+    assert spark.table(name).count() == 1
+    second = spark.createDataFrame(
+        [("usuarios-prod", 0, '{"email": {"S": "b@x"}}'), ("usuarios-prod", 1, '{"email": {"S": "c@x"}}')],
+        "table_name string, segment int, item string",
+    )
+    I.ingest(spark, second, root, entities=["usuarios"])
+    assert sorted(r.email for r in spark.table(name).collect()) == ["b@x", "c@x"]
