@@ -138,3 +138,57 @@ def test_time_rule_on_generated_text(spark, texts):
     duck = [r[0] for r in con.execute(f"SELECT {duckdb_time_text('t')} FROM (SELECT unnest(?) AS t)", [texts]).fetchall()]
     assert got == [plain_time(t) for t in texts]
     assert sorted(map(str, duck)) == sorted(map(str, got))
+
+
+def _tagged_text(value):
+    """A made-up tagged value for a plain text value (None as the NULL tag)."""
+    return {"NULL": True} if value is None else {"S": value}
+
+
+NUMBER_TEXT = st.one_of(
+    st.integers(-10**6, 10**6).map(str),
+    st.integers(0, 10**5).map(lambda c: f"{c / 100}"),
+    st.integers(1, 99).map(lambda m: f"{m / 10}E+1"),
+)
+ELEMENT = st.one_of(
+    st.just({"NULL": True}),
+    st.fixed_dictionaries(
+        {"product_id": st.one_of(st.none(), st.sampled_from(["P1", "P2"])).map(_tagged_text), "price": NUMBER_TEXT.map(lambda n: {"N": n})},
+        optional={"name": st.sampled_from(["Popcorn", "Té", ""]).map(_tagged_text), "extra": st.just({"SS": ["a"]})},
+    ).map(lambda m: {"M": m}),
+)
+ORDER_ITEM = st.fixed_dictionaries(
+    {"order_id": st.sampled_from(["O1", "O2"]).map(_tagged_text)},
+    optional={
+        "email": st.one_of(st.none(), st.just("a@x")).map(_tagged_text),
+        "total_price": NUMBER_TEXT.map(lambda n: {"N": n}),
+        "products": st.lists(ELEMENT, max_size=4).map(lambda xs: {"L": xs}),
+        "note": st.just({"B": "AAE="}),
+    },
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(ORDER_ITEM, min_size=1, max_size=30))
+def test_typed_decoding_agrees_with_plain_decoding(spark, orders):
+    """Typed order columns equal the members of the plain decoding of the same items."""
+    import json
+
+    from marquee.operators.tagged import decode_typed, plain_item
+    from marquee.schemas import lake_schema
+
+    texts = [json.dumps(o, ensure_ascii=False) for o in orders]
+    items = spark.createDataFrame([("ordenes-prod", 0, t) for t in texts], "table_name string, segment int, item string")
+    typed = [r.asDict(recursive=True) for r in decode_typed(items, lake_schema("ordenes")).collect()]
+    for t, text in zip(typed, texts):
+        plain = json.loads(plain_item(text))
+        assert t["order_id"] == plain.get("order_id")
+        assert t["email"] == plain.get("email")
+        assert t["total_price"] == (None if plain.get("total_price") is None else float(plain["total_price"]))
+        want = plain.get("products")
+        if want is not None:
+            want = [
+                None if e is None else {"product_id": e.get("product_id"), "name": e.get("name"), "price": float(e["price"])}
+                for e in want
+            ]
+        assert t["products"] == want
