@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marquee.operators.parallel import spread
 from marquee.operators.tagged import decode_typed, plain_json

@@ -38,7 +38,7 @@ from marquee.operators.validate import Checked, check, quarantine_rows
 from marquee.plans.reports import order_details, reservations_with_movies
 from marquee.schemas import ENTITIES, ORDENES
 from marquee.sources import files
-from marquee.sources.lake import snapshot_folder, snapshot_path
+from marquee.sources.lake import snapshot_path
 from marquee.sources.tagged import scan_items
 from marquee.sources.warehouse import Warehouse
 
