@@ -225,9 +225,25 @@ def _tenant_deltas(key, batches, state):
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+# Versions are grouped by batch id into folders of this many, so finding the
+# latest lists one group (and the group names), not every batch ever run.
+VERSIONS_PER_GROUP = 1000
+
+
+def _version_path(versions: str, batch_id: int) -> str:
+    return f"{versions}/{batch_id // VERSIONS_PER_GROUP:09d}/{batch_id:012d}"
+
+
 def _latest_version(spark: SparkSession, versions: str, before: int) -> str | None:
-    names = [n for n in files.list_names(spark, versions) if n.isdigit() and int(n) < before]
-    return f"{versions}/{max(names)}" if names else None
+    """The newest version written for a batch id below ``before``, if any."""
+    groups = sorted((n for n in files.list_names(spark, versions) if n.isdigit()), reverse=True)
+    for group in groups:
+        if int(group) * VERSIONS_PER_GROUP >= before:
+            continue
+        names = [n for n in files.list_names(spark, f"{versions}/{group}") if n.isdigit() and int(n) < before]
+        if names:
+            return f"{versions}/{group}/{max(names)}"
+    return None
 
 
 def stream_tenant_revenue(reservations: DataFrame, orders: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
@@ -268,7 +284,7 @@ def stream_tenant_revenue(reservations: DataFrame, orders: DataFrame, out: str,
     versions = f"{out}/versions"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        target = f"{versions}/{batch_id:012d}"
+        target = _version_path(versions, batch_id)
         if files.exists(spark, target):
             return
         change = batch.select(

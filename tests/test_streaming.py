@@ -164,3 +164,19 @@ def test_ingest_stream_equals_batch_lines(spark):
     rejected = spark.read.option("recursiveFileLookup", "true").text(f"{base}/lake-prod/_rejected/ordenes_prod")
     assert [r.value for r in rejected.collect()] == ["{not json"]
     assert not files.list_names(spark, f"{base}/lake-prod/_staging")
+
+
+def test_latest_version_across_groups(spark):
+    from marquee.sources import files
+
+    versions = f"{work_dir(spark, 'test')}/versions"
+    for batch in (3, 999, 1000, 2500):
+        files.make_dirs(spark, S._version_path(versions, batch))
+    def latest(before):
+        return S._latest_version(spark, versions, before)
+
+    assert latest(0) is None
+    assert latest(4).endswith("/000000000/000000000003")
+    assert latest(1000).endswith("/000000000/000000000999")
+    assert latest(2000).endswith("/000000001/000000001000")
+    assert latest(1 << 62).endswith("/000000002/000000002500")
