@@ -172,6 +172,7 @@ def test_latest_version_across_groups(spark):
     versions = f"{work_dir(spark, 'test')}/versions"
     for batch in (3, 999, 1000, 2500):
         files.make_dirs(spark, S._version_path(versions, batch))
+
     def latest(before):
         return S._latest_version(spark, versions, before)
 
