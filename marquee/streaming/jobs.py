@@ -43,14 +43,32 @@ from marquee.sources.tagged import scan_items
 from marquee.sources.warehouse import Warehouse
 
 
-def _replace(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with ``df``, staged beside it first."""
-    staged = f"{path}-staged-{uuid.uuid4().hex}"
+# Versions are grouped by batch id into folders of this many, so finding the
+# latest lists one group (and the group names), not every batch ever run.
+VERSIONS_PER_GROUP = 1000
+
+
+def _version_path(versions: str, batch_id: int) -> str:
+    return f"{versions}/{batch_id // VERSIONS_PER_GROUP:09d}/{batch_id:012d}"
+
+
+def _latest_version(spark: SparkSession, versions: str, before: int) -> str | None:
+    """The newest version written for a batch id below ``before``, if any."""
+    groups = sorted((n for n in files.list_names(spark, versions) if n.isdigit()), reverse=True)
+    for group in groups:
+        if int(group) * VERSIONS_PER_GROUP >= before:
+            continue
+        names = [n for n in files.list_names(spark, f"{versions}/{group}") if n.isdigit() and int(n) < before]
+        if names:
+            return f"{versions}/{group}/{max(names)}"
+    return None
+
+
+def _publish_version(spark: SparkSession, df: DataFrame, versions: str, batch_id: int) -> None:
+    """Write ``df`` as the version of a batch: staged, then one rename."""
+    staged = f"{versions}/_staged-{batch_id}-{uuid.uuid4().hex}"
     df.write.parquet(staged)
-    if files.exists(spark, path):
-        parent, name = path.rsplit("/", 1)
-        files.rename(spark, path, f"{parent}/_retired/{name}-{uuid.uuid4().hex}")
-    files.rename(spark, staged, path)
+    files.rename(spark, staged, _version_path(versions, batch_id))
 
 
 def _batch_done(spark: SparkSession, marks: str, batch_id: int) -> bool:
@@ -130,8 +148,11 @@ def stream_product_sales(orders: DataFrame, out: str, checkpoint: str) -> Stream
     """Keep units and exact revenue per (product id, order tenant) up to date.
 
     The running aggregate lives in the checkpointed state; each batch's
-    changed groups replace their rows of the result table (null keys
-    included, matched null-safely).
+    changed groups replace their rows of the previous result (null keys
+    included, matched null-safely), and the result is written as a new
+    version named by the batch id, published by one rename.  A replayed
+    batch finds its version and is skipped; readers take the latest
+    version (:func:`product_sales_result`).
     """
     spark = orders.sparkSession
     keys = ["product_id", "tenant_id"]
@@ -142,27 +163,37 @@ def stream_product_sales(orders: DataFrame, out: str, checkpoint: str) -> Stream
         F.count(F.lit(1)).alias("cantidad_vendida"), money_total(F.col("price")).alias("ingresos_totales")
     )
 
+    versions = f"{out}/versions"
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _merge_by_key(spark, batch, out, keys)
+        if files.exists(spark, _version_path(versions, batch_id)):
+            return
+        previous = _latest_version(spark, versions, batch_id)
+        current = spark.read.parquet(previous) if previous else None
+        _publish_version(spark, _merge_by_key(current, batch, keys), versions, batch_id)
 
     return changed.writeStream.outputMode("update").foreachBatch(merge).option(
         "checkpointLocation", checkpoint
     ).trigger(availableNow=True).start()
 
 
-def _merge_by_key(spark: SparkSession, batch: DataFrame, out: str, keys: list[str]) -> None:
-    """Result table with the batch's rows replacing the rows of the same keys."""
-    if files.exists(spark, out):
-        current = spark.read.parquet(out)
-        match = [current[k].eqNullSafe(batch[k]) for k in keys]
-        cond = match[0]
-        for m in match[1:]:
-            cond = cond & m
-        kept = current.join(batch, cond, "left_anti")
-        merged = kept.unionByName(batch)
-    else:
-        merged = batch
-    _replace(spark, merged, out)
+def _merge_by_key(current: DataFrame | None, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The current rows with the batch's rows replacing the rows of the same keys."""
+    if current is None:
+        return batch
+    match = [current[k].eqNullSafe(batch[k]) for k in keys]
+    cond = match[0]
+    for m in match[1:]:
+        cond = cond & m
+    return current.join(batch, cond, "left_anti").unionByName(batch)
+
+
+def product_sales_result(spark: SparkSession, out: str) -> DataFrame:
+    """The current result of :func:`stream_product_sales`."""
+    latest = _latest_version(spark, f"{out}/versions", 1 << 62)
+    if latest is None:
+        return spark.createDataFrame([], "product_id string, tenant_id string, cantidad_vendida bigint, ingresos_totales double")
+    return spark.read.parquet(latest)
 
 
 USER_STATE = "r_rows long, r_ids long, o_rows long, o_priced long, o_sum string, o_odd array<long>"
@@ -225,25 +256,6 @@ def _tenant_deltas(key, batches, state):
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-# Versions are grouped by batch id into folders of this many, so finding the
-# latest lists one group (and the group names), not every batch ever run.
-VERSIONS_PER_GROUP = 1000
-
-
-def _version_path(versions: str, batch_id: int) -> str:
-    return f"{versions}/{batch_id // VERSIONS_PER_GROUP:09d}/{batch_id:012d}"
-
-
-def _latest_version(spark: SparkSession, versions: str, before: int) -> str | None:
-    """The newest version written for a batch id below ``before``, if any."""
-    groups = sorted((n for n in files.list_names(spark, versions) if n.isdigit()), reverse=True)
-    for group in groups:
-        if int(group) * VERSIONS_PER_GROUP >= before:
-            continue
-        names = [n for n in files.list_names(spark, f"{versions}/{group}") if n.isdigit() and int(n) < before]
-        if names:
-            return f"{versions}/{group}/{max(names)}"
-    return None
 
 
 def stream_tenant_revenue(reservations: DataFrame, orders: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
@@ -309,9 +321,7 @@ def stream_tenant_revenue(reservations: DataFrame, orders: DataFrame, out: str,
             F.sum("pos_inf_pairs").alias("pos_inf_pairs"),
             F.sum("neg_inf_pairs").alias("neg_inf_pairs"),
         )
-        staged = f"{versions}/_staged-{batch_id}-{uuid.uuid4().hex}"
-        totals.write.parquet(staged)
-        files.rename(spark, staged, target)
+        _publish_version(spark, totals, versions, batch_id)
 
     return deltas.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
@@ -411,7 +421,7 @@ def run_stream_product_sales(spark, folder: str) -> DataFrame:
 
     base = _base(spark)
     stream_product_sales(stream_table(spark, folder, "ordenes"), f"{base}/out", f"{base}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{base}/out")
+    return product_sales_result(spark, f"{base}/out")
 
 
 def run_stream_tenant_reservation_revenue(spark, folder: str) -> DataFrame:

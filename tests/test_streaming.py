@@ -25,7 +25,7 @@ def test_product_sales_stream(spark):
     base = work_dir(spark, "test")
     for _ in range(2):
         S.stream_product_sales(stream_table(spark, folder, "ordenes"), f"{base}/out", f"{base}/ck").awaitTermination()
-    assert rows_of(spark.read.parquet(f"{base}/out")) == rows_of(R.run_product_sales(spark, folder))
+    assert rows_of(S.product_sales_result(spark, f"{base}/out")) == rows_of(R.run_product_sales(spark, folder))
 
 
 def test_revenue_stream(spark):
@@ -94,7 +94,7 @@ def test_backlog_in_bounded_batches(spark):
         table.repartition(6, F.xxhash64(*table.columns)).write.parquet(f"{base}/in/{name}.parquet")
     orders = stream_table(spark, f"{base}/in", "ordenes", files_per_batch=2)
     S.stream_product_sales(orders, f"{base}/sales", f"{base}/ck1").awaitTermination()
-    assert rows_of(spark.read.parquet(f"{base}/sales")) == rows_of(R.run_product_sales(spark, folder))
+    assert rows_of(S.product_sales_result(spark, f"{base}/sales")) == rows_of(R.run_product_sales(spark, folder))
     S.stream_tenant_revenue(
         stream_table(spark, f"{base}/in", "reservas", files_per_batch=2),
         stream_table(spark, f"{base}/in", "ordenes", files_per_batch=2),
