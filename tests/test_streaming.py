@@ -50,7 +50,8 @@ def test_validation_stream_restart(spark):
         S.stream_validate_orders(stream_table(spark, folder, "ordenes"), wh, f"{base}/ck").awaitTermination()
     assert rows_of(wh.read("Ordenes")) == rows_of(E.run_etl_orders_lenient(spark, folder))
     assert rows_of(wh.read("OrdenesProductos")) == rows_of(E.run_etl_order_products_lenient(spark, folder))
-    assert wh.read("Quarantine").count() == E.quarantine({"ordenes": E.lake_tables(spark, folder, ["ordenes"])["ordenes"]}).count()
+    quarantined = E.quarantine({"ordenes": E.lake_tables(spark, folder, ["ordenes"])["ordenes"]})
+    assert rows_of(wh.read("Quarantine")) == rows_of(quarantined)
 
 
 def test_revenue_stream_across_arrivals(spark):
