@@ -192,3 +192,53 @@ def test_typed_decoding_agrees_with_plain_decoding(spark, orders):
                 for e in want
             ]
         assert t["products"] == want
+
+
+def test_hot_account_is_split_and_counted_once(spark):
+    """One made-up box-office account holds a third of the orders.
+
+    With broadcasting off and a low skew threshold, adaptive execution
+    splits the hot partition of the purchase-history join; the revenue
+    report reduces the hot account to one row per side before joining, and
+    both give the brute-force results.
+    """
+    from pyspark.sql import functions as F
+
+    orders = spark.range(30000).select(
+        F.concat(F.lit("O"), F.col("id").cast("string")).alias("order_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("box@office")).otherwise(F.concat(F.lit("u"), (F.col("id") % 997).cast("string"), F.lit("@x"))).alias("email"),
+        F.lit("T1").alias("tenant_id"),
+        F.lit(None).cast("string").alias("created_at"),
+        (F.col("id") % 50 + 0.25).alias("total_price"),
+        F.array().cast("array<struct<product_id:string,name:string,price:double>>").alias("products"),
+    ).repartition(8)
+    users = spark.createDataFrame([("box@office", "T1", "Box", None)] + [(f"u{i}@x", "T1", "U", None) for i in range(997)], LAKE_DDL["usuarios"])
+    reservations = spark.createDataFrame([("R1", "box@office", "T1", None, None, "S1", 1), ("R2", "u1@x", "T1", None, None, "S1", 1)], LAKE_DDL["reservas"])
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        history = R.user_purchase_history(users, orders)
+        assert len(history.collect()) == 30000
+        plan = history._jdf.queryExecution().executedPlan().toString()
+        assert "isSkewJoin=true" in plan or "skew=true" in plan
+        revenue = {r[0]: (r[1], r[2]) for r in R.tenant_reservation_revenue(reservations, orders).collect()}
+        rows = [(r.email, r.total_price) for r in orders.select("email", "total_price").collect()]
+        hot = [p for e, p in rows if e == "box@office"]
+        one = [p for e, p in rows if e == "u1@x"]
+        total = sum(Decimal(repr(p)) for p in hot + one)
+        assert revenue == {"T1": (len(hot) + len(one), float(total))}
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
