@@ -23,6 +23,11 @@ def integer_from_text(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), digits.try_cast("bigint"))
 
 
+# Spark's cast reads "nan" but not "+nan" or "-nan"; a sign on NaN means nothing.
+SIGNED_NAN_PATTERN = r"^\s*[+-]?(?i:nan)\s*$"
+
+
 def number_from_text(text: Column) -> Column:
     """``double`` of a number text, or null when it is not accepted."""
-    return F.when(text.rlike(NUMBER_PATTERN), F.trim(text).try_cast("double"))
+    value = F.when(text.rlike(SIGNED_NAN_PATTERN), F.lit(float("nan"))).otherwise(F.trim(text).try_cast("double"))
+    return F.when(text.rlike(NUMBER_PATTERN), value)

@@ -78,6 +78,8 @@ def test_time_text_ignores_session_zone(spark):
         ("0x1p3", None, None),
         ("inf", None, float("inf")),
         ("-Infinity", None, float("-inf")),
+        ("+inf", None, float("inf")),
+        ("+5", 5, 5.0),
     ],
 )
 def test_number_text(spark, text, integer, number):
@@ -88,8 +90,9 @@ def test_number_text(spark, text, integer, number):
     assert row.d == number
 
 
-def test_nan_text(spark):
-    row = spark.createDataFrame([("nan",)], "t string").select(number_from_text(F.col("t")).alias("d")).first()
+@pytest.mark.parametrize("text", ["nan", "NaN", "+nan", "-NAN", " nan "])
+def test_nan_text(spark, text):
+    row = spark.createDataFrame([(text,)], "t string").select(number_from_text(F.col("t")).alias("d")).first()
     assert row.d != row.d
 
 

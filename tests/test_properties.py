@@ -242,3 +242,47 @@ def test_hot_account_is_split_and_counted_once(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+NUMBER_PIECES = st.sampled_from(
+    [" ", "\t", "+", "-", "0", "3", "12", "007", ".", "0", "00", "5", "e", "E", "+", "-", "2", "nan", "inf", "Infinity",
+     "d", "f", "x", "9223372036854775807", "9223372036854775808"]
+)
+
+
+def plain_integer(text):
+    """Integer text rule restated: spaces, sign, digits, an all-zero fraction; 64 bits."""
+    import re
+
+    m = re.fullmatch(r"[ \t\n\r\f\v]*([+-]?\d+)(\.0+)?[ \t\n\r\f\v]*", text, re.ASCII)
+    if not m:
+        return None
+    value = int(m.group(1))
+    return value if -(2**63) <= value < 2**63 else None
+
+
+def plain_number(text):
+    """Number text rule restated: decimal or exponent form, nan and inf words."""
+    import re
+
+    body = r"[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|nan|inf|infinity)"
+    if not re.fullmatch(rf"[ \t\n\r\f\v]*{body}[ \t\n\r\f\v]*", text, re.ASCII | re.IGNORECASE):
+        return None
+    return float(text.strip())
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(NUMBER_PIECES, min_size=1, max_size=5).map("".join), min_size=50, max_size=200))
+def test_number_rules_on_generated_text(spark, texts):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from marquee.functions import integer_from_text, number_from_text
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(integer_from_text(F.col("t")).alias("i"), number_from_text(F.col("t")).alias("d")).collect()
+    for text, row in zip(texts, rows):
+        assert row.i == plain_integer(text), text
+        want = plain_number(text)
+        assert (row.d is None and want is None) or (math.isnan(want) and math.isnan(row.d)) or row.d == want, text
