@@ -286,3 +286,28 @@ def test_number_rules_on_generated_text(spark, texts):
         assert row.i == plain_integer(text), text
         want = plain_number(text)
         assert (row.d is None and want is None) or (math.isnan(want) and math.isnan(row.d)) or row.d == want, text
+
+
+TEXTS = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('aZé"\\\n\t,{}[]: ñ€😀')), max_size=6))
+JSON_PRICES = st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False, width=64))
+JSON_ELEMENT = st.one_of(st.none(), st.tuples(TEXTS, TEXTS, JSON_PRICES))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.lists(JSON_ELEMENT, max_size=4)), min_size=1, max_size=20))
+def test_products_json_text_round_trip(spark, arrays):
+    """Arrays without null elements come back from their JSON text unchanged; others parse to null."""
+    from marquee.operators.nested import parse_json_objects, to_json_text
+    from marquee.schemas import PRODUCT_ELEMENT
+
+    df = spark.createDataFrame([(i, a) for i, a in enumerate(arrays)], "i int, products array<struct<product_id:string,name:string,price:double>>")
+    back = dict(
+        (r.i, r.p)
+        for r in df.select("i", parse_json_objects(to_json_text("products"), PRODUCT_ELEMENT).alias("p")).collect()
+    )
+    for i, a in enumerate(arrays):
+        got = back[i]
+        if a is None or any(e is None for e in a):
+            assert got is None
+        else:
+            assert [tuple(e) for e in got] == [tuple(e) for e in a]
