@@ -8,7 +8,7 @@ distributed DataFrame jobs.
 
 Subpackages:
 
-* ``functions``  column expressions: time-text and number coercion, tagged JSON.
+* ``functions``  column expressions: time-text and number coercion, exact money sums.
 * ``operators``  DataFrame-to-DataFrame building blocks (decode, validate, split).
 * ``sources``    readers and writers: tagged items, lake snapshots, results, warehouse.
 * ``plans``      the named jobs: extracts, entity loads, reports, views, pipelines.
