@@ -19,7 +19,7 @@ NUMBER_PATTERN = r"^\s*[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infi
 
 def integer_from_text(text: Column) -> Column:
     """``bigint`` of an integer text, or null when it is not accepted."""
-    digits = F.regexp_replace(F.trim(text), r"\.0+$", "")
+    digits = F.regexp_extract(text, r"^\s*([+-]?\d+)(?:\.0+)?\s*\z", 1)
     return F.when(text.rlike(INTEGER_PATTERN), digits.try_cast("bigint"))
 
 

@@ -80,6 +80,8 @@ def test_time_text_ignores_session_zone(spark):
         ("-Infinity", None, float("-inf")),
         ("+inf", None, float("inf")),
         ("+5", 5, 5.0),
+        ("-0.0\t", 0, -0.0),
+        ("\t3.00\n", 3, 3.0),
     ],
 )
 def test_number_text(spark, text, integer, number):

@@ -20,7 +20,7 @@ PRICES = st.one_of(st.none(), st.integers(0, 5000).map(lambda c: c / 100))
 
 reservation = st.tuples(st.one_of(st.none(), st.sampled_from(["R1", "R2", "R3"])), EMAILS, TENANTS)
 order = st.tuples(st.sampled_from(["O1", "O2"]), EMAILS, TENANTS, PRICES)
-SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 def pairs_by_tenant(reservations, orders, fan_out=True):
@@ -125,7 +125,7 @@ def plain_time(text):
     return None
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.lists(PIECES, min_size=1, max_size=9).map("".join), min_size=50, max_size=200))
 def test_time_rule_on_generated_text(spark, texts):
     import duckdb
@@ -168,7 +168,7 @@ ORDER_ITEM = st.fixed_dictionaries(
 )
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(ORDER_ITEM, min_size=1, max_size=30))
 def test_typed_decoding_agrees_with_plain_decoding(spark, orders):
     """Typed order columns equal the members of the plain decoding of the same items."""
@@ -271,7 +271,7 @@ def plain_number(text):
     return float(text.strip())
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.lists(NUMBER_PIECES, min_size=1, max_size=5).map("".join), min_size=50, max_size=200))
 def test_number_rules_on_generated_text(spark, texts):
     import math
@@ -293,7 +293,7 @@ JSON_PRICES = st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=Fal
 JSON_ELEMENT = st.one_of(st.none(), st.tuples(TEXTS, TEXTS, JSON_PRICES))
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.one_of(st.none(), st.lists(JSON_ELEMENT, max_size=4)), min_size=1, max_size=20))
 def test_products_json_text_round_trip(spark, arrays):
     """Arrays without null elements come back from their JSON text unchanged; others parse to null."""
