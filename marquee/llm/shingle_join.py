@@ -37,7 +37,7 @@ from marquee.llm.words import SPACED, gram_hashes, word_hashes
 from marquee.sources.tables import read_table
 
 #: Size of the table of shingle counts.
-COUNT_BITS = 16
+COUNT_BITS = 20
 #: Signature bits, kept as 64-bit integers.
 SIGNATURE = ["bits0", "bits1", "bits2", "bits3"]
 #: Sets of one tile that a task compares at a time.
@@ -54,20 +54,29 @@ def _grams_of_texts(batch: pa.RecordBatch, column: int, words: int) -> Iterator[
 
 def _shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
     """How many shingles of the corpus fall in each of ``2 ** COUNT_BITS`` cells."""
+    slices = 64
 
     def count(batches):
         cells = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
-            for grams in _grams_of_texts(batch, 0, words):
-                np.add.at(cells, grams >> np.uint64(64 - COUNT_BITS), 1)
-        kept = np.flatnonzero(cells)
-        yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(cells[kept])], ["cell", "shingles"])
+            grams = np.concatenate([np.empty(0, np.uint64), *_grams_of_texts(batch, 0, words)])
+            cells += np.bincount((grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=cells.size)
+        counts = pa.array(list(cells.reshape(slices, -1)), pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(slices)), counts], ["slice", "counts"])
 
-    sums = texts.mapInArrow(count, "cell long, shingles long").groupBy("cell").agg(F.sum("shingles").alias("shingles"))
-    rows = sums.toPandas()
-    cells = np.zeros(1 << COUNT_BITS, np.int64)
-    cells[rows["cell"].to_numpy()] = rows["shingles"]
-    return cells
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[k] = sums.get(k, 0) + counts.values.to_numpy()
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(list(sums.values()), pa.list_(pa.int64()))], ["slice", "counts"])
+
+    kind = "slice long, counts array<long>"
+    total = texts.mapInArrow(count, kind).repartition(slices, "slice").mapInArrow(add, kind).toArrow().sort_by("slice")
+    if not total.num_rows:
+        return np.zeros(1 << COUNT_BITS, np.int32)
+    cells = total["counts"].combine_chunks().flatten().to_numpy()
+    return np.minimum(cells, np.iinfo(np.int32).max).astype(np.int32)
 
 
 def _shingle_sets(docs: DataFrame, words: int, percent: int, cells: np.ndarray) -> DataFrame:
@@ -101,7 +110,10 @@ def _sorted_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _candidates(tiles: DataFrame, percent: int, closest: bool) -> DataFrame:
-    """Pairs of sets in different components that may link: all, or each set's closest earlier one in a tile."""
+    """Pairs of sets in different components that may link: all, or each set's closest earlier one in a tile.
+
+    With ``closest``, sets that were an earlier one also come paired with themselves.
+    """
     keys = ["shingle", "band", *TILE]
 
     def compare(frames):
@@ -110,6 +122,7 @@ def _candidates(tiles: DataFrame, percent: int, closest: bool) -> DataFrame:
             doc, bits = frame["doc_id"].to_numpy(), frame[SIGNATURE].to_numpy(np.int64).view(np.uint64)
             least = np.full(len(frame), np.iinfo(np.int64).max)
             partner = np.full(len(frame), -1)
+            earlier = np.zeros(len(frame), bool)
             for a, b in meeting_pairs(frame, keys):
                 kept = (part[a] != part[b]) & (home[a] | home[b]) & (100 * size[a] >= percent * size[b])
                 a, b = a[kept], b[kept]
@@ -119,10 +132,13 @@ def _candidates(tiles: DataFrame, percent: int, closest: bool) -> DataFrame:
                 if closest:
                     nearer = differ < least[b]
                     least[b[nearer]], partner[b[nearer]] = differ[nearer], a[nearer]
+                    earlier[a] = True
                 elif a.size:
                     yield _pairs(doc, part, a, b, differ)
             b = np.flatnonzero(partner >= 0)
             yield _pairs(doc, part, partner[b], b, least[b])
+            same = np.flatnonzero(earlier)
+            yield _pairs(doc, part, same, same, least[same])
 
     placed = tiles.repartition(*keys).sortWithinPartitions(*keys, "n_shingles", "doc_id")
     return placed.mapInPandas(compare, "differ long, a long, b long, part_a long, part_b long")
@@ -172,16 +188,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     tiles = tiles.withColumn("step", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("band", band + F.col("step"))
     tiles = store(tiles.withColumn("home", F.col("step") == 0).drop("step"), "tiles")
 
-    texts = docs.join(tiles.select("doc_id").distinct(), "doc_id", "left_semi")
-    whole = store(_sorted_sets(texts, words), "whole-sets")
-
-    first = _candidates(tiles.withColumn("component", F.col("doc_id")), percent, closest=True)
-    first = first.groupBy("b").agg(F.min(F.struct("differ", "a")).alias("best")).select("best.a", "b")
+    # Sets without a candidate link with nothing; only the others are needed whole.
+    first = store(_candidates(tiles.withColumn("component", F.col("doc_id")), percent, closest=True), "candidates")
+    met = store(first.select("a").union(first.select("b")).distinct().toDF("doc_id"), "met")
+    whole = store(_sorted_sets(docs.join(met, "doc_id", "left_semi"), words), "whole-sets")
+    tiles = tiles.join(met, "doc_id", "left_semi")
+    first = first.where("a <> b").groupBy("b").agg(F.min(F.struct("differ", "a")).alias("best")).select("best.a", "b")
     links = store(_linked(first, whole, percent), "links")
     for closest in (True, False):
         found = smallest_reachable(links, store).withColumnRenamed("node", "doc_id")
         placed = tiles.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        pairs = _candidates(placed, percent, closest)
+        pairs = _candidates(placed, percent, closest).where("a <> b")
         if closest:
             parts = [F.least("part_a", "part_b"), F.greatest("part_a", "part_b")]
             pairs = pairs.groupBy(*parts).agg(F.min(F.struct("differ", "a", "b")).alias("best")).select("best.a", "best.b")
