@@ -15,7 +15,7 @@ similarity of at least ``percent`` in a hundred.  No link is missed:
 3. Pairs left are checked on the whole sorted sets.  Only connections count,
    so first every set is checked against its closest candidate, then every
    two components by their closest candidates, and last all candidate pairs
-   that still lie in different components.  A large group of near copies thus
+   that still lie in different components and share enough of their prefixes.  A large group of near copies thus
    costs about one check for each document instead of one for each pair.
 """
 
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.components import smallest_reachable
@@ -134,18 +134,34 @@ def _candidates(tiles: DataFrame, percent: int, closest: bool) -> DataFrame:
                     least[b[nearer]], partner[b[nearer]] = differ[nearer], a[nearer]
                     earlier[a] = True
                 elif a.size:
-                    yield _pairs(doc, part, a, b, differ)
+                    yield _pairs(doc, part, size, a, b, differ)
             b = np.flatnonzero(partner >= 0)
-            yield _pairs(doc, part, partner[b], b, least[b])
+            yield _pairs(doc, part, size, partner[b], b, least[b])
             same = np.flatnonzero(earlier)
-            yield _pairs(doc, part, same, same, least[same])
+            yield _pairs(doc, part, size, same, same, least[same])
 
     placed = tiles.repartition(*keys).sortWithinPartitions(*keys, "n_shingles", "doc_id")
-    return placed.mapInPandas(compare, "differ long, a long, b long, part_a long, part_b long")
+    return placed.mapInPandas(compare, "differ long, a long, b long, part_a long, part_b long, size_a long, size_b long")
 
 
-def _pairs(doc, part, a, b, differ) -> pd.DataFrame:
-    return pd.DataFrame({"differ": differ, "a": doc[a], "b": doc[b], "part_a": part[a], "part_b": part[b]})
+def _pairs(doc, part, size, a, b, differ) -> pd.DataFrame:
+    return pd.DataFrame({"differ": differ, "a": doc[a], "b": doc[b], "part_a": part[a], "part_b": part[b], "size_a": size[a], "size_b": size[b]})
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    """Each pair once, with the number of prefix shingles at which it was found."""
+    sizes = [F.first(c).alias(c) for c in ("part_a", "part_b", "size_a", "size_b")]
+    return pairs.where("a <> b").groupBy("a", "b").agg(F.count("*").alias("met"), F.min("differ").alias("differ"), *sizes)
+
+
+def _enough_met(percent: int) -> Column:
+    """Whether a pair shares as many prefix shingles as sets that link must.
+
+    All shared shingles outside the one prefix that ends first lie among the
+    rest of its set, which is one short of ``percent`` of it.
+    """
+    least = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+    return F.col("met") >= least - F.ceil(percent * F.greatest("size_a", "size_b") / 100) + 1
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -179,10 +195,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     firsts = members.where("doc_id = first_id and n_shingles > 0").select("doc_id").distinct()
     firsts = store(sets.join(firsts, "doc_id").dropDuplicates(["doc_id", *keys]).drop("key1", "key2"), "distinct-sets")
 
-    prefixes = firsts.select("doc_id", "n_shingles", F.explode("prefix").alias("shingle"))
-    met = prefixes.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-    shared = prefixes.join(met.where("a < b").select("shingle", "holders"), "shingle")
-    signed = firsts.select("doc_id", *[F.col("bits")[k].alias(name) for k, name in enumerate(SIGNATURE)])
+    prefixes = firsts.select("doc_id", F.explode("prefix").alias("shingle"))
+    shared = prefixes.join(prefixes.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"), "shingle")
+    signed = firsts.select("doc_id", "n_shingles", *[F.col("bits")[k].alias(name) for k, name in enumerate(SIGNATURE)])
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent) + 1e-9).cast("int")
     tiles = cut_into_tiles(shared, "doc_id", F.col("holders"), block_rows).join(signed, "doc_id").drop("holders")
     tiles = tiles.withColumn("step", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("band", band + F.col("step"))
@@ -190,20 +205,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
 
     # Sets without a candidate link with nothing; only the others are needed whole.
     first = store(_candidates(tiles.withColumn("component", F.col("doc_id")), percent, closest=True), "candidates")
-    met = store(first.select("a").union(first.select("b")).distinct().toDF("doc_id"), "met")
-    whole = store(_sorted_sets(docs.join(met, "doc_id", "left_semi"), words), "whole-sets")
-    tiles = tiles.join(met, "doc_id", "left_semi")
-    first = first.where("a <> b").groupBy("b").agg(F.min(F.struct("differ", "a")).alias("best")).select("best.a", "b")
+    partners = store(first.select("a").union(first.select("b")).distinct().toDF("doc_id"), "partners")
+    whole = store(_sorted_sets(docs.join(partners, "doc_id", "left_semi"), words), "whole-sets")
+    tiles = tiles.join(partners, "doc_id", "left_semi")
+    # The first two rounds only save work for the last, so they leave out pairs that met at too few shingles to be likely.
+    likely = F.col("met") * 100 >= F.least("size_a", "size_b")
+    first = _counted(first).where(likely).groupBy("b").agg(F.min(F.struct("differ", "a")).alias("best")).select("best.a", "b")
     links = store(_linked(first, whole, percent), "links")
     for closest in (True, False):
         found = smallest_reachable(links, store).withColumnRenamed("node", "doc_id")
         placed = tiles.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        pairs = _candidates(placed, percent, closest).where("a <> b")
+        pairs = _counted(_candidates(placed, percent, closest))
         if closest:
             parts = [F.least("part_a", "part_b"), F.greatest("part_a", "part_b")]
-            pairs = pairs.groupBy(*parts).agg(F.min(F.struct("differ", "a", "b")).alias("best")).select("best.a", "best.b")
-        more = _linked(pairs.select("a", "b").distinct(), whole, percent)
-        links = store(links.union(more), "links")
+            pairs = pairs.where(likely).groupBy(*parts).agg(F.min(F.struct("differ", "a", "b")).alias("best")).select("best.a", "best.b")
+        else:
+            pairs = pairs.where(_enough_met(percent))
+        links = store(links.union(_linked(pairs, whole, percent)), "links")
     found = smallest_reachable(links, store).withColumnRenamed("node", "first_id")
     result = members.join(found, "first_id", "left")
     return result.select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
