@@ -65,24 +65,22 @@ class Machine:
 
 def _active(terms: list[np.ndarray], cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (text, place in ``cells``) of the terms that have weights."""
-    text = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
-    term = np.concatenate([*terms, np.empty(0, np.int32)]).astype(np.int64)
-    place = np.searchsorted(cells, term)
-    kept = place < len(cells)
-    kept[kept] = cells[place[kept]] == term[kept]
-    return text[kept], place[kept]
+    place = np.full(1 << CELL_BITS, -1, np.int32)
+    place[cells] = np.arange(len(cells))
+    found = [(p := place[t])[p >= 0] for t in terms]
+    return np.repeat(np.arange(len(terms)), [len(p) for p in found]), np.concatenate([*found, np.empty(0, np.int32)])
 
 
 def _telling_cells(terms: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Cells whose share of texts differs most surely between the classes."""
-    text = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
-    term = np.concatenate([*terms, np.empty(0, np.int32)]).astype(np.int64)
     n = np.array([(toxic == 0).sum(), toxic.sum()], float)
-    with_term = np.stack([np.bincount(term[toxic[text] == k], minlength=1 << CELL_BITS) for k in (0, 1)], axis=1).astype(float)
+    with_term = np.zeros((2, 1 << CELL_BITS))
+    for cells, k in zip(terms, toxic):
+        with_term[k, cells] += 1
     evidence = np.zeros(1 << CELL_BITS)
-    share = with_term.sum(axis=1) / n.sum()
+    share = with_term.sum(axis=0) / n.sum()
     for k in (0, 1):
-        for seen, expected in ((with_term[:, k], n[k] * share), (n[k] - with_term[:, k], n[k] * (1 - share))):
+        for seen, expected in ((with_term[k], n[k] * share), (n[k] - with_term[k], n[k] * (1 - share))):
             evidence += 2 * seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))
     best = np.argsort(-evidence, kind="stable")[:CHOSEN_TERMS]
     return np.sort(best[evidence[best] >= LEAST_EVIDENCE])
@@ -136,9 +134,21 @@ def learned_machine(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPL
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(_terms(batch.column(1)), pa.list_(pa.int32()))], ["doc_id", "toxic", "terms"])
 
+    def fit(batches):
+        rows = sorted((row for b in batches for row in zip(b["doc_id"].to_pylist(), b["toxic"].to_pylist(), (t.values.to_numpy() for t in b["terms"]))), key=lambda r: r[:2])
+        machine = fit_machine([r[2] for r in rows], np.array([r[1] for r in rows], np.int64))
+        columns = [[machine.cells], [machine.bias], [machine.weights], [machine.vectors.ravel()]]
+        kinds = [pa.list_(pa.int64()), pa.float64(), pa.list_(pa.float64()), pa.list_(pa.float64())]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["cells", "bias", "weights", "vectors"])
+
     kind = dict(sample.dtypes)["toxic"]
-    rows = sample.mapInArrow(read, f"doc_id {dict(docs.dtypes)['doc_id']}, toxic {kind}, terms array<int>").toPandas().sort_values("doc_id")
-    return fit_machine(list(rows["terms"]), rows["toxic"].to_numpy(np.int64))
+    terms = sample.mapInArrow(read, f"doc_id {dict(docs.dtypes)['doc_id']}, toxic {kind}, terms array<int>")
+    # The sample is bounded, so one task fits it and only the weights come to the driver.
+    fitted = terms.repartition(1).mapInArrow(fit, "cells array<long>, bias double, weights array<double>, vectors array<double>").collect()
+    if not fitted:
+        return fit_machine([], np.empty(0, np.int64))
+    fitted = fitted[0]
+    return Machine(np.array(fitted.cells, np.int64), fitted.bias, np.array(fitted.weights), np.array(fitted.vectors).reshape(-1, FACTORS))
 
 
 def toxicity(docs: DataFrame, machine: Machine) -> DataFrame:
