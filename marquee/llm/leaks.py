@@ -11,8 +11,9 @@ the copy with the wanted probability.
 
 Documents are read at windows of the size of the benchmark's items.  Windows
 start at every few words only; items are read at as many offsets, so one of
-them always starts where a window does.  What agrees is checked by the exact
-edit distance.
+them always starts where a window does.  Windows with too few of the
+benchmark's word pairs for even the most edited copy are left out first.  What
+agrees is checked by the exact edit distance.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.stored import Stored
-from marquee.llm.words import LETTERS, mix, word_hashes
+from marquee.llm.words import LETTERS, gram_hashes, mix, word_hashes
 from marquee.sources.tables import read_table
 
 #: Steps read for one signature.
@@ -114,6 +115,32 @@ def _item_signatures(items: DataFrame) -> DataFrame:
     return items.mapInArrow(frames, "item_id long, band int, offset int, signature long, reads array<long>, words array<long>")
 
 
+def _cell_table(hashes: DataFrame) -> np.ndarray:
+    """A table of fixed size, packed to bits, of the first bits of all hashes in an array column."""
+    cell = F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("cell")
+    cells = hashes.select(F.explode(hashes.columns[0]).alias("hash")).select(cell).distinct().toPandas()["cell"]
+    table = np.zeros(1 << FILTER_BITS, np.uint8)
+    table[cells.to_numpy(np.int64)] = 1
+    return np.packbits(table)
+
+
+def _item_pairs(items: DataFrame) -> DataFrame:
+    """Hashes of each item's pairs of neighbouring words."""
+
+    def read(batches):
+        for batch in batches:
+            hashes, first = word_hashes(batch.column(0), LETTERS)
+            pairs = [gram_hashes(hashes[a:b], 2).view(np.int64) for a, b in zip(first[:-1], first[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(pairs, pa.list_(pa.int64()))], ["pairs"])
+
+    return items.select("text").mapInArrow(read, "pairs array<long>")
+
+
+def _fewest_pairs(band: int, similarity: float) -> int:
+    """Pairs of an item of the band that its most edited copy still has; an edit breaks two at most."""
+    return max(0, min(n - 1 - 2 * int(n * (1 - similarity) + 1e-9) for n in range(1 << band, 2 << band)))
+
+
 def leaked_passages(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
     """One row per document and benchmark item found in it.
 
@@ -126,27 +153,27 @@ def leaked_passages(docs: DataFrame, items: DataFrame, similarity: float = 0.8)
     store = Stored(docs.sparkSession, "leaks")
     items = items.select(F.col("item_id").cast("long").alias("item_id"), "text")
     index = store(_item_signatures(items), "items")
-    # One table of fixed size for all tasks, whatever the size of the benchmark.
-    cell = F.shiftrightunsigned("read", 64 - FILTER_BITS).alias("cell")
-    cells = index.select(F.explode("reads").alias("read")).select(cell).distinct().toPandas()["cell"].to_numpy(np.int64)
-    packed = np.zeros(1 << FILTER_BITS, np.uint8)
-    packed[cells] = 1
-    packed = np.packbits(packed)
+    read_cells, pair_cells = _cell_table(index.select("reads")), _cell_table(_item_pairs(items))
     bands = [r.band for r in index.select("band").distinct().orderBy("band").collect()]
 
     def find(batches):
-        known = np.unpackbits(packed).astype(bool)
+        known, known_pairs = (np.unpackbits(table).astype(bool) for table in (read_cells, pair_cells))
         for batch in batches:
             words, first = word_hashes(batch.column(1), LETTERS)
             if not len(words):
                 continue
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             rows = []
+            pairs = known_pairs[gram_hashes(words, 2) >> np.uint64(64 - FILTER_BITS)]
+            pairs_before = np.concatenate([[0], np.cumsum(pairs), [np.count_nonzero(pairs)]])
             for band in bands:
                 # A window's words reach over the longest item of the band and its edits on either side.
                 room, longest = _stride(band) + (1 << band), 3 << band
+                starts = np.arange(0, len(words), _stride(band))
+                there = pairs_before[np.minimum(starts + longest, len(words))] - pairs_before[np.maximum(starts - room, 0)]
+                likely = starts[there >= _fewest_pairs(band, similarity)]
                 for repeat in range(REPEATS):
-                    starts, read = signatures(words, np.arange(0, len(words), _stride(band)), band, repeat, known)
+                    starts, read = signatures(words, likely, band, repeat, known)
                     owner = np.searchsorted(first, starts, side="right") - 1
                     for k, at, r in zip(owner.tolist(), starts.tolist(), read.view(np.int64).tolist()):
                         begin = max(int(first[k]), at - room)
