@@ -5,8 +5,8 @@ Hamming distance is not.  A random walk turns the one into the other: it
 reads the sequence, and at each step a random bit drawn from the step and the
 word under it says whether it goes on to the next word.  Two sequences that
 differ by few edits soon walk in step again and read equal words at most
-steps.  A few randomly chosen steps therefore often read the same words in a
-passage and its edited copy, and repeating this with other random bits finds
+steps.  A few randomly chosen steps therefore often read the same pairs of words
+in a passage and its edited copy, and repeating this with other random bits finds
 the copy with the wanted probability.
 
 Documents are read at windows of the size of the benchmark's items.  Windows
@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.stored import Stored
-from marquee.llm.words import LETTERS, gram_hashes, mix, word_hashes
+from marquee.llm.words import LETTERS, gram_hashes, mix, text_batches, word_hashes
 from marquee.sources.tables import read_table
 
 #: Steps read for one signature.
-SAMPLED = 3
+SAMPLED = 2
 #: Walks, each with its own random bits; REPEATS of them find 95 % of copies with a fifth of the words edited.
 REPEATS = 12
 #: Items with fewer words are no passages and match nothing.
@@ -55,7 +55,12 @@ def _steps(band: int, repeat: int) -> np.ndarray:
     return np.sort(np.random.default_rng((band, repeat)).choice(length, min(SAMPLED, length), replace=False))
 
 
-def signatures(words: np.ndarray, starts: np.ndarray, band: int, repeat: int, known: np.ndarray | None = None,
+def _pairs_from(words: np.ndarray) -> np.ndarray:
+    """A hash for every word and the one after it."""
+    return gram_hashes(np.append(words, np.uint64(0)), 2)
+
+
+def signatures(words: np.ndarray, pairs: np.ndarray, starts: np.ndarray, band: int, repeat: int, known: np.ndarray | None = None,
                reads: list | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Starts of windows and what their walks have read.
 
@@ -66,9 +71,10 @@ def signatures(words: np.ndarray, starts: np.ndarray, band: int, repeat: int, kn
     at, read = starts, np.full(len(starts), band * REPEATS + repeat, np.uint64)
     steps = _steps(band, repeat)
     for step in range(int(steps[-1]) + 1):
-        under = words[np.minimum(at, len(words) - 1)]
+        place = np.minimum(at, len(words) - 1)
+        under = words[place]
         if step in steps:
-            read = mix(read * np.uint64(0x9E3779B97F4A7C15) + under)
+            read = mix(read * np.uint64(0x9E3779B97F4A7C15) + pairs[place])
             if reads is not None:
                 reads.append(read.view(np.int64))
             if known is not None:
@@ -92,7 +98,7 @@ def _item_signatures(items: DataFrame) -> DataFrame:
     """A row for each item, offset and repeat, with the unfinished signatures on the way."""
 
     def read(batches):
-        for batch in batches:
+        for batch in text_batches(batches):
             hashes, first = word_hashes(batch.column(1), LETTERS)
             rows = []
             for item, a, b in zip(batch.column(0).to_pylist(), first[:-1], first[1:]):
@@ -102,7 +108,7 @@ def _item_signatures(items: DataFrame) -> DataFrame:
                 whole = words.view(np.int64).tolist()
                 for repeat in range(REPEATS):
                     reads: list[np.ndarray] = []
-                    starts, _ = signatures(words, np.arange(_stride(band)), band, repeat, reads=reads)
+                    starts, _ = signatures(words, _pairs_from(words), np.arange(_stride(band)), band, repeat, reads=reads)
                     rows += [(item, band, k, r[-1], r, whole) for k, r in zip(starts.tolist(), np.stack(reads, axis=1).tolist())]
             yield pd.DataFrame(rows, columns=["item_id", "band", "offset", "signature", "reads", "words"])
 
@@ -128,7 +134,7 @@ def _item_pairs(items: DataFrame) -> DataFrame:
     """Hashes of each item's pairs of neighbouring words."""
 
     def read(batches):
-        for batch in batches:
+        for batch in text_batches(batches):
             hashes, first = word_hashes(batch.column(0), LETTERS)
             pairs = [gram_hashes(hashes[a:b], 2).view(np.int64) for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(pairs, pa.list_(pa.int64()))], ["pairs"])
@@ -158,14 +164,14 @@ def leaked_passages(docs: DataFrame, items: DataFrame, similarity: float = 0.8)
 
     def find(batches):
         known, known_pairs = (np.unpackbits(table).astype(bool) for table in (read_cells, pair_cells))
-        for batch in batches:
+        for batch in text_batches(batches):
             words, first = word_hashes(batch.column(1), LETTERS)
             if not len(words):
                 continue
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             rows = []
-            pairs = known_pairs[gram_hashes(words, 2) >> np.uint64(64 - FILTER_BITS)]
-            pairs_before = np.concatenate([[0], np.cumsum(pairs), [np.count_nonzero(pairs)]])
+            pairs = _pairs_from(words)
+            pairs_before = np.concatenate([[0], np.cumsum(known_pairs[pairs >> np.uint64(64 - FILTER_BITS)])])
             for band in bands:
                 # A window's words reach over the longest item of the band and its edits on either side.
                 room, longest = _stride(band) + (1 << band), 3 << band
@@ -173,7 +179,7 @@ def leaked_passages(docs: DataFrame, items: DataFrame, similarity: float = 0.8)
                 there = pairs_before[np.minimum(starts + longest, len(words))] - pairs_before[np.maximum(starts - room, 0)]
                 likely = starts[there >= _fewest_pairs(band, similarity)]
                 for repeat in range(REPEATS):
-                    starts, read = signatures(words, likely, band, repeat, known)
+                    starts, read = signatures(words, pairs, likely, band, repeat, known)
                     owner = np.searchsorted(first, starts, side="right") - 1
                     for k, at, r in zip(owner.tolist(), starts.tolist(), read.view(np.int64).tolist()):
                         begin = max(int(first[k]), at - room)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.words import LETTERS, gram_hashes, word_hashes
+from marquee.llm.words import LETTERS, gram_hashes, text_batches, word_hashes
 from marquee.sources.tables import read_table
 
 #: Phrases that name a license, with its label.
@@ -78,7 +78,7 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, texts: dic
     """
 
     def runs_of(batches):
-        for batch in batches:
+        for batch in text_batches(batches):
             counts, runs = zip(*_runs(batch.column(1))) if batch.num_rows else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int32()), pa.array(runs, pa.list_(pa.int64()))], ["doc_id", "n_words", "runs"])

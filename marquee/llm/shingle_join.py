@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from marquee.llm.components import smallest_reachable
 from marquee.llm.stored import Stored
 from marquee.llm.tiles import TILE, cut_into_tiles, meeting_pairs, whole_groups
-from marquee.llm.words import SPACED, gram_hashes, word_hashes
+from marquee.llm.words import SPACED, gram_hashes, text_batches, word_hashes
 from marquee.sources.tables import read_table
 
 #: Size of the table of shingle counts.
@@ -58,7 +58,7 @@ def _shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
 
     def count(batches):
         cells = np.zeros(1 << COUNT_BITS, np.int64)
-        for batch in batches:
+        for batch in text_batches(batches):
             grams = np.concatenate([np.empty(0, np.uint64), *_grams_of_texts(batch, 0, words)])
             cells += np.bincount((grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=cells.size)
         counts = pa.array(list(cells.reshape(slices, -1)), pa.list_(pa.int64()))
@@ -81,7 +81,7 @@ def _shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
 
 def _shingle_sets(docs: DataFrame, words: int, percent: int, cells: np.ndarray) -> DataFrame:
     def describe(batches):
-        for batch in batches:
+        for batch in text_batches(batches):
             rows = []
             for doc_id, grams in zip(batch.column(0).to_pylist(), _grams_of_texts(batch, 1, words)):
                 grams = np.unique(grams)
@@ -102,7 +102,7 @@ def _shingle_sets(docs: DataFrame, words: int, percent: int, cells: np.ndarray)
 
 def _sorted_sets(docs: DataFrame, words: int) -> DataFrame:
     def expand(batches):
-        for batch in batches:
+        for batch in text_batches(batches):
             sets = [np.unique(grams).view(np.int64) for grams in _grams_of_texts(batch, 1, words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 

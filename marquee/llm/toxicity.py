@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.words import LETTERS, word_hashes
+from marquee.llm.words import LETTERS, text_batches, word_hashes
 from marquee.sources.tables import read_table
 
 #: Terms fall in this many cells, a power of two.
@@ -24,12 +24,12 @@ CELL_BITS = 20
 #: Bytes of a word that its beginnings hold.
 BEGINNINGS = (4, 5, 6)
 #: At most this many labelled documents of each class are fitted, chosen by a hash of their ids.
-SAMPLE_ROWS = 5000
+SAMPLE_ROWS = 3000
 #: Terms that tell the classes apart best and get weights.
-CHOSEN_TERMS = 3000
+CHOSEN_TERMS = 500
 #: Least log-likelihood ratio of a chosen term.
 LEAST_EVIDENCE = 15.0
-FACTORS, STEPS, RATE, DECAY = 8, 400, 0.05, 1e-3
+FACTORS, STEPS, RATE, DECAY = 8, 200, 0.05, 1e-3
 
 
 def _terms(texts: pa.Array) -> list[np.ndarray]:
@@ -131,7 +131,7 @@ def learned_machine(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPL
     sample = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
 
     def read(batches):
-        for batch in batches:
+        for batch in text_batches(batches):
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(_terms(batch.column(1)), pa.list_(pa.int32()))], ["doc_id", "toxic", "terms"])
 
     def fit(batches):
@@ -163,7 +163,7 @@ def toxicity(docs: DataFrame, machine: Machine) -> DataFrame:
     schema = StructType([*docs.schema.fields]).add("toxicity", DoubleType())
 
     def score(batches):
-        for batch in batches:
+        for batch in text_batches(batches):
             scores = pa.array(machine.scores(_terms(batch.column(place))), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "toxicity"])
 

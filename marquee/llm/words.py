@@ -23,6 +23,13 @@ _BASE = 0x9E3779B97F4A7C15
 _SLICE = 1 << 20
 
 
+def text_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller ones, which bounds what is held for their words."""
+    for batch in batches:
+        for k in range(0, batch.num_rows, rows):
+            yield batch.slice(k, rows)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit integers over all their bits."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
