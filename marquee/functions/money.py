@@ -5,10 +5,9 @@ depend on the order rows reach the aggregate.  Sums run over decimals
 instead and are turned back into a double at the end, which makes every
 total reproducible whatever the partitioning.
 
-A value that no decimal of the money type holds (NaN, an infinity, or more
-than 22 integer digits) cannot be summed exactly; a total that meets one
-is the plain floating-point sum instead, as a SQL engine summing doubles
-gives it (NaN stays NaN), rather than failing the job or dropping the row.
+A total that meets a value no decimal holds (NaN or an infinity) is the plain
+floating-point sum instead, as a SQL engine summing doubles gives it (NaN
+stays NaN), rather than failing the job or dropping the row.
 """
 
 from __future__ import annotations
@@ -38,8 +37,23 @@ def exact_sum(col: Column) -> Column:
 
 
 def money_total(col: Column) -> Column:
-    """Total of a money column as a double: exact, or the floating sum when a value is unfit."""
-    return F.when(F.count_if(unfit(col)) == 0, as_double(exact_sum(col))).otherwise(F.sum(col.cast("double")))
+    """Total of a money column as a double, rounded once from the exact decimal sum.
+
+    Whole parts and fractions are summed apart, so values of up to 20 integer
+    digits and 18 decimals keep all their digits; larger ones are whole
+    numbers and are summed as such.  Only NaN, infinities and values beyond 38
+    digits make the total a floating-point sum.
+    """
+    value = col.cast("double")
+    fine = value.try_cast("decimal(38,18)")
+    large = F.when(fine.isNull(), value.try_cast("decimal(38,0)"))
+    beyond = value.isNotNull() & fine.isNull() & large.isNull()
+    rest = F.sum(F.pmod(fine, F.lit(1).cast("decimal(1,0)")))
+    some = lambda total: F.coalesce(total.try_cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
+    whole = F.try_add(some(F.sum(F.floor(fine))), some(F.try_sum(large)))
+    # A whole part of 18 digits leaves room for every decimal in the sum; beside a longer one, decimals do not show in a double.
+    total = F.coalesce((whole.try_cast("decimal(18,0)") + F.coalesce(rest, F.lit(0)).cast("decimal(29,18)")).cast("double"), whole.cast("double"))
+    return F.when(F.count_if(beyond) > 0, F.sum(value)).when(F.count(value) > 0, total)
 
 
 def as_double(col: Column) -> Column:

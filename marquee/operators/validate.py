@@ -28,7 +28,6 @@ from pyspark.sql import types as T
 from marquee.functions.numbers import integer_from_text, number_from_text
 from marquee.functions.time_text import parse_time_text
 from marquee.operators.nested import parse_json_objects, to_json_text
-from marquee.operators.parallel import spread
 from marquee.schemas import INTEGER, NUMBER, PRODUCT_ELEMENT, TEXT, TIME, Contract
 
 ERRORS = "_errors"
@@ -74,7 +73,6 @@ def check(df: DataFrame, contract: Contract, keep_raw: bool = False) -> DataFram
     child array is kept (typed) under its own name; a null array, a null
     element or an element without its key all fail the children field.
     """
-    df = spread(df)
     typed = {}
     failed = {}
     for f in contract.fields:

@@ -140,3 +140,11 @@ def test_revenue_report_with_unfit_total(spark):
     )
     got = {r[0]: (r[1], r[2]) for r in R.tenant_reservation_revenue(res, ords).collect()}
     assert got == {"T1": (2, float("inf")), "T2": (1, 2.25)}
+
+
+@pytest.mark.parametrize("prices,total", [([4e-7] * 5, 2e-6), ([0.1] * 10 + [1e22, -1e22], 1.0), ([1e23, 1.5], 1e23), ([None], None)])
+def test_money_totals_keep_small_decimals_beside_large_values(spark, prices, total):
+    from marquee.functions.money import money_total
+
+    rows = spark.createDataFrame([(p,) for p in prices], "price double")
+    assert rows.agg(money_total(F.col("price"))).first()[0] == total

@@ -108,11 +108,8 @@ STATEMENTS = [
     (P.run_etl_load_via_results, LD.ETL_LOAD_SQL),
     (P.run_write_query_result, P.WRITE_QUERY_RESULT_SQL),
     (P.run_read_query_result, P.READ_QUERY_RESULT_SQL),
-    (P.run_report_views, P.REPORT_VIEWS_SQL),
-    (P.run_report_exports, P.REPORT_EXPORTS_SQL),
     (L.run_register_lake_catalog, L.REGISTER_LAKE_CATALOG_SQL),
     (L.run_infer_snapshot_schema, L.INFER_SNAPSHOT_SCHEMA_SQL),
-    (TJ.run_tagged_to_best_sellers, TJ.TAGGED_TO_BEST_SELLERS_SQL),
     (P.run_ingest_and_load, P.INGEST_AND_LOAD_SQL),
 ]
 

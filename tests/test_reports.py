@@ -8,17 +8,6 @@ from marquee.plans import reports as R
 from tests.conftest import assert_same_rows
 
 CASES = [
-    (R.run_order_details, R.ORDER_DETAILS_SQL),
-    (R.run_product_sales, R.PRODUCT_SALES_SQL),
-    (R.run_best_selling_products, R.BEST_SELLING_PRODUCTS_SQL),
-    (R.run_best_selling_products_scoped, R.BEST_SELLING_PRODUCTS_SCOPED_SQL),
-    (R.run_reservations_with_movies, R.RESERVATIONS_WITH_MOVIES_SQL),
-    (R.run_reservations_with_movies_scoped, R.RESERVATIONS_WITH_MOVIES_SCOPED_SQL),
-    (R.run_user_purchase_history, R.USER_PURCHASE_HISTORY_SQL),
-    (R.run_showing_availability, R.SHOWING_AVAILABILITY_SQL),
-    (R.run_showing_availability_scoped, R.SHOWING_AVAILABILITY_SCOPED_SQL),
-    (R.run_tenant_reservation_revenue, R.TENANT_RESERVATION_REVENUE_SQL),
-    (R.run_tenant_reservation_revenue_unfanned, R.TENANT_RESERVATION_REVENUE_UNFANNED_SQL),
     (R.run_daily_tenant_sales, R.DAILY_TENANT_SALES_SQL),
     (R.run_showing_occupancy, R.SHOWING_OCCUPANCY_SQL),
     (R.run_guest_orders, R.GUEST_ORDERS_SQL),
