@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.components import smallest_reachable
 from marquee.llm.stored import Stored
-from marquee.llm.tiles import TILE, cut_into_tiles, whole_groups
+from marquee.llm.tiles import TILE, cut_into_tiles
 from marquee.sources.tables import read_table
 
 #: Bits of a vector's sort key.
@@ -29,6 +29,10 @@ KEY_BITS = 62
 WINDOW = 48
 #: Chance to find a pair that lies just at the similarity.
 RECALL = 0.999
+#: Passes for few vectors too, as the windows end where a task's share of the order does.
+LEAST_PASSES = 8
+#: Rows that a task orders at least.
+TASK_ROWS = 40 * WINDOW
 #: Vectors of one component that a task compares at a time.
 BLOCK_ROWS = 2048
 
@@ -41,7 +45,7 @@ def passes_needed(vectors: int, similarity: float, window: int = WINDOW, recall:
     """
     agree = 1 - math.acos(similarity) / math.pi
     bits = max(0.0, math.log2(max(1, vectors) / (window / 2)))
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - min(agree**bits, 0.999))))
+    return max(LEAST_PASSES, math.ceil(math.log(1 - recall) / math.log(1 - min(agree**bits, 0.999))))
 
 
 def _units(vectors: pd.Series) -> np.ndarray:
@@ -65,7 +69,7 @@ def _keys(vectors: DataFrame, passes: int) -> DataFrame:
     return vectors.mapInPandas(project, "vec_id long, label long, embedding array<double>, round int, size int, sort_key long")
 
 
-def _close_pairs(keyed: DataFrame, similarity: float, window: int) -> DataFrame:
+def _close_pairs(keyed: DataFrame, rows: int, similarity: float, window: int) -> DataFrame:
     """Links that join all vectors found alike within the windows of a partition."""
     order = ["round", "label", "size", "sort_key", "vec_id"]
 
@@ -87,7 +91,7 @@ def _close_pairs(keyed: DataFrame, similarity: float, window: int) -> DataFrame:
                 moved = np.flatnonzero(parent != np.arange(len(ids)))
                 yield pd.DataFrame({"a": ids[moved], "b": ids[parent[moved]]})
 
-    parts = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = min(int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + rows // TASK_ROWS)
     return keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInPandas(compare, "a long, b long")
 
 
@@ -114,30 +118,30 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.93, window:
     value = F.xxhash64("label", "embedding").alias("value")
     firsts = vectors.where("embedding is not null").groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     firsts = store(firsts.select("vec_id", "label", "embedding", "copies", value), "distinct-vectors")
-    largest = firsts.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    keyed = _keys(firsts.select("vec_id", "label", "embedding"), passes_needed(largest, similarity, window))
-    found = smallest_reachable(_close_pairs(keyed, similarity, window), store)
+    largest, rows = firsts.groupBy("label").count().agg(F.coalesce(F.max("count"), F.lit(0)), F.coalesce(F.sum("count"), F.lit(0))).first()
+    passes = passes_needed(largest, similarity, window)
+    keyed = _keys(firsts.select("vec_id", "label", "embedding"), passes)
+    found = smallest_reachable(_close_pairs(keyed, rows * passes, similarity, window), store)
 
     joined = firsts.join(found, firsts.vec_id == found.node).select("vec_id", "embedding", "copies", "component")
     joined = joined.join(joined.groupBy("component").agg(F.count("*").alias("members")), "component")
     tiles = cut_into_tiles(joined, "vec_id", F.col("members"), block_rows)
     keys = ["component", *TILE]
 
-    def count(frames):
-        for frame in whole_groups(frames, keys):
-            for _, part in frame.groupby(_runs(frame[keys].to_numpy()), sort=False):
-                units, copies, block = _units(part["embedding"]), part["copies"].to_numpy(), part["block"].to_numpy()
-                low, high = np.flatnonzero(block == part["tile_low"]), np.flatnonzero(block == part["tile_high"])
-                alike = units[low] @ units[high].T >= similarity
-                linked = np.zeros(len(part), np.int64)
-                linked[low] = alike @ copies[high]
-                if part["tile_low"].iloc[0] == part["tile_high"].iloc[0]:
-                    linked -= np.diag(alike) * copies
-                else:
-                    linked[high] = copies[low] @ alike
-                yield pd.DataFrame({"vec_id": part["vec_id"], "linked": linked})
-
-    linked = tiles.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(count, "vec_id long, linked long")
+    def count(part):
+        units, copies, block = _units(part["embedding"]), part["copies"].to_numpy(), part["block"].to_numpy()
+        first, second = int(part["tile_low"].iloc[0]), int(part["tile_high"].iloc[0])
+        low, high = np.flatnonzero(block == first), np.flatnonzero(block == second)
+        alike = (units[low] @ units[high].T >= similarity).astype(np.int64)
+        linked = np.zeros(len(part), np.int64)
+        linked[low] = alike @ copies[high]
+        if first == second:
+            linked[low] -= np.diag(alike) * copies[low]
+        else:
+            linked[high] = copies[low] @ alike
+        return pd.DataFrame({"vec_id": part["vec_id"].to_numpy(), "linked": linked})
+
+    linked = tiles.groupBy(*keys).applyInPandas(count, "vec_id long, linked long")
     linked = linked.groupBy("vec_id").agg(F.sum("linked").alias("linked"))
     facts = firsts.select(F.col("vec_id").alias("first_id"), "value", "copies").join(linked, F.col("first_id") == F.col("vec_id"), "left").drop("vec_id")
     facts = facts.join(found, F.col("first_id") == F.col("node"), "left").select(
