@@ -86,7 +86,8 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, texts: dic
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     words = docs.mapInArrow(runs_of, "doc_id long, n_words int, runs array<long>")
     templates = _templates(docs.sparkSession, phrases, texts)
-    votes = words.select("doc_id", F.posexplode("runs").alias("at", "run")).join(templates, "run")
+    # The templates came as arguments, a few runs each, so they fit every task and the documents' runs stay where they are.
+    votes = words.select("doc_id", F.posexplode("runs").alias("at", "run")).join(F.broadcast(templates), "run")
     template = ["doc_id", "template", "label", "phrase", "length"]
     diagonals = votes.withColumn("diagonal", F.col("at") - F.col("place")).groupBy(*template, "diagonal").agg(
         F.collect_set("place").alias("places"), F.min("at").alias("begin"), F.max("at").alias("end"))
