@@ -13,15 +13,17 @@ those documents' frames.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
-import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -29,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.stored import Stored
+from marquee.llm.words import text_batches
 from marquee.sources.tables import read_table
 
 #: Magic numbers of the seekable format: of its skippable frame and of its last four bytes.
@@ -38,10 +41,10 @@ HAS_CHECKSUMS = 0x80
 #: Follows every document.
 END_ID = 0
 
-#: Pieces of a text that split at single spaces and line feeds only.
-_PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-#: White space besides those two.
-_OTHER_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f\x85]")
+#: Bytes that are white space of their own.
+_SPACE = np.array([b in b" \t\n\v\f\r" for b in range(256)])
+#: White space of more than one byte.
+_WIDE_SPACE = r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 #: Pieces whose ids a task remembers.
 _REMEMBERED = 400_000
 
@@ -109,27 +112,46 @@ def _encoder(definition: str):
     return Tokenizer.from_str(definition), {}
 
 
-def encode(definition: str, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+def encode(definition: str, texts: pa.Array) -> Iterator[np.ndarray]:
     """Ids of each text, as the tokenizer gives them for the whole text without special tokens around it.
 
     Byte-level tokenizers never join a word to the space after it, so texts
-    are cut there and the ids of repeated pieces are looked up.  A text with
-    other white space is encoded in one piece.
+    are cut there and every distinct piece is encoded once.  A text with white
+    space outside ASCII is encoded whole.
     """
     tokenizer, known = _encoder(definition)
-    for text in texts:
-        text = text or ""
-        if _OTHER_SPACE.search(text):
-            yield np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-            continue
-        pieces = _PIECE.findall(text)
-        new = list({p for p in pieces if p not in known})
-        if len(known) + len(new) > _REMEMBERED:
-            known.clear()
-            new = list(set(pieces))
-        for piece, got in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-            known[piece] = got.ids
-        yield np.array([i for p in pieces for i in known[p]], np.uint32)
+    texts = texts.cast(pa.large_string()).fill_null("")
+    whole = pc.match_substring_regex(texts, _WIDE_SPACE)
+    cut = pc.if_else(whole, pa.scalar("", pa.large_string()), texts)
+    _, offsets, data = cut.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[cut.offset : cut.offset + len(cut) + 1]
+    space = _SPACE[np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]]
+    begins = space.copy()
+    begins[1:] &= ~space[:-1]
+    begins[(offsets[:-1] - offsets[0])[np.diff(offsets) > 0]] = True
+    begins = np.append(np.flatnonzero(begins) + offsets[0], offsets[-1])
+    pieces = pa.LargeStringArray.from_buffers(len(begins) - 1, pa.py_buffer(begins), data or pa.py_buffer(b"")).dictionary_encode()
+
+    distinct = pieces.dictionary.to_pylist()
+    new = [p for p in distinct if p not in known]
+    if len(known) + len(new) > _REMEMBERED:
+        known.clear()
+        new = distinct
+    for piece, got in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
+        known[piece] = got.ids
+    ids_of = [known[p] for p in distinct]
+    counts = np.array([len(ids) for ids in ids_of], np.int64)
+    flat = np.fromiter(itertools.chain.from_iterable(ids_of), np.uint32, counts.sum())
+    piece = pieces.indices.to_numpy()
+    ends = np.cumsum(counts[piece])
+    shift = (np.cumsum(counts) - counts)[piece] - (ends - counts[piece])
+    ids = flat[np.arange(len(piece) and ends[-1]) + np.repeat(shift, counts[piece])]
+    first = np.concatenate([[0], ends])[np.searchsorted(begins[:-1], offsets)]
+    for k, in_one in enumerate(whole.to_pylist()):
+        if in_one:
+            yield np.array(tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids, np.uint32)
+        else:
+            yield ids[first[k] : first[k + 1]]
 
 
 def write_token_files(docs: DataFrame, folder: str, definition: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -143,13 +165,13 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, id_column:
     written first, as id -1; repeated rows are repeated in the files.
     """
 
-    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         system, root = fs.FileSystem.from_uri(folder)
         name = f"{uuid.uuid4().hex}.tokens.zst"
         writer = None
-        for frame in frames:
-            for doc_id, ids in zip(frame["doc_id"], encode(definition, frame["text"])):
+        for batch in text_batches(batches):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(definition, batch.column(1))):
                 if writer is None:
                     system.create_dir(root, recursive=True)
                     stream = system.open_output_stream(f"{root}/{name}", compression=None)
@@ -159,12 +181,12 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, id_column:
             writer.finish()
             stream.close()
             ids, counts = zip(*writer.directory)
-            yield pd.DataFrame({"file": [name], "first_id": ids[0], "last_id": ids[-1], "documents": len(ids), "tokens": sum(counts)})
+            yield pa.RecordBatch.from_pylist([{"file": name, "first_id": ids[0], "last_id": ids[-1], "documents": len(ids), "tokens": sum(counts)}])
 
     rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(-1)).alias("doc_id"), F.col(text_column).alias("text"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
-    return ordered.mapInPandas(write, "file string, first_id long, last_id long, documents long, tokens long")
+    return ordered.mapInArrow(write, "file string, first_id long, last_id long, documents long, tokens long")
 
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
