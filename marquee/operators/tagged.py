@@ -54,7 +54,7 @@ def tagged_type(dt: T.DataType) -> T.DataType:
 
 def _whole_number(text: Column) -> Column:
     """Integer of number text, exponent forms included, when it has no fraction."""
-    exact = text.try_cast("decimal(38,10)")
+    exact = text.try_cast("decimal(38,18)")
     return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
 
 
@@ -109,7 +109,9 @@ def plain_item(text: str | None) -> str | None:
         item = json.loads(text)
         if not isinstance(item, dict):
             return None
-        return json.dumps({k: plain_value(v) for k, v in item.items()}, ensure_ascii=False, allow_nan=False)
+        plain = json.dumps({k: plain_value(v) for k, v in item.items()}, ensure_ascii=False, allow_nan=False)
+        plain.encode("utf-8")  # fails on half a surrogate pair, which no text file can hold
+        return plain
     except (ValueError, TypeError, AttributeError):
         return None
 

@@ -98,12 +98,23 @@ def lake_tables(spark, folder: str, names=ENTITIES) -> dict[str, DataFrame]:
 # Jobs over a folder of lake tables.
 
 
+def _loaded(spark, folder: str, table: str, load: str, entity: str) -> DataFrame:
+    """Load one entity into a fresh warehouse; the rows that the table then holds."""
+    from marquee.plans import loads
+
+    wh, lake = loads.fresh_warehouse(spark), lake_tables(spark, folder, [entity])
+    checked = strict(lake[entity], CONTRACTS[entity])
+    wh.create(table, (checked.valid() if table == CONTRACTS[entity].table else checked.valid_children()).schema)
+    getattr(loads, load)(spark, lake, wh, [entity])
+    return wh.read(table)
+
+
 def _strict_job(entity: str, name: str):
     def job(spark, folder: str) -> DataFrame:
-        return strict_rows(read_table(spark, folder, entity), CONTRACTS[entity])
+        return _loaded(spark, folder, CONTRACTS[entity].table, "load_strict", entity)
 
     job.__name__ = f"run_{name}"
-    job.__doc__ = f"Typed {entity} rows when the whole table passes its contract, else none."
+    job.__doc__ = f"Loads {entity} when the whole table passes its contract, else nothing; the table's rows."
     return job
 
 
@@ -116,15 +127,15 @@ run_etl_orders = _strict_job("ordenes", "etl_orders")
 
 
 def run_etl_order_products(spark, folder: str) -> DataFrame:
-    return strict_children(read_table(spark, folder, "ordenes"))
+    return _loaded(spark, folder, ORDENES.child_table, "load_strict", "ordenes")
 
 
 def run_etl_orders_lenient(spark, folder: str) -> DataFrame:
-    return lenient(read_table(spark, folder, "ordenes"), ORDENES).valid()
+    return _loaded(spark, folder, ORDENES.table, "load_lenient", "ordenes")
 
 
 def run_etl_order_products_lenient(spark, folder: str) -> DataFrame:
-    return lenient(read_table(spark, folder, "ordenes"), ORDENES).valid_children()
+    return _loaded(spark, folder, ORDENES.child_table, "load_lenient", "ordenes")
 
 
 def run_validate_strict(spark, folder: str) -> DataFrame:
@@ -132,7 +143,12 @@ def run_validate_strict(spark, folder: str) -> DataFrame:
 
 
 def run_validate_lenient(spark, folder: str) -> DataFrame:
-    return quarantine(lake_tables(spark, folder))
+    """Writes the failing rows to a warehouse's quarantine table and returns them."""
+    from marquee.plans import loads
+
+    wh = loads.fresh_warehouse(spark)
+    wh.append(loads.QUARANTINE, quarantine(lake_tables(spark, folder)))
+    return wh.read(loads.QUARANTINE)
 
 
 def run_validation_error_report(spark, folder: str) -> DataFrame:

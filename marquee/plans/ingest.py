@@ -4,7 +4,8 @@ One distributed job scans the listed source tables, decodes every item to
 plain JSON and writes each table's lines to its own staging folder, while
 an observation counts items and undecodable items per table.  Each table
 is then published on its own: a table with undecodable items, or whose
-publish fails, keeps its old snapshot, and the others go on.
+publish fails, keeps its old snapshot, the reason is noted under
+``_failures``, and the others go on.
 
 A run has an id.  Each published table leaves a marker under
 ``_runs/<id>/``; rerunning with the same id skips the tables already
@@ -83,19 +84,20 @@ def ingest(
             mine = F.col("table_name") == source
             metrics.append(F.count_if(mine).alias(f"n{i}"))
             metrics.append(F.count_if(mine & F.col("value").isNull()).alias(f"bad{i}"))
-        obs = Observation(f"ingest-{run_id}")
+        obs, written = Observation(f"ingest-{run_id}"), Observation(f"written-{run_id}")
         staged = staging_path(root, stage, f"run-{run_id}")
         (
             decoded.observe(obs, *metrics)
             .where(F.col("value").isNotNull())
             .select(F.regexp_replace("table_name", "-", "_").alias("folder"), "value")
+            .observe(written, *[F.count_if(F.col("folder") == snapshot_folder(s)).alias(f"n{i}") for i, s in enumerate(todo)])
             .write.partitionBy("folder")
             .text(staged)
         )
         counts = obs.get
         for i, source in enumerate(todo):
             target = snapshot_path(root, stage, source)
-            scanned = counts[f"n{i}"]
+            scanned, lines = counts[f"n{i}"], written.get[f"n{i}"]
             try:
                 if counts[f"bad{i}"]:
                     raise ValueError(f"{counts[f'bad{i}']} items of {source} could not be decoded")
@@ -108,12 +110,14 @@ def ingest(
                 files.write_text_file(
                     spark,
                     _marker(root, stage, run_id, source),
-                    json.dumps({"items_scanned": scanned, "rows_written": scanned}),
+                    json.dumps({"items_scanned": scanned, "rows_written": lines}),
                 )
-                report[source] = (source, "ok", scanned, scanned)
+                report[source] = (source, "ok", scanned, lines)
             except RunStopped:
                 raise
-            except Exception:
+            except Exception as problem:
+                reason = f"{stage_root(root, stage)}/_failures/{run_id}-{snapshot_folder(source)}-{uuid.uuid4().hex[:8]}.txt"
+                files.write_text_file(spark, reason, f"{type(problem).__name__}: {problem}")
                 report[source] = (source, "failed", scanned, line_count(spark, target))
         # Published parts were moved out; what is left are parts of failed tables.
         files.remove_own_staging(spark, staged)
@@ -127,7 +131,7 @@ def lake_lines(spark: SparkSession, root: str, stage: str = "prod", entities=ENT
         source = f"{e}-{stage}"
         path = snapshot_path(root, stage, source)
         if files.exists(spark, path):
-            parts.append(spark.read.text(path).select(F.lit(source).alias("table_name"), F.col("value").alias("line")))
+            parts.append(spark.read.option("recursiveFileLookup", "true").text(path).select(F.lit(source).alias("table_name"), F.col("value").alias("line")))
     if not parts:
         return spark.createDataFrame([], "table_name string, line string")
     out = parts[0]

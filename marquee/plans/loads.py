@@ -12,10 +12,12 @@ Lenient load (:func:`load_lenient`): every valid row is loaded, and every
 invalid row goes to the ``Quarantine`` table with its reasons; all three
 outputs are cut from one checked pass.
 
-Runs have ids.  Each finished entity leaves a marker under
-``_loads/<id>/``; rerunning with the same id skips finished entities and
-completes one whose staged rows were being moved in, so a restarted load
-never holds a second copy of any row.
+Runs have ids.  What an entity adds is one commit, named by run and entity,
+and holds the entity's report.  Rerunning with the same id skips entities
+that have a commit, so a restarted load never holds a second copy of any row
+nor order headers without their bridge rows.  Failed validation is final and
+leaves a commit without rows; any other failure is noted under ``_failures``
+and tried again by the next run.
 """
 
 from __future__ import annotations
@@ -61,49 +63,6 @@ def _counts(checked: DataFrame, contract: Contract, name: str) -> tuple[DataFram
     return checked.observe(obs, *metrics), obs
 
 
-class LoadLog:
-    """Markers of the entities a load run has finished."""
-
-    def __init__(self, warehouse: Warehouse, run_id: str):
-        self.wh = warehouse
-        self.run_id = run_id
-
-    def _path(self, entity: str) -> str:
-        return f"{self.wh.root}/_loads/{self.run_id}/{entity}.done"
-
-    def staged_path(self, table: str) -> str:
-        return f"{self.wh.root}/_staging/{self.run_id}/{table}"
-
-    def finished(self, entity: str) -> list | None:
-        path = self._path(entity)
-        if not files.exists(self.wh.spark, path):
-            return None
-        return json.loads(files.read_text_file(self.wh.spark, path))
-
-    def finish(self, entity: str, rows: list) -> None:
-        files.write_text_file(self.wh.spark, self._path(entity), json.dumps(rows))
-
-
-def _stage(wh: Warehouse, log: LoadLog | None, table: str, df: DataFrame) -> str:
-    if log is None:
-        return wh.stage(table, df)
-    path = log.staged_path(table)
-    wh._by_name(table, df).write.mode("overwrite").parquet(path)
-    return path
-
-
-def _resume_publish(wh: Warehouse, log: LoadLog, entity: str) -> list | None:
-    """Finish moving in an entity's staged rows left by a stopped run."""
-    pending = log.finished(f"{entity}.publishing")
-    if pending is None:
-        return None
-    staged = {t: log.staged_path(t) for t in pending["tables"]}
-    remaining = {t: p for t, p in staged.items() if files.data_files(wh.spark, p)}
-    wh.publish_appends(remaining)
-    log.finish(entity, pending["rows"])
-    return pending["rows"]
-
-
 def _check_once(wh: Warehouse, df: DataFrame, contract: Contract, keep_raw: bool) -> tuple[Checked, dict, str]:
     """Check an entity in one pass and stage the checked rows; (checked rows, counts, staged folder).
 
@@ -122,25 +81,19 @@ def _check_once(wh: Warehouse, df: DataFrame, contract: Contract, keep_raw: bool
     return Checked(wh.spark.read.parquet(path), contract), obs.get, path
 
 
-def load_entity_strict(wh: Warehouse, df: DataFrame, contract: Contract, log: LoadLog | None = None) -> list:
-    """Validate then append one entity (and its bridge rows); report rows."""
+def load_entity_strict(wh: Warehouse, df: DataFrame, contract: Contract, commit_id: str) -> list:
+    """Validate one entity and commit it with its bridge rows; report rows."""
     checked, m, checked_path = _check_once(wh, df, contract, keep_raw=False)
     report = [[contract.table, "loaded", m["rows"], m["rows"]]]
     if contract.children:
-        report.append([contract.child_table, "loaded", m["elements"], m["elements"]])
+        report.append([contract.child_table, "loaded" if m["elements"] else "empty", m["elements"], m["elements"]])
+    tables = {contract.table: checked.valid()}
+    if contract.children and m["elements"]:
+        tables[contract.child_table] = checked.valid_children()
     if m["invalid"]:
-        files.remove_own_staging(wh.spark, checked_path)
-        return [[t, "failed", n, 0] for t, _, n, _ in report]
-    staged = {contract.table: _stage(wh, log, contract.table, checked.valid())}
-    if contract.children:
-        if m["elements"] == 0:
-            report[1][1] = "empty"
-        else:
-            staged[contract.child_table] = _stage(wh, log, contract.child_table, checked.valid_children())
+        tables, report = {}, [[t, "failed", n, 0] for t, _, n, _ in report]
+    wh.commit(tables, commit_id, json.dumps(report))
     files.remove_own_staging(wh.spark, checked_path)
-    if log is not None:
-        log.finish(f"{contract.entity}.publishing", {"tables": list(staged), "rows": report})
-    wh.publish_appends(staged)
     return report
 
 
@@ -153,21 +106,16 @@ def load_strict(
     after_entity: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Load the entities in order; one report row per target table."""
-    log = LoadLog(wh, run_id or uuid.uuid4().hex)
+    run_id = run_id or uuid.uuid4().hex
     rows = []
     for entity in entities:
-        contract = CONTRACTS[entity]
-        done = log.finished(entity) or _resume_publish(wh, log, entity)
-        if done is None:
-            try:
-                done = load_entity_strict(wh, lake[entity], contract, log)
-            except LoadStopped:
-                raise
-            except Exception:
-                done = [[contract.table, "failed", 0, 0]]
-                if contract.children:
-                    done.append([contract.child_table, "failed", 0, 0])
-            log.finish(entity, done)
+        contract, commit_id = CONTRACTS[entity], f"{run_id}-{entity}"
+        note = wh.note(commit_id)
+        try:
+            done = json.loads(note) if note else load_entity_strict(wh, lake[entity], contract, commit_id)
+        except Exception as problem:
+            files.write_text_file(spark, f"{wh.root}/_failures/{commit_id}-{uuid.uuid4().hex[:8]}.txt", f"{type(problem).__name__}: {problem}")
+            done = [[t, "failed", 0, 0] for t in (contract.table, contract.child_table) if t]
         rows.extend(tuple(r) for r in done)
         if after_entity:
             after_entity(entity)
@@ -180,15 +128,15 @@ def load_lenient(spark: SparkSession, lake: dict[str, DataFrame], wh: Warehouse,
     for entity in entities:
         contract = CONTRACTS[entity]
         checked, m, checked_path = _check_once(wh, lake[entity], contract, keep_raw=True)
+        tables = {contract.table: checked.valid(), QUARANTINE: quarantine_rows(checked, entity)}
+        if contract.children:
+            tables[contract.child_table] = checked.valid_children()
+        folder = wh.commit(tables)
+        files.remove_own_staging(spark, checked_path)
         rows.append((contract.table, m["rows"], m["rows"] - m["invalid"], m["invalid"]))
-        staged = {contract.table: wh.stage(contract.table, checked.valid())}
         if contract.children:
-            staged[contract.child_table] = wh.stage(contract.child_table, checked.valid_children())
-            loaded = spark.read.parquet(staged[contract.child_table]).count()
+            loaded = spark.read.parquet(f"{folder}/{contract.child_table}").count()
             rows.append((contract.child_table, m["elements"], loaded, m["elements"] - loaded))
-        staged[QUARANTINE] = wh.stage(QUARANTINE, quarantine_rows(checked, entity))
-        files.remove_own_staging(spark, checked_path)
-        wh.publish_appends(staged)
     order = {t: i for i, t in enumerate(TARGET_TABLES)}
     rows.sort(key=lambda r: order.get(r[0], len(order)))
     return spark.createDataFrame(rows, LENIENT_REPORT)
@@ -203,7 +151,7 @@ def table_sizes(spark: SparkSession, wh: Warehouse, tables=TARGET_TABLES) -> Dat
 # session's checkpoint folder.
 
 
-def _fresh_warehouse(spark) -> Warehouse:
+def fresh_warehouse(spark) -> Warehouse:
     from marquee.session import work_dir
 
     return Warehouse(spark, f"{work_dir(spark, 'warehouse')}/warehouse")
@@ -216,16 +164,16 @@ def _lake(spark, folder: str) -> dict[str, DataFrame]:
 
 
 def run_etl_load(spark, folder: str) -> DataFrame:
-    return load_strict(spark, _lake(spark, folder), _fresh_warehouse(spark))
+    return load_strict(spark, _lake(spark, folder), fresh_warehouse(spark))
 
 
 def run_etl_lenient_load(spark, folder: str) -> DataFrame:
-    return load_lenient(spark, _lake(spark, folder), _fresh_warehouse(spark))
+    return load_lenient(spark, _lake(spark, folder), fresh_warehouse(spark))
 
 
 def run_etl_restart(spark, folder: str) -> DataFrame:
     """A load stopped after three entities, restarted with the same run id."""
-    wh = _fresh_warehouse(spark)
+    wh = fresh_warehouse(spark)
     lake = _lake(spark, folder)
     run_id = uuid.uuid4().hex
 
@@ -250,7 +198,7 @@ def _valid_products(spark, folder: str) -> DataFrame:
 
 def run_append_to_table(spark, folder: str) -> DataFrame:
     """Appends the valid product catalog twice to an existing empty table."""
-    wh = _fresh_warehouse(spark)
+    wh = fresh_warehouse(spark)
     rows = _valid_products(spark, folder)
     wh.create("Productos", rows.schema)
     wh.append("Productos", rows)
@@ -260,7 +208,7 @@ def run_append_to_table(spark, folder: str) -> DataFrame:
 
 def run_load_overwrite(spark, folder: str) -> DataFrame:
     """Replaces the product table with the valid catalog twice; one copy remains."""
-    wh = _fresh_warehouse(spark)
+    wh = fresh_warehouse(spark)
     rows = _valid_products(spark, folder)
     wh.replace("Productos", rows)
     wh.replace("Productos", rows)
@@ -273,7 +221,7 @@ def run_load_orders_atomic(spark, folder: str) -> DataFrame:
     from marquee.sources.tables import read_table
 
     checked = lenient(read_table(spark, folder, "ordenes"), CONTRACTS["ordenes"])
-    added = _fresh_warehouse(spark).append_together(
+    added = fresh_warehouse(spark).append_together(
         {"Ordenes": checked.valid(), "OrdenesProductos": checked.valid_children()}
     )
     return spark.createDataFrame(list(added.items()), "table_name string, rows_added bigint")

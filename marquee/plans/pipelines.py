@@ -87,7 +87,7 @@ def audit_counts(spark: SparkSession, items: DataFrame, lake: dict[str, DataFram
     extracted and valid rows from the validation pass over the lake.
     """
     ingested = ingest(spark, items, root, stage).select(
-        F.regexp_extract("source_table", r"^(.*)-[^-]*$", 1).alias("entity"), "items_scanned", "rows_written"
+        F.col("source_table").substr(F.lit(1), F.length("source_table") - len(f"-{stage}")).alias("entity"), "items_scanned", "rows_written"
     )
     checked = validation_summary(lake).select(
         F.col("table_name").alias("entity"),

@@ -32,14 +32,16 @@ def build_session(master: str | None = None, app_name: str = "marquee", conf: di
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and the intermediate tables of jobs.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``.  Only
-    when the session names none does this fall back to a ``_checkpoints``
-    folder inside the session's SQL warehouse, which is shared storage on
-    a cluster, and register it as the checkpoint folder.
+    It is the folder the cluster names in ``spark.checkpoint.dir``.  A local
+    session may name none and then uses a ``_checkpoints`` folder inside its
+    SQL warehouse; on a cluster that could be the driver's own disk, so there
+    a missing folder is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_checkpoints"
     if not sc.getCheckpointDir():

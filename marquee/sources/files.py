@@ -44,6 +44,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern with ``*`` in it."""
+    fs, p = _fs(spark, pattern)
+    return sorted(str(s.getPath()) for s in fs.globStatus(p) or [])
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Data files of a written folder (skipping markers and hidden files)."""
     return [n for n in list_names(spark, path) if not n.startswith(("_", "."))]

@@ -45,13 +45,19 @@ def swap_in(spark: SparkSession, staged: str, target: str, table: str | None = N
     its cached file listing is dropped, so the next query through the name
     reads the new snapshot rather than the retired files.
     """
+    retired = None
     if files.exists(spark, target):
-        parent = target.rsplit("/", 1)[0]
-        name = target.rsplit("/", 1)[1]
-        files.rename(spark, target, f"{parent}/_retired/{name}-{uuid.uuid4().hex}")
-    files.rename(spark, staged, target)
-    if table and spark.catalog.tableExists(table):
-        spark.catalog.refreshTable(table)
+        parent, name = target.rsplit("/", 1)
+        retired = f"{parent}/_retired/{name}-{uuid.uuid4().hex}"
+        files.rename(spark, target, retired)
+    try:
+        files.rename(spark, staged, target)
+    except Exception:
+        if retired:
+            files.rename(spark, retired, target)
+        raise
+    if table and spark.catalog.tableExists(f"`{table}`"):
+        spark.catalog.refreshTable(f"`{table}`")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -76,14 +82,14 @@ def publish_table(spark: SparkSession, df: DataFrame, root: str, stage: str, ent
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A snapshot folder as a DataFrame: with the given schema, or inferred."""
-    reader = spark.read
+    reader = spark.read.option("recursiveFileLookup", "true")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
 
 
 def line_count(spark: SparkSession, path: str) -> int:
-    return spark.read.text(path).count() if files.exists(spark, path) else 0
+    return spark.read.option("recursiveFileLookup", "true").text(path).count() if files.exists(spark, path) else 0
 
 
 def register_snapshot(spark: SparkSession, name: str, path: str, schema: T.StructType) -> DataFrame:
@@ -93,8 +99,8 @@ def register_snapshot(spark: SparkSession, name: str, path: str, schema: T.Struc
     touches the snapshot files.
     """
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.catalog.createTable(name, path=path, source="json", schema=schema)
-    return spark.table(name)
+    spark.catalog.createTable(f"`{name}`", path=path, source="json", schema=schema, recursiveFileLookup="true")
+    return spark.table(f"`{name}`")
 
 
 def catalog_name(entity: str, stage: str) -> str:

@@ -1,16 +1,17 @@
 """The relational warehouse the loads write to.
 
-Each table is a Parquet folder under one root, named after the table
-(``Usuarios``, ``Productos``, ..., ``OrdenesProductos``).  Writes are
-distributed Spark jobs; a table's rows become visible together when the
-job commits.
+Rows arrive in commits.  A commit is a folder ``commits/<id>`` under the root
+with one Parquet folder for each table that it adds rows to (``Usuarios``,
+``Productos``, ..., ``OrdenesProductos``).  Distributed jobs write it aside and
+one rename makes it appear, so readers see its rows in all of its tables or in
+none.  A table is what all commits hold for it.
 
 * :meth:`Warehouse.append` adds rows by column name; a rerun adds them again.
-* :meth:`Warehouse.replace` writes the new rows beside the old ones and
-  swaps them in only once complete, so a failed write keeps the old rows.
-  Replaced snapshots move to ``_retired`` and are never deleted here.
-* :meth:`Warehouse.append_together` stages several tables' rows first and
-  adds them only when every staged write succeeded.
+* :meth:`Warehouse.commit` adds rows to several tables at once.  A commit that
+  exists is complete, so repeating one by its id adds nothing.
+* :meth:`Warehouse.replace` swaps new rows in only once they are complete, and
+  puts the old ones back if that fails.  Replaced rows move to ``_retired`` and
+  are never deleted here.
 """
 
 from __future__ import annotations
@@ -28,19 +29,23 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    def _commit_path(self, commit_id: str) -> str:
+        return f"{self.root}/commits/{commit_id}"
+
+    def _parts(self, table: str) -> str:
+        """Pattern of the folders that hold the table's rows."""
+        return self._commit_path(f"*/{table}")
 
     def exists(self, table: str) -> bool:
-        return files.exists(self.spark, self.path(table))
+        return bool(files.matching(self.spark, self._parts(table)))
 
     def create(self, table: str, schema: T.StructType) -> None:
         """An empty table with the given columns, unless it exists."""
         if not self.exists(table):
-            self.spark.createDataFrame([], schema).write.parquet(self.path(table))
+            self.append(table, self.spark.createDataFrame([], schema))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.parquet(self._parts(table))
 
     def row_count(self, table: str) -> int:
         return self.read(table).count() if self.exists(table) else 0
@@ -52,44 +57,44 @@ class Warehouse:
         target = self.read(table).schema
         return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in target.fields])
 
-    def append(self, table: str, df: DataFrame) -> None:
-        self._by_name(table, df).write.mode("append").parquet(self.path(table))
+    def _staged(self, frames: dict[str, DataFrame], note: str = "") -> str:
+        path = f"{self.root}/_staging/commit-{uuid.uuid4().hex}"
+        for table, df in frames.items():
+            self._by_name(table, df).write.parquet(f"{path}/{table}")
+        files.write_text_file(self.spark, f"{path}/_note", note)
+        return path
 
-    def _staging(self, table: str) -> str:
-        return f"{self.root}/_staging/{table}-{uuid.uuid4().hex}"
+    def commit(self, frames: dict[str, DataFrame], commit_id: str | None = None, note: str = "") -> str:
+        """Add rows to several tables as one unit; returns the commit's folder."""
+        target = self._commit_path(commit_id or uuid.uuid4().hex)
+        if not files.exists(self.spark, target):
+            files.rename(self.spark, self._staged(frames, note), target)
+        return target
 
-    def replace(self, table: str, df: DataFrame) -> None:
-        """Replace the table's rows; the old rows stay if the write fails."""
-        staged = self._staging(table)
-        self._by_name(table, df).write.parquet(staged)
-        if self.exists(table):
-            files.rename(self.spark, self.path(table), f"{self.root}/_retired/{table}-{uuid.uuid4().hex}")
-        files.rename(self.spark, staged, self.path(table))
-
-    def stage(self, table: str, df: DataFrame) -> str:
-        """Write rows for ``table`` to a staging folder; the table is untouched."""
-        path = self._staging(table)
-        self._by_name(table, df).write.parquet(path)
-        return path
+    def note(self, commit_id: str) -> str | None:
+        """The note a commit was made with; null if there is no such commit."""
+        path = f"{self._commit_path(commit_id)}/_note"
+        return files.read_text_file(self.spark, path) if files.exists(self.spark, path) else None
 
-    def publish_appends(self, staged: dict[str, str]) -> None:
-        """Move staged rows into their tables; a metadata-only step."""
-        for table, path in staged.items():
-            if not self.exists(table):
-                files.rename(self.spark, path, self.path(table))
-                continue
-            batch = uuid.uuid4().hex[:8]
-            for name in files.data_files(self.spark, path):
-                files.rename(self.spark, f"{path}/{name}", f"{self.path(table)}/{batch}-{name}")
+    def append(self, table: str, df: DataFrame) -> None:
+        self.commit({table: df})
 
     def append_together(self, frames: dict[str, DataFrame]) -> dict[str, int]:
-        """Append to several tables as one unit; returns rows added per table.
-
-        Every table's rows are first written to staging.  Only when all
-        staged writes succeeded are the staged files moved into the tables;
-        a failure before that leaves every table as it was.
-        """
-        staged = {table: self.stage(table, df) for table, df in frames.items()}
-        added = {t: self.spark.read.parquet(p).count() for t, p in staged.items()}
-        self.publish_appends(staged)
-        return added
+        """Append to several tables as one unit; returns rows added per table."""
+        folder = self.commit(frames)
+        return {table: self.spark.read.parquet(f"{folder}/{table}").count() for table in frames}
+
+    def replace(self, table: str, df: DataFrame) -> None:
+        """Replace the table's rows; the old rows stay if the write or the swap fails."""
+        staged = self._staged({table: df})
+        retired = f"{self.root}/_retired/{table}-{uuid.uuid4().hex}"
+        moved = []
+        try:
+            for k, part in enumerate(files.matching(self.spark, self._parts(table))):
+                files.rename(self.spark, part, f"{retired}/{k}")
+                moved.append((f"{retired}/{k}", part))
+            files.rename(self.spark, staged, self._commit_path(uuid.uuid4().hex))
+        except Exception:
+            for kept, part in moved:
+                files.rename(self.spark, kept, part)
+            raise

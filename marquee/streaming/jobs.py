@@ -9,9 +9,8 @@ once:
 * aggregates keep their state in the checkpoint and merge each batch's
   changed groups into a result table by key, or fold each batch's change
   into a small totals table versioned by batch id;
-* jobs that write several tables commit each micro-batch under a marker
-  named by its batch id, and skip a batch whose marker exists when it is
-  replayed after a restart.
+* jobs that write several tables make each micro-batch one commit, named by
+  stream and batch, and a batch that is replayed after a restart finds it.
 
 Nothing here needs a watermark: no result depends on event time, so late
 rows count like any other.
@@ -71,12 +70,9 @@ def _publish_version(spark: SparkSession, df: DataFrame, versions: str, batch_id
     files.rename(spark, staged, _version_path(versions, batch_id))
 
 
-def _batch_done(spark: SparkSession, marks: str, batch_id: int) -> bool:
-    return files.exists(spark, f"{marks}/{batch_id}.done")
-
-
-def _mark_batch(spark: SparkSession, marks: str, batch_id: int) -> None:
-    files.write_text_file(spark, f"{marks}/{batch_id}.done", str(batch_id))
+def _batch_name(spark: SparkSession, batch_id: int) -> str:
+    """Name of the micro-batch being handled: its stream's id, which restarts keep, and its number."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id:012d}"
 
 
 # Streaming ingest -------------------------------------------------------------
@@ -106,7 +102,7 @@ def stream_ingest(items: DataFrame, root: str, stage: str, checkpoint: str, enti
             for name in files.list_names(spark, f"{staged}/kind={kind}"):
                 if not name.startswith("folder="):
                     continue
-                target = f"{place}/{name.split('=', 1)[1]}/batch-{batch_id:012d}"
+                target = f"{place}/{name.split('=', 1)[1]}/batch-{_batch_name(spark, batch_id)}"
                 if not files.exists(spark, target):
                     files.rename(spark, f"{staged}/kind={kind}/{name}", target)
         files.remove_own_staging(spark, staged)
@@ -355,24 +351,19 @@ def tenant_revenue_result(spark: SparkSession, out: str) -> DataFrame:
 def stream_validate_orders(orders: DataFrame, wh: Warehouse, checkpoint: str) -> StreamingQuery:
     """Judge each arriving order alone; load headers and bridge rows, quarantine the rest.
 
-    A micro-batch's three outputs are staged, then moved in under a marker
-    named by the batch id; a replayed batch with a marker is skipped.
+    A micro-batch's three outputs are one commit, named by the stream and the
+    batch, so a replayed batch adds nothing.
     """
     spark = orders.sparkSession
-    marks = f"{wh.root}/_batches"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        if _batch_done(spark, marks, batch_id):
-            return
         checked = Checked(check(batch, ORDENES, keep_raw=True), ORDENES)
-        wh.append_together(
-            {
-                ORDENES.table: checked.valid(),
-                ORDENES.child_table: checked.valid_children(),
-                "Quarantine": quarantine_rows(checked, "ordenes"),
-            }
-        )
-        _mark_batch(spark, marks, batch_id)
+        tables = {
+            ORDENES.table: checked.valid(),
+            ORDENES.child_table: checked.valid_children(),
+            "Quarantine": quarantine_rows(checked, "ordenes"),
+        }
+        wh.commit(tables, _batch_name(spark, batch_id))
 
     return orders.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
