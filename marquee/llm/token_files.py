@@ -45,8 +45,6 @@ END_ID = 0
 _SPACE = np.array([b in b" \t\n\v\f\r" for b in range(256)])
 #: White space of more than one byte.
 _WIDE_SPACE = r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-#: Pieces whose ids a task remembers.
-_REMEMBERED = 400_000
 
 
 class FrameWriter:
@@ -109,7 +107,7 @@ class FrameReader:
 def _encoder(definition: str):
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(definition), {}
+    return Tokenizer.from_str(definition)
 
 
 def encode(definition: str, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -119,7 +117,7 @@ def encode(definition: str, texts: pa.Array) -> Iterator[np.ndarray]:
     are cut there and every distinct piece is encoded once.  A text with white
     space outside ASCII is encoded whole.
     """
-    tokenizer, known = _encoder(definition)
+    tokenizer = _encoder(definition)
     texts = texts.cast(pa.large_string()).fill_null("")
     whole = pc.match_substring_regex(texts, _WIDE_SPACE)
     cut = pc.if_else(whole, pa.scalar("", pa.large_string()), texts)
@@ -132,16 +130,9 @@ def encode(definition: str, texts: pa.Array) -> Iterator[np.ndarray]:
     begins = np.append(np.flatnonzero(begins) + offsets[0], offsets[-1])
     pieces = pa.LargeStringArray.from_buffers(len(begins) - 1, pa.py_buffer(begins), data or pa.py_buffer(b"")).dictionary_encode()
 
-    distinct = pieces.dictionary.to_pylist()
-    new = [p for p in distinct if p not in known]
-    if len(known) + len(new) > _REMEMBERED:
-        known.clear()
-        new = distinct
-    for piece, got in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-        known[piece] = got.ids
-    ids_of = [known[p] for p in distinct]
-    counts = np.array([len(ids) for ids in ids_of], np.int64)
-    flat = np.fromiter(itertools.chain.from_iterable(ids_of), np.uint32, counts.sum())
+    found = tokenizer.encode_batch_fast(pieces.dictionary.to_pylist(), add_special_tokens=False)
+    counts = np.fromiter(map(len, found), np.int64, len(found))
+    flat = np.fromiter(itertools.chain.from_iterable(f.ids for f in found), np.uint32, counts.sum())
     piece = pieces.indices.to_numpy()
     ends = np.cumsum(counts[piece])
     shift = (np.cumsum(counts) - counts)[piece] - (ends - counts[piece])
