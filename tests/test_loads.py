@@ -188,3 +188,21 @@ STATEMENTS = [
 def test_load_matches_sql(spark, lake, job, sql):
     folder, con = lake
     assert_same_rows(job(spark, folder), con.execute(sql).fetchall())
+
+
+def test_load_stopped_at_its_commit_is_tried_again(spark, monkeypatch):
+    wh, rename = _wh(spark), files.rename
+
+    def broken(session, src, dst):
+        if dst.endswith("-ordenes"):
+            raise OSError("made up for the test")
+        rename(session, src, dst)
+
+    monkeypatch.setattr(files, "rename", broken)
+    report = LD.load_strict(spark, _lake(spark), wh, ["ordenes"], run_id="run").collect()
+    assert {r.status for r in report} == {"failed"}
+    assert not wh.exists("Ordenes") and not wh.exists("OrdenesProductos")
+    monkeypatch.undo()
+    for _ in range(2):
+        LD.load_strict(spark, _lake(spark), wh, ["ordenes"], run_id="run")
+    assert (wh.row_count("Ordenes"), wh.row_count("OrdenesProductos")) == (2, 2)

@@ -182,3 +182,16 @@ def test_latest_version_across_groups(spark):
     assert latest(1000).endswith("/000000000/000000000999")
     assert latest(2000).endswith("/000000001/000000001000")
     assert latest(1 << 62).endswith("/000000002/000000002500")
+
+
+def test_two_streams_into_one_target_keep_all_rows(spark):
+    from marquee.plans.ingest import snapshot_report
+
+    folder, base = data_folder("odd"), work_dir(spark, "test")
+    wh = Warehouse(spark, f"{base}/warehouse")
+    for k in range(2):
+        S.stream_validate_orders(stream_table(spark, folder, "ordenes"), wh, f"{base}/orders{k}").awaitTermination()
+        S.stream_ingest(stream_table(spark, folder, "tagged_items"), f"{base}/lake", "prod", f"{base}/items{k}").awaitTermination()
+    assert wh.row_count("Ordenes") == 2 * E.run_etl_orders_lenient(spark, folder).count()
+    items = spark.read.parquet(f"{folder}/tagged_items.parquet").where("table_name = 'ordenes-prod'").count()
+    assert {r.source_table: r.rows for r in snapshot_report(spark, f"{base}/lake").collect()}["ordenes-prod"] == 2 * items

@@ -89,3 +89,9 @@ def test_listed_entities_are_trimmed(spark):
     assert source_names("prod", [" ordenes ", "usuarios"]) == ["ordenes-prod", "usuarios-prod"]
     rows = TJ.run_scan_typed_items(spark, data_folder("sf0.01"), entities=[" ordenes "]).count()
     assert rows == TJ.run_scan_typed_items(spark, data_folder("sf0.01"), entities=["ordenes"]).count() > 0
+
+
+def test_half_a_surrogate_pair_is_undecodable():
+    from marquee.operators.tagged import plain_item
+
+    assert plain_item('{"a": {"S": "\\ud83d"}}') is None
