@@ -100,15 +100,6 @@ def _shingle_sets(docs: DataFrame, words: int, percent: int, cells: np.ndarray)
     return docs.mapInArrow(describe, SETS)
 
 
-def _sorted_sets(docs: DataFrame, words: int) -> DataFrame:
-    def expand(batches):
-        for batch in text_batches(batches):
-            sets = [np.unique(grams).view(np.int64) for grams in _grams_of_texts(batch, 1, words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
-
-    return docs.mapInArrow(expand, "doc_id long, shingles array<long>")
-
-
 def _candidates(tiles: DataFrame, percent: int, closest: bool) -> DataFrame:
     """Pairs of sets in different components that may link: all, or each set's closest earlier one in a tile.
 
@@ -164,13 +155,27 @@ def _enough_met(percent: int) -> Column:
     return F.col("met") >= least - F.ceil(percent * F.greatest("size_a", "size_b") / 100) + 1
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets link."""
-    a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
-    b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    links = (100 + percent) * shared >= percent * (F.size("set_a") + F.size("set_b"))
-    return pairs.select("a", "b").join(a, "a").join(b, "b").where(links).select("a", "b")
+def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int, store: Stored) -> DataFrame:
+    """The pairs whose whole sets link.
+
+    Texts take less room than their sets, so texts are brought together and
+    only those of the pairs; the sets are made where they are compared.
+    """
+
+    def compare(batches):
+        for batch in text_batches(batches):
+            links = []
+            for x, y in zip(_grams_of_texts(batch, 2, words), _grams_of_texts(batch, 3, words)):
+                x, y = np.unique(x), np.unique(y)
+                shared = np.intersect1d(x, y, assume_unique=True).size
+                links.append((100 + percent) * shared >= percent * (x.size + y.size))
+            yield batch.select(["a", "b"]).filter(pa.array(links, pa.bool_()))
+
+    pairs = store(pairs.select("a", "b"), "pairs")
+    needed = store(pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id"), "needed")
+    texts = docs.join(needed, "doc_id", "left_semi")
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -203,15 +208,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     tiles = tiles.withColumn("step", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("band", band + F.col("step"))
     tiles = store(tiles.withColumn("home", F.col("step") == 0).drop("step"), "tiles")
 
-    # Sets without a candidate link with nothing; only the others are needed whole.
+    # Sets without a candidate link with nothing.
     first = store(_candidates(tiles.withColumn("component", F.col("doc_id")), percent, closest=True), "candidates")
     partners = store(first.select("a").union(first.select("b")).distinct().toDF("doc_id"), "partners")
-    whole = store(_sorted_sets(docs.join(partners, "doc_id", "left_semi"), words), "whole-sets")
     tiles = tiles.join(partners, "doc_id", "left_semi")
     # The first two rounds only save work for the last, so they leave out pairs that met at too few shingles to be likely.
     likely = F.col("met") * 100 >= F.least("size_a", "size_b")
     first = _counted(first).where(likely).groupBy("b").agg(F.min(F.struct("differ", "a")).alias("best")).select("best.a", "b")
-    links = store(_linked(first, whole, percent), "links")
+    links = store(_linked(first, docs, words, percent, store), "links")
     for closest in (True, False):
         found = smallest_reachable(links, store).withColumnRenamed("node", "doc_id")
         placed = tiles.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -221,7 +225,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
             pairs = pairs.where(likely).groupBy(*parts).agg(F.min(F.struct("differ", "a", "b")).alias("best")).select("best.a", "best.b")
         else:
             pairs = pairs.where(_enough_met(percent))
-        links = store(links.union(_linked(pairs, whole, percent)), "links")
+        links = store(links.union(_linked(pairs, docs, words, percent, store)), "links")
     found = smallest_reachable(links, store).withColumnRenamed("node", "first_id")
     result = members.join(found, "first_id", "left")
     return result.select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
