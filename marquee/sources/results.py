@@ -22,9 +22,19 @@ def write_result(df: DataFrame, path: str, name: str = "result") -> int:
     return obs.get["rows"]
 
 
-def read_result(spark: SparkSession, path: str) -> DataFrame:
-    """A stored result as text columns named by its header."""
+def read_result(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:
+    """A stored result as text columns named by its header.
+
+    With ``ordered`` the rows come in the order in which they were stored,
+    which costs a sort; without it, in any order.
+    """
     # No text stands for null on reading: only a bare empty cell is null,
     # while a quoted empty cell is empty text.
     reader = spark.read.options(**_COMMON).option("multiLine", "true").option("emptyValue", "")
-    return reader.option("nullValue", None).csv(path)
+    stored = reader.option("nullValue", None).csv(path)
+    if not ordered:
+        return stored
+    # Parts are numbered in order, and one task reads a whole part from its start.
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
+    placed = stored.select("*", part.alias("_part"), F.monotonically_increasing_id().alias("_row"))
+    return placed.orderBy("_part", "_row").drop("_part", "_row")

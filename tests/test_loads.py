@@ -11,6 +11,7 @@ from marquee.plans import loads as LD
 from marquee.plans import pipelines as P
 from marquee.plans import reports as R
 from marquee.plans.extracts import run_extract_users
+from marquee.plans.views import create_views
 from marquee.schemas import LAKE_DDL
 from marquee.session import work_dir
 from marquee.sources import files
@@ -174,6 +175,31 @@ def test_exports_count_rows(spark):
     assert counts["tenant_reservation_revenue"] == R.run_tenant_reservation_revenue(spark, folder).count()
 
 
+def test_stored_best_sellers_keep_their_order(spark, tmp_path):
+    """A sorted result stored in parts of falling size reads back sorted."""
+    numbers = spark.range(0, 1000, 1, 8).where("id < 200 or id % 50 = 0").orderBy("id")
+    write_result(numbers, f"{tmp_path}/numbers")
+    assert [int(r.id) for r in read_result(spark, f"{tmp_path}/numbers", ordered=True).collect()] == [r.id for r in numbers.collect()]
+
+    folder = data_folder("sf0.01")
+    best = R.run_best_selling_products(spark, folder)
+    write_result(best, f"{tmp_path}/best")
+    keys = [(r.tenant_id, -int(r.cantidad_vendida)) for r in read_result(spark, f"{tmp_path}/best", ordered=True).collect()]
+    assert len(keys) > 100 and keys == sorted(keys)
+
+
+def test_sales_view_sums_exactly(spark, tmp_path):
+    """Made-up prices that six decimals or a floating-point sum would lose."""
+    prices = {"small": [0.0000004] * 5, "wide": [0.1] * 10 + [1e22, -1e22], "none": [None]}
+    rows = [(f"O{p}", "a@x", "T", None, 1.0, [(p, "n", v) for v in values]) for p, values in prices.items()]
+    tables = {e: f"made_up_{e}" for e in LAKE_DDL}
+    for entity, view in tables.items():
+        spark.createDataFrame(rows if entity == "ordenes" else [], LAKE_DDL[entity]).createOrReplaceTempView(view)
+    create_views(spark, tables)
+    got = {r.product_id: r.ingresos_totales for r in spark.table("vista_ventas_productos").collect()}
+    assert got == {"small": 0.000002, "wide": 1.0, "none": None}
+
+
 STATEMENTS = [
     (LD.run_etl_load, LD.ETL_LOAD_SQL),
     (LD.run_etl_lenient_load, LD.ETL_LENIENT_LOAD_SQL),
