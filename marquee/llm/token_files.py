@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.stored import Stored
-from marquee.llm.words import text_batches
 from marquee.sources.tables import read_table
 
 #: Magic numbers of the seekable format: of its skippable frame and of its last four bytes.
@@ -41,6 +40,11 @@ HAS_CHECKSUMS = 0x80
 #: Follows every document.
 END_ID = 0
 
+#: Bytes of text encoded together: words repeat, so more text has fewer distinct ones to encode.
+TEXT_BYTES = 12 << 20
+#: Distinct pieces given to the tokenizer at a time.
+PIECES = 20_000
+
 #: Bytes that are white space of their own.
 _SPACE = np.array([b in b" \t\n\v\f\r" for b in range(256)])
 #: White space of more than one byte.
@@ -103,6 +107,16 @@ class FrameReader:
             yield self.ids(int(place))
 
 
+def _by_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about ``TEXT_BYTES`` of text and one document at least."""
+    for batch in batches:
+        part = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // TEXT_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for begin, end in itertools.pairwise(edges):
+            if begin < end:
+                yield batch.slice(begin, end - begin)
+
+
 @functools.lru_cache(maxsize=2)
 def _encoder(definition: str):
     from tokenizers import Tokenizer
@@ -130,9 +144,12 @@ def encode(definition: str, texts: pa.Array) -> Iterator[np.ndarray]:
     begins = np.append(np.flatnonzero(begins) + offsets[0], offsets[-1])
     pieces = pa.LargeStringArray.from_buffers(len(begins) - 1, pa.py_buffer(begins), data or pa.py_buffer(b"")).dictionary_encode()
 
-    found = tokenizer.encode_batch_fast(pieces.dictionary.to_pylist(), add_special_tokens=False)
-    counts = np.fromiter(map(len, found), np.int64, len(found))
-    flat = np.fromiter(itertools.chain.from_iterable(f.ids for f in found), np.uint32, counts.sum())
+    counts, flat = [np.empty(0, np.int64)], [np.empty(0, np.uint32)]
+    for k in range(0, len(pieces.dictionary), PIECES):
+        found = [f.ids for f in tokenizer.encode_batch_fast(pieces.dictionary[k : k + PIECES].to_pylist(), add_special_tokens=False)]
+        counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+        flat.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32, counts[-1].sum()))
+    counts, flat = np.concatenate(counts), np.concatenate(flat)
     piece = pieces.indices.to_numpy()
     ends = np.cumsum(counts[piece])
     shift = (np.cumsum(counts) - counts)[piece] - (ends - counts[piece])
@@ -161,7 +178,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, id_column:
         system, root = fs.FileSystem.from_uri(folder)
         name = f"{uuid.uuid4().hex}.tokens.zst"
         writer = None
-        for batch in text_batches(batches):
+        for batch in _by_size(batches):
             for doc_id, ids in zip(batch.column(0).to_pylist(), encode(definition, batch.column(1))):
                 if writer is None:
                     system.create_dir(root, recursive=True)
