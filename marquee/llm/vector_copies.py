@@ -4,8 +4,11 @@ Every pass sorts the vectors by a string of random bits, each the side of a
 random plane on which a vector lies.  Vectors at a small angle mostly lie on
 the same side, so they often sort close together, and each vector is compared
 with the next few.  The number of passes follows from the number of vectors
-and the wanted chance to find a pair.  Pairs found in any pass join vectors
-to components; within a component, every vector then counts its links to all
+and the wanted chance to find a pair.  That suffices where vectors are spread
+evenly.  Where many point roughly the same way, more of them share their
+first bits than a window holds; the passes measure this for every vector, and
+all such crowded vectors of a label are compared with each other.  Pairs
+found either way join vectors to components; within a component, every vector then counts its links to all
 others, also those that no window held.
 """
 
@@ -31,19 +34,26 @@ WINDOW = 48
 RECALL = 0.999
 #: Passes for few vectors too, as the windows end where a task's share of the order does.
 LEAST_PASSES = 8
+#: A vector is crowded if the passes miss a pair at the similarity with a higher chance.
+MOST_MISSED = 0.002
 #: Rows that a task orders at least.
 TASK_ROWS = 40 * WINDOW
-#: Vectors of one component that a task compares at a time.
+#: Vectors of one component, or crowded ones of one label, that a task compares at a time.
 BLOCK_ROWS = 2048
 
 
+def _agreement(similarity: float) -> float:
+    """Chance that two vectors at the similarity lie on the same side of a random plane."""
+    return 1 - math.acos(similarity) / math.pi
+
+
 def passes_needed(vectors: int, similarity: float, window: int = WINDOW, recall: float = RECALL) -> int:
     """Passes after which a pair at the similarity has stood within one window with the wanted chance.
 
     A pair stands close if its first bits agree, as many as leave about half
     a window of vectors with equal ones.
     """
-    agree = 1 - math.acos(similarity) / math.pi
+    agree = _agreement(similarity)
     bits = max(0.0, math.log2(max(1, vectors) / (window / 2)))
     return max(LEAST_PASSES, math.ceil(math.log(1 - recall) / math.log(1 - min(agree**bits, 0.999))))
 
@@ -69,13 +79,31 @@ def _keys(vectors: DataFrame, passes: int) -> DataFrame:
     return vectors.mapInPandas(project, "vec_id long, label long, embedding array<double>, round int, size int, sort_key long")
 
 
+def _log_missed(keys: np.ndarray, window: int, similarity: float, cut_before: bool, cut_after: bool) -> np.ndarray:
+    """For each of the sorted keys, the log of the chance that a vector at the similarity stands outside its window.
+
+    Whatever shares more first bits with a key than the window's ends do
+    stands within the window.  Where the order is cut off, it ends there.
+    """
+    at, shared = np.arange(len(keys)), np.full(len(keys), -1)
+    for end, cut in ((at - window, cut_before), (at + window, cut_after)):
+        inside = np.clip(end, 0, len(keys) - 1)
+        bits = KEY_BITS - np.frexp((keys ^ keys[inside]).astype(float))[1]
+        shared = np.maximum(shared, np.where((end == inside) | cut, bits, -1))
+    return np.log1p(-np.minimum(_agreement(similarity) ** (shared + 1.0), 0.999))
+
+
 def _close_pairs(keyed: DataFrame, rows: int, similarity: float, window: int) -> DataFrame:
-    """Links that join all vectors found alike within the windows of a partition."""
+    """Links ``a``, ``b`` that join all vectors found alike within the windows of a partition.
+
+    Rows without ``b`` hold ``log_missed`` of vector ``a`` in one pass.
+    """
     order = ["round", "label", "size", "sort_key", "vec_id"]
 
     def compare(frames):
         held = None
         for frame in frames:
+            known = 0 if held is None else len(held)
             frame = frame if held is None else pd.concat([held, frame], ignore_index=True)
             held = frame[-window:]
             for _, part in frame.groupby(_runs(frame[["round", "label", "size"]].to_numpy()), sort=False):
@@ -89,10 +117,41 @@ def _close_pairs(keyed: DataFrame, rows: int, similarity: float, window: int) ->
                         if low != high:
                             parent[parent == high] = low
                 moved = np.flatnonzero(parent != np.arange(len(ids)))
-                yield pd.DataFrame({"a": ids[moved], "b": ids[parent[moved]]})
+                yield pd.DataFrame({"a": ids[moved], "b": pd.array(ids[parent[moved]], "Int64"), "log_missed": np.nan})
+                start = part.index[0]
+                missed = _log_missed(part["sort_key"].to_numpy(), window, similarity, start == 0, start + len(part) == len(frame))
+                new = slice(max(0, known - start), None)
+                yield pd.DataFrame({"a": ids[new], "b": pd.array([None] * len(ids[new]), "Int64"), "log_missed": missed[new]})
 
     parts = min(int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + rows // TASK_ROWS)
-    return keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInPandas(compare, "a long, b long")
+    return keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInPandas(compare, "a long, b long, log_missed double")
+
+
+def _crowded_pairs(crowded: DataFrame, similarity: float, block_rows: int) -> DataFrame:
+    """Links that join all vectors alike among those of one label and length."""
+    group = ["label", "size"]
+    crowded = crowded.withColumn("size", F.size("embedding"))
+    crowded = crowded.join(crowded.groupBy(*group).agg(F.count("*").alias("members")), group)
+
+    def compare(part):
+        units, ids, block = _units(part["embedding"]), part["vec_id"].to_numpy(), part["block"].to_numpy()
+        low, high = (np.flatnonzero(block == part[side].iloc[0]) for side in TILE)
+        alike = units[low] @ units[high].T >= similarity
+        # In a block's own tile, every vector is alike to itself.
+        links, left = [], alike.sum(axis=1) > int(part[TILE[0]].iloc[0] == part[TILE[1]].iloc[0])
+        while left.any():
+            first = int(left.argmax())
+            rows, reached = np.array([first]), np.zeros(len(high), bool)
+            while rows.size:
+                left[rows] = False
+                new = alike[rows].any(axis=0) & ~reached
+                reached |= new
+                links += [(ids[low[first]], b) for b in (*ids[low[rows]], *ids[high[new]])]
+                rows = np.flatnonzero(left & alike[:, new].any(axis=1))
+        return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64).query("a != b").drop_duplicates()
+
+    tiles = cut_into_tiles(crowded, "vec_id", F.col("members"), block_rows)
+    return tiles.groupBy(*group, *TILE).applyInPandas(compare, "a long, b long")
 
 
 def _runs(group: np.ndarray) -> np.ndarray:
@@ -121,7 +180,11 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.93, window:
     largest, rows = firsts.groupBy("label").count().agg(F.coalesce(F.max("count"), F.lit(0)), F.coalesce(F.sum("count"), F.lit(0))).first()
     passes = passes_needed(largest, similarity, window)
     keyed = _keys(firsts.select("vec_id", "label", "embedding"), passes)
-    found = smallest_reachable(_close_pairs(keyed, rows * passes, similarity, window), store)
+    passed = store(_close_pairs(keyed, rows * passes, similarity, window), "passes")
+    missed = passed.where("b is null").groupBy(F.col("a").alias("vec_id")).agg(F.exp(F.sum("log_missed")).alias("missed"))
+    crowded = firsts.join(missed.where(F.col("missed") > MOST_MISSED), "vec_id", "left_semi").select("vec_id", "label", "embedding")
+    links = passed.where("b is not null").select("a", "b").union(_crowded_pairs(crowded, similarity, block_rows))
+    found = smallest_reachable(links, store)
 
     joined = firsts.join(found, firsts.vec_id == found.node).select("vec_id", "embedding", "copies", "component")
     joined = joined.join(joined.groupBy("component").agg(F.count("*").alias("members")), "component")

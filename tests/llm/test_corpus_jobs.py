@@ -60,6 +60,20 @@ def test_vectors_link_by_label_and_cosine(spark):
         assert got == want
 
 
+def test_vectors_that_point_the_same_way_find_their_copies(spark):
+    # Pairs at a cosine of 0.94 among vectors with a mean cosine of 0.8.
+    draws = np.random.default_rng(6)
+    units = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    spread = units(draws.normal(size=(2000, 64)))
+    turned = units(0.7 * spread + np.sqrt(1 - 0.7**2) * units(draws.normal(size=(2000, 64))))
+    v = units(np.concatenate([spread, turned]) + 2 * np.eye(64)[0])
+    alike = v @ v.T >= 0.93
+    assert abs((v @ v.T).mean() - 0.8) < 0.01 and 1500 < alike[:2000, 2000:].diagonal().sum()
+    frame = spark.createDataFrame([(k, x, 0) for k, x in enumerate(v.tolist())], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in vector_copies.near_duplicate_vectors(frame).collect()}
+    assert np.mean([got[k] == n - 1 for k, n in enumerate(alike.sum(axis=1).tolist())]) > 0.999
+
+
 def test_leaks_found_under_edits_and_nowhere_else(spark):
     item = invented(1, 40)
     edited = [*item[:10], "put", "in", *item[10:25], *item[27:]]
