@@ -23,6 +23,9 @@ from marquee.sources.tables import read_table
 
 #: What encloses a block.
 FURNITURE, BESIDE, PLAIN, ARTICLE = range(4)
+#: The same while a page is read: an element that only a word of an attribute marks as furniture, one that may
+#: hold several articles of others, and an article element in the first.
+MARKED, LISTING, MARKED_ARTICLE = range(4, 7)
 
 #: Labelled blocks of made-up pages, in page order: what encloses it, words, share of linked words, whether it is main text.
 EXAMPLES = [
@@ -59,6 +62,9 @@ FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus "
     "footer form gdpr masthead menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo promoted promotion "
     "recommended related replies search share sharing sidebar signup social sponsor sponsored subscribe teaser toolbar widget".split())
+#: Those of them that mark articles, or what encloses some, as comments, teasers or adverts.
+LISTING_NAMES = frozenset(
+    "ad advert advertisement comment comments disqus promo promoted promotion recommended related replies sponsor sponsored teaser".split())
 #: Elements and attribute words that enclose main text.
 ARTICLE_TAGS, ARTICLE_NAMES = frozenset(["article", "main"]), frozenset("article articlebody content entry main post story".split())
 
@@ -81,13 +87,29 @@ class Block:
 
 
 def _kind(tag: str, rest: str, outer: int) -> int:
-    """What an element makes of its content."""
+    """What an element makes of its content.
+
+    A word such as "sidebar" can also name a wrapper by what stands beside the
+    article in it, so a main or article element inside outweighs the word.
+    """
     names = {n for m in _NAMES.finditer(rest) for n in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())} if "=" in rest else set()
-    if outer == FURNITURE or tag in FURNITURE_TAGS or names & FURNITURE_NAMES or (rest and _HIDDEN.search(rest)):
-        return FURNITURE if tag not in ("body", "html") else outer
+    if tag in ("body", "html"):
+        return outer
+    if outer == FURNITURE or tag in FURNITURE_TAGS or (rest and _HIDDEN.search(rest)):
+        return FURNITURE
+    if tag == "main":
+        return ARTICLE
+    if tag == "article" and outer != LISTING and not names & LISTING_NAMES:
+        return MARKED_ARTICLE if outer in (MARKED, MARKED_ARTICLE) else ARTICLE
+    if names & FURNITURE_NAMES and outer in (PLAIN, MARKED):
+        return LISTING if names & LISTING_NAMES else MARKED
+    if names & FURNITURE_NAMES and outer != LISTING:
+        return FURNITURE
+    if outer in (MARKED, LISTING, MARKED_ARTICLE):
+        return outer
     if outer != ARTICLE and (tag == "header" or "header" in names):
         return FURNITURE
-    return ARTICLE if tag in ARTICLE_TAGS or names & ARTICLE_NAMES and tag not in ("body", "html") else outer
+    return ARTICLE if tag in ARTICLE_TAGS or names & ARTICLE_NAMES else outer
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -132,6 +154,10 @@ def text_blocks(page: str) -> list[Block]:
             open_elements.append((tag, _kind(tag, token["rest"], open_elements[-1][1] if open_elements else PLAIN)))
     pieces.append(page[at:])
     end_block()
+    # Articles under a mark are a sidebar's where the page has another one, and else the page's own.
+    own = FURNITURE if any(b.encloses == ARTICLE for b in blocks) else ARTICLE
+    for b in blocks:
+        b.encloses = {MARKED: FURNITURE, LISTING: FURNITURE, MARKED_ARTICLE: own}.get(b.encloses, b.encloses)
     if any(b.encloses == ARTICLE for b in blocks):
         for b in blocks:
             b.encloses = BESIDE if b.encloses == PLAIN else b.encloses

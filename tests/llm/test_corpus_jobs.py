@@ -140,6 +140,19 @@ def test_page_texts(spark):
     assert got[1] == ("A & B First bold line Second", 28) and got[2] == got[3] == ("", 0) and got[4][0].startswith("A & B First")
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content-sidebar-wrap"><main><p>The whole story</p></main><div class="sidebar"><p>Other</p></div></div>',
+    '<main class="has-sidebar"><p>The whole story</p></main>',
+    '<div class="with-sidebar"><div><article class="post social"><p>The whole story</p></article></div></div>',
+    '<div class="comments-open"><main><p>The whole story</p></main></div>',
+    '<article><p>The whole story</p></article><div class="sidebar"><article><p>Other</p></article></div>',
+    '<main><p>The whole story</p><div class="related"><article><p>Other</p></article></div></main>',
+    '<article><p>The whole story</p></article><div class="comments"><article class="comment"><p>Other</p></article></div>',
+])
+def test_wrappers_named_after_a_sidebar_keep_the_article(page):
+    assert html_text.main_text(f"<body>{page}</body>", html_text.example_tree()) == "The whole story"
+
+
 def test_lists_are_read_as_of_the_fetch(spark):
     changes = spark.sql("""SELECT * FROM VALUES ('bad.example', 'block', DATE'2024-01-10', true), ('bad.example', 'block', DATE'2024-02-10', false),
         ('ok.bad.example', 'allow', DATE'2024-01-01', true), (null, 'block', DATE'2024-01-01', true) AS t(host, action, changed, listed)""")
