@@ -34,8 +34,25 @@ EXAMPLES = [
      (ARTICLE, 120, 0.05, 1), (ARTICLE, 1, 0, 1), (FURNITURE, 4, 1, 0), (FURNITURE, 45, 0, 0), (FURNITURE, 12, 0.2, 0)],
     # A post whose only paragraph is short, beside a long column of teasers.
     [(BESIDE, 5, 1, 0), (ARTICLE, 4, 0, 1), (ARTICLE, 7, 0.5, 1), (BESIDE, 30, 0.9, 0), (BESIDE, 80, 0, 0), (BESIDE, 3, 0, 0), (BESIDE, 14, 0, 0)],
-    # A list of links inside an article, and a paragraph made of one link.
-    [(FURNITURE, 1, 1, 0), (ARTICLE, 6, 0, 1), (ARTICLE, 5, 1, 1), (ARTICLE, 4, 1, 1), (ARTICLE, 90, 0.1, 1), (BESIDE, 25, 0.1, 0)],
+    # Articles with a linked headline, a list of links, linked adverts between paragraphs, and a long paragraph made of one link.
+    [(FURNITURE, 1, 1, 0), (ARTICLE, 6, 1, 1), (ARTICLE, 70, 0, 1), (ARTICLE, 5, 1, 0), (ARTICLE, 4, 1, 0), (ARTICLE, 7, 1, 0), (ARTICLE, 90, 0.1, 1),
+     (BESIDE, 25, 0.1, 0)],
+    [(ARTICLE, 3, 1, 1), (ARTICLE, 40, 0, 1), (ARTICLE, 6, 1, 0), (ARTICLE, 55, 0.1, 1), (ARTICLE, 3, 0.9, 0), (ARTICLE, 12, 0, 1), (ARTICLE, 25, 1, 1),
+     (ARTICLE, 30, 0.4, 1), (ARTICLE, 2, 1, 0), (ARTICLE, 9, 1, 0), (ARTICLE, 3, 1, 0), (ARTICLE, 12, 1, 0)],
+    # The same with short lines of text before the links, which stay.
+    [(ARTICLE, 5, 1, 1), (ARTICLE, 120, 0, 1), (ARTICLE, 4, 1, 0), (ARTICLE, 45, 0, 1), (ARTICLE, 8, 1, 0), (ARTICLE, 30, 0.1, 1), (ARTICLE, 2, 0, 1),
+     (ARTICLE, 3, 1, 0), (ARTICLE, 6, 1, 0)],
+    [(ARTICLE, 9, 1, 1), (ARTICLE, 20, 0, 1), (ARTICLE, 10, 1, 0), (ARTICLE, 150, 0, 1), (ARTICLE, 1, 0, 1), (ARTICLE, 1, 1, 0), (ARTICLE, 2, 1, 0),
+     (ARTICLE, 4, 1, 0)],
+    [(ARTICLE, 4, 1, 1), (ARTICLE, 80, 0, 1), (ARTICLE, 22, 1, 1), (ARTICLE, 45, 0, 1), (ARTICLE, 5, 0, 1), (ARTICLE, 5, 1, 0), (ARTICLE, 1, 0, 1),
+     (ARTICLE, 2, 1, 0)],
+    # Linked headlines before a short line with author or date, and long linked paragraphs before short lines or at the end.
+    [(ARTICLE, 6, 1, 1), (ARTICLE, 3, 0, 1), (ARTICLE, 60, 0, 1), (ARTICLE, 20, 1, 1), (ARTICLE, 5, 0, 1), (ARTICLE, 3, 1, 0)],
+    [(ARTICLE, 3, 1, 1), (ARTICLE, 2, 0, 1), (ARTICLE, 8, 0, 1), (ARTICLE, 18, 1, 1)],
+    [(ARTICLE, 10, 1, 1), (ARTICLE, 5, 0.2, 1), (ARTICLE, 35, 0, 1), (ARTICLE, 40, 1, 1)],
+    [(ARTICLE, 70, 0.1, 1), (ARTICLE, 30, 1, 1), (ARTICLE, 50, 0.2, 1), (ARTICLE, 17, 1, 1), (ARTICLE, 45, 0.3, 1), (ARTICLE, 6, 1, 0), (ARTICLE, 40, 0.1, 1)],
+    # A menu at the head of an article.
+    [(ARTICLE, 1, 1, 0), (ARTICLE, 2, 1, 0), (ARTICLE, 1, 1, 0), (ARTICLE, 7, 0, 1), (ARTICLE, 60, 0, 1)],
     # Articles of short lines: a poem, a single sentence, a list of dates between banners.
     [(ARTICLE, 3, 0, 1), (ARTICLE, 1, 0, 1), (ARTICLE, 2, 0, 1), (ARTICLE, 6, 0, 1), (ARTICLE, 2, 0, 1), (ARTICLE, 1, 0, 1), (FURNITURE, 2, 0, 0)],
     [(FURNITURE, 2, 0, 0), (ARTICLE, 9, 0, 1)],
@@ -165,9 +182,11 @@ def text_blocks(page: str) -> list[Block]:
 
 
 def _features(encloses: np.ndarray, words: np.ndarray, links: np.ndarray) -> np.ndarray:
-    """A row per block: its own figures and those of the blocks before and after it."""
+    """A row per block: its own figures and those of the blocks before and after it, 0 where something else encloses them."""
+    same = np.concatenate([[False], encloses[1:] == encloses[:-1], [False]])
     around = [np.concatenate([[0], v, [0]]) for v in (words, links)]
-    return np.stack([encloses, *(v[k : k + len(words)] for v in around for k in (1, 0, 2))], axis=1).astype(float)
+    columns = [c for v in around for c in (v[1:-1], v[:-2] * same[:-1], v[2:] * same[1:])]
+    return np.stack([encloses, *columns], axis=1).astype(float)
 
 
 def grow_tree(rows: np.ndarray, labels: np.ndarray):

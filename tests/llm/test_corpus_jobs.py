@@ -153,6 +153,15 @@ def test_wrappers_named_after_a_sidebar_keep_the_article(page):
     assert html_text.main_text(f"<body>{page}</body>", html_text.example_tree()) == "The whole story"
 
 
+def test_links_inside_an_article_are_judged_by_their_words():
+    story = "<p>" + "A sentence of the story. " * 8 + "</p>"
+    link = lambda text: f'<p><a href="/x">{text}</a></p>'
+    page = (f"<nav>{link('Home')}</nav><article><h1><a href='/'>A linked headline</a></h1><p>By someone</p>{story}{link('Buy this now')}{story}<p>Short.</p>"
+            f"<ul><li>{link('Other news')}<li>{link('More of the same')}<li>{link('Yet another')}</ul></article>")
+    text = html_text.main_text(page, html_text.example_tree())
+    assert text == " ".join(["A linked headline", "By someone", *["A sentence of the story."] * 16, "Short."])
+
+
 def test_lists_are_read_as_of_the_fetch(spark):
     changes = spark.sql("""SELECT * FROM VALUES ('bad.example', 'block', DATE'2024-01-10', true), ('bad.example', 'block', DATE'2024-02-10', false),
         ('ok.bad.example', 'allow', DATE'2024-01-01', true), (null, 'block', DATE'2024-01-01', true) AS t(host, action, changed, listed)""")
