@@ -1,6 +1,7 @@
 """Credentials in texts, with a random forest that removes false positives.
 
-Every long word with a digit is a candidate.  A forest learned from labelled
+Every long word with a digit is a candidate, and so is whatever follows a
+credential word and a sign, as in ``password = "..."``.  A forest learned from labelled
 findings tells credentials from checksums, numbers and file names by the
 candidate itself, the words beside it and the path it was found in.
 """
@@ -14,10 +15,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A candidate: sixteen characters of keys and hashes or more, one a digit.
+#: A candidate anywhere: sixteen characters of keys and hashes or more, one a digit.
 CANDIDATE = r"(?=[A-Za-z_+/=.-]*[0-9])[A-Za-z0-9_+/=.-]{16,}"
 #: Words that stand beside credentials, and words that stand beside look-alikes.
 CREDENTIAL_WORDS = "access|api|apikey|auth|bearer|credential|credentials|key|passwd|password|private|pwd|secret|token"
+#: A credential word with a sign, and the value given to it: up to 32 words in quotes, or one word up to the next name.
+ASSIGNED = (
+    rf"((?:(?<![A-Za-z])(?i:{CREDENTIAL_WORDS})|(?<=[a-z])(?:{'|'.join(w.capitalize() for w in CREDENTIAL_WORDS.split('|'))}))"
+    r"""(?![A-Za-z])["']?\]?\s*(?:=>|:=|==|[:=])\s*)"""
+    r"""("[ \t]*[^"\s]++(?:[ \t]+[^"\s]++){0,31}[ \t]*"|'[ \t]*[^'\s]++(?:[ \t]+[^'\s]++){0,31}[ \t]*'"""
+    r"""|(?:[^\s"',;&)\]}>]++|[,;&)\]}>](?![\s"',;&)\]}>]|\z|[A-Za-z_. -]{1,40}[=:]))+)""")
+#: Characters that no text may hold, put around such values while a text is cut into words.
+OPEN, CLOSE = "\ufdd0", "\ufdd1"
 HARMLESS_WORDS = "build|checksum|commit|digest|example|hash|id|md5|phone|placeholder|revision|sample|sha1|sha256|test|uuid|version"
 #: Paths that hold made-up credentials more often than real ones.
 HARMLESS_PATHS = "doc|docs|example|examples|fixture|fixtures|mock|sample|samples|spec|test|tests"
@@ -37,18 +46,26 @@ def candidates(docs: DataFrame) -> DataFrame:
 
     Null and empty texts have none; a null path counts as no path.
     """
-    words = F.split("text", r"\s+")
-    marked = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", "path", words.alias("words"))
+    plain = lambda text: F.translate(text, OPEN + CLOSE, "")
+    text = F.regexp_replace(plain(F.col("text")), ASSIGNED, f"$1{OPEN}$2{CLOSE}")
+    marked = docs.select("doc_id", "path", text.alias("text")).where(F.col("text").rlike(f"{OPEN}|{CANDIDATE}"))
+    marked = marked.select("doc_id", "path", F.split("text", r"\s+").alias("words"))
     # First the few places with a candidate, then the words around each.
-    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda k: F.get("words", k).rlike(CANDIDATE))
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda k: F.get("words", k).rlike(f"{OPEN}|{CANDIDATE}"))
     found = marked.select("doc_id", "path", F.explode(places).alias("word"), F.col("words"))
     near = lambda first, n: F.array_join(F.slice("words", F.greatest(F.lit(1), first), n), " ")
-    found = found.select("doc_id", "path", "word", near(F.col("word") - 1, F.least(F.lit(2), F.col("word"))).alias("left"),
-                         F.get("words", F.col("word")).alias("own"), near(F.col("word") + 2, F.lit(2)).alias("after"))
-    each = found.withColumn("candidate", F.explode(F.regexp_extract_all("own", F.lit(f"({CANDIDATE})"), 1)))
+    # A word with a quoted value goes on to the end of the quotes.
+    own = F.regexp_extract(near(F.col("word") + 1, F.lit(34)), rf"^(?:[^\s{OPEN}]++|{OPEN}[^{CLOSE}]*+{CLOSE})+", 0)
+    found = found.select("doc_id", "path", "word", plain(near(F.col("word") - 1, F.least(F.lit(2), F.col("word")))).alias("left"),
+                         own.alias("own"), plain(near(F.col("word") + 2, F.lit(2))).alias("after"))
+    each = found.withColumn("candidate", F.explode(F.regexp_extract_all("own", F.lit(f"({OPEN}[^{CLOSE}]*+|{CANDIDATE})"), 1)))
     # In key=value the name before the sign is a neighbour, not part of the value.
-    value = F.regexp_extract("candidate", r"^(?:[A-Za-z_.-]+=)?(.*)$", 1)
-    before = F.concat_ws(" ", "left", F.call_function("substring_index", F.col("own"), value, F.lit(1)))
+    assigned = F.col("candidate").startswith(OPEN)
+    value = F.when(assigned, F.regexp_extract("candidate", rf"""^{OPEN}(["']?)\s*(.*?)\s*\1$""", 2)).otherwise(
+        F.regexp_extract("candidate", r"^(?:[A-Za-z_.-]+=)?(.*)$", 1))
+    start = F.when(assigned, F.concat(F.call_function("substring_index", F.col("own"), F.col("candidate"), F.lit(1)), F.regexp_extract("candidate", f"^{OPEN}([\"']?)", 1)))
+    start = F.coalesce(start, F.call_function("substring_index", F.col("own"), value, F.lit(1)))
+    before = F.concat_ws(" ", "left", plain(start))
     return each.select("doc_id", "path", "word", before.alias("before"), value.alias("candidate"), "after")
 
 

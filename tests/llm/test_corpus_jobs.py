@@ -171,6 +171,24 @@ def test_lists_are_read_as_of_the_fetch(spark):
         1: ("bad.example", True), 2: (None, False), 3: ("ok.bad.example", False), 4: (None, False), 5: (None, False)}
 
 
+def test_whatever_is_given_to_a_credential_word_is_a_candidate(spark):
+    # Made-up credentials.
+    texts = {
+        'set password = "Tr0ub4dor&3" now': ["Tr0ub4dor&3"],
+        "client_secret=abcdefghijklmnopqrst": ["abcdefghijklmnopqrst"],
+        "{'clientSecret':'ab','user':'x','pwd':'c,d'}": ["ab", "c,d"],
+        'passwd: "four plain words here" and more': ["four plain words here"],
+        "Server=a;Password=x;y!;Database=b": ["x;y!"],
+        "get /v1?token=0123456789abcdef0&format=json": ["0123456789abcdef0"],
+        "password=0123456789abcdef0, then 0123456789abcdef1": ["0123456789abcdef0", "0123456789abcdef1"],
+        "monkey: banana, no secret here": [],
+    }
+    docs = documents(spark, list(texts)).withColumn("path", F.lit(None).cast("string"))
+    got = secret_scan.candidates(docs).orderBy("doc_id", "word").collect()
+    assert [[r.candidate for r in got if r.doc_id == k] for k in range(len(texts))] == list(texts.values())
+    assert (got[0].word, got[0].before, got[0].after) == (3, 'password = "', "now")
+
+
 def test_secret_forest_removes_numbers(spark):
     # Made-up credentials and numbers.
     draws = random.Random(4)
