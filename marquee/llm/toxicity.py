@@ -25,11 +25,11 @@ CELL_BITS = 20
 BEGINNINGS = (4, 5, 6)
 #: At most this many labelled documents of each class are fitted, chosen by a hash of their ids.
 SAMPLE_ROWS = 3000
-#: Terms that tell the classes apart best and get weights.
-CHOSEN_TERMS = 500
-#: Least log-likelihood ratio of a chosen term.
+#: Texts whose slopes are computed at a time, which bounds memory.
+BATCH_TEXTS = 250
+#: Least log-likelihood ratio of the terms that get weights.
 LEAST_EVIDENCE = 15.0
-FACTORS, STEPS, RATE, DECAY = 8, 200, 0.05, 1e-3
+FACTORS, STEPS, RATE, DECAY = 8, 400, 0.05, 1e-3
 
 
 def _terms(texts: pa.Array) -> list[np.ndarray]:
@@ -82,28 +82,31 @@ def _telling_cells(terms: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     for k in (0, 1):
         for seen, expected in ((with_term[k], n[k] * share), (n[k] - with_term[k], n[k] * (1 - share))):
             evidence += 2 * seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))
-    best = np.argsort(-evidence, kind="stable")[:CHOSEN_TERMS]
-    return np.sort(best[evidence[best] >= LEAST_EVIDENCE])
+    return np.flatnonzero(evidence >= LEAST_EVIDENCE)
 
 
 def fit_machine(terms: list[np.ndarray], toxic: np.ndarray, seed: int = 17) -> Machine:
-    """Logistic loss, both classes weighing the same, fitted by Adam over all texts at once."""
+    """Logistic loss, both classes weighing the same, fitted by Adam; every step follows the slopes of all texts."""
     if toxic.min(initial=1) == toxic.max(initial=0) or not toxic.size:
         bias = 30.0 if toxic.size and toxic[0] else -30.0
         return Machine(np.empty(0, np.int64), bias, np.empty(0), np.empty((0, FACTORS)))
     cells = _telling_cells(terms, toxic)
-    text, column = _active(terms, cells)
+    batches = [slice(k, k + BATCH_TEXTS) for k in range(0, len(terms), BATCH_TEXTS)]
+    active = [_active(terms[b], cells) for b in batches]
     draws = np.random.default_rng(seed)
     machine = Machine(cells, 0.0, np.zeros(len(cells)), draws.normal(0, 0.01, (len(cells), FACTORS)))
     importance = np.where(toxic == 1, 0.5 / toxic.sum(), 0.5 / (toxic == 0).sum())
     moments = [[0.0, 0.0] for _ in range(3)]
     for step in range(1, STEPS + 1):
-        raw, sums = machine.raw(text, column, len(terms))
-        error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - toxic) * importance
-        by_term = error[text]
-        own = np.bincount(column, by_term, len(cells))
-        pulled = np.stack([np.bincount(column, by_term * s[text], len(cells)) for s in sums.T], axis=1)
-        slopes = [error.sum(), own + DECAY * machine.weights / len(cells), pulled - own[:, None] * machine.vectors + DECAY * machine.vectors]
+        total, own, pulled = 0.0, np.zeros(len(cells)), np.zeros((len(cells), FACTORS))
+        for batch, (text, column) in zip(batches, active):
+            raw, sums = machine.raw(text, column, len(toxic[batch]))
+            error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - toxic[batch]) * importance[batch]
+            by_term = error[text]
+            total += error.sum()
+            own += np.bincount(column, by_term, len(cells))
+            pulled += np.stack([np.bincount(column, by_term * s[text], len(cells)) for s in sums.T], axis=1)
+        slopes = [total, own + DECAY * machine.weights / len(cells), pulled - own[:, None] * machine.vectors + DECAY * machine.vectors]
         moves = []
         for m, slope in zip(moments, slopes):
             m[0], m[1] = 0.9 * m[0] + 0.1 * slope, 0.999 * m[1] + 0.001 * slope**2

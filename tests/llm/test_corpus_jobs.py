@@ -132,6 +132,16 @@ def test_toxicity_learns_pairs_and_survives_missing_labels(spark):
     assert toxicity.toxicity(docs, toxicity.learned_machine(docs, labels.limit(0))).where("toxicity > 0.01").count() == 0
 
 
+def test_every_telling_term_gets_a_weight():
+    # 800 made-up insults, each in 16 of 1600 toxic texts.
+    common = np.arange(5000, 5100)
+    toxic = [np.unique([*(8 * k + np.arange(8)) % 800, common[k % 100]]) for k in range(1600)]
+    terms = [*toxic, *(common[[k % 100]] for k in range(1600))]
+    machine = toxicity.fit_machine(terms, np.repeat([1, 0], 1600))
+    assert machine.cells.tolist() == list(range(800))
+    assert (machine.scores(toxic) > 0.5).all()
+
+
 def test_page_texts(spark):
     page = ('<body><nav><a href="/">Home</a></nav><article><h1>A &amp; B</h1><p>First <b>bo</b>ld\n line<p>Second</article>'
             '<div class="comments"><p>A reader writes a long comment here</p></div><script>var t="</p>";</script><footer>&copy; x</footer>')
