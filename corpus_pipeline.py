@@ -5,8 +5,9 @@ before has kept, written and read again, and the folder of the other tables;
 all but the last return documents with the same columns.
 
 1. Toxic documents go.
-2. Of every group of near-duplicate documents, the one with the smallest id
-   stays: five-word shingles, similarity of 0.8 or more.
+2. Of every group of near-duplicate documents, one row with the smallest id
+   stays, also where rows or ids are repeated: five-word shingles, similarity
+   of 0.8 or more.
 3. Documents with a benchmark passage go.
 4. Sources are mixed to their weights: a document appears as often as the mix
    takes it.
@@ -33,8 +34,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    classes = shingle_join.near_duplicates(docs, words=5, percent=80)
-    return docs.join(classes.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    # Stored, so that every later read sees the same row numbers.
+    rows = Stored(spark, "corpus-rows")(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    classes = shingle_join.near_duplicates(rows, words=5, percent=80, id_column="row").select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
+    kept = rows.select("row", "doc_id").join(classes, "row").groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

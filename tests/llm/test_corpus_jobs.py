@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marquee.llm import html_text, leaks, license_scan, mixing, secret_scan, shingle_join, token_files, toxicity, url_lists, vector_copies
 
 DOCS = "doc_id long, text string, source string, size string"
@@ -24,6 +25,13 @@ def documents(spark, texts):
     return spark.createDataFrame([(k, t, f"s{k % 3}" if k % 5 else None, "own") for k, t in enumerate(texts)], DOCS)
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    a, b, c = (" ".join(invented(k, 40)) for k in (11, 12, 13))
+    rows = [(5, a), (5, a), (5, a), (3, b), (7, b), (7, c), (None, a), (None, "alone here"), (9, None), (2, "")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(5, a), (3, b), (7, c), (None, "alone here"), (9, None), (2, "")]))
+
+
 @pytest.mark.parametrize("block_rows", [4096, 3])
 def test_near_duplicates_equal_brute_force(spark, block_rows):
     draws, texts = random.Random(5), [None, "", " \t", "One two", "one TWO", "a b c d", "long " * 3000]
