@@ -6,10 +6,17 @@ difference of the two places; words left out or put in move the rest of the
 copy to a diagonal close by.  Neighbouring diagonals are merged to spans, and
 a span counts when the votes cover enough of the template's words.  Phrases
 are templates that must be whole.
+
+Templates are the usual notices and, cut into short passages, the whole
+license texts in the folder ``licenses``, so any part of a license is found.
+Passages that licenses with different labels share tell none of them.
 """
 
 from __future__ import annotations
 
+import functools
+from importlib import resources
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,6 +42,10 @@ TEXTS = {
     "following conditions are met": "bsd",
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
     "License as published by the Free Software Foundation": "gpl",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+    "Public License as published by the Free Software Foundation": "lgpl",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+    "Public License as published by the Free Software Foundation": "agpl",
     "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
     "granted": "isc",
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
@@ -42,6 +53,11 @@ TEXTS = {
     "licensed under the GNU General Public License, version 3": "gpl",
 }
 
+#: Labels of the files with whole license texts.
+FILES = {"apache-2": "apache-2", "bsd": "bsd", "gpl-2": "gpl", "gpl-3": "gpl", "isc": "isc", "lgpl-2.1": "lgpl", "lgpl-3": "lgpl", "mit": "mit", "mpl-2": "mpl-2"}
+#: Words of a passage of them.
+PASSAGE = 24
+
 #: Words of a run.
 RUN = 3
 #: Diagonals this close belong to one copy.
@@ -56,6 +72,23 @@ def _runs(texts: pa.Array):
         yield int(b - a), gram_hashes(hashes[a:b], RUN).view(np.int64)
 
 
+@functools.cache
+def license_texts() -> dict[str, str]:
+    """``TEXTS`` and the telling passages of the whole license texts, with their labels."""
+    whole = {name: (resources.files("marquee.llm") / "licenses" / f"{name}.txt").read_text("utf-8").split() for name in FILES}
+    runs = lambda words: next(_runs(pa.array([" ".join(words)])))
+    held = {name: set(runs(words)[1].tolist()) for name, words in whole.items()}
+    found = {}
+    for name, words in whole.items():
+        others = [held[other] for other in FILES if FILES[other] != FILES[name]]
+        for k in (*range(0, len(words) - PASSAGE, PASSAGE), len(words) - PASSAGE):
+            length, own = runs(words[k : k + PASSAGE])
+            shared = [{place + n for place, run in enumerate(own.tolist()) if run in other for n in range(RUN)} for other in others]
+            if length >= PASSAGE // 2 and all(len(places) < COVERAGE * length for places in shared):
+                found[" ".join(words[k : k + PASSAGE])] = FILES[name]
+    return found | TEXTS
+
+
 def _templates(spark: SparkSession, phrases: dict[str, str], texts: dict[str, str]) -> DataFrame:
     """One row for every run of every template."""
     rows = []
@@ -74,7 +107,9 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, texts: dic
     Words are letters and digits with A-Z lower-cased.  Span columns:
     ``doc_id``, ``template``, ``label``, ``phrase``, ``first_word`` and
     ``last_word`` (places from 0) and ``covered``, the share of the
-    template's words found.  Null and empty texts have no words and no spans.
+    template's words found.  Of text spans that mostly overlap, the one with
+    the most words found stays.  Null and empty texts have no words and no
+    spans.
     """
 
     def runs_of(batches):
@@ -100,6 +135,12 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, texts: dic
         F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.min("begin").alias("begin"), F.max("end").alias("end"))
     covering = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + RUN - 1))))
     merged = merged.withColumn("covered", F.size(covering) / F.col("length")).where(F.col("covered") >= coverage)
+    # A span goes if one that holds more of its template lies over most of it.
+    found = F.struct(F.size(covering).alias("words"), "covered", (-F.col("template")).alias("order"))
+    merged = merged.withColumn("found", found)
+    over = merged.select(F.col("doc_id").alias("over_doc"), F.col("begin").alias("over_begin"), F.col("end").alias("over_end"), F.col("found").alias("over_found"))
+    shared = F.least("end", "over_end") - F.greatest("begin", "over_begin") + RUN
+    merged = merged.join(over, (F.col("doc_id") == F.col("over_doc")) & (F.col("over_found") > F.col("found")) & (2 * shared > F.col("end") - F.col("begin") + RUN), "left_anti")
     columns = ["doc_id", "template", "label", "phrase", F.col("begin").alias("first_word"), (F.col("end") + RUN - 1).alias("last_word"), "covered"]
     return words.select("doc_id", "n_words"), whole.select(*columns).union(merged.select(*columns))
 
@@ -111,7 +152,7 @@ def license_report(docs: DataFrame) -> DataFrame:
     places where a phrase stands; ``labels`` adds those of license texts.
     ``score`` is the largest share of a template that was found.
     """
-    words, spans = license_spans(docs)
+    words, spans = license_spans(docs, texts=license_texts())
     base = F.when(F.col("phrase"), F.col("first_word"))
     found = spans.groupBy("doc_id").agg(
         F.count(base).alias("n_base"), F.min(base).alias("first_word"), F.max(base).alias("last_word"),

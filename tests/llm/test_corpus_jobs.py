@@ -129,6 +129,23 @@ def test_license_phrases_and_broken_notices(spark):
     assert [(got[k].n_words, got[k].labels, got[k].score) for k in (2, 3, 4)] == [(0, "", 0.0), (0, "", 0.0), (3, "", 0.0)]
 
 
+def test_later_parts_of_licenses_and_related_notices(spark):
+    notice = ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+              "as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version.")
+    texts = {
+        "The software is provided \"as is\", without warranty of any kind, express or implied, including but not limited to the warranties of "
+        "merchantability, fitness for a particular purpose and noninfringement. In no event shall the authors or copyright holders be liable for "
+        "any claim, damages or other liability, whether in an action of contract, tort or otherwise, arising from, out of or in connection with "
+        "the software or the use or other dealings in the software.": "mit",
+        "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, "
+        "no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, publicly display, publicly perform, "
+        "sublicense, and distribute the Work and such Derivative Works in Source or Object form.": "apache-2",
+        notice.format(""): "gpl", notice.format("Lesser "): "lgpl", notice.format("Affero "): "agpl",
+    }
+    got = {r.doc_id: r.labels for r in license_scan.license_report(documents(spark, list(texts))).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_toxicity_learns_pairs_and_survives_missing_labels(spark):
     # Made-up terms: only both together are toxic, which no sum of weights tells.
     draws = random.Random(8)
