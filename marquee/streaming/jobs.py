@@ -204,8 +204,31 @@ def _price(value: float) -> Decimal:
     return Decimal(repr(float(value))).quantize(_CENT_MILLS, rounding=ROUND_HALF_UP)
 
 
+USER_SUMS = (
+    "email string, tenant_id string, r_row long, r_id long, o_row long, o_priced long, o_nan long, o_high long, o_low long, o_sum string"
+)
+
+
+def _user_sums(frames):
+    """Combine the events of each user and tenant within every Arrow batch.
+
+    A user with very many events reaches its state as a few rows.  NaN totals
+    arrive flagged in o_nan with a null price; pandas shows nulls as NaN.
+    """
+    for pdf in frames:
+        prices, zero = pdf["total_price"], Decimal(0)
+        sums = pdf.drop(columns="total_price").assign(
+            o_priced=prices.notna().astype("int64") + pdf["o_nan"],
+            o_high=(prices == math.inf).astype("int64"),
+            o_low=(prices == -math.inf).astype("int64"),
+            o_sum=pd.Series([_price(p) if math.isfinite(p) else zero for p in prices], index=pdf.index, dtype=object),
+        )
+        sums = sums.groupby(["email", "tenant_id"], sort=False, as_index=False).sum()
+        yield sums.assign(o_sum=[str(s) for s in sums["o_sum"]])
+
+
 def _tenant_deltas(key, batches, state):
-    """Fold one user's new events into its counters; emit the change of its tenant's totals.
+    """Fold one user's new sums into its counters; emit the change of its tenant's totals.
 
     A user counts for its tenant once it has both a reservation and an
     order.  Its pairs are ``r_ids * o_rows`` reservations and
@@ -226,12 +249,9 @@ def _tenant_deltas(key, batches, state):
         r_rows += int(pdf["r_row"].sum())
         r_ids += int(pdf["r_id"].sum())
         o_rows += int(pdf["o_row"].sum())
-        # NaN totals arrive flagged in o_nan with a null price; pandas shows nulls as NaN.
-        prices = pdf["total_price"].dropna()
-        nan = int(pdf["o_nan"].sum())
-        o_priced += len(prices) + nan
-        o_sum += sum((_price(p) for p in prices if math.isfinite(p)), Decimal(0))
-        o_odd = [o_odd[0] + nan, o_odd[1] + int((prices == math.inf).sum()), o_odd[2] + int((prices == -math.inf).sum())]
+        o_priced += int(pdf["o_priced"].sum())
+        o_sum += sum(map(Decimal, pdf["o_sum"]), Decimal(0))
+        o_odd = [k + int(pdf[c].sum()) for k, c in zip(o_odd, ("o_nan", "o_high", "o_low"))]
     state.update((r_rows, r_ids, o_rows, o_priced, str(o_sum), o_odd))
     b_rows, b_ids, b_orows, b_priced, b_sum, b_odd = before
     paired = int(r_rows > 0 and o_rows > 0) - int(b_rows > 0 and b_orows > 0)
@@ -286,6 +306,7 @@ def stream_tenant_revenue(reservations: DataFrame, orders: DataFrame, out: str,
     )
     deltas = (
         events.where(F.col("email").isNotNull() & F.col("tenant_id").isNotNull())
+        .mapInPandas(_user_sums, USER_SUMS)
         .groupBy(*keys)
         .applyInPandasWithState(_tenant_deltas, TENANT_DELTA, USER_STATE, "append", GroupStateTimeout.NoTimeout)
     )

@@ -195,3 +195,12 @@ def test_two_streams_into_one_target_keep_all_rows(spark):
     assert wh.row_count("Ordenes") == 2 * E.run_etl_orders_lenient(spark, folder).count()
     items = spark.read.parquet(f"{folder}/tagged_items.parquet").where("table_name = 'ordenes-prod'").count()
     assert {r.source_table: r.rows for r in snapshot_report(spark, f"{base}/lake").collect()}["ordenes-prod"] == 2 * items
+
+
+def test_a_busy_user_reaches_its_state_as_one_row_a_batch():
+    import pandas as pd
+
+    prices = [0.1, float("inf"), float("nan"), 2.5] * 500
+    events = pd.DataFrame({"email": "a", "tenant_id": "t", "r_row": 0, "r_id": 0, "o_row": 1, "total_price": prices, "o_nan": [0, 0, 1, 0] * 500})
+    got = [tuple(row) for sums in S._user_sums([events, events[:1]]) for row in sums[[c.split()[0] for c in S.USER_SUMS.split(", ")]].to_numpy()]
+    assert got == [("a", "t", 0, 0, 2000, 2000, 500, 500, 0, "1300.000000"), ("a", "t", 0, 0, 1, 1, 0, 0, 0, "0.100000")]
