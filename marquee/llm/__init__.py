@@ -13,6 +13,9 @@ function that applies it to a folder of tables:
 * ``license_scan``    license texts and phrases
 * ``mixing``          sources mixed to target weights
 * ``toxicity``        toxic documents
+* ``exact_copies``    documents equal but for white space
+* ``phrases``         words that stand together more often than by chance
+* ``middle_filling``  documents rearranged to fill in their middle
 
 ``words``, ``components``, ``tiles`` and ``stored`` are shared by them.
 """
