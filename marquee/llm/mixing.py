@@ -40,7 +40,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_repeats: f
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(before), F.lit(0.0))
     level = left / F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
     rows = rows.withColumn("level", level).withColumn("held", F.col("limit") <= F.col("level") * F.col("weight"))
-    free = F.min(F.when(~F.col("held"), F.struct(F.col("limit") / F.col("weight"), F.col("level")))).over(everything)
+    # The first source in this order that is not held sets the level of all after it; sources may tie in their ratio.
+    rows = rows.withColumn("rank", F.row_number().over(order))
+    free = F.min(F.when(~F.col("held"), F.struct("rank", "level"))).over(everything)
     target = F.when(F.col("held"), F.col("limit")).otherwise(free.getField("level") * F.col("weight"))
     return rows.withColumn("target", target).select("source", "source_size", "target")
 

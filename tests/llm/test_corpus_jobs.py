@@ -56,6 +56,31 @@ def test_near_duplicates_equal_brute_force(spark, block_rows):
     assert got == {k: (len(s), smallest[k]) for k, s in enumerate(sets)}
 
 
+def capped_targets(sizes, weights, most_repeats):
+    """Shares by weight; sources above their limit are held there and the rest is shared again."""
+    names = sorted(sizes, key=lambda s: (s is None, s))
+    weight = {s: weights[k % len(weights)] for k, s in enumerate(names)}
+    held = {}
+    while True:
+        left, free = sum(sizes.values()) - sum(held.values()), [s for s in names if s not in held]
+        shares = {s: left * weight[s] / sum(weight[x] for x in free) for s in free}
+        above = [s for s in free if shares[s] > most_repeats * sizes[s]]
+        if not above:
+            return held | shares
+        held |= {s: most_repeats * sizes[s] for s in above}
+
+
+def test_source_targets_equal_repeated_capping(spark):
+    draws = random.Random(2)
+    cases = [[1000] * 4, [5000, 2000, 1000], [0, 0, 7], [3], [1000, 1000, 1000, 0, 5000, 5000], [10, 10**9, 10, 10**9, 10], [50, 20, 10, 5, 2, 1, 50]]
+    cases += [[draws.choice([0, 1, 10, 100, 100, 1000, draws.randint(1, 10**6)]) for _ in range(draws.randint(1, 9))] for _ in range(12)]
+    for case in cases:
+        sizes = {(f"s{k}" if k else None): n for k, n in enumerate(case)}
+        rows = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+        got = {r.source: r.target for r in mixing.source_targets(rows, (5, 2, 1), 3.0).collect()}
+        assert got == pytest.approx(capped_targets(sizes, (5, 2, 1), 3.0))
+
+
 def test_vectors_link_by_label_and_cosine(spark):
     draws = np.random.default_rng(3)
     centre = draws.normal(size=16)
