@@ -34,7 +34,7 @@ from marquee.sources.tables import read_table
 #: Bits of the bitmap of frequent fingerprints.
 MARK_BITS = 27
 #: Bytes of text worked on at a time, but for a longer piece.
-CHUNK = 4 << 20
+CHUNK = 2 << 20
 #: Parts in which the best phrases of a language are found first.
 PARTS = 64
 
