@@ -82,16 +82,23 @@ FURNITURE_NAMES = frozenset(
 #: Those of them that mark articles, or what encloses some, as comments, teasers or adverts.
 LISTING_NAMES = frozenset(
     "ad advert advertisement comment comments disqus promo promoted promotion recommended related replies sponsor sponsored teaser".split())
+#: Words that only say where or how something is laid out; beside others, as in "share-price", a name of furniture says little.
+LAYOUT_NAMES = frozenset(
+    "area articles author avatar bar block body bottom box btn buttons card center col column container content count desktop fixed global grid group "
+    "header holder icon icons inner item items latest left level line link links list main meta mobile module more news outer page panel popular "
+    "position posts primary right row secondary section site slot sticky stories text thread title top unit wrap wrapper zone".split())
 #: Elements and attribute words that enclose main text.
 ARTICLE_TAGS, ARTICLE_NAMES = frozenset(["article", "main"]), frozenset("article articlebody content entry main post story".split())
 
+# A quote only opens a value right after an equals sign, and only svg elements can close themselves.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|iframe|object|textarea|title)\b[^>]*+(?:>.*?(?:</(?P=raw)\s*>|\Z)|\Z)"
-    r"""|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>"']|"[^"]*+"|'[^']*+')*+)>"""
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"|<svg(?=[\s/])[^>]*(?<=/)>"
+    r"|<(?P<raw>script|style|noscript|template|svg|iframe|object|textarea|title)(?=[\s/>])[^>]*+(?:>.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>|\Z)|\Z)"
+    r"""|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^=>]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?)*+)>"""
     r"|<[a-z/!?][^>]*+(?:>|\Z)",
     re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none""", re.I)
 
 
@@ -106,21 +113,29 @@ class Block:
 def _kind(tag: str, rest: str, outer: int) -> int:
     """What an element makes of its content.
 
-    A word such as "sidebar" can also name a wrapper by what stands beside the
-    article in it, so a main or article element inside outweighs the word.
+    Names made of words for furniture and layout mark furniture; where another
+    word joins them, as in "share-price", words and links decide.  A word such
+    as "sidebar" can also name a wrapper by what stands beside the article in
+    it, so a main or article element inside outweighs the word.
     """
-    names = {n for m in _NAMES.finditer(rest) for n in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())} if "=" in rest else set()
+    names, marks = set(), set()
+    for m in _NAMES.finditer(rest) if "=" in rest else ():
+        for name in "".join(filter(None, m.groups())).lower().split():
+            words = {w for w in re.split(r"[^a-z]+", name) if w}
+            names |= words
+            if words <= FURNITURE_NAMES | LAYOUT_NAMES:
+                marks |= words & FURNITURE_NAMES
     if tag in ("body", "html"):
         return outer
     if outer == FURNITURE or tag in FURNITURE_TAGS or (rest and _HIDDEN.search(rest)):
         return FURNITURE
     if tag == "main":
         return ARTICLE
-    if tag == "article" and outer != LISTING and not names & LISTING_NAMES:
+    if tag == "article" and outer != LISTING and not marks & LISTING_NAMES:
         return MARKED_ARTICLE if outer in (MARKED, MARKED_ARTICLE) else ARTICLE
-    if names & FURNITURE_NAMES and outer in (PLAIN, MARKED):
-        return LISTING if names & LISTING_NAMES else MARKED
-    if names & FURNITURE_NAMES and outer != LISTING:
+    if marks and outer in (PLAIN, MARKED):
+        return LISTING if marks & LISTING_NAMES else MARKED
+    if marks and outer != LISTING:
         return FURNITURE
     if outer in (MARKED, LISTING, MARKED_ARTICLE):
         return outer

@@ -258,3 +258,18 @@ def test_secret_forest_removes_numbers(spark):
     taught = secret_scan.candidates(docs.where("doc_id < 80")).withColumn("is_secret", F.col("doc_id") % 2 == 1)
     judged = secret_scan.secrets(docs.where("doc_id >= 80"), secret_scan.learned_forest(taught)).collect()
     assert len(judged) == 40 and all(r.is_secret == (r.doc_id % 2 == 1) for r in judged)
+
+
+@pytest.mark.parametrize("markup", [
+    '<svg class="i"/>', '<svg class="i"><path d="M0"/></svg>', "<title-bar>", "<template-x>", "<!-->", "<!--->", "<!-- > --!>", '<p class="a"">', "<p data-x=it's>",
+    '<p title="a > b">', '<div class="share-price">', '<div class="search-results">', '<section id="social-history">', '<p data-role="menu">',
+])
+def test_text_after_common_markup_stays(markup):
+    page = f"<body><main><p>First of all this is said.</p>{markup}And then the story goes on at length.<p>It's \"over\" now.</main></body>"
+    assert html_text.main_text(page, html_text.example_tree()) == 'First of all this is said. And then the story goes on at length. It\'s "over" now.'
+
+
+@pytest.mark.parametrize("name", ["ad", "ad-slot-3", "comment-body", "related-articles", "site-footer", "newsletter box", "cookie_banner", "share-buttons"])
+def test_furniture_inside_an_article_goes(name):
+    page = f'<article><p>The story goes on at length.</p><div class="{name}">Something quite different that is not part of it</div></article>'
+    assert html_text.main_text(page, html_text.example_tree()) == "The story goes on at length."
