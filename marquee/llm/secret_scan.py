@@ -1,7 +1,8 @@
 """Credentials in texts, with a random forest that removes false positives.
 
-Every long word with a digit is a candidate, and so is whatever follows a
-credential word and a sign, as in ``password = "..."``.  A forest learned from labelled
+Every word of eight characters or more with a digit is a candidate, every word
+of sixteen with an inner capital, and whatever follows a credential word and a sign, as in
+``password = "..."``.  A forest learned from labelled
 findings tells credentials from checksums, numbers and file names by the
 candidate itself, the words beside it and the path it was found in.
 """
@@ -15,15 +16,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A candidate anywhere: sixteen characters of keys and hashes or more, one a digit.
-CANDIDATE = r"(?=[A-Za-z_+/=.-]*[0-9])[A-Za-z0-9_+/=.-]{16,}"
+from marquee.llm.stored import Stored
+
+#: A candidate anywhere: eight characters of keys and hashes or more with a digit, or sixteen with a capital after a small letter.
+CANDIDATE = r"(?<![A-Za-z0-9_+/=.-])(?:(?=[A-Za-z_+/=.-]*+[0-9])[A-Za-z0-9_+/=.-]{8,}+|(?=[A-Za-z_+/=.-]*?[a-z][A-Z])[A-Za-z0-9_+/=.-]{16,}+)"
 #: Words that stand beside credentials, and words that stand beside look-alikes.
 CREDENTIAL_WORDS = "access|api|apikey|auth|bearer|credential|credentials|key|passwd|password|private|pwd|secret|token"
-#: A credential word with a sign, and the value given to it: up to 32 words in quotes, or one word up to the next name.
+#: A credential word with a sign, and the value given to it: what stands in quotes on one line, or one word up to the next name.
 ASSIGNED = (
     rf"((?:(?<![A-Za-z])(?i:{CREDENTIAL_WORDS})|(?<=[a-z])(?:{'|'.join(w.capitalize() for w in CREDENTIAL_WORDS.split('|'))}))"
     r"""(?![A-Za-z])["']?\]?\s*(?:=>|:=|==|[:=])\s*)"""
-    r"""("[ \t]*[^"\s]++(?:[ \t]+[^"\s]++){0,31}[ \t]*"|'[ \t]*[^'\s]++(?:[ \t]+[^'\s]++){0,31}[ \t]*'"""
+    r"""("[ \t]*+[^"\s][^"\r\n]*+"|'[ \t]*+[^'\s][^'\r\n]*+'"""
     r"""|(?:[^\s"',;&)\]}>]++|[,;&)\]}>](?![\s"',;&)\]}>]|\z|[A-Za-z_. -]{1,40}[=:]))+)""")
 #: Characters that no text may hold, put around such values while a text is cut into words.
 OPEN, CLOSE = "\ufdd0", "\ufdd1"
@@ -44,20 +47,20 @@ FEATURES = ["length", "changes", "upper", "lower", "digits", "distinct", "dictio
 def candidates(docs: DataFrame) -> DataFrame:
     """Every candidate of every text: ``doc_id``, ``path``, ``word`` (its place among the words), ``before``, ``candidate``, ``after``.
 
+    A quoted value given to a credential word counts as one word.
     Null and empty texts have none; a null path counts as no path.
     """
     plain = lambda text: F.translate(text, OPEN + CLOSE, "")
     text = F.regexp_replace(plain(F.col("text")), ASSIGNED, f"$1{OPEN}$2{CLOSE}")
     marked = docs.select("doc_id", "path", text.alias("text")).where(F.col("text").rlike(f"{OPEN}|{CANDIDATE}"))
-    marked = marked.select("doc_id", "path", F.split("text", r"\s+").alias("words"))
+    word = rf"(?:[^\s{OPEN}]++|{OPEN}[^{CLOSE}]*+{CLOSE})++"
+    marked = marked.select("doc_id", "path", F.regexp_extract_all("text", F.lit(word), F.lit(0)).alias("words"))
     # First the few places with a candidate, then the words around each.
     places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda k: F.get("words", k).rlike(f"{OPEN}|{CANDIDATE}"))
     found = marked.select("doc_id", "path", F.explode(places).alias("word"), F.col("words"))
     near = lambda first, n: F.array_join(F.slice("words", F.greatest(F.lit(1), first), n), " ")
-    # A word with a quoted value goes on to the end of the quotes.
-    own = F.regexp_extract(near(F.col("word") + 1, F.lit(34)), rf"^(?:[^\s{OPEN}]++|{OPEN}[^{CLOSE}]*+{CLOSE})+", 0)
     found = found.select("doc_id", "path", "word", plain(near(F.col("word") - 1, F.least(F.lit(2), F.col("word")))).alias("left"),
-                         own.alias("own"), plain(near(F.col("word") + 2, F.lit(2))).alias("after"))
+                         F.get("words", F.col("word")).alias("own"), plain(near(F.col("word") + 2, F.lit(2))).alias("after"))
     each = found.withColumn("candidate", F.explode(F.regexp_extract_all("own", F.lit(f"({OPEN}[^{CLOSE}]*+|{CANDIDATE})"), 1)))
     # In key=value the name before the sign is a neighbour, not part of the value.
     assigned = F.col("candidate").startswith(OPEN)
@@ -97,7 +100,8 @@ def learned_forest(findings: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: in
     """
     known = findings.where("candidate is not null and is_secret is not null")
     sample = known.orderBy(F.xxhash64("candidate", "before"), "candidate", "before").limit(sample_rows)
-    rows = with_features(sample).select(*FEATURES, F.col("is_secret").cast("double").alias("is_secret"))
+    # Stored, as every level of the trees reads it again.
+    rows = Stored(findings.sparkSession, "secret-forest")(with_features(sample).select(*FEATURES, F.col("is_secret").cast("double").alias("is_secret")), "sample")
     if rows.select("is_secret").distinct().count() < 2:
         return None
     forest = RandomForestClassifier(labelCol="is_secret", featuresCol="features", numTrees=30, maxDepth=6, seed=seed, featureSubsetStrategy="sqrt")

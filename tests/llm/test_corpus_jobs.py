@@ -242,6 +242,8 @@ def test_whatever_is_given_to_a_credential_word_is_a_candidate(spark):
         "get /v1?token=0123456789abcdef0&format=json": ["0123456789abcdef0"],
         "password=0123456789abcdef0, then 0123456789abcdef1": ["0123456789abcdef0", "0123456789abcdef1"],
         "monkey: banana, no secret here": [],
+        f'password = "{"pass phrase " * 60}end" now': ["pass phrase " * 60 + "end"],
+        "AbcdefghijklmnopqrstUvw or x7Rt_90q": ["AbcdefghijklmnopqrstUvw", "x7Rt_90q"],
     }
     docs = documents(spark, list(texts)).withColumn("path", F.lit(None).cast("string"))
     got = secret_scan.candidates(docs).orderBy("doc_id", "word").collect()
