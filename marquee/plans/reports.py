@@ -15,8 +15,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.money import SUBTOTAL, as_double, exact_sum, money, money_total, unfit
+from marquee.functions.money import as_double, money, money_total, unfit
 from marquee.functions.time_text import duckdb_time_text, parse_time_text
+from marquee.plans.definitions import (
+    BEST_SELLING_PRODUCTS,
+    ORDER_DETAILS,
+    PRODUCT_SALES,
+    RESERVATIONS_WITH_MOVIES,
+    SHOWING_AVAILABILITY,
+    USER_PURCHASE_HISTORY,
+    reservation_revenue,
+)
 from marquee.sources.tables import read_table, read_tables
 
 
@@ -34,15 +43,7 @@ def _elements(orders: DataFrame, *fields: str) -> DataFrame:
 
 def order_details(orders: DataFrame) -> DataFrame:
     """One row per purchased element, with the order's header fields repeated."""
-    return _elements(orders, "name", "price").select(
-        "order_id",
-        F.col("tenant_id").alias("order_tenant"),
-        F.col("email").alias("customer_email"),
-        F.col("_p.name").alias("product_name"),
-        F.col("_p.price").alias("product_price"),
-        "total_price",
-        F.col("created_at").alias("order_date"),
-    )
+    return orders.sparkSession.sql(ORDER_DETAILS.sql(), ordenes=orders)
 
 
 def product_sales(orders: DataFrame) -> DataFrame:
@@ -53,14 +54,7 @@ def product_sales(orders: DataFrame) -> DataFrame:
     on the map side, so a hot product or tenant collapses before the
     shuffle.
     """
-    return (
-        _elements(orders, "product_id", "price")
-        .groupBy(F.col("_p.product_id").alias("product_id"), "tenant_id")
-        .agg(
-            F.count(F.lit(1)).alias("cantidad_vendida"),
-            money_total(F.col("_p.price")).alias("ingresos_totales"),
-        )
-    )
+    return orders.sparkSession.sql(PRODUCT_SALES, ordenes=orders)
 
 
 def best_selling_products(sales: DataFrame, catalog: DataFrame, scoped: bool = False) -> DataFrame:
@@ -71,46 +65,15 @@ def best_selling_products(sales: DataFrame, catalog: DataFrame, scoped: bool = F
     catalog.  The catalog is small per tenant, so the planner broadcasts it
     when its measured size allows and shuffles otherwise.
     """
-    products = catalog.select("product_id", F.col("name").alias("nombre_producto"), "tenant_id")
-    if scoped:
-        joined = sales.join(products, ["product_id", "tenant_id"])
-    else:
-        joined = sales.drop("tenant_id").join(products, "product_id")
-    return joined.select(
-        "product_id", "nombre_producto", "tenant_id", "cantidad_vendida", "ingresos_totales"
-    ).orderBy(F.col("tenant_id").asc_nulls_last(), F.col("cantidad_vendida").desc())
+    return sales.sparkSession.sql(BEST_SELLING_PRODUCTS.sql(scoped), ventas=sales, productos=catalog)
 
 
 def reservations_with_movies(
     reservations: DataFrame, showings: DataFrame, movies: DataFrame, scoped: bool = False
 ) -> DataFrame:
-    """Reservations with the title of their showing's movie.
-
-    The reservation's own ``movie_title`` is ignored.  Showings are joined
-    to the movie catalog first (a small dimension), and the result is then
-    joined to the reservations on the showing id.
-    """
-    show = showings.select("schedule_id", "movie_id", F.col("tenant_id").alias("_show_tenant"))
-    films = movies.select("movie_id", "titulo", F.col("tenant_id").alias("_movie_tenant"))
-    if scoped:
-        show_movie = show.join(
-            films, (show.movie_id == films.movie_id) & (show._show_tenant == films._movie_tenant)
-        ).select("schedule_id", "_show_tenant", "titulo")
-        joined = reservations.join(
-            show_movie,
-            (reservations.schedule_id == show_movie.schedule_id)
-            & (reservations.tenant_id == show_movie._show_tenant),
-        )
-    else:
-        show_movie = show.join(films, "movie_id").select("schedule_id", "titulo")
-        joined = reservations.join(show_movie, "schedule_id")
-    return joined.select(
-        "reservation_id",
-        reservations.tenant_id.alias("reservation_tenant"),
-        F.col("titulo").alias("movie_title"),
-        reservations.function_date.alias("function_date"),
-        reservations.seats.alias("reserved_seats"),
-    )
+    """Reservations with the title of their showing's movie; their own ``movie_title`` is ignored."""
+    sql = RESERVATIONS_WITH_MOVIES.sql(scoped)
+    return reservations.sparkSession.sql(sql, reservas=reservations, horarios=showings, peliculas=movies)
 
 
 def user_purchase_history(users: DataFrame, orders: DataFrame) -> DataFrame:
@@ -121,15 +84,7 @@ def user_purchase_history(users: DataFrame, orders: DataFrame) -> DataFrame:
     broadcast; otherwise the sort-merge join's skewed partitions are split
     and the matching user rows replicated to each split.
     """
-    known = users.select("email", "tenant_id")
-    bought = orders.select("email", "tenant_id", "order_id", "total_price", "created_at")
-    return known.join(bought, ["email", "tenant_id"]).select(
-        F.col("email").alias("user_email"),
-        F.col("tenant_id").alias("user_tenant"),
-        "order_id",
-        "total_price",
-        F.col("created_at").alias("purchase_date"),
-    )
+    return users.sparkSession.sql(USER_PURCHASE_HISTORY.sql(), usuarios=users, ordenes=orders)
 
 
 def showing_availability(showings: DataFrame, movies: DataFrame, scoped: bool = False) -> DataFrame:
@@ -137,19 +92,7 @@ def showing_availability(showings: DataFrame, movies: DataFrame, scoped: bool =
 
     Reservations are not subtracted; zero and negative values stay.
     """
-    films = movies.select("movie_id", "titulo", F.col("tenant_id").alias("_movie_tenant"))
-    if scoped:
-        joined = showings.join(
-            films, (showings.movie_id == films.movie_id) & (showings.tenant_id == films._movie_tenant)
-        )
-    else:
-        joined = showings.join(films, "movie_id")
-    return joined.select(
-        F.col("titulo").alias("movie_title"),
-        showings.function_date.alias("function_date"),
-        showings.available_seats.alias("available_seats"),
-        showings.tenant_id.alias("function_tenant"),
-    )
+    return showings.sparkSession.sql(SHOWING_AVAILABILITY.sql(scoped), horarios=showings, peliculas=movies)
 
 
 def tenant_reservation_revenue(reservations: DataFrame, orders: DataFrame, fan_out: bool = True) -> DataFrame:
@@ -161,46 +104,10 @@ def tenant_reservation_revenue(reservations: DataFrame, orders: DataFrame, fan_o
     each row of a user who both reserved and ordered counts once.
 
     The pairs are never formed.  Each side is first reduced to one row per
-    (email, tenant_id), which also collapses hot keys such as a box-office
-    account on the map side; the pair counts follow by multiplication:
-    ``reservations = sum(ids * order_rows)`` and
-    ``revenue = sum(reservation_rows * order_total)``.
+    user and tenant, which also collapses hot keys such as a box-office
+    account on the map side; the pair counts follow by multiplication.
     """
-    keys = ["email", "tenant_id"]
-    res = reservations.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("r_rows"), F.count("reservation_id").alias("r_ids")
-    )
-    price = F.col("total_price")
-    ords = (
-        orders.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("o_rows"),
-            exact_sum(price).alias("_exact"),
-            F.sum(price).alias("o_float"),
-            F.count_if(unfit(price)).alias("_unfit"),
-        )
-        .select(
-            *keys,
-            "o_rows",
-            "o_float",
-            F.col("_exact").try_cast(SUBTOTAL).alias("o_sum"),
-            # A user whose total the exact path cannot hold sends its tenant to the floating sum.
-            ((F.col("_unfit") > 0) | (F.col("_exact").isNotNull() & F.col("_exact").try_cast(SUBTOTAL).isNull())).alias("o_unfit"),
-        )
-    )
-    pairs = res.join(ords, keys)
-    if fan_out:
-        reserved = F.col("r_ids") * F.col("o_rows")
-        revenue = F.col("r_rows").cast("decimal(20,0)") * F.col("o_sum")
-        floating = F.col("r_rows") * F.col("o_float")
-    else:
-        reserved = F.col("r_ids")
-        revenue = F.col("o_sum")
-        floating = F.col("o_float")
-    return pairs.groupBy(F.col("tenant_id").alias("reservation_tenant")).agg(
-        F.sum(reserved).alias("total_reservations"),
-        F.when(F.count_if("o_unfit") == 0, as_double(F.sum(revenue))).otherwise(F.sum(floating)).alias("total_revenue"),
-    )
+    return orders.sparkSession.sql(reservation_revenue(fan_out), reservas=reservations, ordenes=orders)
 
 
 # Jobs over a folder of lake tables.
@@ -268,7 +175,7 @@ def daily_tenant_sales(orders: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("orders"),
             F.sum("_units").alias("units"),
-            money_total(F.col("total_price")).alias("revenue"),
+            money_total("total_price").alias("revenue"),
         )
     )
 
@@ -298,7 +205,7 @@ def guest_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
     known = users.select("email", "tenant_id")
     guests = orders.join(known, ["email", "tenant_id"], "left_anti")
     return guests.groupBy("tenant_id").agg(
-        F.count(F.lit(1)).alias("guest_orders"), money_total(F.col("total_price")).alias("guest_revenue")
+        F.count(F.lit(1)).alias("guest_orders"), money_total("total_price").alias("guest_revenue")
     )
 
 
@@ -438,7 +345,7 @@ def monthly_best_sellers(orders: DataFrame) -> DataFrame:
         _elements(orders, "product_id", "price")
         .select("tenant_id", month.alias("order_month"), "_p")
         .groupBy("tenant_id", "order_month", F.col("_p.product_id").alias("product_id"))
-        .agg(F.count(F.lit(1)).alias("units"), money_total(F.col("_p.price")).alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("units"), money_total("_p.price").alias("revenue"))
     )
     ranking = Window.partitionBy("tenant_id", "order_month").orderBy(F.desc("units"))
     return sales.withColumn("sales_rank", F.rank().over(ranking))

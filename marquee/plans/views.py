@@ -1,120 +1,26 @@
-"""The seven named report views, defined in Spark SQL over table names.
+"""The seven named report views.
 
 A view created from a DataFrame keeps the file listing made when it was
 created, so a snapshot swapped in later is not seen (or its old files are
-gone).  These views are SQL text instead: Spark parses and plans them again
-each time they are queried, so they always read the tables' current files.
-
-Each view returns the rows and column names of its report in
-:mod:`marquee.plans.reports`; the tests hold the two to each other.
+gone).  These views are SQL text over table names instead, made from the
+reports' definitions: Spark parses and plans them again each time they are
+queried, so they always read the tables' current files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# A product's revenue, by the rule of marquee.functions.money.money_total: whole
-# parts, fractions and values too large for decimals are summed apart.
-_REVENUE = """
-    |> EXTEND try_cast(price AS DECIMAL(38,18)) AS fine
-    |> EXTEND if(fine IS NULL, try_cast(price AS DECIMAL(38,0)), NULL) AS large
-    |> AGGREGATE count(*) AS cantidad_vendida, count(price) AS priced, sum(price) AS floating,
-                 count_if(price IS NOT NULL AND fine IS NULL AND large IS NULL) AS beyond,
-                 try_add(coalesce(try_cast(sum(floor(fine)) AS DECIMAL(38,0)), 0BD),
-                         coalesce(try_cast(try_sum(large) AS DECIMAL(38,0)), 0BD)) AS whole,
-                 CAST(coalesce(sum(pmod(fine, 1BD)), 0BD) AS DECIMAL(29,18)) AS rest
-       GROUP BY product_id, tenant_id
-    |> SELECT product_id, tenant_id, cantidad_vendida,
-              CASE WHEN beyond > 0 THEN floating
-                   WHEN priced > 0 THEN coalesce(CAST(try_cast(whole AS DECIMAL(18,0)) + rest AS DOUBLE), CAST(whole AS DOUBLE))
-              END AS ingresos_totales"""
+from marquee.plans.definitions import VIEWS
 
 
-def view_statements(tables: dict[str, str]) -> list[tuple[str, str]]:
-    """(view name, Spark SQL) of each report view, in creation order.
+def create_views(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """Create or replace the seven views; one row per view with the rows it returns now.
 
     ``tables`` maps each lake table to a relation Spark SQL can name: a
     catalog table, a view, or a path such as ``parquet.`/lake/ordenes```.
-    The sales view comes before the best-seller view that reads it.
     """
-    o, r, h, m, p, u = (tables[t] for t in ("ordenes", "reservas", "horarios", "peliculas", "productos", "usuarios"))
-    return [
-        (
-            "vista_detalle_ordenes",
-            f"""FROM {o}
-                |> EXTEND explode(products) AS bought
-                |> SELECT order_id, tenant_id AS order_tenant, email AS customer_email, bought.name AS product_name,
-                          bought.price AS product_price, total_price, created_at AS order_date""",
-        ),
-        (
-            "vista_reservas_por_tenant",
-            f"""WITH shown AS (FROM {m} |> SELECT movie_id, titulo AS movie_title
-                               |> JOIN (SELECT movie_id, schedule_id FROM {h}) USING (movie_id))
-                FROM {r}
-                |> DROP movie_title
-                |> JOIN shown USING (schedule_id)
-                |> SELECT reservation_id, tenant_id AS reservation_tenant, movie_title, function_date, seats AS reserved_seats""",
-        ),
-        (
-            "vista_ventas_productos",
-            f"""FROM {o}
-                |> EXTEND explode(products) AS bought
-                |> SELECT tenant_id, bought.product_id, bought.price {_REVENUE}""",
-        ),
-        (
-            "vista_ingresos_productos",
-            f"""FROM vista_ventas_productos
-                |> DROP tenant_id
-                |> JOIN (SELECT product_id, tenant_id, name AS nombre_producto FROM {p}) USING (product_id)
-                |> SELECT product_id, nombre_producto, tenant_id, cantidad_vendida, ingresos_totales
-                |> ORDER BY tenant_id NULLS LAST, cantidad_vendida DESC""",
-        ),
-        (
-            "vista_historial_usuarios",
-            f"""FROM {u}
-                |> SELECT email, tenant_id
-                |> JOIN {o} USING (email, tenant_id)
-                |> SELECT email AS user_email, tenant_id AS user_tenant, order_id, total_price, created_at AS purchase_date""",
-        ),
-        (
-            "vista_disponibilidad_funciones",
-            f"""FROM {m}
-                |> SELECT movie_id, titulo AS movie_title
-                |> JOIN {h} USING (movie_id)
-                |> SELECT movie_title, function_date, available_seats, tenant_id AS function_tenant""",
-        ),
-        (
-            # Every reservation-order pair of a user and tenant counts; each side
-            # is reduced to one row per user and tenant first, so pairs are never
-            # formed and a hot account collapses before the join.
-            "vista_reservas_ingresos",
-            f"""WITH res AS (
-                 SELECT email, tenant_id, count(1) AS r_rows, count(reservation_id) AS r_ids
-                 FROM {r} GROUP BY email, tenant_id
-               ), ords AS (
-                 SELECT email, tenant_id, count(1) AS o_rows, sum(total_price) AS o_float,
-                        try_cast(sum(try_cast(total_price AS DECIMAL(28,6))) AS DECIMAL(24,6)) AS o_sum,
-                        count_if(total_price IS NOT NULL AND try_cast(total_price AS DECIMAL(28,6)) IS NULL) > 0
-                          OR (sum(try_cast(total_price AS DECIMAL(28,6))) IS NOT NULL
-                              AND try_cast(sum(try_cast(total_price AS DECIMAL(28,6))) AS DECIMAL(24,6)) IS NULL)
-                          AS o_unfit
-                 FROM {o} GROUP BY email, tenant_id
-               )
-               SELECT res.tenant_id AS reservation_tenant, sum(r_ids * o_rows) AS total_reservations,
-                      CASE WHEN count_if(o_unfit) = 0
-                           THEN CAST(sum(CAST(r_rows AS DECIMAL(20,0)) * o_sum) AS DOUBLE)
-                           ELSE sum(r_rows * o_float) END AS total_revenue
-               FROM res JOIN ords ON res.email = ords.email AND res.tenant_id = ords.tenant_id
-               GROUP BY res.tenant_id""",
-        ),
-    ]
-
-
-def create_views(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
-    """Create or replace the seven views; one row per view with the rows it returns now."""
-    names = []
-    for view, sql in view_statements(tables):
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {sql}")
-        names.append(view)
-    counts = [(view, spark.table(view).count()) for view in names]
-    return spark.createDataFrame(counts, "view_name string, row_count bigint")
+    tables = tables | {"ventas": "vista_ventas_productos"}
+    for view, sql in VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {sql.format(**tables)}")
+    return spark.createDataFrame([(view, spark.table(view).count()) for view in VIEWS], "view_name string, row_count bigint")

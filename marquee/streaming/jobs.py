@@ -21,7 +21,7 @@ from __future__ import annotations
 import math
 import sys
 import uuid
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import Decimal
 
 import pandas as pd
 
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from marquee.functions.money import as_double, money_total
+from marquee.functions.money import money_total, total_of
 from marquee.operators.tagged import plain_json
 from marquee.operators.validate import Checked, check, quarantine_rows
 from marquee.plans.reports import order_details, reservations_with_movies
@@ -156,7 +156,7 @@ def stream_product_sales(orders: DataFrame, out: str, checkpoint: str) -> Stream
         F.col("p.product_id").alias("product_id"), "tenant_id", F.col("p.price").alias("price")
     )
     changed = elements.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("cantidad_vendida"), money_total(F.col("price")).alias("ingresos_totales")
+        F.count(F.lit(1)).alias("cantidad_vendida"), money_total("price").alias("ingresos_totales")
     )
 
     versions = f"{out}/versions"
@@ -192,16 +192,19 @@ def product_sales_result(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(latest)
 
 
+# Amounts are kept in whole units of 1e-18 as integers of any size, written as text.
 USER_STATE = "r_rows long, r_ids long, o_rows long, o_priced long, o_sum string, o_odd array<long>"
-TENANT_DELTA = (
-    "tenant_id string, d_users long, d_reservations long, d_priced long, d_revenue string, d_odd array<long>"
-)
-_CENT_MILLS = Decimal("0.000001")
+TENANT_DELTA = "tenant_id string, d_users long, d_reservations long, d_priced long, d_whole string, d_units string, d_odd array<long>"
+UNIT_DIGITS = 18
 
 
-def _price(value: float) -> Decimal:
-    """A stored double as the decimal it prints as, to six places."""
-    return Decimal(repr(float(value))).quantize(_CENT_MILLS, rounding=ROUND_HALF_UP)
+def _units(value: float) -> int:
+    """A stored double as the decimal it prints as, in units."""
+    sign, digits, exponent = Decimal(repr(float(value))).as_tuple()
+    shift = exponent + UNIT_DIGITS
+    whole = int("".join(map(str, digits)))
+    whole = whole * 10**shift if shift >= 0 else whole // 10**-shift
+    return -whole if sign else whole
 
 
 USER_SUMS = (
@@ -216,12 +219,12 @@ def _user_sums(frames):
     arrive flagged in o_nan with a null price; pandas shows nulls as NaN.
     """
     for pdf in frames:
-        prices, zero = pdf["total_price"], Decimal(0)
+        prices = pdf["total_price"]
         sums = pdf.drop(columns="total_price").assign(
             o_priced=prices.notna().astype("int64") + pdf["o_nan"],
             o_high=(prices == math.inf).astype("int64"),
             o_low=(prices == -math.inf).astype("int64"),
-            o_sum=pd.Series([_price(p) if math.isfinite(p) else zero for p in prices], index=pdf.index, dtype=object),
+            o_sum=pd.Series([_units(p) if math.isfinite(p) else 0 for p in prices], index=pdf.index, dtype=object),
         )
         sums = sums.groupby(["email", "tenant_id"], sort=False, as_index=False).sum()
         yield sums.assign(o_sum=[str(s) for s in sums["o_sum"]])
@@ -240,28 +243,30 @@ def _tenant_deltas(key, batches, state):
     _, tenant = key
     if state.exists:
         r_rows, r_ids, o_rows, o_priced, o_sum, o_odd = state.get
-        o_sum, o_odd = Decimal(o_sum), list(o_odd)
+        o_sum, o_odd = int(o_sum), list(o_odd)
     else:
-        r_rows = r_ids = o_rows = o_priced = 0
-        o_sum, o_odd = Decimal(0), [0, 0, 0]
+        r_rows = r_ids = o_rows = o_priced = o_sum = 0
+        o_odd = [0, 0, 0]
     before = (r_rows, r_ids, o_rows, o_priced, o_sum, list(o_odd))
     for pdf in batches:
         r_rows += int(pdf["r_row"].sum())
         r_ids += int(pdf["r_id"].sum())
         o_rows += int(pdf["o_row"].sum())
         o_priced += int(pdf["o_priced"].sum())
-        o_sum += sum(map(Decimal, pdf["o_sum"]), Decimal(0))
+        o_sum += sum(map(int, pdf["o_sum"]))
         o_odd = [k + int(pdf[c].sum()) for k, c in zip(o_odd, ("o_nan", "o_high", "o_low"))]
     state.update((r_rows, r_ids, o_rows, o_priced, str(o_sum), o_odd))
     b_rows, b_ids, b_orows, b_priced, b_sum, b_odd = before
     paired = int(r_rows > 0 and o_rows > 0) - int(b_rows > 0 and b_orows > 0)
+    whole, units = divmod(r_rows * o_sum - b_rows * b_sum, 10**UNIT_DIGITS)
     yield pd.DataFrame(
         {
             "tenant_id": [tenant],
             "d_users": [paired],
             "d_reservations": [r_ids * o_rows - b_ids * b_orows],
             "d_priced": [r_rows * o_priced - b_rows * b_priced],
-            "d_revenue": [str(r_rows * o_sum - b_rows * b_sum)],
+            "d_whole": [str(whole)],
+            "d_units": [str(units)],
             "d_odd": [[r_rows * n - b_rows * m for n, m in zip(o_odd, b_odd)]],
         }
     )
@@ -321,7 +326,8 @@ def stream_tenant_revenue(reservations: DataFrame, orders: DataFrame, out: str,
             F.col("d_users").alias("users"),
             F.col("d_reservations").alias("reservations"),
             F.col("d_priced").alias("priced"),
-            F.col("d_revenue").cast("decimal(38,6)").alias("revenue"),
+            F.col("d_whole").cast("decimal(38,0)").alias("whole"),
+            F.col("d_units").cast("decimal(38,0)").alias("units"),
             F.col("d_odd")[0].alias("nan_pairs"),
             F.col("d_odd")[1].alias("pos_inf_pairs"),
             F.col("d_odd")[2].alias("neg_inf_pairs"),
@@ -333,7 +339,8 @@ def stream_tenant_revenue(reservations: DataFrame, orders: DataFrame, out: str,
             F.sum("users").alias("users"),
             F.sum("reservations").alias("reservations"),
             F.sum("priced").alias("priced"),
-            F.sum("revenue").cast("decimal(38,6)").alias("revenue"),
+            F.sum("whole").alias("whole"),
+            F.sum("units").alias("units"),
             F.sum("nan_pairs").alias("nan_pairs"),
             F.sum("pos_inf_pairs").alias("pos_inf_pairs"),
             F.sum("neg_inf_pairs").alias("neg_inf_pairs"),
@@ -350,6 +357,7 @@ def tenant_revenue_result(spark: SparkSession, out: str) -> DataFrame:
     latest = _latest_version(spark, f"{out}/versions", 1 << 62)
     if latest is None:
         return spark.createDataFrame([], "reservation_tenant string, total_reservations bigint, total_revenue double")
+    finite = {"whole": "whole", "units": "units", "cents": "0", "floating": "0D", "priced": "1", "beyond": "0"}
     return (
         spark.read.parquet(latest)
         .where(F.col("users") > 0)
@@ -360,7 +368,7 @@ def tenant_revenue_result(spark: SparkSession, out: str) -> DataFrame:
             .when((F.col("nan_pairs") > 0) | ((F.col("pos_inf_pairs") > 0) & (F.col("neg_inf_pairs") > 0)), F.lit(math.nan))
             .when(F.col("pos_inf_pairs") > 0, F.lit(math.inf))
             .when(F.col("neg_inf_pairs") > 0, F.lit(-math.inf))
-            .otherwise(as_double(F.col("revenue")))
+            .otherwise(F.expr(total_of(finite)))
             .alias("total_revenue"),
         )
     )

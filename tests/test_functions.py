@@ -103,8 +103,8 @@ def test_money_total_is_exact_for_prices(spark):
 
     prices = [0.1, 0.2, 0.3, None, 19.99]
     df = spark.createDataFrame([(p,) for p in prices], "p double").repartition(3)
-    assert df.agg(money_total(F.col("p"))).first()[0] == 20.59
-    assert spark.createDataFrame([(None,)], "p double").agg(money_total(F.col("p"))).first()[0] is None
+    assert df.agg(money_total("p")).first()[0] == 20.59
+    assert spark.createDataFrame([(None,)], "p double").agg(money_total("p")).first()[0] is None
 
 
 @pytest.mark.parametrize(
@@ -123,10 +123,28 @@ def test_money_total_falls_back_for_unfit_values(spark, prices, want):
 
     from marquee.functions import money_total
 
-    got = spark.createDataFrame([(p,) for p in prices], "p double").agg(money_total(F.col("p"))).first()[0]
+    got = spark.createDataFrame([(p,) for p in prices], "p double").agg(money_total("p")).first()[0]
     assert math.isnan(got) if want == "nan" else got == want
 
 
+@pytest.mark.parametrize("fan_out", [True, False])
+def test_revenue_is_the_exact_decimal_sum(spark, fan_out):
+    """Made-up totals: tiny, huge and mixed ones, against sums of Python decimals."""
+    from decimal import Decimal, localcontext
+
+    from marquee.plans import reports as R
+    from marquee.schemas import LAKE_DDL
+
+    totals = {"T1": [1e-7], "T2": [1e15, 0.1], "T3": [1.23e23, 2.5], "T4": [0.1] * 7 + [999999.99, -3.33, 1e6 + 0.01], "T5": [None], "T6": [1e17, 0.3, -1e17], "T7": [-0.01, -12.345]}
+    times = 3 if fan_out else 1
+    res = spark.createDataFrame([(f"R{k}", "a@x", t, None, None, None, 1) for t in totals for k in range(3)], LAKE_DDL["reservas"])
+    ords = spark.createDataFrame([("O", "a@x", t, None, p, []) for t, prices in totals.items() for p in prices], LAKE_DDL["ordenes"])
+    got = {r.reservation_tenant: r.total_revenue for r in R.tenant_reservation_revenue(res, ords, fan_out).collect()}
+    with localcontext(prec=80):
+        want = {t: float(sum(Decimal(repr(p)) for p in prices) * times) if prices != [None] else None for t, prices in totals.items()}
+    assert got == want
+
+
 def test_revenue_report_with_unfit_total(spark):
     from marquee.plans import reports as R
     from marquee.schemas import LAKE_DDL
@@ -147,4 +165,4 @@ def test_money_totals_keep_small_decimals_beside_large_values(spark, prices, tot
     from marquee.functions.money import money_total
 
     rows = spark.createDataFrame([(p,) for p in prices], "price double")
-    assert rows.agg(money_total(F.col("price"))).first()[0] == total
+    assert rows.agg(money_total("price")).first()[0] == total

@@ -203,4 +203,18 @@ def test_a_busy_user_reaches_its_state_as_one_row_a_batch():
     prices = [0.1, float("inf"), float("nan"), 2.5] * 500
     events = pd.DataFrame({"email": "a", "tenant_id": "t", "r_row": 0, "r_id": 0, "o_row": 1, "total_price": prices, "o_nan": [0, 0, 1, 0] * 500})
     got = [tuple(row) for sums in S._user_sums([events, events[:1]]) for row in sums[[c.split()[0] for c in S.USER_SUMS.split(", ")]].to_numpy()]
-    assert got == [("a", "t", 0, 0, 2000, 2000, 500, 500, 0, "1300.000000"), ("a", "t", 0, 0, 1, 1, 0, 0, 0, "0.100000")]
+    assert got == [("a", "t", 0, 0, 2000, 2000, 500, 500, 0, str(1300 * 10**18)), ("a", "t", 0, 0, 1, 1, 0, 0, 0, str(10**17))]
+
+
+def test_revenue_stream_is_exact_for_tiny_and_huge_totals(spark):
+    """Made-up orders whose totals have few or very many digits."""
+    from marquee.schemas import LAKE_DDL
+
+    base = work_dir(spark, "test")
+    totals = {"T1": [1e-7, 2e-7], "T2": [1e15, 0.1], "T3": [1e23], "T4": [-0.01, 0.03]}
+    res = spark.createDataFrame([("R", "a@x", t, None, None, None, 1) for t in totals], LAKE_DDL["reservas"])
+    ords = spark.createDataFrame([("O", "a@x", t, None, p, []) for t, prices in totals.items() for p in prices], LAKE_DDL["ordenes"])
+    res.write.parquet(f"{base}/in/reservas.parquet")
+    ords.write.parquet(f"{base}/in/ordenes.parquet")
+    got = {r.reservation_tenant: r.total_revenue for r in S.run_stream_tenant_reservation_revenue(spark, f"{base}/in").collect()}
+    assert got == {"T1": 3e-7, "T2": 1e15 + 0.1, "T3": 1e23, "T4": 0.02}
