@@ -2,7 +2,8 @@
 
 One distributed job scans the listed source tables, decodes every item to
 plain JSON and writes each table's lines to its own staging folder, while
-an observation counts items and undecodable items per table.  Each table
+an observation counts items and undecodable items per table.  Should that job
+fail, each table is written by a job of its own.  Each table
 is then published on its own: a table with undecodable items, or whose
 publish fails, keeps its old snapshot, the reason is noted under
 ``_failures``, and the others go on.
@@ -17,6 +18,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +55,20 @@ def _read_marker(spark: SparkSession, path: str) -> dict | None:
     return json.loads(files.read_text_file(spark, path))
 
 
-def ingest(
+@dataclass
+class TableRun:
+    """How the ingest of one source table ended."""
+
+    source: str
+    status: str
+    items_scanned: int
+    rows_written: int
+    reason: str | None
+    started_at: datetime
+    finished_at: datetime
+
+
+def ingest_tables(
     spark: SparkSession,
     items: DataFrame,
     root: str,
@@ -60,8 +76,8 @@ def ingest(
     entities=ENTITIES,
     run_id: str | None = None,
     before_publish: Callable[[str], None] | None = None,
-) -> DataFrame:
-    """Snapshot the listed entities of a stage; one report row per source table.
+) -> list[TableRun]:
+    """Snapshot the listed entities of a stage; says for each source table how that ended.
 
     ``before_publish`` is called with each source name just before its
     snapshot is swapped in.  Raising :class:`RunStopped` there stops the
@@ -70,58 +86,93 @@ def ingest(
     """
     run_id = run_id or uuid.uuid4().hex
     sources = dict(zip(source_names(stage, entities), entities))
-    report: dict[str, tuple] = {}
+    done: dict[str, TableRun] = {}
     for source in sources:
-        done = _read_marker(spark, _marker(root, stage, run_id, source))
-        if done:
-            report[source] = (source, "ok", done["items_scanned"], done["rows_written"])
-    todo = [s for s in sources if s not in report]
-    if todo:
-        selected = scan_items(items, stage, [sources[s] for s in todo])
-        decoded = selected.select("table_name", plain_json("item").alias("value"))
-        metrics = []
-        for i, source in enumerate(todo):
-            mine = F.col("table_name") == source
-            metrics.append(F.count_if(mine).alias(f"n{i}"))
-            metrics.append(F.count_if(mine & F.col("value").isNull()).alias(f"bad{i}"))
-        obs, written = Observation(f"ingest-{run_id}"), Observation(f"written-{run_id}")
-        staged = staging_path(root, stage, f"run-{run_id}")
+        marked = _read_marker(spark, _marker(root, stage, run_id, source))
+        if marked:
+            done[source] = TableRun(source, "ok", marked["items_scanned"], marked["rows_written"], None, datetime.now(), datetime.now())
+    todo = [s for s in sources if s not in done]
+    begun = datetime.now()
+    written = _written(spark, items, root, stage, {s: sources[s] for s in todo}, run_id) if todo else {}
+    for source in todo:
+        target, lines = snapshot_path(root, stage, source), written[source]
+        try:
+            if lines.problem:
+                raise lines.problem
+            if lines.undecodable:
+                raise ValueError(f"{lines.undecodable} items of {source} could not be decoded")
+            if not files.exists(spark, lines.folder):
+                spark.createDataFrame([], "value string").write.text(lines.folder)
+            if before_publish:
+                before_publish(source)
+            swap_in(spark, lines.folder, target, catalog_name(sources[source], stage))
+            report = {"items_scanned": lines.scanned, "rows_written": lines.written}
+            files.write_text_file(spark, _marker(root, stage, run_id, source), json.dumps(report))
+            done[source] = TableRun(source, "ok", lines.scanned, lines.written, None, begun, datetime.now())
+        except RunStopped:
+            raise
+        except Exception as problem:
+            reason = f"{type(problem).__name__}: {problem}"
+            files.write_text_file(spark, f"{stage_root(root, stage)}/_failures/{run_id}-{snapshot_folder(source)}-{uuid.uuid4().hex[:8]}.txt", reason)
+            done[source] = TableRun(source, "failed", lines.scanned, line_count(spark, target), reason, begun, datetime.now())
+    # Published parts were moved out; what is left are parts of failed tables.
+    for staged in {w.staged for w in written.values() if files.exists(spark, w.staged)}:
+        files.remove_own_staging(spark, staged)
+    return [done[s] for s in sources]
+
+
+@dataclass
+class _Lines:
+    """What one table's items became: decoded lines in a staging folder, or the problem that stopped them."""
+
+    staged: str
+    folder: str
+    scanned: int = 0
+    undecodable: int = 0
+    written: int = 0
+    problem: Exception | None = None
+
+
+def _written(spark: SparkSession, items: DataFrame, root: str, stage: str, sources: dict[str, str], run_id: str) -> dict[str, _Lines]:
+    """Decode and write the lines of all the tables in one pass; if that fails, of each table on its own."""
+    staged = staging_path(root, stage, f"run-{run_id}")
+    lines = {s: _Lines(staged, f"{staged}/folder={snapshot_folder(s)}") for s in sources}
+    decoded = scan_items(items, stage, list(sources.values())).select("table_name", plain_json("item").alias("value"))
+    metrics = []
+    for i, source in enumerate(sources):
+        mine = F.col("table_name") == source
+        metrics += [F.count_if(mine).alias(f"n{i}"), F.count_if(mine & F.col("value").isNull()).alias(f"bad{i}")]
+    scanned, kept = Observation(f"ingest-{uuid.uuid4().hex}"), Observation(f"written-{uuid.uuid4().hex}")
+    try:
         (
-            decoded.observe(obs, *metrics)
+            decoded.observe(scanned, *metrics)
             .where(F.col("value").isNotNull())
             .select(F.regexp_replace("table_name", "-", "_").alias("folder"), "value")
-            .observe(written, *[F.count_if(F.col("folder") == snapshot_folder(s)).alias(f"n{i}") for i, s in enumerate(todo)])
+            .observe(kept, *[F.count_if(F.col("folder") == snapshot_folder(s)).alias(f"n{i}") for i, s in enumerate(sources)])
             .write.partitionBy("folder")
             .text(staged)
         )
-        counts = obs.get
-        for i, source in enumerate(todo):
-            target = snapshot_path(root, stage, source)
-            scanned, lines = counts[f"n{i}"], written.get[f"n{i}"]
-            try:
-                if counts[f"bad{i}"]:
-                    raise ValueError(f"{counts[f'bad{i}']} items of {source} could not be decoded")
-                part = f"{staged}/folder={snapshot_folder(source)}"
-                if not files.exists(spark, part):
-                    spark.createDataFrame([], "value string").write.text(part)
-                if before_publish:
-                    before_publish(source)
-                swap_in(spark, part, target, catalog_name(sources[source], stage))
-                files.write_text_file(
-                    spark,
-                    _marker(root, stage, run_id, source),
-                    json.dumps({"items_scanned": scanned, "rows_written": lines}),
-                )
-                report[source] = (source, "ok", scanned, lines)
-            except RunStopped:
-                raise
-            except Exception as problem:
-                reason = f"{stage_root(root, stage)}/_failures/{run_id}-{snapshot_folder(source)}-{uuid.uuid4().hex[:8]}.txt"
-                files.write_text_file(spark, reason, f"{type(problem).__name__}: {problem}")
-                report[source] = (source, "failed", scanned, line_count(spark, target))
-        # Published parts were moved out; what is left are parts of failed tables.
-        files.remove_own_staging(spark, staged)
-    return spark.createDataFrame([report[s] for s in sources], INGEST_REPORT)
+    except Exception as problem:
+        if len(sources) > 1:
+            return {s: _written(spark, items, root, stage, {s: e}, run_id)[s] for s, e in sources.items()}
+        return {s: replace(line, problem=problem) for s, line in lines.items()}
+    for i, line in enumerate(lines.values()):
+        line.scanned, line.undecodable, line.written = scanned.get[f"n{i}"], scanned.get[f"bad{i}"], kept.get[f"n{i}"]
+    return lines
+
+
+def ingest(
+    spark: SparkSession,
+    items: DataFrame,
+    root: str,
+    stage: str = "prod",
+    entities=ENTITIES,
+    run_id: str | None = None,
+    before_publish: Callable[[str], None] | None = None,
+) -> DataFrame:
+    """The same run as :func:`ingest_tables`, as a report with one row per source table."""
+    runs = ingest_tables(spark, items, root, stage, entities, run_id, before_publish)
+    return spark.createDataFrame([(r.source, r.status, r.items_scanned, r.rows_written) for r in runs], INGEST_REPORT)
 
 
 def lake_lines(spark: SparkSession, root: str, stage: str = "prod", entities=ENTITIES) -> DataFrame:

@@ -25,6 +25,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -81,8 +83,27 @@ def _check_once(wh: Warehouse, df: DataFrame, contract: Contract, keep_raw: bool
     return Checked(wh.spark.read.parquet(path), contract), obs.get, path
 
 
-def load_entity_strict(wh: Warehouse, df: DataFrame, contract: Contract, commit_id: str) -> list:
-    """Validate one entity and commit it with its bridge rows; report rows."""
+@dataclass
+class EntityLoad:
+    """How the load of one entity ended; ``report`` has a row for each of its tables."""
+
+    entity: str
+    report: list
+    failed_fields: list[str]
+    reason: str | None
+    started_at: datetime | None = None
+    finished_at: datetime | None = None
+
+
+def _validation_failure(checked: Checked, entity: str) -> tuple[list[str], str]:
+    """The fields on which rows fail, and one of them with the key of such a row."""
+    key = checked.contract.key
+    found = checked.invalid().select(F.explode(ERRORS).alias("field"), key).groupBy("field").agg(F.min(key).alias("key")).orderBy("field").collect()
+    return [r.field for r in found], f"{entity} has invalid rows: {found[0].field} fails where {key} is {found[0].key}"
+
+
+def load_entity_strict(wh: Warehouse, df: DataFrame, contract: Contract, commit_id: str) -> EntityLoad:
+    """Validate one entity and commit it with its bridge rows."""
     checked, m, checked_path = _check_once(wh, df, contract, keep_raw=False)
     report = [[contract.table, "loaded", m["rows"], m["rows"]]]
     if contract.children:
@@ -90,36 +111,53 @@ def load_entity_strict(wh: Warehouse, df: DataFrame, contract: Contract, commit_
     tables = {contract.table: checked.valid()}
     if contract.children and m["elements"]:
         tables[contract.child_table] = checked.valid_children()
+    failed_fields, reason = [], None
     if m["invalid"]:
         tables, report = {}, [[t, "failed", n, 0] for t, _, n, _ in report]
-    wh.commit(tables, commit_id, json.dumps(report))
+        failed_fields, reason = _validation_failure(checked, contract.entity)
+    done = EntityLoad(contract.entity, report, failed_fields, reason)
+    wh.commit(tables, commit_id, json.dumps([done.entity, done.report, done.failed_fields, done.reason]))
     files.remove_own_staging(wh.spark, checked_path)
-    return report
+    return done
 
 
-def load_strict(
+def load_entities(
     spark: SparkSession,
     lake: dict[str, DataFrame],
     wh: Warehouse,
     entities=ENTITIES,
     run_id: str | None = None,
     after_entity: Callable[[str], None] | None = None,
-) -> DataFrame:
-    """Load the entities in order; one report row per target table."""
+) -> list[EntityLoad]:
+    """Load the entities in order; says for each how that ended."""
     run_id = run_id or uuid.uuid4().hex
-    rows = []
+    loads = []
     for entity in entities:
-        contract, commit_id = CONTRACTS[entity], f"{run_id}-{entity}"
+        contract, commit_id, started_at = CONTRACTS[entity], f"{run_id}-{entity}", datetime.now()
         note = wh.note(commit_id)
         try:
-            done = json.loads(note) if note else load_entity_strict(wh, lake[entity], contract, commit_id)
+            done = EntityLoad(*json.loads(note)) if note else load_entity_strict(wh, lake[entity], contract, commit_id)
         except Exception as problem:
-            files.write_text_file(spark, f"{wh.root}/_failures/{commit_id}-{uuid.uuid4().hex[:8]}.txt", f"{type(problem).__name__}: {problem}")
-            done = [[t, "failed", 0, 0] for t in (contract.table, contract.child_table) if t]
-        rows.extend(tuple(r) for r in done)
+            reason = f"{type(problem).__name__}: {problem}"
+            files.write_text_file(spark, f"{wh.root}/_failures/{commit_id}-{uuid.uuid4().hex[:8]}.txt", reason)
+            done = EntityLoad(entity, [[t, "failed", 0, 0] for t in (contract.table, contract.child_table) if t], [], reason)
+        loads.append(replace(done, started_at=started_at, finished_at=datetime.now()))
         if after_entity:
             after_entity(entity)
-    return spark.createDataFrame(rows, LOAD_REPORT)
+    return loads
+
+
+def load_strict(
+    spark: SparkSession,
+    lake: dict[str, DataFrame],
+    wh: Warehouse,
+    entities=ENTITIES,
+    run_id: str | None = None,
+    after_entity: Callable[[str], None] | None = None,
+) -> DataFrame:
+    """The same load as :func:`load_entities`, as a report with one row per target table."""
+    loads = load_entities(spark, lake, wh, entities, run_id, after_entity)
+    return spark.createDataFrame([tuple(r) for done in loads for r in done.report], LOAD_REPORT)
 
 
 def load_lenient(spark: SparkSession, lake: dict[str, DataFrame], wh: Warehouse, entities=ENTITIES) -> DataFrame:

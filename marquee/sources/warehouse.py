@@ -9,6 +9,9 @@ none.  A table is what all commits hold for it.
 * :meth:`Warehouse.append` adds rows by column name; a rerun adds them again.
 * :meth:`Warehouse.commit` adds rows to several tables at once.  A commit that
   exists is complete, so repeating one by its id adds nothing.
+* :meth:`Warehouse.replace_together` replaces the rows of several tables as one
+  unit: the new commit names the folders it takes the place of, and readers
+  leave those out from the moment it appears.
 * :meth:`Warehouse.replace` swaps new rows in only once they are complete, and
   puts the old ones back if that fails.  Replaced rows move to ``_retired`` and
   are never deleted here.
@@ -36,8 +39,15 @@ class Warehouse:
         """Pattern of the folders that hold the table's rows."""
         return self._commit_path(f"*/{table}")
 
+    def _folders(self, table: str) -> list[str]:
+        """Folders that hold the table's rows, without those that a later commit has replaced."""
+        replaced = set()
+        for marker in files.matching(self.spark, self._commit_path("*/_replaces")):
+            replaced |= set(files.read_text_file(self.spark, marker).split("\n"))
+        return [f for f in files.matching(self.spark, self._parts(table)) if "/".join(f.rsplit("/", 2)[1:]) not in replaced]
+
     def exists(self, table: str) -> bool:
-        return bool(files.matching(self.spark, self._parts(table)))
+        return bool(self._folders(table))
 
     def create(self, table: str, schema: T.StructType) -> None:
         """An empty table with the given columns, unless it exists."""
@@ -45,7 +55,7 @@ class Warehouse:
             self.append(table, self.spark.createDataFrame([], schema))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self._parts(table))
+        return self.spark.read.parquet(*self._folders(table))
 
     def row_count(self, table: str) -> int:
         return self.read(table).count() if self.exists(table) else 0
@@ -84,13 +94,25 @@ class Warehouse:
         folder = self.commit(frames)
         return {table: self.spark.read.parquet(f"{folder}/{table}").count() for table in frames}
 
+    def replace_together(self, frames: dict[str, DataFrame], added: dict[str, DataFrame] | None = None) -> str:
+        """Give several tables new rows, and add rows to others, as one unit; returns the commit's folder."""
+        old = [f for table in frames for f in self._folders(table)]
+        staged = self._staged(frames | (added or {}))
+        files.write_text_file(self.spark, f"{staged}/_replaces", "\n".join("/".join(f.rsplit("/", 2)[1:]) for f in old))
+        target = self._commit_path(uuid.uuid4().hex)
+        files.rename(self.spark, staged, target)
+        # Nobody reads these any more; a run stopped here leaves them where they are.
+        for folder in old:
+            files.rename(self.spark, folder, f"{self.root}/_retired/{'/'.join(folder.rsplit('/', 2)[1:])}")
+        return target
+
     def replace(self, table: str, df: DataFrame) -> None:
         """Replace the table's rows; the old rows stay if the write or the swap fails."""
         staged = self._staged({table: df})
         retired = f"{self.root}/_retired/{table}-{uuid.uuid4().hex}"
         moved = []
         try:
-            for k, part in enumerate(files.matching(self.spark, self._parts(table))):
+            for k, part in enumerate(self._folders(table)):
                 files.rename(self.spark, part, f"{retired}/{k}")
                 moved.append((f"{retired}/{k}", part))
             files.rename(self.spark, staged, self._commit_path(uuid.uuid4().hex))

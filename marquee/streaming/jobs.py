@@ -12,8 +12,9 @@ once:
 * jobs that write several tables make each micro-batch one commit, named by
   stream and batch, and a batch that is replayed after a restart finds it.
 
-Nothing here needs a watermark: no result depends on event time, so late
-rows count like any other.
+No result depends on the order of arrival: late rows count like any other.
+The daily sales keep a watermark on the order time, which only tells which
+days are settled.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from marquee.functions.money import money_total, total_of
+from marquee.functions.money import money_sums, money_total, total_of, weighted
+from marquee.functions.time_text import parse_time_text
 from marquee.operators.tagged import plain_json
 from marquee.operators.validate import Checked, check, quarantine_rows
 from marquee.plans.reports import order_details, reservations_with_movies
@@ -374,6 +376,82 @@ def tenant_revenue_result(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+# Daily sales ------------------------------------------------------------------
+
+#: Batches after which the daily sales' changes are added up into one table.
+BATCHES_PER_BASE = 50
+
+
+def _versions_between(spark: SparkSession, versions: str, first: int, before: int) -> list[str]:
+    """Versions written for the batch ids from ``first`` up to ``before``."""
+    found = []
+    for group in files.list_names(spark, versions):
+        if group.isdigit() and first // VERSIONS_PER_GROUP <= int(group) and int(group) * VERSIONS_PER_GROUP < before:
+            names = [n for n in files.list_names(spark, f"{versions}/{group}") if n.isdigit() and first <= int(n) < before]
+            found += [f"{versions}/{group}/{n}" for n in names]
+    return found
+
+
+def _daily_sums(spark: SparkSession, out: str, before: int) -> DataFrame | None:
+    """Sums per tenant and day of all batches below ``before``: the latest base and the changes since."""
+    base = _latest_version(spark, f"{out}/bases", before)
+    first = int(base.rsplit("/", 1)[1]) + 1 if base else 0
+    paths = ([base] if base else []) + _versions_between(spark, f"{out}/changes", first, before)
+    if not paths:
+        return None
+    sums = {name: F.expr(s) for name, s in weighted(money_sums("total_price"), "1").items()}
+    counts = {name: F.sum(name) for name in ("orders", "units_sold")}
+    changes = spark.read.parquet(*paths)
+    # The types stay those of the first sums, however often they are added up.
+    totals = [c.cast(changes.schema[n].dataType).alias(n) for n, c in (counts | sums).items()]
+    return changes.groupBy("tenant_id", "order_day").agg(*totals, F.max("latest").alias("latest"))
+
+
+def stream_daily_sales(orders: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Keep orders, units and exact revenue per tenant and order day up to date.
+
+    Every micro-batch adds one small table with the sums of its own orders, so
+    its work grows with the batch, whatever is stored already; now and then
+    those tables are added up into a base.  A table is named by its batch and
+    appears by one rename, and a batch that is replayed after a restart finds
+    it.  Orders of settled days correct their day like any other.
+    """
+    spark = orders.sparkSession
+    timed = orders.select("tenant_id", parse_time_text("created_at").alias("ordered"), "total_price", F.coalesce(F.size("products"), F.lit(0)).alias("sold"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if files.exists(spark, _version_path(f"{out}/changes", batch_id)):
+            return
+        if batch_id and batch_id % BATCHES_PER_BASE == 0 and not files.exists(spark, _version_path(f"{out}/bases", batch_id - 1)):
+            _publish_version(spark, _daily_sums(spark, out, batch_id), f"{out}/bases", batch_id - 1)
+        sums = [F.expr(s).alias(name) for name, s in money_sums("total_price").items()]
+        # A size of -1 stands for a missing array.
+        changed = batch.groupBy("tenant_id", F.to_date("ordered").alias("order_day")).agg(
+            F.count("*").alias("orders"), F.sum(F.greatest("sold", F.lit(0))).alias("units_sold"), *sums, F.max("ordered").alias("latest")
+        )
+        _publish_version(spark, changed, f"{out}/changes", batch_id)
+
+    return timed.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def daily_sales_result(spark: SparkSession, out: str, lateness: str = "INTERVAL 2 DAYS") -> DataFrame:
+    """The current result of :func:`stream_daily_sales`, with ``settled``.
+
+    The watermark is the latest order time seen, less the expected lateness; days before
+    the one it lies in are settled.  Orders without a readable time are under
+    a null day, which never is.
+    """
+    sums = _daily_sums(spark, out, 1 << 62)
+    if sums is None:
+        return spark.createDataFrame([], "tenant_id string, order_day date, orders long, units long, total_revenue double, settled boolean")
+    watermark = sums.agg(F.max("latest") - F.expr(lateness)).first()[0]
+    total = F.expr(total_of({name: name for name in money_sums("total_price")}))
+    settled = F.coalesce(F.col("order_day") < F.lit(watermark and watermark.date()), F.lit(False))
+    return sums.select(
+        "tenant_id", "order_day", "orders", F.col("units_sold").alias("units"), total.alias("total_revenue"), settled.alias("settled")
+    )
+
+
 # Validation -------------------------------------------------------------------
 
 
@@ -454,6 +532,14 @@ def run_stream_tenant_reservation_revenue(spark, folder: str) -> DataFrame:
     return tenant_revenue_result(spark, f"{base}/out")
 
 
+def run_stream_daily_tenant_sales(spark, folder: str) -> DataFrame:
+    from marquee.sources.tables import stream_table
+
+    base = _base(spark)
+    stream_daily_sales(stream_table(spark, folder, "ordenes"), f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    return daily_sales_result(spark, f"{base}/out").drop("settled")
+
+
 def run_stream_validate_orders(spark, folder: str) -> DataFrame:
     from marquee.sources.tables import stream_table
 
