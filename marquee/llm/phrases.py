@@ -8,10 +8,11 @@ shuffled.  Those found frequent are marked in a bitmap of fixed size that the
 next pass reads.  A phrase that shares its bit with another is counted in vain,
 but none is missed.
 
-The last pass follows each marked fingerprint to the places where it occurs,
-compares the words there, so that phrases which share a fingerprint are told
-apart, and writes out each phrase once for a few megabytes of text.  Counts by
-those texts are exact.
+Then each marked fingerprint is followed to the places where it occurs.  The
+words there are compared, so that phrases which share a fingerprint are told
+apart, and each phrase is written out once for a few megabytes of text.  Counts
+by those texts are exact.  Single words are written out in a last pass, and
+only those that some frequent phrase holds.
 """
 
 from __future__ import annotations
@@ -171,30 +172,51 @@ def _different(words: Words, at: np.ndarray, size: int) -> Iterator[tuple[np.nda
         at = at[~same]
 
 
-def phrase_counts(docs: DataFrame, longest: int = 5, least: int = 100, text_column: str = "text", language_column: str = "lang") -> DataFrame:
-    """Exact counts (``lang``, ``phrase``, ``size``, ``f``) of all phrases of up to ``longest`` words that occur ``least`` times.
-
-    A-Z is lower-cased, words stand between spaces and tabs, and no phrase
-    goes across ``.,;:!?`` or a line's end.  Words are joined by one space.
-    The phrase without words counts all words of its language.
-    """
-    texts = docs.select(F.coalesce(F.col(text_column), F.lit("")).alias("text"), F.coalesce(F.col(language_column), F.lit("und")).alias("lang"))
-    marks = np.zeros(1 << (MARK_BITS - 3), np.uint8)
-    for size in range(1, longest + 1):
-        marks = _mark(marks, _counted(texts, size, marks).where(F.col("n") >= least))
+def _written_out(texts: DataFrame, sizes: range, marks: np.ndarray) -> DataFrame:
+    """Exact counts of the marked phrases of the given sizes, and of all words under the phrase without words."""
 
     def write(batches):
         for batch in batches:
             for words in words_of(batch):
                 totals = np.bincount(words.language, minlength=len(words.languages))
                 yield _rows(words.languages, [""] * totals.size, 0, totals)
-                for size in range(1, longest + 1):
+                for size in sizes:
                     at = np.flatnonzero(words.left >= size)
                     for places, n in _different(words, at[_marked(marks, words.fingerprints(at, size))], size):
                         yield _rows(pa.array(words.languages).take(pa.array(words.language[places])), words.texts(places, size), size, n)
 
-    counts = texts.mapInArrow(write, "lang string, phrase string, size int, f long").groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
-    return counts.where((F.col("f") >= least) | (F.col("size") == 0) & (F.col("f") > 0))
+    return texts.mapInArrow(write, "lang string, phrase string, size int, f long").groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
+
+
+def _word_marks(phrases: DataFrame) -> np.ndarray:
+    """Marks of the words that phrases of two words consist of."""
+
+    def fingerprints(batches):
+        for batch in batches:
+            for words in words_of(batch):
+                found = np.unique(words.fingerprints(np.arange(words.ids.size), 1))
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["fingerprint"])
+
+    words = phrases.where("size = 2").select(F.explode(F.split("phrase", " ")).alias("text"), "lang").distinct()
+    return _mark(np.zeros(1 << (MARK_BITS - 3), np.uint8), words.mapInArrow(fingerprints, "fingerprint long"))
+
+
+def phrase_counts(docs: DataFrame, longest: int = 5, least: int = 100, text_column: str = "text", language_column: str = "lang") -> DataFrame:
+    """Exact counts (``lang``, ``phrase``, ``size``, ``f``) of phrases of two to ``longest`` words that occur ``least`` times, and of their words.
+
+    A-Z is lower-cased, words stand between spaces and tabs, and no phrase
+    goes across ``.,;:!?`` or a line's end.  Words are joined by one space.
+    The phrase without words counts all words of its language.
+    """
+    store = Stored(docs.sparkSession, "phrase-counts")
+    texts = docs.select(F.coalesce(F.col(text_column), F.lit("")).alias("text"), F.coalesce(F.col(language_column), F.lit("und")).alias("lang"))
+    marks = np.zeros(1 << (MARK_BITS - 3), np.uint8)
+    for size in range(1, longest + 1):
+        marks = _mark(marks, _counted(texts, size, marks).where(F.col("n") >= least))
+    phrases = store(_written_out(texts, range(2, longest + 1), marks).where((F.col("f") >= least) & (F.col("size") > 0)), "phrases")
+    # Most frequent words stand in no frequent phrase, so words come last and only where they are needed.
+    words = _written_out(texts, range(1, 2), _word_marks(phrases)).where("f > 0")
+    return phrases.unionByName(words)
 
 
 def _rows(languages, phrases, size: int, n: np.ndarray) -> pa.RecordBatch:
