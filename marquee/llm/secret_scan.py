@@ -1,10 +1,10 @@
 """Credentials in texts, with a random forest that removes false positives.
 
 Every word of eight characters or more with a digit is a candidate, every word
-of sixteen with an inner capital, and whatever follows a credential word and a sign, as in
-``password = "..."``.  A forest learned from labelled
-findings tells credentials from checksums, numbers and file names by the
-candidate itself, the words beside it and the path it was found in.
+of sixteen with an inner capital, and whatever follows a credential word and a
+sign, as in ``password = "..."``.  A forest learned from labelled findings tells
+credentials from checksums, numbers and file names by the candidate itself, the
+words beside it and the path it was found in.
 """
 
 from __future__ import annotations
