@@ -30,10 +30,10 @@ def export_tenants(spark: SparkSession, lake: dict[str, DataFrame], root: str) -
     """Write one data set per tenant and table, and count their rows as written.
 
     Tenants are told apart without regard to case and surrounding spaces; rows
-    stay as they are.  The export appears as a whole and replaces the one before, which
-    stays if anything fails.  A tenant without rows in a table gets an empty
-    data set with the table's columns.  Tenants with very many rows are written
-    by several tasks, and those with few share one.
+    stay as they are.  The export appears as a whole and replaces the one
+    before, which stays if anything fails.  A tenant without rows in a table
+    gets an empty data set with the table's columns.  Tenants with very many
+    rows are written by several tasks, and those with few share one.
     """
     staged = f"{root}/_staging/export-{uuid.uuid4().hex}"
     for table, rows in lake.items():
