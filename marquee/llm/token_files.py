@@ -42,8 +42,8 @@ END_ID = 0
 
 #: Bytes of text encoded together: words repeat, so more text has fewer distinct ones to encode.
 TEXT_BYTES = 12 << 20
-#: Distinct pieces given to the tokenizer at a time.
-PIECES = 20_000
+#: Distinct pieces given to the tokenizer at a time, and joined into one text of it.
+PIECES, JOINED = 20_000, 100
 
 #: Bytes that are white space of their own.
 _SPACE = np.array([b in b" \t\n\v\f\r" for b in range(256)])
@@ -119,9 +119,44 @@ def _by_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @functools.lru_cache(maxsize=2)
 def _encoder(definition: str):
+    """The tokenizer, and how many bytes of text each of its ids stands for."""
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(definition)
+    tokenizer = Tokenizer.from_str(definition)
+    # Byte-level vocabularies write every byte as one character; added tokens are plain text.
+    sizes = {k: len(token) for token, k in tokenizer.get_vocab(with_added_tokens=False).items()}
+    sizes |= {k: len(token.content.encode()) for k, token in tokenizer.get_added_tokens_decoder().items()}
+    return tokenizer, np.array([sizes.get(k, 0) for k in range(max(sizes) + 1)])
+
+
+def _encode_pieces(definition: str, pieces: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of ids of every piece, and the ids of all pieces.
+
+    Pieces are joined before encoding, which takes far fewer calls, and told
+    apart again by the bytes that each id stands for.  A piece is joined to the
+    one before only where white space follows a word, as nothing is encoded
+    across that place.
+    """
+    tokenizer, sizes = _encoder(definition)
+    counts, flat = [np.empty(0, np.int64)], [np.empty(0, np.uint32)]
+    for k in range(0, len(pieces), PIECES):
+        part = pieces[k : k + PIECES]
+        _, offsets, data = part.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[part.offset : part.offset + len(part) + 1]
+        space = _SPACE[np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]]
+        begins, apart = offsets[:-1] - offsets[0], np.arange(len(part)) % JOINED == 0
+        apart[1:] |= ~space[begins[1:]] | space[begins[1:] - 1]
+        edges = np.append(offsets[:-1][apart], offsets[-1])
+        joined = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), data)
+        found = tokenizer.encode_batch_fast(joined.to_pylist(), add_special_tokens=False)
+        ids = np.concatenate([np.array(f.ids, np.uint32) for f in found])
+        ends = np.concatenate([[0], np.cumsum(sizes[ids])])
+        first = np.searchsorted(ends, offsets - offsets[0])
+        if not np.array_equal(ends[first], offsets - offsets[0]):
+            raise ValueError("the tokenizer does not work on bytes")
+        counts.append(np.diff(first))
+        flat.append(ids)
+    return np.concatenate(counts), np.concatenate(flat)
 
 
 def encode(definition: str, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -131,7 +166,7 @@ def encode(definition: str, texts: pa.Array) -> Iterator[np.ndarray]:
     are cut there and every distinct piece is encoded once.  A text with white
     space outside ASCII is encoded whole.
     """
-    tokenizer = _encoder(definition)
+    tokenizer, _ = _encoder(definition)
     texts = texts.cast(pa.large_string()).fill_null("")
     whole = pc.match_substring_regex(texts, _WIDE_SPACE)
     cut = pc.if_else(whole, pa.scalar("", pa.large_string()), texts)
@@ -144,12 +179,7 @@ def encode(definition: str, texts: pa.Array) -> Iterator[np.ndarray]:
     begins = np.append(np.flatnonzero(begins) + offsets[0], offsets[-1])
     pieces = pa.LargeStringArray.from_buffers(len(begins) - 1, pa.py_buffer(begins), data or pa.py_buffer(b"")).dictionary_encode()
 
-    counts, flat = [np.empty(0, np.int64)], [np.empty(0, np.uint32)]
-    for k in range(0, len(pieces.dictionary), PIECES):
-        found = [f.ids for f in tokenizer.encode_batch_fast(pieces.dictionary[k : k + PIECES].to_pylist(), add_special_tokens=False)]
-        counts.append(np.fromiter(map(len, found), np.int64, len(found)))
-        flat.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32, counts[-1].sum()))
-    counts, flat = np.concatenate(counts), np.concatenate(flat)
+    counts, flat = _encode_pieces(definition, pieces.dictionary)
     piece = pieces.indices.to_numpy()
     ends = np.cumsum(counts[piece])
     shift = (np.cumsum(counts) - counts)[piece] - (ends - counts[piece])
