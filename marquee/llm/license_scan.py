@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.stored import Stored
 from marquee.llm.words import LETTERS, gram_hashes, text_batches, word_hashes
 from marquee.sources.tables import read_table
 
@@ -105,30 +106,36 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, texts: dic
     """The documents' word counts, and one row per span that holds a template.
 
     Words are letters and digits with A-Z lower-cased.  Span columns:
-    ``doc_id``, ``template``, ``label``, ``phrase``, ``first_word`` and
-    ``last_word`` (places from 0) and ``covered``, the share of the
-    template's words found.  Of text spans that mostly overlap, the one with
-    the most words found stays.  Null and empty texts have no words and no
-    spans.
+    ``row``, ``doc_id``, ``template``, ``label``, ``phrase``, ``first_word``
+    and ``last_word`` (places from 0) and ``covered``, the share of the
+    template's words found.  ``row`` numbers the documents, so those with the
+    same id or none are judged each by its own text.  Of text spans that
+    mostly overlap, the one with the most words found stays.  Null and empty
+    texts have no words and no spans.
     """
 
     def runs_of(batches):
         for batch in text_batches(batches):
             counts, runs = zip(*_runs(batch.column(1))) if batch.num_rows else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int32()), pa.array(runs, pa.list_(pa.int64()))], ["doc_id", "n_words", "runs"])
+                [batch.column(0), pa.array(counts, pa.int32()), pa.array(runs, pa.list_(pa.int64())), batch.column(2)], ["doc_id", "n_words", "runs", "row"])
 
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    words = docs.mapInArrow(runs_of, "doc_id long, n_words int, runs array<long>")
-    templates = _templates(docs.sparkSession, phrases, texts)
+    spark = docs.sparkSession
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("row"))
+    words = docs.mapInArrow(runs_of, "doc_id long, n_words int, runs array<long>, row long")
+    # One entry more than there are runs: it meets no template and keeps the document's word count.
+    places = words.select("row", "doc_id", "n_words", F.posexplode(F.array_append("runs", F.lit(None).cast("long"))).alias("at", "run"))
     # The templates came as arguments, a few runs each, so they fit every task and the documents' runs stay where they are.
-    votes = words.select("doc_id", F.posexplode("runs").alias("at", "run")).join(F.broadcast(templates), "run")
-    template = ["doc_id", "template", "label", "phrase", "length"]
+    votes = places.join(F.broadcast(_templates(spark, phrases, texts)), "run", "left").where("run IS NULL OR template IS NOT NULL")
+    # Stored, so that every text is read once; few runs stand in a template.
+    votes = Stored(spark, "license-votes")(votes.drop("run"), "votes")
+    words, votes = votes.where("template IS NULL").select("row", "doc_id", "n_words"), votes.where("template IS NOT NULL")
+    template = ["row", "doc_id", "template", "label", "phrase", "length"]
     diagonals = votes.withColumn("diagonal", F.col("at") - F.col("place")).groupBy(*template, "diagonal").agg(
         F.collect_set("place").alias("places"), F.min("at").alias("begin"), F.max("at").alias("end"))
 
     whole = diagonals.where(F.col("phrase") & (F.size("places") == F.col("length") - RUN + 1)).withColumn("covered", F.lit(1.0))
-    near = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+    near = Window.partitionBy("row", "template").orderBy("diagonal")
     starts = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(near) > drift, F.lit(True))
     merged = diagonals.where(~F.col("phrase")).withColumn("starts", starts.cast("int")).withColumn("copy", F.sum("starts").over(near))
     merged = merged.groupBy(*template, "copy").agg(
@@ -138,11 +145,11 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, texts: dic
     # A span goes if one that holds more of its template lies over most of it.
     found = F.struct(F.size(covering).alias("words"), "covered", (-F.col("template")).alias("order"))
     merged = merged.withColumn("found", found)
-    over = merged.select(F.col("doc_id").alias("over_doc"), F.col("begin").alias("over_begin"), F.col("end").alias("over_end"), F.col("found").alias("over_found"))
+    over = merged.select(F.col("row").alias("over_row"), F.col("begin").alias("over_begin"), F.col("end").alias("over_end"), F.col("found").alias("over_found"))
     shared = F.least("end", "over_end") - F.greatest("begin", "over_begin") + RUN
-    merged = merged.join(over, (F.col("doc_id") == F.col("over_doc")) & (F.col("over_found") > F.col("found")) & (2 * shared > F.col("end") - F.col("begin") + RUN), "left_anti")
-    columns = ["doc_id", "template", "label", "phrase", F.col("begin").alias("first_word"), (F.col("end") + RUN - 1).alias("last_word"), "covered"]
-    return words.select("doc_id", "n_words"), whole.select(*columns).union(merged.select(*columns))
+    merged = merged.join(over, (F.col("row") == F.col("over_row")) & (F.col("over_found") > F.col("found")) & (2 * shared > F.col("end") - F.col("begin") + RUN), "left_anti")
+    columns = ["row", "doc_id", "template", "label", "phrase", F.col("begin").alias("first_word"), (F.col("end") + RUN - 1).alias("last_word"), "covered"]
+    return words, whole.select(*columns).union(merged.select(*columns))
 
 
 def license_report(docs: DataFrame) -> DataFrame:
@@ -154,11 +161,11 @@ def license_report(docs: DataFrame) -> DataFrame:
     """
     words, spans = license_spans(docs, texts=license_texts())
     base = F.when(F.col("phrase"), F.col("first_word"))
-    found = spans.groupBy("doc_id").agg(
+    found = spans.groupBy("row").agg(
         F.count(base).alias("n_base"), F.min(base).alias("first_word"), F.max(base).alias("last_word"),
         F.collect_set(F.when(F.col("phrase"), F.col("label"))).alias("base_labels"), F.collect_set("label").alias("labels"), F.max("covered").alias("score"))
     joined = lambda c: F.coalesce(F.array_join(F.sort_array(c), ","), F.lit("")).alias(c)
-    return words.join(found, "doc_id", "left").select(
+    return words.join(found, "row", "left").select(
         "doc_id", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),
         F.col("first_word").cast("long").alias("first_word"), F.col("last_word").cast("long").alias("last_word"),
         joined("base_labels"), joined("labels"), F.coalesce("score", F.lit(0.0)).alias("score"))

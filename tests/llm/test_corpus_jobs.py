@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -154,6 +155,24 @@ def test_license_phrases_and_broken_notices(spark):
     assert [(got[k].n_words, got[k].labels, got[k].score) for k in (2, 3, 4)] == [(0, "", 0.0), (0, "", 0.0), (3, "", 0.0)]
 
 
+def test_license_phrases_equal_a_plain_search(spark):
+    """Made-up texts of words from the phrases, with repeated and missing ids."""
+    draws = random.Random(5)
+    vocabulary = [w for phrase in license_scan.PHRASES for w in phrase.split()] + ["MIT", "x"]
+    texts = [draws.choice([" ", "-", ", "]).join(draws.choices(vocabulary, k=draws.randrange(60))) for _ in range(300)]
+    texts += [f"x {phrase}. {phrase} x" for phrase in license_scan.PHRASES] + ["", None]
+    rows = [(None if k % 7 == 0 else k // 2, text) for k, text in enumerate(texts)]
+    want = []
+    for doc_id, text in rows:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+        places = [(k, label) for phrase, label in license_scan.PHRASES.items() for k in range(len(words)) if words[k : k + len(phrase.split())] == phrase.split()]
+        starts = [k for k, _ in places]
+        want.append((doc_id, len(words), len(places), min(starts, default=None), ",".join(sorted({label for _, label in places}))))
+    found = license_scan.license_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = [(r.doc_id, r.n_words, r.n_base, r.first_word, r.base_labels) for r in found]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
 def test_later_parts_of_licenses_and_related_notices(spark):
     notice = ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
               "as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version.")
