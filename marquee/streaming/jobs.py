@@ -378,7 +378,7 @@ def tenant_revenue_result(spark: SparkSession, out: str) -> DataFrame:
 
 # Daily sales ------------------------------------------------------------------
 
-#: Batches after which the daily sales' changes are added up into one table.
+#: Batches after which the changes of daily sales, or of orders, are put together in one table.
 BATCHES_PER_BASE = 50
 
 
@@ -392,11 +392,16 @@ def _versions_between(spark: SparkSession, versions: str, first: int, before: in
     return found
 
 
-def _daily_sums(spark: SparkSession, out: str, before: int) -> DataFrame | None:
-    """Sums per tenant and day of all batches below ``before``: the latest base and the changes since."""
+def changes_below(spark: SparkSession, out: str, before: int) -> list[str]:
+    """Tables that hold all batches below ``before``: the latest base and the changes since."""
     base = _latest_version(spark, f"{out}/bases", before)
     first = int(base.rsplit("/", 1)[1]) + 1 if base else 0
-    paths = ([base] if base else []) + _versions_between(spark, f"{out}/changes", first, before)
+    return ([base] if base else []) + _versions_between(spark, f"{out}/changes", first, before)
+
+
+def _daily_sums(spark: SparkSession, out: str, before: int) -> DataFrame | None:
+    """Sums per tenant and day of all batches below ``before``: the latest base and the changes since."""
+    paths = changes_below(spark, out, before)
     if not paths:
         return None
     sums = {name: F.expr(s) for name, s in weighted(money_sums("total_price"), "1").items()}
