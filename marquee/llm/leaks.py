@@ -30,8 +30,8 @@ from marquee.sources.tables import read_table
 
 #: Steps read for one signature.
 SAMPLED = 2
-#: Walks, each with its own random bits; REPEATS of them find 95 % of copies with a fifth of the words edited.
-REPEATS = 12
+#: Walks, each with its own random bits; REPEATS of them find 95 % of copies with a fifth of the words edited, short ones included.
+REPEATS = 18
 #: Items with fewer words are no passages and match nothing.
 LEAST_WORDS = 5
 #: Size of the table that tells windows without any match.

@@ -116,6 +116,22 @@ def test_leaks_found_under_edits_and_nowhere_else(spark):
     assert {(r.doc_id, r.item_id, r.edits) for r in leaks.leaked_passages(documents(spark, texts), items).collect()} == {(0, 7, 0), (1, 7, 4)}
 
 
+def test_most_short_passages_are_found_under_many_edits(spark):
+    """Made-up passages of 10 to 15 words with a fifth of the words changed, left out or put in."""
+    draws, items, texts = random.Random(9), [], []
+    for k in range(900):
+        item = invented(1000 + k, (10, 12, 15)[k % 3])
+        copy = list(item)
+        for _ in range(len(item) // 5):
+            place = draws.randrange(len(copy))
+            copy[place : place + draws.randint(0, 1)] = draws.choice([[], ["new"], [f"word{k}"]])
+        items.append((k, " ".join(item)))
+        texts.append(" ".join(invented(5000 + k, 30) + copy + invented(9000 + k, 30)))
+    found = {(r.doc_id, r.item_id) for r in leaks.leaked_passages(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    for kind in range(3):
+        assert sum((k, k) in found for k in range(kind, 900, 3)) >= 0.95 * 300
+
+
 def test_token_files_round_trip(spark, tmp_path):
     definition = token_files.tokenizer_definition()
     texts = ["Plain words, twice twice.", None, "", "tabs\tand  spaces \n\n here ", "ünïcode word\x1cend"] * 2
