@@ -10,6 +10,10 @@ first bits than a window holds; the passes measure this for every vector, and
 all such crowded vectors of a label are compared with each other.  Pairs
 found either way join vectors to components; within a component, every vector then counts its links to all
 others, also those that no window held.
+
+The passes shuffle a code of one byte for each of a vector's numbers, and how
+far the code is off.  That settles nearly every pair; the whole vectors are
+fetched only for pairs that lie too close to the similarity to tell.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from marquee.llm.components import smallest_reachable
 from marquee.llm.stored import Stored
@@ -40,6 +45,8 @@ MOST_MISSED = 0.002
 TASK_ROWS = 40 * WINDOW
 #: Vectors of one component, or crowded ones of one label, that a task compares at a time.
 BLOCK_ROWS = 2048
+#: Covers the rounding of 32-bit products, which compare codes.
+ROUNDING = 1e-5
 
 
 def _agreement(similarity: float) -> float:
@@ -64,19 +71,32 @@ def _units(vectors: pd.Series) -> np.ndarray:
     return v / np.linalg.norm(v, axis=1, keepdims=True)
 
 
+def _codes(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector in whole numbers up to 127, and the distance between the directions of the two."""
+    codes = np.rint(units * (127 / np.abs(units).max(axis=1, keepdims=True))).astype(np.int8)
+    return codes, np.linalg.norm(units - _directions(codes, np.float64), axis=1)
+
+
+def _directions(codes: np.ndarray, kind: type) -> np.ndarray:
+    v = codes.astype(kind)
+    return v / np.linalg.norm(v, axis=1, keepdims=True)
+
+
 def _keys(vectors: DataFrame, passes: int) -> DataFrame:
-    """Each vector once for every pass, with its sort key."""
+    """Each vector's code once for every pass, with its sort key."""
 
     def project(frames):
         for frame in frames:
             for size, part in frame.groupby(frame["embedding"].str.len()):
                 units = _units(part["embedding"])
+                codes, off = _codes(units)
+                part = part[["node", "label"]].assign(size=int(size), code=[c.tobytes() for c in codes], off=off)
                 for k in range(passes):
                     planes = np.random.default_rng((k, int(size))).normal(size=(int(size), KEY_BITS))
                     bits = (units @ planes > 0) @ (1 << np.arange(KEY_BITS - 1, -1, -1, dtype=np.int64))
-                    yield part.assign(round=k, size=int(size), sort_key=bits)
+                    yield part.assign(round=k, sort_key=bits)
 
-    return vectors.mapInPandas(project, "vec_id long, label long, embedding array<double>, round int, size int, sort_key long")
+    return vectors.mapInPandas(project, "node long, label long, size int, code binary, off double, round int, sort_key long")
 
 
 def _log_missed(keys: np.ndarray, window: int, similarity: float, cut_before: bool, cut_after: bool) -> np.ndarray:
@@ -94,11 +114,12 @@ def _log_missed(keys: np.ndarray, window: int, similarity: float, cut_before: bo
 
 
 def _close_pairs(keyed: DataFrame, rows: int, similarity: float, window: int) -> DataFrame:
-    """Links ``a``, ``b`` that join all vectors found alike within the windows of a partition.
+    """Pairs ``a``, ``b`` that join all vectors found alike within the windows of a partition.
 
+    ``sure`` is false where the codes can't tell whether a pair is alike.
     Rows without ``b`` hold ``log_missed`` of vector ``a`` in one pass.
     """
-    order = ["round", "label", "size", "sort_key", "vec_id"]
+    order = ["round", "label", "size", "sort_key", "node"]
 
     def compare(frames):
         held = None
@@ -107,24 +128,52 @@ def _close_pairs(keyed: DataFrame, rows: int, similarity: float, window: int) ->
             frame = frame if held is None else pd.concat([held, frame], ignore_index=True)
             held = frame[-window:]
             for _, part in frame.groupby(_runs(frame[["round", "label", "size"]].to_numpy()), sort=False):
-                units, ids = _units(part["embedding"]), part["vec_id"].to_numpy()
-                parent = np.arange(len(ids))
+                codes = np.frombuffer(b"".join(part["code"]), np.int8).reshape(len(part), -1)
+                units, off, ids = _directions(codes, np.float32), part["off"].to_numpy() + ROUNDING, part["node"].to_numpy()
+                parent, unsure = np.arange(len(ids)), [np.empty((2, 0), np.int64)]
                 for step in range(1, min(window, len(ids) - 1) + 1):
-                    alike = np.flatnonzero(np.einsum("ij,ij->i", units[:-step], units[step:]) >= similarity)
+                    above = np.einsum("ij,ij->i", units[:-step], units[step:]) - similarity
+                    most_off = off[:-step] + off[step:]
+                    near = np.flatnonzero(np.abs(above) < most_off)
+                    unsure.append(np.array([near, near + step]))
+                    alike = np.flatnonzero(above >= most_off)
                     new = alike[parent[alike] != parent[alike + step]]
                     for a in new.tolist():
                         low, high = sorted((parent[a], parent[a + step]))
                         if low != high:
                             parent[parent == high] = low
                 moved = np.flatnonzero(parent != np.arange(len(ids)))
-                yield pd.DataFrame({"a": ids[moved], "b": pd.array(ids[parent[moved]], "Int64"), "log_missed": np.nan})
+                yield _found(ids[moved], ids[parent[moved]], True)
+                a, b = np.concatenate(unsure, axis=1)
+                apart = parent[a] != parent[b]
+                yield _found(ids[a[apart]], ids[b[apart]], False)
                 start = part.index[0]
                 missed = _log_missed(part["sort_key"].to_numpy(), window, similarity, start == 0, start + len(part) == len(frame))
                 new = slice(max(0, known - start), None)
-                yield pd.DataFrame({"a": ids[new], "b": pd.array([None] * len(ids[new]), "Int64"), "log_missed": missed[new]})
+                yield _found(ids[new], [None] * len(ids[new]), True, missed[new])
 
     parts = min(int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + rows // TASK_ROWS)
-    return keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInPandas(compare, "a long, b long, log_missed double")
+    placed = keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    return placed.mapInPandas(compare, "a long, b long, sure boolean, log_missed double")
+
+
+def _found(a, b, sure: bool, log_missed=np.nan) -> pd.DataFrame:
+    return pd.DataFrame({"a": a, "b": pd.array(b, "Int64"), "sure": sure, "log_missed": log_missed})
+
+
+def _alike(pairs: DataFrame, vectors: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose whole vectors are alike."""
+
+    def compare(frames):
+        for frame in frames:
+            for _, part in frame.groupby(frame["first"].str.len()):
+                cosines = np.einsum("ij,ij->i", _units(part["first"]), _units(part["second"]))
+                yield part.loc[cosines >= similarity, ["a", "b"]]
+
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    vectors = vectors.select("node", "embedding")
+    both = pairs.join(vectors.toDF("a", "first"), "a").join(vectors.toDF("b", "second"), "b")
+    return both.mapInPandas(compare, "a long, b long")
 
 
 def _crowded_pairs(crowded: DataFrame, similarity: float, block_rows: int) -> DataFrame:
@@ -134,7 +183,7 @@ def _crowded_pairs(crowded: DataFrame, similarity: float, block_rows: int) -> Da
     crowded = crowded.join(crowded.groupBy(*group).agg(F.count("*").alias("members")), group)
 
     def compare(part):
-        units, ids, block = _units(part["embedding"]), part["vec_id"].to_numpy(), part["block"].to_numpy()
+        units, ids, block = _units(part["embedding"]), part["node"].to_numpy(), part["block"].to_numpy()
         low, high = (np.flatnonzero(block == part[side].iloc[0]) for side in TILE)
         alike = units[low] @ units[high].T >= similarity
         # In a block's own tile, every vector is alike to itself.
@@ -150,7 +199,7 @@ def _crowded_pairs(crowded: DataFrame, similarity: float, block_rows: int) -> Da
                 rows = np.flatnonzero(left & alike[:, new].any(axis=1))
         return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64).query("a != b").drop_duplicates()
 
-    tiles = cut_into_tiles(crowded, "vec_id", F.col("members"), block_rows)
+    tiles = cut_into_tiles(crowded, "node", F.col("members"), block_rows)
     return tiles.groupBy(*group, *TILE).applyInPandas(compare, "a long, b long")
 
 
@@ -166,29 +215,34 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.93, window:
     if their labels are equal and their cosine is at least ``similarity``.
     Vectors that are null, empty or zero, hold a null or non-finite number or
     have no label link with nothing; vectors of different lengths do not link.
-    Equal vectors are compared once and count for each other.
+    Equal vectors are compared once and count for each other.  Rows that share
+    an id are vectors of their own.
     """
     store = Stored(vectors.sparkSession, "vector-copies")
-    vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), "label")
+    kind = vectors.schema["embedding"].dataType
+    if not isinstance(kind, ArrayType) or not isinstance(kind.elementType, FloatType):
+        kind = "array<double>"
+    vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(kind).alias("embedding"), "label")
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     sound = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False)) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
     vectors = vectors.select("vec_id", F.when(sound, F.col("embedding")).alias("embedding"), F.xxhash64("label").alias("label"))
 
-    value = F.xxhash64("label", "embedding").alias("value")
+    node = F.xxhash64("label", "embedding").alias("node")
     firsts = vectors.where("embedding is not null").groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    firsts = store(firsts.select("vec_id", "label", "embedding", "copies", value), "distinct-vectors")
+    firsts = store(firsts.select(node, "vec_id", "label", "embedding", "copies"), "distinct-vectors")
     largest, rows = firsts.groupBy("label").count().agg(F.coalesce(F.max("count"), F.lit(0)), F.coalesce(F.sum("count"), F.lit(0))).first()
     passes = passes_needed(largest, similarity, window)
-    keyed = _keys(firsts.select("vec_id", "label", "embedding"), passes)
+    keyed = _keys(firsts.select("node", "label", "embedding"), passes)
     passed = store(_close_pairs(keyed, rows * passes, similarity, window), "passes")
-    missed = passed.where("b is null").groupBy(F.col("a").alias("vec_id")).agg(F.exp(F.sum("log_missed")).alias("missed"))
-    crowded = firsts.join(missed.where(F.col("missed") > MOST_MISSED), "vec_id", "left_semi").select("vec_id", "label", "embedding")
-    links = passed.where("b is not null").select("a", "b").union(_crowded_pairs(crowded, similarity, block_rows))
-    found = smallest_reachable(links, store)
-
-    joined = firsts.join(found, firsts.vec_id == found.node).select("vec_id", "embedding", "copies", "component")
-    joined = joined.join(joined.groupBy("component").agg(F.count("*").alias("members")), "component")
-    tiles = cut_into_tiles(joined, "vec_id", F.col("members"), block_rows)
+    missed = passed.where("b is null").groupBy(F.col("a").alias("node")).agg(F.exp(F.sum("log_missed")).alias("missed"))
+    crowded = firsts.join(missed.where(F.col("missed") > MOST_MISSED), "node", "left_semi").select("node", "label", "embedding")
+    links = passed.where("b is not null and sure").select("a", "b").union(_alike(passed.where("not sure"), firsts, similarity))
+    found = smallest_reachable(links.union(_crowded_pairs(crowded, similarity, block_rows)), store)
+
+    joined = firsts.join(found, "node").select("node", "vec_id", "embedding", "copies", "component")
+    totals = joined.groupBy("component").agg(F.count("*").alias("members"), F.min("vec_id").alias("component_id"))
+    joined = joined.drop("vec_id").join(totals.drop("component_id"), "component")
+    tiles = cut_into_tiles(joined, "node", F.col("members"), block_rows)
     keys = ["component", *TILE]
 
     def count(part):
@@ -202,14 +256,14 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.93, window:
             linked[low] -= np.diag(alike) * copies[low]
         else:
             linked[high] = copies[low] @ alike
-        return pd.DataFrame({"vec_id": part["vec_id"].to_numpy(), "linked": linked})
-
-    linked = tiles.groupBy(*keys).applyInPandas(count, "vec_id long, linked long")
-    linked = linked.groupBy("vec_id").agg(F.sum("linked").alias("linked"))
-    facts = firsts.select(F.col("vec_id").alias("first_id"), "value", "copies").join(linked, F.col("first_id") == F.col("vec_id"), "left").drop("vec_id")
-    facts = facts.join(found, F.col("first_id") == F.col("node"), "left").select(
-        "value", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "first_id").alias("component"))
-    rows = vectors.select("vec_id", F.when(F.col("embedding").isNotNull(), value).alias("value")).join(store(facts, "links"), "value", "left")
+        return pd.DataFrame({"node": part["node"].to_numpy(), "linked": linked})
+
+    linked = tiles.groupBy(*keys).applyInPandas(count, "node long, linked long")
+    linked = linked.groupBy("node").agg(F.sum("linked").alias("linked"))
+    components = found.join(totals, "component").select("node", "component_id")
+    facts = firsts.select("node", "vec_id", "copies").join(linked, "node", "left").join(components, "node", "left").select(
+        "node", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component_id", "vec_id").alias("component"))
+    rows = vectors.select("vec_id", F.when(F.col("embedding").isNotNull(), node).alias("node")).join(store(facts, "links"), "node", "left")
     component = F.coalesce("component", "vec_id")
     return rows.select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
 
