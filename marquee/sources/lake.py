@@ -38,8 +38,8 @@ def staging_path(root: str, stage: str, label: str) -> str:
     return f"{stage_root(root, stage)}/_staging/{label}-{uuid.uuid4().hex}"
 
 
-def swap_in(spark: SparkSession, staged: str, target: str, table: str | None = None) -> None:
-    """Make a finished staged folder the live one, retiring the old.
+def swap_in(spark: SparkSession, staged: str, target: str, table: str | None = None) -> str | None:
+    """Make a finished staged folder the live one, retiring the old; says where that went.
 
     ``table`` names the catalog table registered over ``target``, if any:
     its cached file listing is dropped, so the next query through the name
@@ -56,6 +56,11 @@ def swap_in(spark: SparkSession, staged: str, target: str, table: str | None = N
         if retired:
             files.rename(spark, retired, target)
         raise
+    _forget_files(spark, table)
+    return retired
+
+
+def _forget_files(spark: SparkSession, table: str | None) -> None:
     if table and spark.catalog.tableExists(f"`{table}`"):
         spark.catalog.refreshTable(f"`{table}`")
 
@@ -80,6 +85,32 @@ def publish_table(spark: SparkSession, df: DataFrame, root: str, stage: str, ent
     return target
 
 
+def publish_together(spark: SparkSession, tables: dict[str, DataFrame], root: str, stage: str) -> None:
+    """Publish the snapshots of several entities; if one of them fails, every old one stays.
+
+    All are written before the first is swapped in, and a failed swap is
+    undone for those before it.
+    """
+    staged = staging_path(root, stage, "together")
+    swapped: list[tuple[str, str | None]] = []
+    try:
+        for entity, df in tables.items():
+            write_json_table(df, f"{staged}/{entity}")
+        for entity in tables:
+            target = snapshot_path(root, stage, f"{entity}-{stage}")
+            swapped.append((entity, swap_in(spark, f"{staged}/{entity}", target, catalog_name(entity, stage))))
+    except Exception:
+        for entity, retired in swapped:
+            target = snapshot_path(root, stage, f"{entity}-{stage}")
+            files.rename(spark, target, f"{staged}/{entity}")
+            if retired:
+                files.rename(spark, retired, target)
+            _forget_files(spark, catalog_name(entity, stage))
+        raise
+    finally:
+        files.remove_own_staging(spark, staged)
+
+
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A snapshot folder as a DataFrame: with the given schema, or inferred."""
     reader = spark.read.option("recursiveFileLookup", "true")
