@@ -25,6 +25,7 @@ import uuid
 from decimal import Decimal
 
 import pandas as pd
+import pyarrow as pa
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -194,8 +195,12 @@ def product_sales_result(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(latest)
 
 
+#: Parts into which the users of a tenant are dealt; each is one entry of the state store, an Arrow batch with a row per user.
+USER_PARTS = 512
+USER_STATE = "users binary"
+USER_COUNTS = ["r_row", "r_id", "o_row", "o_priced", "o_nan", "o_high", "o_low"]
 # Amounts are kept in whole units of 1e-18 as integers of any size, written as text.
-USER_STATE = "r_rows long, r_ids long, o_rows long, o_priced long, o_sum string, o_odd array<long>"
+STORED_USERS = pa.schema([("email", pa.string()), *[(c, pa.int64()) for c in USER_COUNTS], ("o_sum", pa.string())])
 TENANT_DELTA = "tenant_id string, d_users long, d_reservations long, d_priced long, d_whole string, d_units string, d_odd array<long>"
 UNIT_DIGITS = 18
 
@@ -232,44 +237,50 @@ def _user_sums(frames):
         yield sums.assign(o_sum=[str(s) for s in sums["o_sum"]])
 
 
+def _added_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row for each user with the sums of its rows."""
+    codes, emails = pd.factorize(rows["email"])
+    amounts = [0] * len(emails)
+    for user, amount in zip(codes, rows["o_sum"]):
+        amounts[user] += int(amount)
+    return rows[USER_COUNTS].groupby(codes).sum().assign(email=emails, o_sum=[str(a) for a in amounts])
+
+
+def _totals(users: pd.DataFrame) -> list[int]:
+    """What users add to their tenant's totals: users, reservations, priced, NaN, +inf and -inf pairs, and revenue in units."""
+    r_rows = users["r_row"]
+    paired = (r_rows > 0) & (users["o_row"] > 0)
+    pairs = [users["r_id"] * users["o_row"], *[r_rows * users[c] for c in ("o_priced", "o_nan", "o_high", "o_low")]]
+    return [int(n.sum()) for n in (paired, *pairs)] + [sum(r * int(amount) for r, amount in zip(r_rows.tolist(), users["o_sum"]))]
+
+
 def _tenant_deltas(key, batches, state):
-    """Fold one user's new sums into its counters; emit the change of its tenant's totals.
+    """Add new sums to those of a part of a tenant's users; emit the change of the tenant's totals.
 
     A user counts for its tenant once it has both a reservation and an
-    order.  Its pairs are ``r_ids * o_rows`` reservations and
-    ``r_rows * o_sum`` revenue, so the change of the tenant's totals is the
-    new product minus the old one; nothing else is kept.  Totals that are
-    NaN or infinite cannot be summed exactly; they are counted apart
-    (``o_odd``: NaN, +inf, -inf), weighted by reservation rows the same way.
+    order.  Its pairs are ``r_id * o_row`` reservations and ``r_row * o_sum``
+    revenue, so the change of the tenant's totals is the new products minus
+    the old ones; nothing else is kept.  Totals that are NaN or infinite
+    cannot be summed exactly; they are counted apart (``d_odd``: NaN, +inf,
+    -inf), weighted by reservation rows the same way.
     """
-    _, tenant = key
+    rows, before = list(batches), [0] * 7
     if state.exists:
-        r_rows, r_ids, o_rows, o_priced, o_sum, o_odd = state.get
-        o_sum, o_odd = int(o_sum), list(o_odd)
-    else:
-        r_rows = r_ids = o_rows = o_priced = o_sum = 0
-        o_odd = [0, 0, 0]
-    before = (r_rows, r_ids, o_rows, o_priced, o_sum, list(o_odd))
-    for pdf in batches:
-        r_rows += int(pdf["r_row"].sum())
-        r_ids += int(pdf["r_id"].sum())
-        o_rows += int(pdf["o_row"].sum())
-        o_priced += int(pdf["o_priced"].sum())
-        o_sum += sum(map(int, pdf["o_sum"]))
-        o_odd = [k + int(pdf[c].sum()) for k, c in zip(o_odd, ("o_nan", "o_high", "o_low"))]
-    state.update((r_rows, r_ids, o_rows, o_priced, str(o_sum), o_odd))
-    b_rows, b_ids, b_orows, b_priced, b_sum, b_odd = before
-    paired = int(r_rows > 0 and o_rows > 0) - int(b_rows > 0 and b_orows > 0)
-    whole, units = divmod(r_rows * o_sum - b_rows * b_sum, 10**UNIT_DIGITS)
+        stored = pa.ipc.read_record_batch(pa.py_buffer(bytes(state.get[0])), STORED_USERS).to_pandas()
+        rows, before = [stored, *rows], _totals(stored)
+    users = _added_up(pd.concat(rows, ignore_index=True))
+    state.update((pa.RecordBatch.from_pandas(users, STORED_USERS, preserve_index=False).serialize().to_pybytes(),))
+    paired, reservations, priced, *odd, revenue = (n - b for n, b in zip(_totals(users), before))
+    whole, units = divmod(revenue, 10**UNIT_DIGITS)
     yield pd.DataFrame(
         {
-            "tenant_id": [tenant],
+            "tenant_id": [key[0]],
             "d_users": [paired],
-            "d_reservations": [r_ids * o_rows - b_ids * b_orows],
-            "d_priced": [r_rows * o_priced - b_rows * b_priced],
+            "d_reservations": [reservations],
+            "d_priced": [priced],
             "d_whole": [str(whole)],
             "d_units": [str(units)],
-            "d_odd": [[r_rows * n - b_rows * m for n, m in zip(o_odd, b_odd)]],
+            "d_odd": [odd],
         }
     )
 
@@ -289,8 +300,10 @@ def stream_tenant_revenue(reservations: DataFrame, orders: DataFrame, out: str,
     micro-batch emits the change its users make to their tenant's totals,
     and the totals (one row per tenant) are written as a new version named
     by the batch id.  A replayed batch finds its version and is skipped.
-    Per-batch work grows with the batch, not with the number of users, and
-    reservation-order pairs are never formed.
+    The users of a tenant are dealt by email into a fixed number of parts,
+    which are worked on as a whole: a call for every single user would take
+    far longer than its sums.  A micro-batch reads and writes the parts that
+    its users are in, and reservation-order pairs are never formed.
     """
     spark = reservations.sparkSession
     keys = ["email", "tenant_id"]
@@ -314,7 +327,8 @@ def stream_tenant_revenue(reservations: DataFrame, orders: DataFrame, out: str,
     deltas = (
         events.where(F.col("email").isNotNull() & F.col("tenant_id").isNotNull())
         .mapInPandas(_user_sums, USER_SUMS)
-        .groupBy(*keys)
+        .withColumn("part", F.crc32("email") % USER_PARTS)
+        .groupBy("tenant_id", "part")
         .applyInPandasWithState(_tenant_deltas, TENANT_DELTA, USER_STATE, "append", GroupStateTimeout.NoTimeout)
     )
     versions = f"{out}/versions"

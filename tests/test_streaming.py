@@ -218,3 +218,19 @@ def test_revenue_stream_is_exact_for_tiny_and_huge_totals(spark):
     ords.write.parquet(f"{base}/in/ordenes.parquet")
     got = {r.reservation_tenant: r.total_revenue for r in S.run_stream_tenant_reservation_revenue(spark, f"{base}/in").collect()}
     assert got == {"T1": 3e-7, "T2": 1e15 + 0.1, "T3": 1e23, "T4": 0.02}
+
+
+def test_revenue_stream_keeps_users_together(spark):
+    """Made-up customers, far more than parts: the state has an entry for each part, not for each of them."""
+    from marquee.schemas import LAKE_DDL
+
+    base = work_dir(spark, "test")
+    users = [f"u{k}@x" for k in range(1500)]
+    spark.createDataFrame([("R", u, "T", None, None, None, 1) for u in users], LAKE_DDL["reservas"]).write.parquet(f"{base}/in/reservas.parquet")
+    spark.createDataFrame([("O", u, "T", None, 0.1, []) for u in users[500:]], LAKE_DDL["ordenes"]).write.parquet(f"{base}/in/ordenes.parquet")
+    query = S.stream_tenant_revenue(
+        stream_table(spark, f"{base}/in", "reservas"), stream_table(spark, f"{base}/in", "ordenes"), f"{base}/out", f"{base}/ck"
+    )
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 512
+    assert [tuple(r) for r in S.tenant_revenue_result(spark, f"{base}/out").collect()] == [("T", 1000, 100.0)]
