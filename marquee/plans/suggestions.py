@@ -11,6 +11,11 @@ from marquee.functions.time_text import duckdb_time_text, parse_time_text
 from marquee.plans.customers import plain_key
 from marquee.sources.tables import read_table, read_tables
 
+#: Movies of one set of bookings that a task pairs with all others of the set.
+MOVIES_PER_BLOCK = 256
+#: Highest counts of a movie that are looked at for a first bound; for larger sets of bookings all counts are added up.
+COUNTS_KEPT = 100
+
 
 def recommended_movies(reservations: DataFrame, showings: DataFrame, movies: DataFrame, top: int = 10, from_day: str = "2024-12-01") -> DataFrame:
     """The best movies for each customer among those still shown that they have not booked.
@@ -20,8 +25,9 @@ def recommended_movies(reservations: DataFrame, showings: DataFrame, movies: Dat
     smallest id, and movies without a score are left out.
 
     Customers with the same bookings get the same movies, so all is worked out
-    once for each different set of bookings.  A set holds no more than the
-    tenant's catalog.
+    once for each different set of bookings, which is named by its first
+    customer.  :func:`_contenders` finds the movies that can be among a set's
+    best, and only those are scored.
     """
     tenant = plain_key("tenant_id").alias("tenant")
     catalog = movies.select(tenant, "movie_id").where("movie_id IS NOT NULL").distinct()
@@ -32,18 +38,49 @@ def recommended_movies(reservations: DataFrame, showings: DataFrame, movies: Dat
     booked = reservations.select(tenant, plain_key("email").alias("email"), "schedule_id").distinct()
     booked = booked.join(shown.select("tenant", "schedule_id", "movie_id").distinct(), ["tenant", "schedule_id"]).select("tenant", "email", "movie_id").distinct()
     customers = booked.join(ahead, ["tenant", "movie_id"]).groupBy("tenant", "email").agg(F.sort_array(F.collect_list(F.struct("movie_id", "ahead"))).alias("held"))
-    sets = customers.groupBy("tenant", "held").agg(F.count("*").alias("customers"))
-
-    each = sets.select("tenant", "held", "customers", F.explode("held.movie_id").alias("movie"))
-    pairs = each.select("tenant", "movie", "customers", F.explode(F.filter("held", lambda m: m["ahead"])["movie_id"]).alias("movie_id"))
+    # No email is a space, so that one stands for a missing email.
+    sets = customers.groupBy("tenant", "held").agg(F.count("*").alias("customers"), F.coalesce(F.min("email"), F.lit(" ")).alias("like"))
+
+    # Of a set with very many movies, each task pairs a block of them with all others.
+    blocks = sets.withColumn("block", F.explode(F.expr(f"sequence(0, (size(held) - 1) div {MOVIES_PER_BLOCK})"))).repartition("tenant", "like", "block")
+    part = F.expr(f"slice(held.movie_id, block * {MOVIES_PER_BLOCK} + 1, {MOVIES_PER_BLOCK})")
+    pairs = blocks.select("tenant", "customers", "held", F.explode(part).alias("movie"))
+    pairs = pairs.select("tenant", "movie", "customers", F.explode(F.filter("held", lambda m: m["ahead"])["movie_id"]).alias("movie_id"))
     together = pairs.where("movie <> movie_id").groupBy("tenant", "movie", "movie_id").agg(F.sum("customers").alias("both"))
-    scores = each.join(together, ["tenant", "movie"]).where(~F.array_contains("held.movie_id", F.col("movie_id")))
-    scores = scores.groupBy("tenant", "held", "movie_id").agg(F.sum("both").alias("score"))
-    best = Window.partitionBy("tenant", "held").orderBy(F.desc("score"), "movie_id")
+
+    each = sets.select("tenant", "like", F.size("held").alias("size"), F.explode("held.movie_id").alias("movie"))
+    scores = _contenders(each, together, top).join(each, ["tenant", "like"]).join(together, ["tenant", "movie", "movie_id"])
+    scores = scores.groupBy("tenant", "like", "movie_id").agg(F.sum("both").alias("score"))
+    best = Window.partitionBy("tenant", "like").orderBy(F.desc("score"), "movie_id")
     ranked = scores.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top)
+    ranked = ranked.join(sets.select("tenant", "like", "held"), ["tenant", "like"])
     return customers.join(ranked, ["tenant", "held"]).select("tenant", "email", "rank", "movie_id", "score")
 
 
+def _contenders(each: DataFrame, together: DataFrame, top: int) -> DataFrame:
+    """Movies (``tenant``, ``like``, ``movie_id``) that can be among the ``top`` of a set of bookings; none of those is missed.
+
+    One movie of the set alone gives ``top`` others a score of at least
+    ``floor``, so whatever is among the best has its share of that from one of
+    the set's movies.  Only counts of that many binary digits or more are
+    added up.  All others are at most ``below``, which bounds what a sum lacks.
+    """
+    digits = F.length(F.bin("both")).alias("digits")
+    highest = F.slice(F.sort_array(F.collect_list("both"), asc=False), 1, top + COUNTS_KEPT).alias("highest")
+    known = each.join(together.groupBy("tenant", "movie").agg(highest), ["tenant", "movie"])
+    # Movies of the set itself can take up to size - 1 of the first places.
+    known = known.select("tenant", "like", "size", "movie", F.get("highest", F.col("size") + (top - 2)).alias("sure"), F.length(F.bin(F.get("highest", F.lit(0)))).alias("most"))
+    floor = F.coalesce(F.max("sure").over(Window.partitionBy("tenant", "like")), F.lit(0))
+    known = known.withColumn("floor", floor).withColumn("least", F.expr("length(bin(floor div size))")).where("least <= most")
+    known = known.select("tenant", "like", "size", "movie", F.expr("shiftleft(1L, least - 1) - 1").alias("below"), F.explode(F.sequence("least", "most")).alias("digits"))
+
+    sums = known.join(together.select("*", digits), ["tenant", "movie", "digits"]).groupBy("tenant", "like", "movie_id", "size", "below")
+    sums = sums.agg(F.sum("both").alias("sum"), F.count("*").alias("added")).join(each.withColumnRenamed("movie", "movie_id").drop("size"), ["tenant", "like", "movie_id"], "left_anti")
+    ordered = Window.partitionBy("tenant", "like").orderBy(F.desc("sum")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reached = F.coalesce(F.nth_value("sum", top).over(ordered), F.lit(0))
+    return sums.withColumn("reached", reached).where("sum + (size - added) * below >= reached").select("tenant", "like", "movie_id")
+
+
 RECOMMEND_MOVIES_SQL = f"""
 WITH p AS (SELECT DISTINCT lower(trim(tenant_id, ' ')) AS t, movie_id AS m FROM peliculas),
 h AS (SELECT lower(trim(tenant_id, ' ')) AS t, schedule_id AS s, movie_id AS m, {duckdb_time_text("function_date")} AS at FROM horarios),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -43,3 +45,23 @@ def test_forecasts_beat_repeating_the_last_weeks(spark):
     both = found.merge(earlier, on=["tenant_id", "product_id", "week"], suffixes=("", "_before"))
     assert len(both) > 0.9 * len(found)
     assert (both.forecast - both.units).abs().sum() <= 0.9 * (both.units_before - both.units).abs().sum()
+
+
+def test_few_movies_are_scored_and_none_of_the_best_is_missed(spark):
+    """Made-up bookings in which some movies are far more popular than others."""
+    draws, top = random.Random(5), 3
+    names = [f"M{k:02}" for k in range(60)]
+    bookings = Counter(tuple(sorted(set(draws.choices(names, [1 / (k + 1) for k in range(60)], k=draws.randint(1, 6))))) for _ in range(900))
+    both = Counter()
+    for held, n in bookings.items():
+        both.update({(a, b): n for a in held for b in held if a != b})
+    best, scored = set(), 0
+    for held in bookings:
+        scores = {m: sum(both[a, m] for a in held) for m in names if m not in held}
+        ranked = sorted((-s, m) for m, s in scores.items() if s)
+        scored += len(ranked)
+        best |= {(str(held), m) for _, m in ranked[:top]}
+    each = spark.createDataFrame([("t", str(h), len(h), m) for h in bookings for m in h], "tenant string, like string, size int, movie string")
+    together = spark.createDataFrame([("t", a, b, n) for (a, b), n in both.items()], "tenant string, movie string, movie_id string, both long")
+    found = [(r.like, r.movie_id) for r in S._contenders(each, together, top).collect()]
+    assert best <= set(found) and len(found) == len(set(found)) < scored / 3
