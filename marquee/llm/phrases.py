@@ -10,8 +10,11 @@ but none is missed.
 
 The last pass follows each marked fingerprint to the places where it occurs,
 compares the words there, so that phrases which share a fingerprint are told
-apart, and writes out each phrase once for a few megabytes of text.  Counts by
+apart, and writes out each phrase once for half a megabyte of text.  Counts by
 those texts are exact.
+
+Tasks are handed a few megabytes of text at a time, which bounds their memory
+however long the texts are on average; only a single longer one takes more.
 """
 
 from __future__ import annotations
@@ -19,22 +22,27 @@ from __future__ import annotations
 import functools
 import hashlib
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.stored import Stored
 from marquee.llm.words import mix, word_hashes
+from marquee.session import settings
 from marquee.sources.tables import read_table
 
 #: Bits of the bitmap of frequent fingerprints.
 MARK_BITS = 27
 #: Bytes of text worked on at a time, but for a longer piece.
-CHUNK = 2 << 20
+CHUNK = 1 << 19
+#: Bytes of texts that a task is handed at a time, but for a longer text.
+BATCH = 4 << 20
 #: Parts in which the best phrases of a language are found first.
 PARTS = 64
 
@@ -131,10 +139,16 @@ def _marked(marks: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
     return (marks[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _counted(texts: DataFrame, size: int, marks: np.ndarray) -> DataFrame:
+def _sparing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand tasks ``BATCH`` bytes at a time, as executors and Python workers hold whole batches, and keep no shuffle after its job."""
+    return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH), "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def _counted(texts: DataFrame, size: int, sent: Broadcast[np.ndarray]) -> DataFrame:
     """Fingerprints (``fingerprint``, ``n``) of phrases of ``size`` words whose shorter parts are marked."""
 
     def count(batches):
+        marks = sent.value
         for batch in batches:
             for words in words_of(batch):
                 at = np.flatnonzero(words.left >= size)
@@ -180,10 +194,16 @@ def phrase_counts(docs: DataFrame, longest: int = 5, least: int = 100, text_colu
     """
     texts = docs.select(F.coalesce(F.col(text_column), F.lit("")).alias("text"), F.coalesce(F.col(language_column), F.lit("und")).alias("lang"))
     marks = np.zeros(1 << (MARK_BITS - 3), np.uint8)
-    for size in range(1, longest + 1):
-        marks = _mark(marks, _counted(texts, size, marks).where(F.col("n") >= least))
+    with _sparing(docs.sparkSession):
+        for size in range(1, longest + 1):
+            sent = docs.sparkSession.sparkContext.broadcast(marks)
+            marks = _mark(marks, _counted(texts, size, sent).where(F.col("n") >= least))
+            # Every executor has a copy on its disk.
+            sent.destroy()
+    sent = docs.sparkSession.sparkContext.broadcast(marks)
 
     def write(batches):
+        marks = sent.value
         for batch in batches:
             for words in words_of(batch):
                 totals = np.bincount(words.language, minlength=len(words.languages))
@@ -230,7 +250,8 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, top: int =
     null text is empty, and repeated rows count each.
     """
     store = Stored(docs.sparkSession, "phrases")
-    counts = store(phrase_counts(docs, longest, least, **columns), "counts")
+    with _sparing(docs.sparkSession):
+        counts = store(phrase_counts(docs, longest, least, **columns), "counts")
     # A phrase inside one that is longer by several words is also inside one, as frequent at least, that is longer by one.
     longer = counts.where("size > 2").select("lang", "f", F.explode(F.array(F.expr("substring_index(phrase, ' ', size - 1)"), F.expr("substring_index(phrase, ' ', 1 - size)"))).alias("phrase"))
     longer = longer.groupBy("lang", "phrase").agg(F.max("f").alias("longer"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -69,6 +70,39 @@ def test_counts_do_not_depend_on_where_texts_are_cut(monkeypatch):
     assert found == {(lang, p): n for lang, f in counted(rows).items() for p, n in f.items() if p}
 
 
+def test_long_texts_take_little_memory():
+    text = " ".join(f"w{k % 50021}" for k in range(700_000))
+    batch = pa.RecordBatch.from_pydict({"text": [text.replace("w7 ", "w7. ")], "lang": ["en"]})
+    tracemalloc.start()
+    try:
+        n = sum(words.fingerprints(np.flatnonzero(words.left >= 2), 2).size for words in phrases.words_of(batch))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n == 700_000 - 1 - text.count("w7 ")
+    assert peak < 24 << 20
+
+
+def test_tasks_are_handed_few_texts_at_a_time(spark, monkeypatch):
+    key, handed, counted_by = "spark.sql.execution.arrow.maxBytesPerBatch", [], phrases._counted
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    def noted(texts, size, marks):
+        handed.extend(x.size for x in texts.mapInArrow(sizes, "size long").collect())
+        return counted_by(texts, size, marks)
+
+    monkeypatch.setattr(phrases, "_counted", noted)
+    before = spark.conf.get(key)
+    docs = spark.range(0, 60, 1, 1).selectExpr("repeat(concat('word', id, ' '), 40000) text", "'en' lang")
+    assert phrases.collocations(docs, longest=2).count() == 60
+    assert sum(handed) > 30 << 20
+    assert max(handed) < 5 << 20
+    assert spark.conf.get(key) == before
+
+
 def test_phrases_with_one_fingerprint_are_told_apart(monkeypatch):
     monkeypatch.setattr(phrases.Words, "fingerprints", lambda self, at, size: np.zeros(at.size, np.uint64))
     (words,) = phrases.words_of(pa.RecordBatch.from_pydict({"text": ["a b a b c b"], "lang": ["en"]}))
