@@ -215,19 +215,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     # The first two rounds only save work for the last, so they leave out pairs that met at too few shingles to be likely.
     likely = F.col("met") * 100 >= F.least("size_a", "size_b")
     first = _counted(first).where(likely).groupBy("b").agg(F.min(F.struct("differ", "a")).alias("best")).select("best.a", "b")
-    links = store(_linked(first, docs, words, percent, store), "links")
+    found = smallest_reachable(_linked(first, docs, words, percent, store), store)
     for closest in (True, False):
-        found = smallest_reachable(links, store).withColumnRenamed("node", "doc_id")
-        placed = tiles.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        placed = tiles.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         pairs = _counted(_candidates(placed, percent, closest))
         if closest:
             parts = [F.least("part_a", "part_b"), F.greatest("part_a", "part_b")]
             pairs = pairs.where(likely).groupBy(*parts).agg(F.min(F.struct("differ", "a", "b")).alias("best")).select("best.a", "best.b")
         else:
             pairs = pairs.where(_enough_met(percent))
-        links = store(links.union(_linked(pairs, docs, words, percent, store)), "links")
-    found = smallest_reachable(links, store).withColumnRenamed("node", "first_id")
-    result = members.join(found, "first_id", "left")
+        found = smallest_reachable(found.union(_linked(pairs, docs, words, percent, store)), store)
+    result = members.join(found.withColumnRenamed("node", "first_id"), "first_id", "left")
     return result.select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
 
 
