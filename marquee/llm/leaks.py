@@ -36,6 +36,8 @@ REPEATS = 18
 LEAST_WORDS = 5
 #: Size of the table that tells windows without any match.
 FILTER_BITS = 22
+#: Words of windows and items that are compared at a time.
+CELLS = 1 << 17
 
 _BITS = np.random.default_rng(29).integers(0, 1 << 63, (REPEATS, 4096), np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -84,14 +86,37 @@ def signatures(words: np.ndarray, pairs: np.ndarray, starts: np.ndarray, band: i
     return starts, read
 
 
-def edits(item: np.ndarray, window: np.ndarray) -> int:
-    """Fewest word edits that turn the item into some run of words of the window."""
-    ramp = np.arange(len(window) + 1)
-    row = np.zeros(len(window) + 1, np.int64)
-    for k, word in enumerate(item):
-        below = np.minimum(row + 1, np.concatenate([[k + 1], row[:-1] + (window != word)]))
-        row = np.minimum.accumulate(below - ramp) + ramp
-    return int(row.min())
+def edits(items: list[np.ndarray], windows: list[np.ndarray]) -> np.ndarray:
+    """For each item, the fewest word edits that turn it into some run of words of its window.
+
+    Pairs of like length are worked on together, a bounded number of cells at a time.
+    """
+    lengths, sizes = (np.array([len(x) for x in side], np.int64) for side in (items, windows))
+    found, order, done = np.zeros(len(items), np.int64), np.lexsort((sizes, lengths))[::-1], 0
+    while done < len(order):
+        some = order[done : done + max(1, CELLS // (int(lengths[order[done]]) + int(sizes[order[done:]].max()) + 1))]
+        found[some] = _edits_together([items[k] for k in some], [windows[k] for k in some])
+        done += len(some)
+    return found
+
+
+def _edits_together(items: list[np.ndarray], windows: list[np.ndarray]) -> np.ndarray:
+    """``edits`` of pairs in columns, longest items first."""
+    lengths, sizes = (np.array([len(x) for x in side]) for side in (items, windows))
+    item, window = (np.zeros((int(n.max()), len(n)), np.int64) for n in (lengths, sizes))
+    for k, (x, y) in enumerate(zip(items, windows)):
+        item[: len(x), k], window[: len(y), k] = x, y
+    # Edits up to each place of the window, less the place, so that leaving out words of the window costs nothing here.
+    places = np.arange(len(window) + 1, dtype=np.int32)[:, None]
+    row = np.repeat(-places, len(items), axis=1)
+    for k, words in enumerate(item):
+        # Items that have ended keep their last row.
+        going = int(np.count_nonzero(lengths > k))
+        before = row[:, :going]
+        below = before + np.int32(1)
+        np.minimum(below[1:], before[:-1] - (window[:, :going] == words[:going]), out=below[1:])
+        row[:, :going] = np.minimum.accumulate(below, axis=0)
+    return np.where(places <= sizes, row + places, np.iinfo(np.int32).max).min(axis=0)
 
 
 def _item_signatures(items: DataFrame) -> DataFrame:
@@ -194,10 +219,11 @@ def leaked_passages(docs: DataFrame, items: DataFrame, similarity: float = 0.8)
 
     def check(frames):
         for frame in frames:
-            found = []
+            near = []
             for item, window, begin in zip(frame["words"], frame["window"], frame["within"] - frame["offset"]):
                 spare = int(len(item) * (1 - similarity) + 1e-9)
-                found.append(edits(item, window[max(0, begin - spare) : begin + len(item) + spare]))
+                near.append(window[max(0, begin - spare) : begin + len(item) + spare])
+            found = edits(frame["words"].tolist(), near)
             yield pd.DataFrame({"doc_id": frame["doc_id"], "item_id": frame["item_id"], "edits": found, "n_words": frame["words"].str.len()})
 
     met = windows.join(index.drop("reads"), ["band", "signature"]).withColumn("start", F.col("at") - F.col("offset"))

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from marquee.llm import html_text, leaks, license_scan, mixing, shingle_join, url_lists
@@ -52,6 +53,24 @@ def test_license_phrases_equal_a_word_by_word_search(spark):
     assert all(set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) and 0 <= r.score <= 1 for r in got)
 
 
+def fewest_edits(item, window):
+    row = [0] * (len(window) + 1)
+    for k, word in enumerate(item, 1):
+        before, row = row, [k]
+        for j, other in enumerate(window):
+            row.append(min(before[j] + (word != other), before[j + 1] + 1, row[j] + 1))
+    return min(row)
+
+
+@pytest.mark.parametrize("cells", [leaks.CELLS, 100])
+def test_edits_of_many_passages_at_once_equal_one_by_one(monkeypatch, cells):
+    monkeypatch.setattr(leaks, "CELLS", cells)
+    draws = np.random.default_rng(4)
+    items = [draws.integers(0, 4, n) for n in draws.integers(1, 40, 300)]
+    windows = [draws.integers(0, 4, draws.integers(0, 50)) for _ in items]
+    assert leaks.edits(items, windows).tolist() == [fewest_edits(*pair) for pair in zip(items, windows)]
+
+
 @pytest.mark.parametrize("job", [
     license_scan.license_report, mixing.mixed, shingle_join.near_duplicates, html_text.page_texts,
     lambda rows: leaks.leaked_passages(rows, rows.select("item_id", "text")),
